@@ -135,7 +135,7 @@ fine_extract AS (
 ARCHIVE = f"""
 archive AS (
     SELECT DISTINCT obs_date, latitude, longitude,
-           {", ".join(f"nullif({name}, 'NaN'::DOUBLE) AS {name}" for name in WEATHER_MEASURES)}
+           {", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in WEATHER_MEASURES)}
     FROM weather_archive)"""
 
 # The stored star as one wide `star`, and the `fine` facts of the fine-particle dashboard.
