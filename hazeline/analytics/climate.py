@@ -52,7 +52,7 @@ def monthly_climate(star: Star, measures: Sequence[str] = CLIMATE_MEASURES) -> D
 def correlation_matrix(star: Star, measures: Sequence[str] = CLIMATE_MEASURES) -> DataFrame:
     """Pearson's correlation for each ordered pair of AOD and the measures, over the facts that have them all."""
     names = ["aod_value", *measures]
-    summary = moments(star.rows(*names), names)
+    summary = moments(star.rows(*names), names, typical=star.table_with(names[-1]))
     cells = {
         "x_name": [name for name in names for _ in names],
         "y_name": names * len(names),

@@ -32,7 +32,7 @@ PARTICLE_TYPES = ("fine", "mixed", "coarse")
 def weather_regression(fine: Star, predictors: tuple[str, ...] = CLIMATE_MEASURES) -> DataFrame:
     """Ordinary least squares of AOD on the predictors: one row per term, null if the fit is not unique."""
     columns = ["aod_value", *predictors]
-    summary = moments(fine.rows(*columns), columns)
+    summary = moments(fine.rows(*columns), columns, typical=fine.table_with(columns[-1]))
     terms = ["intercept", *predictors]
     coefficients, r_squared = summary.least_squares() or ([None] * len(terms), None)
     fit = {
@@ -47,7 +47,7 @@ def weather_regression(fine: Star, predictors: tuple[str, ...] = CLIMATE_MEASURE
 def site_regimes(star: Star, n_regimes: int = REGIMES) -> DataFrame:
     """Cluster the stations that have all five features by k-means on their standardized values."""
     stations = materialize(star.means(["id_site"], **REGIME_FEATURES).drop("n_obs").dropna())
-    summary = moments(stations, list(REGIME_FEATURES))
+    summary = moments(stations, list(REGIME_FEATURES), typical=stations)
     if summary.n_rows < 2:
         return stations.withColumn("cluster_id", F.lit(0))
     # Rounding hides the order in which means were summed; with a fixed layout, the clustering then repeats.
@@ -72,11 +72,10 @@ def classify_particles(readings: DataFrame) -> DataFrame:
         CASE WHEN particle_type IS NULL THEN 'unlabelled'
              WHEN day(obs_date) % 5 = 0 THEN 'test'
              ELSE 'train' END AS split_name"""
-    examples = materialize(
-        _with_spectral_features(readings.where("array_size(bands) >= 2")).selectExpr(
-            "line_no", "particle_type", split, "spectrum"
-        )
+    described = _with_spectral_features(readings).selectExpr(
+        "line_no", "particle_type", split, "spectrum", "array_size(bands) AS n_measured"
     )
+    examples = materialize(described).where("n_measured >= 2").drop("n_measured")
     labels = F.lit(list(PARTICLE_TYPES))
     features = array_to_vector(F.col("spectrum")).alias("features")
     training = materialize(examples.where("split_name = 'train'").groupBy("spectrum", "particle_type").count())

@@ -122,6 +122,10 @@ class Star:
             .agg(n_obs(), *(mean(measure, name) for name, measure in measures.items()))
         )
 
+    def table_with(self, column: str) -> DataFrame:
+        """The fact table or dimension that has a column, not joined to anything."""
+        return self.facts if column in self.facts.columns else self.dimensions[self._owner(column)]
+
     def _owner(self, column: str) -> str:
         for id_column, members in self.dimensions.items():
             if column in members.columns:

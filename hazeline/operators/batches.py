@@ -55,17 +55,15 @@ def unpack_facts(batches: DataFrame, dimensions: Sequence[Dimension] = READING_D
         f" AS {dimension.name}"
         for dimension in dimensions
     )
-    return (
-        batches.selectExpr("*", *(f"{dimension.name}.{dimension.id} AS {dimension.id}s" for dimension in dimensions))
-        .selectExpr("*", "posexplode(fact) AS (fact_pos, record)")
-        .selectExpr("batch_id", "fact_pos", "record.*", *members)
+    ids = (f"{dimension.name}.{dimension.id} AS {dimension.id}s" for dimension in dimensions)
+    return _records(batches.selectExpr("*", *ids), "fact").selectExpr(
+        "batch_id", "record_pos AS fact_pos", "record.*", *members
     )
 
 
 def unpack_table(batches: DataFrame, table: str, *batch_columns: str) -> DataFrame:
     """The records of one table as rows, with `batch_id`, their `record_pos` and any `batch_columns`."""
-    kept = ["batch_id", *batch_columns]
-    return batches.selectExpr(*kept, f"posexplode({table}) AS (record_pos, record)").select(*kept, "record_pos", "record.*")
+    return _records(batches, table).selectExpr("batch_id", *batch_columns, "record_pos", "record.*")
 
 
 def drop_repeated_records(batches: DataFrame, tables: Sequence[str]) -> DataFrame:
@@ -87,3 +85,8 @@ def nest_members(extract: DataFrame) -> DataFrame:
             for dimension in READING_DIMENSIONS
         ),
     )
+
+
+def _records(batches: DataFrame, table: str) -> DataFrame:
+    # With a plain generator, the optimizer would add a filter that computes the list twice more.
+    return batches.selectExpr("*", f"posexplode_outer({table}) AS (record_pos, record)").where("record_pos IS NOT NULL")

@@ -46,12 +46,10 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 def line_readings(lines: DataFrame) -> DataFrame:
     """One reading per line of a wide file, with its `line_no`."""
-    cells = ", ".join(
-        f"struct({position}, {wavelength}D, CAST({name} AS string))"
-        for position, (name, wavelength) in enumerate(band_columns(lines).items())
-    )
-    band_cells = F.expr(f"CAST(array({cells}) AS array<struct<band_pos: int, wavelength_nm: double, text: string>>)")
-    typed = _line_fields(lines) | {"bands": _measured_bands(band_cells)}
+    bands = band_columns(lines)
+    wavelengths = F.expr(f"CAST(array({', '.join(map(str, bands.values()))}) AS array<double>)")
+    texts = F.expr(f"CAST(array({', '.join(f'string({name})' for name in bands)}) AS array<string>)")
+    typed = _line_fields(lines) | {"bands": _measured_bands(wavelengths, texts)}
     return lines.withColumns(typed).select("line_no", *typed)
 
 
@@ -77,30 +75,24 @@ def message_readings(batches: DataFrame) -> DataFrame:
     day = F.when(F.map_contains_key(record, "date_dmy"), day_month_year(record["date_dmy"])).otherwise(
         iso_day(record["obs_date"])
     )
-    band_cells = F.expr(
-        f"""filter(
-            transform(map_entries(record), (field, position) -> named_struct(
-                'band_pos', position,
-                'wavelength_nm', IF(field.key RLIKE r'^{BAND_NAME}\\z',
-                                    CAST(regexp_extract(field.key, r'{BAND_NAME}') AS double), NULL),
-                'text', field.value)),
-            cell -> cell.wavelength_nm IS NOT NULL)"""
-    )
+    wavelength_if_band = rf"double(get(regexp_extract_all(name, r'^{BAND_NAME}\z'), 0))"
     typed = _typed_fields(record.getItem, day) | {
-        "bands": _measured_bands(F.col("band_cells")),
-        "n_bands": F.coalesce(F.array_size("band_cells"), F.lit(0)),
+        "bands": _measured_bands(F.col("wavelengths"), F.map_values(record)),
+        "n_bands": F.expr("coalesce(array_size(array_compact(wavelengths)), 0)"),
     }
     return (
         batches.selectExpr("batch_id", "posexplode(rows) AS (line_no, record)")
-        .withColumn("band_cells", band_cells)
+        .selectExpr("*", f"transform(map_keys(record), name -> {wavelength_if_band}) AS wavelengths")
         .withColumns(typed)
         .select("batch_id", "line_no", *typed)
     )
 
 
 def unpivot_bands(readings: DataFrame) -> DataFrame:
-    """One row per reading and measured band, with `band_pos`, `wavelength_nm` and `aod_value`."""
-    return readings.select("*", F.inline("bands")).drop("bands")
+    """One row per reading and measured band, with `band_pos`, `wavelength_nm` and a non-negative `aod_value`."""
+    # With a plain generator, the optimizer would add a filter that parses the bands twice more.
+    long = readings.selectExpr("* EXCEPT (bands)", "inline_outer(bands)").where("band_pos IS NOT NULL")
+    return long.withColumn("aod_value", clip_aod(F.col("aod_value")))
 
 
 def label_wavelengths(rows: DataFrame) -> DataFrame:
@@ -173,14 +165,12 @@ def _typed_fields(text_of: Callable[[str], Column], day: Column) -> dict[str, Co
     }
 
 
-def _measured_bands(cells: Column) -> Column:
-    """Parse the `text` of each band cell and keep those that hold a measurement."""
-    parsed = F.transform(cells, lambda cell: cell.withField("literal", decimal_literal(cell["text"])))
-    return F.transform(
-        F.filter(parsed, lambda cell: is_measured(cell["literal"])),
-        lambda cell: F.struct(
-            cell["band_pos"].alias("band_pos"),
-            cell["wavelength_nm"].alias("wavelength_nm"),
-            clip_aod(cell["literal"]).alias("aod_value"),
-        ),
+def _measured_bands(wavelengths: Column, texts: Column) -> Column:
+    """The fields that have a wavelength and hold a measurement, from two arrays with an entry per field."""
+    values = F.zip_with(wavelengths, texts, lambda nm, text: F.when(nm.isNotNull(), decimal_literal(text)))
+    fields = F.arrays_zip(
+        F.sequence(F.lit(1), F.array_size(wavelengths)).alias("band_pos"),
+        wavelengths.alias("wavelength_nm"),
+        values.alias("aod_value"),
     )
+    return F.filter(fields, lambda field: is_measured(field["aod_value"]))

@@ -25,8 +25,9 @@ from hazeline.schemas import (
 
 END_MARKER = "sentinel"
 
-# Everything up to the next NaN that stands outside quotes. Senders write it for a missing value of any type.
-_UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+# NaN as the value of a field, which senders write for a missing value of any type. It cannot match inside a
+# text, since a quote straight after a letter or digit always closes one.
+_BARE_NAN = r'NaN(?<=\w"\s{0,99}:\s{0,99}NaN)'
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
@@ -67,11 +68,7 @@ ENRICHED_BATCH = Envelope(
 
 def first_end_marker(envelope: Envelope) -> Column:
     """An aggregate over messages: the lowest `message_no` of an end marker, or null."""
-    # Only a payload that spells a marker, plainly or with escapes, is worth parsing.
-    spellings = [f'"{marker}"' for marker in envelope.end_markers] + ["u005", "u006", "u007"]
-    suspect = F.expr(" OR ".join(f"contains(payload, '{spelling}')" for spelling in spellings))
-    is_marker = F.when(suspect, _header()["type"].isin(*envelope.end_markers))
-    return F.min(F.when(is_marker, F.col("message_no")))
+    return F.min(F.when(_header()["type"].isin(*envelope.end_markers), F.col("message_no")))
 
 
 def before_end(messages: DataFrame, envelope: Envelope) -> DataFrame:
@@ -108,17 +105,17 @@ def decode(messages: DataFrame, envelope: Envelope, tables: Sequence[str] | None
     """
     lists = {name: ArrayType(envelope.tables[name]) for name in tables or envelope.tables}
     lenient = schema_of(**{name: ArrayType(_lenient(records.elementType)) for name, records in lists.items()})
-    body = F.from_json(F.regexp_replace("payload", _UP_TO_BARE_NAN, "$1null"), lenient, _STRICT_JSON)
-    batches = (
+    body = F.from_json(F.regexp_replace("payload", _BARE_NAN, "null"), lenient, _STRICT_JSON)
+    return (
         use_all_cores(messages)
         # As a generator, the parse runs once per message however later filters and projections are rewritten.
         .select("message_no", F.inline(F.when(_header()["type"] == envelope.type, F.array(body))))
+        .where("true" if envelope.may_be_empty else f"array_size({envelope.main_table}) > 0")
         .selectExpr(
             "message_no AS batch_id",
             *(f"coalesce(try_cast({name} AS {kind.simpleString()}), array()) AS {name}" for name, kind in lists.items()),
         )
     )
-    return batches if envelope.may_be_empty else batches.where(f"array_size({envelope.main_table}) > 0")
 
 
 def read_batches(messages: DataFrame, envelope: Envelope, tables: Sequence[str] | None = None) -> DataFrame:

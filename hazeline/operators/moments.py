@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 # Predictors whose correlation matrix has a smaller eigenvalue are linearly dependent, up to rounding.
-RANK_TOLERANCE = 1e-11
+RANK_TOLERANCE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,7 @@ class Moments:
     covariance: np.ndarray
 
     def deviations(self) -> np.ndarray:
-        return np.sqrt(np.diag(self.covariance))
+        return np.sqrt(np.diag(self.covariance).clip(min=0))
 
     def correlation(self) -> np.ndarray:
         """Pearson's matrix, with NaN wherever a constant column is involved."""
@@ -45,21 +45,28 @@ class Moments:
         return [intercept, *slopes.tolist()], float(slopes @ with_target / total) if total else None
 
 
-def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments over the rows that have all the `columns`. A single aggregated row is collected."""
+def moments(rows: DataFrame, columns: Sequence[str], typical: DataFrame) -> Moments:
+    """The moments over the rows that have all the `columns`. Only two aggregated rows are collected.
+
+    Sums of products lose precision far from zero, so each column is first centered on its mean in `typical`:
+    any table that is cheap to scan and has similar values. A column that it lacks is used as it is.
+    """
+    means = (f"coalesce(avg({name}), 0)" if name in typical.columns else "0D" for name in columns)
+    centers = list(typical.selectExpr(f"array({', '.join(means)})", "count(*)").first()[0])
+    centered = [f"({name} - {center!r}D)" for name, center in zip(columns, centers, strict=True)]
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    n_rows, means, varies, covariances = (
+    n_rows, varies, offsets, products = (
         rows.dropna(subset=list(columns))
         .selectExpr(
             "count(*)",
-            f"array({', '.join(f'avg({name})' for name in columns)})",
             f"array({', '.join(f'min({name}) < max({name})' for name in columns)})",
-            f"array({', '.join(f'covar_pop({columns[i]}, {columns[j]})' for i, j in pairs)})",
+            f"array({', '.join(f'try_divide(sum({value}), count(*))' for value in centered)})",
+            f"array({', '.join(f'sum({centered[i]} * {centered[j]})' for i, j in pairs)})",
         )
         .first()
     )
     matrix = np.zeros((len(columns), len(columns)))
-    for (i, j), covariance in zip(pairs, covariances, strict=True):
+    for (i, j), product in zip(pairs, products, strict=True):
         if varies[i] and varies[j]:
-            matrix[i, j] = matrix[j, i] = covariance
-    return Moments(n_rows, np.array(means, dtype=float), matrix)
+            matrix[i, j] = matrix[j, i] = product / n_rows - offsets[i] * offsets[j]
+    return Moments(n_rows, np.array(centers) + np.array(offsets, dtype=float), matrix)
