@@ -9,6 +9,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # One trigger compiles more than the default 100 classes, and the next needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream runs in a session of its own, which would otherwise compile its own copy of them.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
