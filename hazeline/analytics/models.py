@@ -48,14 +48,15 @@ def site_regimes(star: Star, n_regimes: int = REGIMES) -> DataFrame:
     """Cluster the stations that have all five features by k-means on their standardized values."""
     stations = materialize(star.means(["id_site"], **REGIME_FEATURES).drop("n_obs").dropna())
     summary = moments(stations, list(REGIME_FEATURES), typical=stations)
-    if summary.n_rows < 2:
-        return stations.withColumn("cluster_id", F.lit(0))
     # Rounding hides the order in which means were summed; with a fixed layout, the clustering then repeats.
     scaled = [
         F.round((F.col(name) - center) / spread, 6) if spread > 1e-12 * max(abs(center), 1) else F.lit(0.0)
         for name, center, spread in zip(REGIME_FEATURES, summary.means.tolist(), summary.deviations().tolist(), strict=True)
     ]
     described = stations.withColumn("features", array_to_vector(F.array(*scaled)))
+    n_regimes = min(n_regimes, stations.select(F.array(*scaled)).distinct().count())
+    if n_regimes < 2:
+        return stations.withColumn("cluster_id", F.lit(0))
     layout = described.repartition(math.ceil(summary.n_rows / STATIONS_PER_PARTITION), "id_site")
     k_means = KMeans(k=n_regimes, seed=SEED, maxIter=200, tol=1e-3, predictionCol="cluster_id")
     return k_means.fit(layout.sortWithinPartitions("id_site")).transform(described).drop("features")

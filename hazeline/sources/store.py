@@ -74,16 +74,18 @@ class TableStore:
 
     def paths(self, name: str) -> list[str]:
         """The Parquet folders that make up a table, for readers other than this library."""
-        return list(self._tables[name]["paths"]) if name in self else []
+        entry = self._tables[name]
+        return [*entry["adopted"], *(f"{self.folder}/{name}/{part}" for part in entry["parts"])]
 
     def commit(self, changes: Changes) -> None:
         """Write all the changes, then make them visible at once. Tables are created on first use."""
+        part = fresh_name(f"v{self.version + 1}")
+        entries = {name: _entry(rows.schema, [part]) for name, rows in changes.replace.items()}
+        entries |= {name: self._extended(name, rows.schema, part) for name, rows in changes.append.items()}
         written = {**changes.append, **changes.replace}
-        paths = {name: f"{self.folder}/{name}/{fresh_name(f'v{self.version + 1}')}" for name in written}
-        run_together(self.spark, {name: partial(rows.write.parquet, paths[name]) for name, rows in written.items()})
-        entries = {name: _entry([paths[name]], rows.schema) for name, rows in changes.replace.items()}
-        for name, rows in changes.append.items():
-            entries[name] = _entry([*self.paths(name), paths[name]], self._widened(name, rows.schema))
+        run_together(
+            self.spark, {name: partial(rows.write.parquet, f"{self.folder}/{name}/{part}") for name, rows in written.items()}
+        )
         self._record(entries, changes.notes)
 
     def adopt(self, tables: Mapping[str, str]) -> None:
@@ -91,7 +93,7 @@ class TableStore:
         schemas = run_together(
             self.spark, {name: lambda path=path: self.spark.read.parquet(path).schema for name, path in tables.items()}
         )
-        self._record({name: _entry([path], schemas[name]) for name, path in tables.items()}, {})
+        self._record({name: _entry(schemas[name], adopted=[path]) for name, path in tables.items()}, {})
 
     def _record(self, entries: Mapping[str, dict[str, Any]], notes: Mapping[str, Any]) -> None:
         state = {"tables": {**self._tables, **entries}, "notes": {**self.notes, **notes}}
@@ -106,15 +108,16 @@ class TableStore:
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name]["schema"])
 
-    def _widened(self, name: str, appended: StructType) -> StructType:
+    def _extended(self, name: str, appended: StructType, part: str) -> dict[str, Any]:
         """Appended rows may bring new columns, but may not change the type of a stored one."""
-        stored = self._schema(name) if name in self else StructType()
-        widened = schema_of(stored, appended)
-        for column in stored:
+        if name not in self:
+            return _entry(appended, [part])
+        widened = schema_of(self._schema(name), appended)
+        for column in self._schema(name):
             if widened[column.name].dataType.simpleString() != column.dataType.simpleString():
                 raise TypeError(f"{name}.{column.name} is stored as {column.dataType.simpleString()}")
-        return widened
+        return _entry(widened, [*self._tables[name]["parts"], part], self._tables[name]["adopted"])
 
 
-def _entry(paths: list[str], schema: StructType) -> dict[str, Any]:
-    return {"paths": paths, "schema": schema.jsonValue()}
+def _entry(schema: StructType, parts: Iterable[str] = (), adopted: Iterable[str] = ()) -> dict[str, Any]:
+    return {"schema": schema.jsonValue(), "parts": list(parts), "adopted": list(adopted)}

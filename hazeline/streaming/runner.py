@@ -51,6 +51,9 @@ def consume(
         if trigger > store.notes.get(LAST_TRIGGER, -1) and not store.notes.get(FINISHED):
             with scratch_scope(store.spark):
                 store.commit(process(rows) | Changes(notes={LAST_TRIGGER: trigger}))
+        elif output_mode != "append":
+            # Spark's own aggregation state only moves on if the trigger's rows are read.
+            rows.write.format("noop").mode("append").save()
         deliver()
         delivered = True
 
