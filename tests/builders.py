@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hazeline.schemas import COUNTRY_SHAPE, MESSAGE, STAR_TABLES, WEATHER, WEATHER_MEASURES
+from hazeline.schemas import COUNTRY_SHAPE, FINE_EXTRACT, MESSAGE, STAR_TABLES, WEATHER, WEATHER_MEASURES
 from hazeline.sources.weather import WeatherArchive
 
 END = {"type": "sentinel"}
+JUNE_FIRST = date(2020, 6, 1)
 
 
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
@@ -76,6 +77,13 @@ def lines(spark: SparkSession, readings: Sequence[Mapping[str, str | None]]) ->
     return frame(spark, schema, [{"line_no": 10 * number, **fields} for number, fields in enumerate(readings)][::-1])
 
 
+def extract_row(fact_id: int = 1, **fields: object) -> dict:
+    """A complete row of the fine extract. It also serves as a fact, or as any of its three members."""
+    fact = (fact_id, 1, 1, 1, "12:00:00", "fine", 0.3, 1.5, 1.6)
+    members = (JUNE_FIRST, 2020, 6, 1, 153, "Alpha", 5.0, 5.0, 100.0, "Aland", "Terra", 440.0, "VIS", "fine-sensitive")
+    return dict(zip(FINE_EXTRACT.names, fact + members, strict=True)) | fields
+
+
 def square(west: float, south: float, side: float) -> list[list[float]]:
     return [[west, south], [west + side, south], [west + side, south + side], [west, south + side], [west, south]]
 

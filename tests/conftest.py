@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from hazeline.session import build_session
 from hazeline.sources.store import TableStore
+from tests.awkward_tables import write_awkward_copy, write_empty_copy
 from tests.builders import settings
 
 REPOSITORY = Path(__file__).resolve().parent.parent
@@ -39,6 +40,25 @@ def medium_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_copy(Path(small_dir), folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_copy(Path(small_dir), folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def tables_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Callable[[str], TableStore]:
     """Opens a store by name. Opening the same name again is what a restarted job does."""
@@ -50,3 +70,10 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Makes every table count as large."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keeps small shuffles from being merged into one partition."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

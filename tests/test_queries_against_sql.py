@@ -6,7 +6,6 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.awkward_tables import write_awkward_copy, write_empty_copy
 from tests.builders import settings
 from tests.comparison import assert_same_rows, run_sql
 
@@ -23,24 +22,25 @@ def _queries_with_sql() -> Iterator[tuple]:
 
 QUERIES = {name: pair for name, pair in _queries_with_sql() if not name.startswith("_")}
 
+# The awkward tables are run the way large ones would be, and away from UTC.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+}
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def results(request, spark, data_root, tmp_path_factory) -> tuple[str, dict[str, Future]]:
-    """A folder of tables, and every query's result on it. The awkward tables all count as too large to broadcast."""
-    folder, changed = data_root / "sf0.01", {}
-    if request.param != "sample":
-        folder = tmp_path_factory.mktemp(request.param)
-    if request.param == "awkward":
-        write_awkward_copy(data_root / "sf0.001", folder)
-        changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/Sao_Paulo"}
-    if request.param == "empty":
-        write_empty_copy(data_root / "sf0.001", folder)
+
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
+def results(request, spark) -> tuple[str, dict[str, Future]]:
+    """A folder of tables, and every query's result on it, computed a few at a time."""
+    folder = request.getfixturevalue(request.param)
 
     def run(query):
-        return query(spark, str(folder)).toArrow()
+        return query(spark, folder).toArrow()
 
-    with settings(spark, changed), ThreadPoolExecutor(max_workers=6) as pool:
-        return str(folder), {name: pool.submit(run, query) for name, (query, _) in QUERIES.items()}
+    with settings(spark, AS_IF_LARGE if request.param == "awkward_dir" else {}), ThreadPoolExecutor(6) as pool:
+        return folder, {name: pool.submit(run, query) for name, (query, _) in QUERIES.items()}
 
 
 @pytest.mark.parametrize("name", QUERIES)
