@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.analytics.star import Star
+from hazeline.analytics.star import Star, n_obs
 
 PERCENTILES = (25, 50, 75, 90)
 # An estimated quantile is off by at most one part in this many of the group's values, by rank.
@@ -29,11 +29,11 @@ def aod_quantiles(star: Star, accuracy: int = RANK_ACCURACY) -> DataFrame:
 def network_coverage(star: Star, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated numbers of reporting stations and station-days, per year and, by merging the years, for 'all'."""
     return (
-        star.rows("obs_date", "site_name")
+        star.tallies(["obs_date", "site_name"])
         .dropna()
         .groupBy(F.trunc("obs_date", "year").alias("year"))
         .agg(
-            F.expr("count(*) AS n_obs"),
+            n_obs(),
             F.hll_sketch_agg(F.xxhash64("site_name"), sketch_bits).alias("sites"),
             F.hll_sketch_agg(F.xxhash64("site_name", "obs_date"), sketch_bits).alias("site_days"),
         )

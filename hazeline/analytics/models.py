@@ -1,7 +1,5 @@
 """Small models over the network: what weather goes with AOD, station regimes, and particle type from spectra."""
 
-import math
-
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
@@ -24,6 +22,7 @@ REGIME_FEATURES = {
     "humidity_mean": "relative_humidity_2m_mean",
     "wind_mean": "wind_speed_10m_max",
 }
+MIN_PARTITIONS = 4
 STATIONS_PER_PARTITION = 250_000
 
 PARTICLE_TYPES = ("fine", "mixed", "coarse")
@@ -57,7 +56,7 @@ def site_regimes(star: Star, n_regimes: int = REGIMES) -> DataFrame:
     n_regimes = min(n_regimes, stations.select(F.array(*scaled)).distinct().count())
     if n_regimes < 2:
         return stations.withColumn("cluster_id", F.lit(0))
-    layout = described.repartition(math.ceil(summary.n_rows / STATIONS_PER_PARTITION), "id_site")
+    layout = described.repartition(MIN_PARTITIONS + summary.n_rows // STATIONS_PER_PARTITION, "id_site")
     k_means = KMeans(k=n_regimes, seed=SEED, maxIter=200, tol=1e-3, predictionCol="cluster_id")
     return k_means.fit(layout.sortWithinPartitions("id_site")).transform(described).drop("features")
 

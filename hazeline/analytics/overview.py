@@ -98,14 +98,16 @@ def continent_group_means(star: Star) -> DataFrame:
 
 def group_summary(star: Star) -> DataFrame:
     """Count, mean and sample deviation of AOD per particle group and continent, the unknown continent included."""
-    return (
-        star.rows("particle_group", "continent", "aod_value")
-        .groupBy("particle_group", "continent")
-        .agg(
-            F.expr("count(aod_value) AS n_obs"),
-            F.expr("avg(aod_value) AS aod_mean"),
-            F.expr("stddev_samp(aod_value) AS aod_std"),
-        )
+    keys = ["particle_group", "continent"]
+    per_station = star.partials(
+        keys, F.expr("count(aod_value) AS n"), F.expr("avg(aod_value) AS mean"), F.expr("var_pop(aod_value) AS variance")
+    )
+    within_stations = "sum(n * variance)"
+    between_stations = "IF(max(mean) - min(mean) > 1e-12, sum(n * mean * mean) - pow(sum(n * mean), 2) / sum(n), 0)"
+    return per_station.groupBy(*keys).agg(
+        F.expr("sum(n) AS n_obs"),
+        F.expr("try_divide(sum(n * mean), sum(n)) AS aod_mean"),
+        F.expr(f"sqrt(try_divide({within_stations} + greatest({between_stations}, 0), sum(n) - 1)) AS aod_std"),
     )
 
 

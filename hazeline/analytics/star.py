@@ -113,6 +113,12 @@ class Star:
             totals = _with_totals(self._attach(totals, large), [name for name in measures if name in joined_later])
         return totals.selectExpr(*by, "n_facts", *_total_columns(measures))
 
+    def partials(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
+        """Like `tallies`, for other aggregates of the facts' own columns: computed by id, then given `by`."""
+        needed = self._needed(by)
+        own = [name for name in by if name in self.facts.columns and name not in needed]
+        return self._attach(self.facts.groupBy(*needed, *own).agg(*aggregates), needed)
+
     def means(self, by: Sequence[str], **measures: str) -> DataFrame:
         """`n_obs` and the named means for each combination of `by`. Facts with a null in `by` are left out."""
         return (

@@ -5,6 +5,7 @@ executors can reach.
 """
 
 import logging
+import math
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import date
@@ -30,6 +31,9 @@ from hazeline.sources.weather import CachedWeather, HttpArchive, WeatherArchive,
 from hazeline.streaming import ingest as streams
 from hazeline.streaming.sample import TARGET_ROWS, sample_fine_topic
 
+# At most this much of a weather API's answers is lost in a crash.
+CACHE_COMMIT_SECONDS = 900
+
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Send an observation file to the raw topic in batches, then the end marker."""
@@ -57,7 +61,7 @@ def enrich(spark: SparkSession, args: Namespace) -> None:
 def load(spark: SparkSession, args: Namespace) -> None:
     """Append the enriched batches that pass the quality gate to the warehouse."""
     warehouse = TableStore(spark, args.warehouse)
-    streams.load_stream(args.enriched_topic, warehouse, threshold=args.threshold, follow=args.follow)
+    streams.load_stream(args.enriched_topic, warehouse, threshold=args.threshold, mirror=args.mirror, follow=args.follow)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -69,6 +73,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         TableStore(spark, args.warehouse),
         threshold=args.threshold,
         retry_failed=args.retry_failed,
+        mirror=args.mirror,
         follow=args.follow,
     )
 
@@ -181,6 +186,7 @@ _ARGUMENTS = {
     "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "lines per batch"},
     "--multiline": {"action": "store_true", "help": "values may hold line breaks"},
     "--threshold": {"type": float, "default": BATCH_THRESHOLD, "help": "lowest score with which a batch is loaded"},
+    "--mirror": {"type": Database, "metavar": "JDBC_URL", "help": "database that also gets each approved batch"},
     "--target": {"type": int, "default": TARGET_ROWS, "help": "rows to collect"},
     "--follow": {"action": "store_true", "help": "keep waiting for messages until the end marker"},
     "--first-date": {"type": date.fromisoformat},
@@ -201,8 +207,8 @@ _COMMANDS = {
     publish: "file raw_topic --batch-size --multiline",
     transform: "raw_topic clean_topic fine_topic state --shapes --follow",
     enrich: f"clean_topic enriched_topic state {_WEATHER} --follow",
-    load: "enriched_topic warehouse --threshold --follow",
-    stream: f"raw_topic warehouse --shapes {_WEATHER} --threshold --follow",
+    load: "enriched_topic warehouse --threshold --mirror --follow",
+    stream: f"raw_topic warehouse --shapes {_WEATHER} --threshold --mirror --follow",
     sample: "fine_topic state --target --follow",
     backfill: f"file warehouse --shapes {_WEATHER} --batch-size --threshold --multiline",
     adopt: "tables warehouse",
@@ -242,8 +248,9 @@ def _shapes(spark: SparkSession, args: Namespace) -> DataFrame:
 def _weather(spark: SparkSession, args: Namespace) -> WeatherSource:
     if args.weather.startswith(("http://", "https://")):
         source = WeatherService(HttpArchive(args.weather), args.calls_per_second)
+        keys_per_commit = math.ceil(args.calls_per_second * CACHE_COMMIT_SECONDS)
     else:
-        source = WeatherArchive(spark.read.parquet(args.weather))
+        source, keys_per_commit = WeatherArchive(spark.read.parquet(args.weather)), None
     if args.weather_cache:
-        return CachedWeather(source, TableStore(spark, args.weather_cache), args.retry_failed)
+        return CachedWeather(source, TableStore(spark, args.weather_cache), args.retry_failed, keys_per_commit)
     return source

@@ -14,7 +14,6 @@ from hazeline.analytics import climate, fine, overview
 from hazeline.analytics.selection import FINE_YEARS, OPENING_SELECTION, Selection, select_fine
 from hazeline.analytics.star import VIEW_COLUMNS, Star, mean, n_obs
 from hazeline.runtime.concurrency import run_together
-from hazeline.runtime.folders import fresh_name
 from hazeline.runtime.scratch import scratch_scope
 from hazeline.sources.csv_files import read_csv, write_csv
 from hazeline.sources.store import Changes, TableStore
@@ -41,7 +40,7 @@ def refresh_live_dashboard(star: Star, output: TableStore, selection: Selection
         "group_summary": overview.group_summary,
         "correlation_matrix": climate.correlation_matrix,
     }
-    csv_path = f"{output.folder}/{EXPORT}/{fresh_name(f'v{output.version + 1}')}"
+    csv_path = output.side_path(EXPORT)
     with scratch_scope(output.spark):
         selected = selection.apply(star).stored(*VIEW_COLUMNS, "particle_group", "year_month")
         actions = {name: partial(build, selected) for name, build in builders.items()}

@@ -9,7 +9,6 @@ from hazeline.jobs.state import star_tables
 from hazeline.operators.enrichment import KEY, fetch_extract_weather, merge_weather, static_weather_dimension
 from hazeline.operators.gate import EXTRACT_THRESHOLD, check_extract
 from hazeline.operators.updates import backfill_static_key
-from hazeline.runtime.folders import fresh_name
 from hazeline.runtime.scratch import scratch_scope
 from hazeline.schemas import DIM_STATIC_WEATHER, FACT_TABLE, FINE_EXTRACT, TEXT, schema_of
 from hazeline.sources.csv_files import read_extract, write_csv
@@ -53,6 +52,7 @@ def enrich_fine_extract(
         read_csv_extract,
         lambda: fetch_stage(staging.read(EXTRACT), weather),
         lambda: merge_stage(staging.read(EXTRACT), staging),
+        lambda: export_stage(staging),
         lambda: gate_stage(staging, threshold),
     )
     done = staging.notes.get(_UNFINISHED, {}).get(extract_path, 0)
@@ -81,6 +81,7 @@ def merge_extract(extract: DataFrame, staging: TableStore, weather: WeatherSourc
     """Stage an extract's weather and the merged table, and return the latter."""
     staging.commit(fetch_stage(extract, weather))
     staging.commit(merge_stage(extract, staging))
+    staging.commit(export_stage(staging))
     return staging.read(MERGED)
 
 
@@ -89,11 +90,14 @@ def fetch_stage(extract: DataFrame, weather: WeatherSource) -> Changes:
 
 
 def merge_stage(extract: DataFrame, staging: TableStore) -> Changes:
-    """The merged table, which analysts also get as CSV whatever the gate will say."""
-    merged = merge_weather(extract, staging.read(WEATHER))
-    csv_path = f"{staging.folder}/{MERGED_CSV}/{fresh_name(f'v{staging.version + 1}')}"
-    write_csv(merged, csv_path)
-    return Changes(replace={MERGED: merged}, notes={MERGED_CSV: csv_path})
+    return Changes(replace={MERGED: merge_weather(extract, staging.read(WEATHER))})
+
+
+def export_stage(staging: TableStore) -> Changes:
+    """Analysts get the merged table as CSV, whatever the gate will say."""
+    csv_path = staging.side_path(MERGED_CSV)
+    write_csv(staging.read(MERGED), csv_path)
+    return Changes(notes={MERGED_CSV: csv_path})
 
 
 def gate_stage(staging: TableStore, threshold: float = EXTRACT_THRESHOLD) -> Changes:

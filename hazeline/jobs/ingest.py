@@ -49,7 +49,7 @@ def ingest_readings(
     located = with_member_key(keyed.readings, F.col("dim_date.obs_date"))
     tried = state.tried_keys(warehouse, retry_failed)
     lookups = look_up_weather(located, ["bands[0].band_pos", "line_no"], weather, tried, state.last_weather_id(warehouse))
-    facts = expand_facts(keyed, attach_weather(located, lookups, tried))
+    facts = expand_facts(keyed, attach_weather(located, lookups))
     scored = materialize(score_batches(pack_batches(facts, ENRICHED_FACT, DIMENSIONS), threshold).drop("results"))
     return state.registry_changes(keyed) | state.lookup_changes(lookups) | state.gate_changes(scored, warehouse), scored
 

@@ -127,7 +127,7 @@ def column_profile(lines: DataFrame) -> DataFrame:
     """For each numeric column of a raw file: how its cells read, and the range of the valid ones."""
     columns = [*band_columns(lines), *(name for name in NUMERIC_FIELDS if name in lines.columns)]
     literal = F.col("literal")
-    return (
+    profile = (
         lines.unpivot([], columns, "column_name", "text")
         .withColumn("literal", decimal_literal(F.col("text")))
         .withColumn("value", F.when(is_measured(literal), literal))
@@ -142,6 +142,9 @@ def column_profile(lines: DataFrame) -> DataFrame:
             F.expr("avg(value) AS mean_value"),
         )
     )
+    even_if_empty = lines.sparkSession.range(1).select(F.explode(F.lit(columns)).alias("column_name"))
+    counts = [name for name in profile.columns if name.startswith("n_")]
+    return even_if_empty.join(profile, "column_name", "left").fillna(0, subset=counts)
 
 
 def _line_fields(lines: DataFrame) -> dict[str, Column]:

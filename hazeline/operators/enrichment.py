@@ -13,7 +13,7 @@ from hazeline.functions.coordinates import key_coordinate
 from hazeline.functions.parsing import iso_day
 from hazeline.operators.batches import pack_batches, unpack_facts
 from hazeline.operators.cleaning import with_valid_position
-from hazeline.operators.joins import lookup
+from hazeline.operators.joins import lookup, matching
 from hazeline.operators.numbering import number_rows
 from hazeline.runtime.scratch import materialize
 from hazeline.schemas import (
@@ -34,14 +34,16 @@ HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in KEY)
 
 @dataclass(frozen=True)
 class WeatherLookups:
-    """The outcome of asking for the keys that were not tried before.
+    """The weather of some rows.
 
-    `new_keys` has each such key with its `first_batch` and its `id_weather`, null if the lookup failed.
-    `new_weather` has the dimension rows of the successful ones, with their `first_batch`.
+    `new_keys` has each key that was asked for, with its `first_batch` and an `id_weather` that is null if the
+    lookup failed. `new_weather` has the dimension rows of the successful ones, with their `first_batch`.
+    `known_keys` has the keys that had been tried before, if any had.
     """
 
     new_keys: DataFrame
     new_weather: DataFrame
+    known_keys: DataFrame | None
     last_id: int
 
 
@@ -72,29 +74,30 @@ def reading_keys(readings: DataFrame) -> DataFrame:
     return keyed.where(HAS_KEY).groupBy(*KEY).agg(F.expr("count(*) AS n_lines"))
 
 
-def untried(keys: DataFrame, tried: DataFrame | None) -> DataFrame:
-    """The keys that `tried` does not have."""
-    return keys if tried is None else keys.join(tried.select(*KEY).distinct(), KEY, "left_anti")
-
-
 def look_up_weather(
     rows: DataFrame, order: list[str], source: WeatherSource, tried: DataFrame | None = None, last_id: int = 0
 ) -> WeatherLookups:
     """Ask once for each untried key. Successful ones are numbered by first use: by batch, then by `order`."""
     first_use = f"min(struct(batch_id AS first_batch, {', '.join(order)})) AS first_use"
     keys = rows.where(HAS_KEY).groupBy(*KEY).agg(F.expr(first_use))
-    replies = materialize(source.fetch(untried(keys, tried))).selectExpr("*", "first_use.first_batch")
+    known = None
+    if tried is not None:
+        keys = materialize(keys)
+        known = matching(tried.select(*KEY, "id_weather"), keys, KEY)
+        keys = keys.join(known, KEY, "left_anti")
+    replies = materialize(source.fetch(keys)).selectExpr("*", "first_use.first_batch")
     found = replies.where("found").orderBy("first_use").select(*WEATHER.names, "first_batch")
     weather, last_id = number_rows(found, "id_weather", after=last_id)
     failed = replies.where("NOT found").selectExpr(*KEY, "first_batch", "CAST(NULL AS bigint) AS id_weather")
     return WeatherLookups(
         new_keys=weather.select(*failed.columns).union(failed),
         new_weather=weather.select(*DIM_WEATHER.columns, "first_batch"),
+        known_keys=known,
         last_id=last_id,
     )
 
 
-def attach_weather(rows: DataFrame, lookups: WeatherLookups, tried: DataFrame | None = None) -> DataFrame:
+def attach_weather(rows: DataFrame, lookups: WeatherLookups) -> DataFrame:
     """Replace the key columns by `id_weather`, `is_enriched` and a `dim_weather` struct.
 
     The struct is set only in the batch that first uses it, since a weather row is sent on just once.
@@ -102,9 +105,8 @@ def attach_weather(rows: DataFrame, lookups: WeatherLookups, tried: DataFrame |
     index = lookups.new_weather.selectExpr(
         *KEY, "id_weather", "first_batch", f"struct({', '.join(DIM_WEATHER.columns)}) AS dim_weather"
     )
-    if tried is not None:
-        known = tried.where("id_weather IS NOT NULL").select(*KEY, "id_weather")
-        index = index.unionByName(known, allowMissingColumns=True)
+    if lookups.known_keys is not None:
+        index = index.unionByName(lookups.known_keys.where("id_weather IS NOT NULL"), allowMissingColumns=True)
     return (
         lookup(rows, index, KEY)
         .withColumns(
@@ -129,7 +131,7 @@ def enrich_batches(
     """Turn stored clean batches into enriched ones: facts with their weather id, and the new weather rows."""
     facts = keyed_batch_facts(batches)
     lookups = look_up_weather(facts, ["fact_pos"], source, tried, last_id)
-    enriched = pack_batches(attach_weather(facts, lookups, tried), ENRICHED_FACT, [DIM_WEATHER], order="fact_pos")
+    enriched = pack_batches(attach_weather(facts, lookups), ENRICHED_FACT, [DIM_WEATHER], order="fact_pos")
     return batches.drop("fact").join(enriched, "batch_id"), lookups
 
 

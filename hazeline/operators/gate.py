@@ -1,14 +1,17 @@
 """Decide from the quality rules what may enter the warehouse. Scores count rules, not rows."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.batches import drop_repeated_records, unpack_table
+from hazeline.operators.joins import matching
 from hazeline.operators.rules import check_batches, check_table, pass_ratio, rule_results
 from hazeline.operators.suites import BATCH_SUITES, EXTRACT_RULES
+from hazeline.runtime.concurrency import run_together
+from hazeline.runtime.scratch import materialize
 from hazeline.schemas import DIM_DATE, DIM_WEATHER, FACT_TABLE, READING_DIMENSIONS, Dimension
 
 BATCH_THRESHOLD = 0.85
@@ -52,13 +55,13 @@ def admit(scored: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataF
     """
     approved = scored.where("approved")
     facts = unpack_table(drop_repeated_records(approved, ["fact"]), "fact").drop("record_pos")
-    members = {
-        dimension.name: _not_in(_first_records(approved, dimension), dimension, stored, dimension.name).select(
-            *dimension.columns
-        )
+    steps = {
+        dimension.name: partial(_unstored, _first_records(approved, dimension), dimension, stored, [dimension.name])
         for dimension in READING_DIMENSIONS
     }
-    return {FACT_TABLE: facts} | members | _admit_weather(scored, stored)
+    found = run_together(scored.sparkSession, steps | {"weather": partial(_admit_weather, scored, stored)})
+    members = {dimension.name: found[dimension.name].select(*dimension.columns) for dimension in READING_DIMENSIONS}
+    return {FACT_TABLE: facts} | members | found["weather"]
 
 
 def check_extract(merged: DataFrame, threshold: float = EXTRACT_THRESHOLD) -> DataFrame:
@@ -97,29 +100,31 @@ def _first_records(scored: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def _not_in(rows: DataFrame, dimension: Dimension, stored: Mapping[str, DataFrame], *tables: str) -> DataFrame:
-    for table in tables:
-        if table in stored:
-            rows = rows.join(stored[table].select(dimension.id).distinct(), dimension.id, "left_anti")
-    return rows
+def _unstored(members: DataFrame, dimension: Dimension, stored: Mapping[str, DataFrame], tables: list[str]) -> DataFrame:
+    """The members whose id none of the named `stored` tables has."""
+    histories = [stored[table].select(dimension.id) for table in tables if table in stored]
+    if not histories:
+        return members
+    members = materialize(members)
+    return members.join(matching(reduce(DataFrame.union, histories), members, [dimension.id]), dimension.id, "left_anti")
 
 
 def _admit_weather(scored: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """New weather enters with its batch, or is held until a fact of a later approved batch refers to it."""
     columns = DIM_WEATHER.columns
-    new = _not_in(_first_records(scored, DIM_WEATHER), DIM_WEATHER, stored, DIM_WEATHER.name, HELD_WEATHER)
-    waiting = newly_held = new.where("NOT approved")
-    if HELD_WEATHER in stored:
-        held_before = _not_in(stored[HELD_WEATHER], DIM_WEATHER, stored, DIM_WEATHER.name)
-        waiting = waiting.unionByName(held_before, allowMissingColumns=True)
+    new = materialize(_unstored(_first_records(scored, DIM_WEATHER), DIM_WEATHER, stored, [DIM_WEATHER.name, HELD_WEATHER]))
     last_uses = (
         scored.where("approved")
         .selectExpr("batch_id", "explode(array_distinct(fact.id_weather)) AS id_weather")
         .groupBy("id_weather")
         .agg(F.expr("max(batch_id) AS last_use"))
     )
-    released = waiting.join(last_uses, "id_weather").where("batch_id IS NULL OR last_use > batch_id")
+    held = new.where("NOT approved")
+    admitted = [new.where("approved"), held.join(last_uses, "id_weather").where("last_use > batch_id")]
+    if HELD_WEATHER in stored:
+        needed_now = stored[HELD_WEATHER].join(last_uses, "id_weather", "left_semi")
+        admitted.append(_unstored(needed_now, DIM_WEATHER, stored, [DIM_WEATHER.name]))
     return {
-        DIM_WEATHER.name: new.where("approved").select(*columns).union(released.select(*columns)),
-        HELD_WEATHER: newly_held.select(*columns),
+        DIM_WEATHER.name: reduce(DataFrame.union, (rows.select(*columns) for rows in admitted)),
+        HELD_WEATHER: held.select(*columns),
     }

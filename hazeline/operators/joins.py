@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from hazeline.runtime.scratch import materialize
 from hazeline.runtime.sizing import fits_broadcast
 
 SAMPLE_FRACTION = 0.01
@@ -37,8 +39,11 @@ def lookup(
         return equi_join(rows, table, on, how, null_safe=null_safe)
     entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in pieces.items())
     n_pieces = f"coalesce(try_element_at(map({entries}), xxhash64({', '.join(on)})), 1)"
-    # The partition id separates identical rows, which a hash cannot, and is stable when a task is retried.
-    salted = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {n_pieces}"))
+    # A hash spreads different rows and the partition id identical ones. Unlike a random salt, both come out
+    # the same when a task is run again.
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    spread = f"bigint(hash({', '.join([*on, *numbers])})) + spark_partition_id()"
+    salted = rows.withColumn("_salt", F.expr(f"int(pmod({spread}, {n_pieces}))"))
     copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {n_pieces} - 1))"))
     return equi_join(salted, copies, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
 
@@ -55,6 +60,15 @@ def hot_key_pieces(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     return dict(hot.selectExpr("key_hash", f"ceil({PIECES_PER_PARTITION} * count / average)").collect())
 
 
+def matching(history: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of a long `history` that have one of the distinct, stored `keys`, as a stored table.
+
+    A trigger has few keys. They are then broadcast, so that the history is scanned but never shuffled, and
+    what is left of it is small enough to be broadcast in turn.
+    """
+    return materialize(history.join(keys.select(*on), list(on), "left_semi"))
+
+
 def equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *, null_safe: bool) -> DataFrame:
     """Join on equally named columns and keep the left copy of them. If `null_safe`, null matches null."""
     if not null_safe:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.batches import IS_FINE
-from hazeline.operators.enrichment import HAS_KEY, KEY, untried, with_weather_key
+from hazeline.operators.enrichment import HAS_KEY, KEY, with_weather_key
 from hazeline.operators.joins import lookup
 from hazeline.operators.numbering import number_rows
 from hazeline.runtime.scratch import materialize
@@ -43,7 +43,7 @@ def uncached_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.expr("sum(n_facts) AS n_facts"), F.expr("min(fact_id) AS first_fact_id"))
     )
-    return untried(keys, tables[DIM_WEATHER.name])
+    return keys.join(tables[DIM_WEATHER.name].select(*KEY).distinct(), KEY, "left_anti")
 
 
 def backfill_static_key(tables: Mapping[str, DataFrame], static_weather: DataFrame, *, keep_old: bool = True) -> DataFrame:

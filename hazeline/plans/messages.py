@@ -44,7 +44,7 @@ def raw_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_batch_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch of fine rows as one message of facts and the members they refer to, with the table sizes."""
-    return pack_batches(nest_members(read_table(spark, data_dir, "fine_rows")).repartition("batch_id")).select(
+    return pack_batches(nest_members(read_table(spark, data_dir, "fine_rows"))).select(
         "batch_id",
         *(F.expr(f"bigint(array_size({table})) AS n_{table.removeprefix('dim_')}") for table in CLEAN_BATCH.tables),
         payload(CLEAN_BATCH),

@@ -25,17 +25,16 @@ SELECT line_no, wavelength_nm, {WAVELENGTH_LABELS}, aod_value, site_name, obs_da
        angstrom_exponent, {PARTICLE_TYPE} AS particle_type
 FROM cells JOIN lines USING (line_no)"""
 
+_NUMERIC_COLUMN = "'^(aod_[0-9]+nm|precipitable_water|angstrom_exponent|latitude|longitude|elevation)$'"
 OBSERVATION_COLUMN_PROFILE = f"""
-WITH numeric_columns AS (
-    SELECT COLUMNS('^(aod_[0-9]+nm|precipitable_water|angstrom_exponent|latitude|longitude|elevation)$')
-    FROM observations),
-parsed AS (
-    SELECT column_name, {decimal_literal("text")} AS literal, nullif(literal, -999) AS valid
-    FROM numeric_columns UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*))))
-SELECT column_name, count(*) - count(literal) AS n_unreadable, count(literal) - count(valid) AS n_coded,
+WITH parsed AS (
+    SELECT line_no, column_name, {decimal_literal("text")} AS literal, nullif(literal, -999) AS valid
+    FROM observations UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS({_NUMERIC_COLUMN}))))
+SELECT column_name, count(line_no) - count(literal) AS n_unreadable, count(literal) - count(valid) AS n_coded,
        count(valid) AS n_valid, count(*) FILTER (valid < 0) AS n_negative,
        min(valid) AS min_value, max(valid) AS max_value, avg(valid) AS mean_value
-FROM parsed GROUP BY column_name"""
+FROM (DESCRIBE observations) LEFT JOIN parsed USING (column_name)
+WHERE regexp_matches(column_name, {_NUMERIC_COLUMN}) GROUP BY column_name"""
 
 SITE_COORDINATE_REPAIR = f"""
 WITH {FILE_LINES}, {POSITIONS}

@@ -5,18 +5,20 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.analytics.star import Star
+from hazeline.jobs.publish import publish_observations
 from hazeline.jobs.state import star_tables
 from hazeline.operators.batches import unpack_facts
 from hazeline.operators.messages import CLEAN_BATCH, ENRICHED_BATCH, FINE_BATCH, RAW_BATCH, decode
-from hazeline.plans.inputs import archive, new_store, new_topic, stored_topic
+from hazeline.plans.inputs import archive, as_csv, new_store, new_topic, stored_topic
 from hazeline.plans.warehouse import loaded_facts
 from hazeline.runtime.concurrency import run_together
 from hazeline.schemas import DIM_WEATHER, DIMENSIONS, FACT, FACT_TABLE, FINE_ROW
 from hazeline.sources.csv_files import read_csv
 from hazeline.sources.tables import empty_table, read_table, read_tables, stream_table
+from hazeline.sources.topics import Topic
 from hazeline.streaming import aggregates, ingest
 from hazeline.streaming.routing import route_topic
-from hazeline.streaming.sample import sample_fine_rows
+from hazeline.streaming.sample import sample_fine_rows, sample_fine_topic
 
 TOPIC_ENVELOPES = {"raw_messages": RAW_BATCH, "clean_messages": CLEAN_BATCH, "enriched_messages": ENRICHED_BATCH}
 
@@ -35,9 +37,7 @@ def message_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the raw topic puts on the clean topic, and whether each also went to the fine topic."""
-    clean, fine = new_topic(spark, "clean_topic"), new_topic(spark, "fine_topic")
-    shapes = read_table(spark, data_dir, "country_shapes")
-    ingest.transform_stream(stored_topic(data_dir, "raw_messages"), clean, fine, shapes, new_store(spark, "transform"))
+    clean, fine = _transform_raw_topic(spark, data_dir)
     sent_as_fine = decode(fine.read(spark), FINE_BATCH).selectExpr("explode(rows.fact_id) AS fact_id", "true AS sent")
     return (
         unpack_facts(decode(clean.read(spark), CLEAN_BATCH))
@@ -82,10 +82,27 @@ def warehouse_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_facts(warehouse).withColumnRenamed("batch_id", "message_no")
 
 
+def chained_streams_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that reach the warehouse when the file is published and three jobs pass it on through topics."""
+    raw, clean, fine, enriched = (new_topic(spark, f"{name}_topic") for name in ("raw", "clean", "fine", "enriched"))
+    warehouse, shapes = new_store(spark, "warehouse"), read_table(spark, data_dir, "country_shapes")
+    publish_observations(spark, as_csv(spark, data_dir, "observations"), raw, multiline=True)
+    ingest.transform_stream(raw, clean, fine, shapes, new_store(spark, "transform"))
+    ingest.enrich_stream(clean, enriched, archive(spark, data_dir), new_store(spark, "enrich"))
+    ingest.load_stream(enriched, warehouse)
+    return loaded_facts(warehouse)
+
+
+def fine_topic_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV extract that the sampler collects from the fine topic, which the raw topic feeds."""
+    clean, fine = _transform_raw_topic(spark, data_dir)
+    return _read_sample(spark, sample_fine_topic(fine, new_store(spark, "fine_sample")))
+
+
 def fine_sample_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first whole batches of fine rows that reach the target, as read back from their CSV extract."""
-    path = sample_fine_rows(stream_table(spark, data_dir, "fine_rows"), new_store(spark, "fine_sample"))
-    return empty_table(spark, FINE_ROW) if path is None else read_csv(spark, path, FINE_ROW)
+    rows = stream_table(spark, data_dir, "fine_rows")
+    return _read_sample(spark, sample_fine_rows(rows, new_store(spark, "fine_sample")))
 
 
 def stream_monthly_aod(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +114,14 @@ def stream_country_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's headline figures, kept up to date over a stream of facts."""
     facts, dimensions = stream_table(spark, data_dir, FACT_TABLE), read_tables(spark, data_dir, "dim_date", "dim_site")
     return aggregates.track_country_kpis(facts, dimensions, new_store(spark, "country_kpis"))
+
+
+def _transform_raw_topic(spark: SparkSession, data_dir: str) -> tuple[Topic, Topic]:
+    clean, fine = new_topic(spark, "clean_topic"), new_topic(spark, "fine_topic")
+    raw, shapes = stored_topic(data_dir, "raw_messages"), read_table(spark, data_dir, "country_shapes")
+    ingest.transform_stream(raw, clean, fine, shapes, new_store(spark, "transform"))
+    return clean, fine
+
+
+def _read_sample(spark: SparkSession, path: str | None) -> DataFrame:
+    return empty_table(spark, FINE_ROW) if path is None else read_csv(spark, path, FINE_ROW)

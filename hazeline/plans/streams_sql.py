@@ -63,6 +63,13 @@ LEFT JOIN weather USING (id_weather)"""
 
 WAREHOUSE_STREAM_JOB = f"WITH {TOPIC_LINES}, {GATED_FACTS} SELECT * RENAME batch_id AS message_no FROM loaded"
 
+CHAINED_STREAMS_JOB = f"WITH {FILE_LINES}, {GATED_FACTS} SELECT * FROM loaded"
+
+FINE_TOPIC_SAMPLE_JOB = f"""
+WITH {TOPIC_LINES}, {KEYED_STAR}
+SELECT fine_extract.* REPLACE (obs_date::VARCHAR AS obs_date), batch_id
+FROM fine_extract JOIN facts USING (fact_id) QUALIFY rank() OVER (ORDER BY batch_id) <= 5000"""
+
 FINE_SAMPLE_STREAM_JOB = "SELECT * FROM fine_rows QUALIFY rank() OVER (ORDER BY batch_id) <= 5000"
 
 STREAM_MONTHLY_AOD = f"""

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from hazeline.analytics.star import Star
 from hazeline.jobs import database as database_jobs
 from hazeline.jobs import ingest, maintenance
-from hazeline.jobs.state import star_tables
+from hazeline.jobs.state import VERDICTS, star_tables
+from hazeline.operators.enrichment import fetch_extract_weather, static_weather_dimension
 from hazeline.operators.integrity import column_census, key_integrity
 from hazeline.plans.inputs import archive, as_csv, file_and_shapes, new_store, warehouse_copy
 from hazeline.runtime.scratch import materialize
-from hazeline.schemas import FACT_TABLE, STAR_TABLES
+from hazeline.schemas import DIM_STATIC_WEATHER, FACT_TABLE, STAR_TABLES
 from hazeline.sources.database import Database, embedded_database
 from hazeline.sources.store import TableStore
 from hazeline.sources.tables import read_table, read_tables
@@ -23,10 +24,12 @@ DATABASE_URL_SETTING = "spark.hazeline.jdbc.url"
 
 def warehouse_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the observation file, as CSV, into a new warehouse, and show the facts that passed the gate."""
-    warehouse = new_store(spark, "warehouse")
-    csv_path, shapes = as_csv(spark, data_dir, "observations"), read_table(spark, data_dir, "country_shapes")
-    ingest.backfill_warehouse(csv_path, shapes, archive(spark, data_dir), warehouse, multiline=True)
-    return loaded_facts(warehouse)
+    return loaded_facts(_backfilled(spark, data_dir))
+
+
+def backfill_batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pass ratios and verdict that a backfill records for each batch of the observation file."""
+    return _backfilled(spark, data_dir).read(VERDICTS)
 
 
 def loaded_facts(warehouse: TableStore) -> DataFrame:
@@ -86,6 +89,21 @@ def database_fine_query(spark: SparkSession, data_dir: str, database: Database |
         )
 
 
+def database_static_weather(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Replace a database's static weather dimension with that of the fine rows, and read it back."""
+    weather = fetch_extract_weather(read_table(spark, data_dir, "fine_rows"), archive(spark, data_dir))
+    with _connect(spark, database) as target:
+        database_jobs.replace_tables({DIM_STATIC_WEATHER.name: static_weather_dimension(weather)}, target)
+        return materialize(target.read(spark, DIM_STATIC_WEATHER.name, DIM_STATIC_WEATHER.id))
+
+
+def _backfilled(spark: SparkSession, data_dir: str) -> TableStore:
+    warehouse = new_store(spark, "warehouse")
+    csv_path, shapes = as_csv(spark, data_dir, "observations"), read_table(spark, data_dir, "country_shapes")
+    ingest.backfill_warehouse(csv_path, shapes, archive(spark, data_dir), warehouse, multiline=True)
+    return warehouse
+
+
 def _connect(spark: SparkSession, database: Database | None) -> AbstractContextManager[Database]:
     """The given database, else the one that the session names, else an embedded one."""
     if database is None and (url := spark.conf.get(DATABASE_URL_SETTING, None)):

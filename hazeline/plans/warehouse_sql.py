@@ -2,6 +2,7 @@
 
 from hazeline.plans.inputs_sql import ARCHIVE, FILE_LINES, KEYED_STAR, STORED_STAR, six_decimals
 from hazeline.plans.quality_sql import BATCH_SCORES
+from hazeline.plans.weather_sql import STATIC_WEATHER_DIMENSION
 from hazeline.schemas import DIMENSIONS, STAR_TABLES
 
 # The facts of a keyed star that are `loaded` after weather and the gate.
@@ -29,6 +30,7 @@ loaded AS (
     FROM sent_fact JOIN scores USING (message_no) WHERE approved)"""
 
 WAREHOUSE_BACKFILL_JOB = f"WITH {FILE_LINES}, {GATED_FACTS} SELECT * FROM loaded"
+BACKFILL_BATCH_VERDICTS = f"WITH {FILE_LINES}, {GATED_FACTS} SELECT * RENAME message_no AS batch_id FROM scores"
 
 
 def _unknown_members(members: str, stored: str, id_column: str, key: str, used_ids: str) -> str:
@@ -95,3 +97,5 @@ DATABASE_FINE_QUERY = f"""
 WITH {STORED_STAR}
 SELECT obs_year, site_name, count(*) AS n_obs, avg(aod_value) AS aod_mean, avg(temperature_2m_mean) AS temperature_mean
 FROM fine WHERE site_name IS NOT NULL GROUP BY ALL"""
+
+DATABASE_STATIC_WEATHER = STATIC_WEATHER_DIMENSION

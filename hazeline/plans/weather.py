@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.analytics.fine import enriched_view
+from hazeline.analytics.selection import select_fine
 from hazeline.analytics.star import Star
 from hazeline.jobs import fine_enrichment, maintenance
 from hazeline.operators import enrichment
 from hazeline.operators.cleaning import line_readings
 from hazeline.operators.messages import CLEAN_BATCH, read_batches
-from hazeline.operators.updates import uncached_keys
+from hazeline.operators.updates import backfill_static_key, uncached_keys
 from hazeline.plans.inputs import archive, as_csv, new_store, warehouse_copy
+from hazeline.runtime.scratch import materialize
 from hazeline.schemas import DIM_STATIC_WEATHER, FACT_TABLE, WEATHER_MEASURES
 from hazeline.sources.tables import read_table, read_tables
 from hazeline.sources.weather import CachedWeather
@@ -60,6 +63,15 @@ def static_key_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.update_static_keys(warehouse, dimension).select("fact_id", "old_id_estatic", "id_estatic", "updated")
 
 
+def fine_static_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fine-particle dashboard's view with the static weather of the fine rows instead of the streamed one."""
+    tables = read_tables(spark, data_dir, FACT_TABLE, "dim_date", "dim_site")
+    dimension = enrichment.static_weather_dimension(_fine_weather(spark, data_dir))
+    keyed = materialize(backfill_static_key(tables, dimension).where("updated"))
+    star = Star.of(tables | {FACT_TABLE: keyed, DIM_STATIC_WEATHER.name: dimension}, DIM_STATIC_WEATHER)
+    return enriched_view(select_fine(star), DIM_STATIC_WEATHER.id)
+
+
 def weather_retry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retry the stored facts that have no weather, and show what became of each."""
     warehouse = warehouse_copy(spark, data_dir, FACT_TABLE, "dim_date", "dim_site", "dim_weather")

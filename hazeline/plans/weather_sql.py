@@ -23,7 +23,7 @@ weather AS (
 
 _STORED_KEYS = f"""
 stored AS (
-    SELECT fact_aod.*, obs_date, {_COORDINATES}
+    SELECT fact_aod.*, obs_date, obs_year, obs_month, obs_day, {_COORDINATES}
     FROM fact_aod
     LEFT JOIN (SELECT DISTINCT * FROM dim_date) USING (id_date) LEFT JOIN (SELECT DISTINCT * FROM dim_site) USING (id_site))"""
 
@@ -68,6 +68,14 @@ WITH {_STATIC_MATCHES}
 SELECT fact_id, old_id AS old_id_estatic, coalesce(new_id, old_id) AS id_estatic, new_id IS NOT NULL AS updated
 FROM matches"""
 
+FINE_STATIC_VIEW = f"""
+WITH {_STATIC_MATCHES}
+SELECT fact_id, matches.obs_date, obs_year, obs_month, obs_day, site_name, s.latitude, s.longitude,
+       particle_type, aod_value, angstrom_exponent, precipitable_water, id_estatic, {MEASURES}
+FROM matches JOIN (SELECT DISTINCT * FROM dim_site) s USING (id_site)
+JOIN static_weather ON id_estatic = new_id
+WHERE obs_year BETWEEN 2015 AND 2024"""
+
 FINE_ENRICHMENT_JOB = f"""
 WITH {_STATIC_MATCHES}, {EXTRACT_VERDICT}
 SELECT fact_id, CASE WHEN loaded THEN new_id ELSE old_id END AS id_estatic, rules_passed, loaded

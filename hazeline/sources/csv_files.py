@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from hazeline.operators.numbering import number_rows
@@ -14,8 +14,9 @@ from hazeline.schemas import DOUBLE
 # A file with line breaks inside quotes cannot be split, so each written file must suit a single task.
 ROWS_PER_FILE = 1_000_000
 
-# Spark reads a quoted empty text as null unless null has another spelling. This is a Unicode noncharacter.
-_NULL_SPELLING = "\uffff"
+_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
+# Spark reads a quoted empty text as null unless null has another spelling: here a Unicode noncharacter.
+_READ_OPTIONS = _DIALECT | {"nullValue": "\uffff", "enforceSchema": False}
 
 # Column headings of the station network's daily download, and the names they have here.
 DOWNLOAD_HEADINGS = {
@@ -40,9 +41,7 @@ class UnusableCsv(ValueError):
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with the header."""
     rows.write.options(
-        header=True,
-        encoding="UTF-8",
-        escape='"',
+        **_DIALECT,
         dateFormat="yyyy-MM-dd",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -52,7 +51,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv` wrote. A header or value that does not fit the schema is an error."""
-    return _reader(spark, multiline=True).schema(schema).options(mode="FAILFAST", enforceSchema=False).csv(path)
+    return spark.read.schema(schema).options(**_READ_OPTIONS, multiLine=True, mode="FAILFAST").csv(path)
 
 
 def read_observations(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
@@ -61,7 +60,7 @@ def read_observations(spark: SparkSession, path: str, *, multiline: bool = False
     A file without that column is numbered in file order. Set `multiline` if values may hold line breaks;
     Spark can then no longer split a file between tasks.
     """
-    lines = _read_as_text(spark, path, multiline)
+    lines = _read_as_text(spark, path, multiLine=multiline)
     if "line_no" in lines.columns:
         numbered = lines.withColumn("line_no", lines["line_no"].cast("bigint"))
     else:
@@ -72,22 +71,18 @@ def read_observations(spark: SparkSession, path: str, *, multiline: bool = False
 
 def read_extract(spark: SparkSession, path: str, schema: StructType, required: Sequence[str]) -> DataFrame:
     """A CSV from any producer, matched to `schema` by column name. Optional columns that it lacks are null."""
-    lines = _read_as_text(spark, path, multiline=True)
+    lines = _read_as_text(spark, path, multiLine=True, mode="FAILFAST")
     header = set(lines.columns)
     if missing := [name for name in required if name not in header]:
         raise UnusableCsv(f"{path} lacks the columns {', '.join(missing)}")
     return lines.selectExpr(*(_typed(field.name if field.name in header else "NULL", field) for field in schema))
 
 
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(header=True, encoding="UTF-8", escape='"', nullValue=_NULL_SPELLING, multiLine=multiline)
-
-
-def _read_as_text(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+def _read_as_text(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
     if not exists(spark, path):
         raise UnusableCsv(f"{path} does not exist")
     try:
-        return _reader(spark, multiline).csv(path)
+        return spark.read.options(**_READ_OPTIONS, **options).csv(path)
     except PySparkException as error:
         raise UnusableCsv(f"{path} cannot be read as CSV") from error
 

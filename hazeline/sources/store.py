@@ -77,6 +77,10 @@ class TableStore:
         entry = self._tables[name]
         return [*entry["adopted"], *(f"{self.folder}/{name}/{part}" for part in entry["parts"])]
 
+    def side_path(self, label: str) -> str:
+        """A new path for files in another format, which a note of the next commit can point to."""
+        return f"{self.folder}/{label}/{fresh_name(f'v{self.version + 1}')}"
+
     def commit(self, changes: Changes) -> None:
         """Write all the changes, then make them visible at once. Tables are created on first use."""
         part = fresh_name(f"v{self.version + 1}")

@@ -14,6 +14,7 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hazeline.operators.numbering import number_rows
 from hazeline.runtime.scratch import materialize
 from hazeline.schemas import BOOLEAN, DOUBLE, WEATHER_KEY, WEATHER_MEASURES, WEATHER_REPLY, schema_of
 from hazeline.sources.store import Changes, TableStore
@@ -21,6 +22,7 @@ from hazeline.sources.store import Changes, TableStore
 logger = logging.getLogger(__name__)
 
 Measures = Mapping[str, float | None]
+_KEY = WEATHER_KEY.names
 
 
 class WeatherSource(Protocol):
@@ -39,8 +41,8 @@ class WeatherArchive:
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         measures = (f"nanvl({name}, NULL) AS {name}" for name in WEATHER_MEASURES)
-        archive = self.table.dropDuplicates(WEATHER_KEY.names).selectExpr(*WEATHER_KEY.names, "true AS found", *measures)
-        return keys.join(archive, WEATHER_KEY.names, "left").fillna({"found": False})
+        archive = self.table.dropDuplicates(_KEY).selectExpr(*_KEY, "true AS found", *measures)
+        return keys.join(archive, _KEY, "left").fillna({"found": False})
 
 
 @dataclass(frozen=True)
@@ -59,11 +61,11 @@ class WeatherService:
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         schema = schema_of(keys.schema, found=BOOLEAN, **dict.fromkeys(WEATHER_MEASURES, DOUBLE))
-        return keys.repartition(self.connections, *WEATHER_KEY.names).mapInArrow(self._answer, schema)
+        return keys.repartition(self.connections, *_KEY).mapInArrow(self._answer, schema)
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = zip(*(batch[name].to_pylist() for name in WEATHER_KEY.names), strict=True)
+            keys = zip(*(batch[name].to_pylist() for name in _KEY), strict=True)
             replies = [self._ask_patiently(*key) for key in keys]
             answered = batch.append_column("found", pa.array([bool(reply) for reply in replies], pa.bool_()))
             for name in WEATHER_MEASURES:
@@ -86,22 +88,31 @@ class WeatherService:
 class CachedWeather:
     """Another source with every reply stored, so that no run asks for a key that an earlier one tried.
 
-    A failed lookup is a reply too, unless `retry_failed` is set.
+    A failed lookup is a reply too, unless `retry_failed` is set. A slow service can take hours, so with
+    `keys_per_commit` the keys are asked in portions of about that size, and a crash loses only one portion.
     """
 
     source: WeatherSource
     cache: TableStore
     retry_failed: bool = False
+    keys_per_commit: int | None = None
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         keys = materialize(keys)
-        settled = self._replies().where("found" if self.retry_failed else "true")
-        unsettled = keys.select(*WEATHER_KEY.names).join(settled, WEATHER_KEY.names, "left_anti")
-        self.cache.commit(Changes(append={"replies": self.source.fetch(unsettled).select(*WEATHER_REPLY.names)}))
-        return WeatherArchive(self._replies().where("found")).fetch(keys)
-
-    def _replies(self) -> DataFrame:
-        return self.cache.read("replies", if_absent=WEATHER_REPLY)
+        settled = self._replies(keys).where("found" if self.retry_failed else "true")
+        for portion in self._portions(keys.select(*_KEY).join(settled, _KEY, "left_anti")):
+            self.cache.commit(Changes(append={"replies": self.source.fetch(portion).select(*WEATHER_REPLY.names)}))
+        return WeatherArchive(self._replies(keys).where("found")).fetch(keys)
+
+    def _portions(self, keys: DataFrame) -> list[DataFrame]:
+        if self.keys_per_commit is None:
+            return [keys]
+        numbered, n_keys = number_rows(keys.orderBy(*_KEY), "place")
+        starts = range(1, n_keys + 1, self.keys_per_commit)
+        return [numbered.where(f"place BETWEEN {start} AND {start + self.keys_per_commit - 1}") for start in starts]
+
+    def _replies(self, keys: DataFrame) -> DataFrame:
+        return self.cache.read("replies", if_absent=WEATHER_REPLY).join(keys, _KEY, "left_semi")
 
 
 @dataclass(frozen=True)

@@ -7,9 +7,12 @@ A message is the unit of keying and of the quality gate. A trigger may hold any
 them all at once.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from hazeline.jobs import state
+from hazeline.jobs.database import mirror_warehouse
 from hazeline.jobs.ingest import ingest_readings
 from hazeline.operators.batches import fine_extract, fine_records, pack_batches, unpack_facts
 from hazeline.operators.cleaning import message_readings
@@ -19,10 +22,11 @@ from hazeline.operators.geocoding import border_index
 from hazeline.operators.keying import expand_facts, key_readings
 from hazeline.operators.messages import CLEAN_BATCH, ENRICHED_BATCH, FINE_BATCH, RAW_BATCH, decode
 from hazeline.runtime.scratch import materialize, scratch_scope
+from hazeline.sources.database import Database
 from hazeline.sources.store import Changes, TableStore
 from hazeline.sources.topics import Topic
 from hazeline.sources.weather import WeatherSource
-from hazeline.streaming.runner import OUTBOX, consume_topic
+from hazeline.streaming.runner import OUTBOX, consume_topic, publish_outbox
 
 FINE_EXTRACT_TABLE = "fine_extract"
 
@@ -39,7 +43,8 @@ def transform_stream(
 
     with scratch_scope(store.spark):
         borders = border_index(shapes)
-        consume_topic(raw, RAW_BATCH, store, process, outputs={CLEAN_BATCH: clean, FINE_BATCH: fine}, follow=follow)
+        deliver = partial(publish_outbox, store, {CLEAN_BATCH: clean, FINE_BATCH: fine})
+        consume_topic(raw, RAW_BATCH, store, process, deliver=deliver, follow=follow)
 
 
 def enrich_stream(
@@ -62,17 +67,28 @@ def enrich_stream(
         batches, lookups = enrich_batches(clean_batches, weather, tried, state.last_weather_id(store))
         return state.lookup_changes(lookups) | Changes(replace={OUTBOX: batches})
 
-    consume_topic(clean, CLEAN_BATCH, store, process, outputs={ENRICHED_BATCH: enriched}, follow=follow)
+    deliver = partial(publish_outbox, store, {ENRICHED_BATCH: enriched})
+    consume_topic(clean, CLEAN_BATCH, store, process, deliver=deliver, follow=follow)
 
 
-def load_stream(enriched: Topic, warehouse: TableStore, *, threshold: float = BATCH_THRESHOLD, follow: bool = False) -> None:
-    """Score enriched batches, record every verdict, and append the approved ones to the warehouse."""
+def load_stream(
+    enriched: Topic,
+    warehouse: TableStore,
+    *,
+    threshold: float = BATCH_THRESHOLD,
+    mirror: Database | None = None,
+    follow: bool = False,
+) -> None:
+    """Score enriched batches, record every verdict, and append the approved ones to the warehouse.
+
+    A `mirror` database is brought up to date after each trigger.
+    """
 
     def process(messages: DataFrame) -> Changes:
         scored = materialize(score_batches(decode(messages, ENRICHED_BATCH), threshold).drop("results"))
         return state.gate_changes(scored, warehouse)
 
-    consume_topic(enriched, ENRICHED_BATCH, warehouse, process, follow=follow)
+    consume_topic(enriched, ENRICHED_BATCH, warehouse, process, deliver=partial(_update_mirror, warehouse, mirror), follow=follow)
 
 
 def warehouse_stream(
@@ -83,6 +99,7 @@ def warehouse_stream(
     *,
     threshold: float = BATCH_THRESHOLD,
     retry_failed: bool = False,
+    mirror: Database | None = None,
     follow: bool = False,
 ) -> None:
     """All three steps in one job, with no JSON in between. Also appends the fine extract of every batch."""
@@ -93,8 +110,14 @@ def warehouse_stream(
 
     with scratch_scope(warehouse.spark):
         borders = border_index(shapes)
-        consume_topic(raw, RAW_BATCH, warehouse, process, follow=follow)
+        consume_topic(raw, RAW_BATCH, warehouse, process, deliver=partial(_update_mirror, warehouse, mirror), follow=follow)
 
 
 def _readings(messages: DataFrame) -> DataFrame:
     return materialize(message_readings(decode(messages, RAW_BATCH)).drop("n_bands"))
+
+
+def _update_mirror(warehouse: TableStore, mirror: Database | None) -> None:
+    if mirror is not None:
+        with scratch_scope(warehouse.spark):
+            mirror_warehouse(warehouse, mirror)

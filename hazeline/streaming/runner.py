@@ -7,6 +7,7 @@ only after the commit, so that what was sent never disagrees with what was remem
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,14 +79,10 @@ def consume_topic(
     store: TableStore,
     process: Callable[[DataFrame], Changes],
     *,
-    outputs: Mapping[Envelope, Topic] | None = None,
+    deliver: Callable[[], None] = lambda: None,
     follow: bool = False,
 ) -> None:
-    """`consume` a topic's messages up to its first end marker.
-
-    `process` may put batches in the `OUTBOX` table. Each of the `outputs` gets those that have records in its
-    envelope's main table, and in the end the marker.
-    """
+    """`consume` a topic's messages up to its first end marker."""
 
     def process_before_end(messages: DataFrame) -> Changes:
         position = advance(messages, envelope, store)
@@ -94,10 +91,6 @@ def consume_topic(
         ended = Changes(notes={FINISHED: True})
         return process(messages.where(F.col("message_no") < position.end)) | position.changes | ended
 
-    def deliver() -> None:
-        sends = {kind.type: lambda kind=kind, to=to: _send_outbox(store, kind, to) for kind, to in (outputs or {}).items()}
-        run_together(store.spark, sends)
-
     consume(topic.stream(store.spark), store, process_before_end, deliver=deliver, follow=follow)
 
 
@@ -124,6 +117,12 @@ def advance(messages: DataFrame, envelope: Envelope, store: TableStore) -> Posit
     return Position(last, end if before.end is None else before.end)
 
 
+def publish_outbox(store: TableStore, outputs: Mapping[Envelope, Topic]) -> None:
+    """Send each topic the committed batches that have records for it and, in the end, the marker."""
+    sends = {envelope.type: partial(_send_outbox, store, envelope, topic) for envelope, topic in outputs.items()}
+    run_together(store.spark, sends)
+
+
 def _send_outbox(store: TableStore, envelope: Envelope, topic: Topic) -> None:
     batches = store.read(OUTBOX).where(f"array_size({envelope.main_table}) > 0")
     topic.publish(encode(batches, envelope), f"{store.notes[LAST_TRIGGER]:010d}")

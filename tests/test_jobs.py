@@ -10,7 +10,7 @@ from hazeline.jobs import dashboards, database, fine_enrichment, ingest, mainten
 from hazeline.jobs.state import star_tables
 from hazeline.schemas import DIM_STATIC_WEATHER, FINE_EXTRACT
 from hazeline.sources.csv_files import UnusableCsv, write_csv
-from hazeline.sources.database import embedded_database
+from hazeline.sources.database import Database, embedded_database
 from hazeline.sources.store import Changes
 from tests.builders import (
     JUNE_FIRST,
@@ -186,3 +186,16 @@ def test_replacing_database_tables_drops_their_old_rows(spark, warehouse):
         database.replace_tables(tables, target)
         database.replace_tables({"fact_aod": tables["fact_aod"].withColumn("particle_type", spellings)}, target)
         assert tuples(database.query_fine_view(spark, target), "fact_id", "site_name") == [(1, "Alpha")]
+
+
+def test_rows_that_a_repeated_task_inserted_twice_never_reach_the_table(spark, monkeypatch):
+    writer = Database._writer
+
+    def doubling_once(self, rows, table):
+        monkeypatch.setattr(Database, "_writer", writer)
+        return writer(self, rows.union(rows), table)
+
+    monkeypatch.setattr(Database, "_writer", doubling_once)
+    with embedded_database(spark) as target:
+        target.append(spark.range(3), "numbers")
+        assert values(target.read(spark, "numbers", "id"), "id") == [0, 1, 2]

@@ -16,6 +16,7 @@ from hazeline.plans.inputs import archive
 from hazeline.plans.warehouse import loaded_facts
 from hazeline.schemas import DIMENSIONS, FINE_ROW, STAR_TABLES
 from hazeline.sources.csv_files import read_csv
+from hazeline.sources.database import embedded_database
 from hazeline.sources.store import TableStore
 from hazeline.sources.tables import read_table, read_tables, stream_files
 from hazeline.sources.topics import FolderTopic
@@ -140,6 +141,17 @@ def test_a_failed_lookup_is_remembered_across_restarts(spark, tmp_path, topic, s
     assert tuples(published, "batch_id", "fact[0].id_weather") == [(1, None), (2, second_id)]
 
 
+def test_a_mirror_database_gets_each_batch_once(spark, tmp_path, topic, store, monkeypatch):
+    for number in (1, 2):
+        send(tmp_path / "enriched", number, {"type": "enriched_batch", "fact": [{"fact_id": number}]})
+    crash_once(monkeypatch, ingest, "mirror_warehouse", after=True)
+    with embedded_database(spark) as mirror:
+        with pytest.raises(StreamingQueryException, match="machine lost"):
+            ingest.load_stream(topic("enriched", 1), store("warehouse"), mirror=mirror)
+        ingest.load_stream(topic("enriched", 1), store("warehouse"), mirror=mirror)
+        assert values(mirror.read(spark, "fact_aod", "fact_id"), "fact_id") == [1, 2]
+
+
 def test_the_end_marker_is_remembered_across_restarts(spark, tmp_path, topic, store):
     send(tmp_path / "raw", 1, None, END)
     route_topic(topic("raw"), RAW_BATCH, store("routing"))

@@ -15,7 +15,7 @@ from hazeline.operators.enrichment import attach_weather, look_up_weather
 from hazeline.schemas import WEATHER, WEATHER_KEY, WEATHER_MEASURES
 from hazeline.sources import weather
 from hazeline.sources.weather import CachedWeather, HttpArchive, WeatherArchive, WeatherService
-from tests.builders import JUNE_FIRST, frame, june_archive, tuples, weather_row
+from tests.builders import JUNE_FIRST, frame, tuples, weather_row
 
 # The address is made up for the test and is never contacted.
 API = HttpArchive("https://weather.invalid/archive")
@@ -74,6 +74,12 @@ def test_a_cache_keeps_any_key_from_being_asked_again(spark, service, store):
     assert service.ask.calls() == {1: 1, UNKNOWN_DAY: 2, 5: 1}
 
 
+def test_a_cache_commits_many_keys_in_portions(spark, service, store):
+    replies = CachedWeather(service, store("cache"), keys_per_commit=2).fetch(keys(spark, 5, 6, 7, 8, 9))
+    assert (store("cache").version, replies.where("found").count()) == (3, 5)
+    assert service.ask.calls() == dict.fromkeys(range(5, 10), 1)
+
+
 def test_successful_keys_are_numbered_by_first_use_and_sent_once(spark, service):
     uses = [(1, 0, UNKNOWN_DAY), (1, 1, 9), (1, 2, 5), (2, 0, 9), (2, 1, UNKNOWN_DAY), (2, 2, None), (2, 3, 1)]
     facts = frame(spark, "batch_id bigint, pos int, day int", uses).selectExpr(
