@@ -36,7 +36,10 @@ def site_climate_means(star: Star, measures: Sequence[str] = CLIMATE_MEASURES) -
 def site_climate_long(star: Star, measures: Sequence[str] = CLIMATE_MEASURES) -> DataFrame:
     """`site_climate_means` as two rows each, for a map that draws AOD and the measure as separate markers."""
     return site_climate_means(star, measures).selectExpr(
-        *STATION, "climate_name", "stack(2, 'AOD', aod_mean, climate_name, climate_mean) AS (metric, mean_value)", "n_obs"
+        *STATION,
+        "climate_name",
+        "stack(2, 'AOD', aod_mean, climate_name, climate_mean) AS (metric, mean_value)",
+        "n_obs",
     )
 
 

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.analytics.star import Star
@@ -47,15 +47,12 @@ def site_regimes(star: Star, n_regimes: int = REGIMES) -> DataFrame:
     """Cluster the stations that have all five features by k-means on their standardized values."""
     stations = materialize(star.means(["id_site"], **REGIME_FEATURES).drop("n_obs").dropna())
     summary = moments(stations, list(REGIME_FEATURES), typical=stations)
-    # Rounding hides the order in which means were summed; with a fixed layout, the clustering then repeats.
-    scaled = [
-        F.round((F.col(name) - center) / spread, 6) if spread > 1e-12 * max(abs(center), 1) else F.lit(0.0)
-        for name, center, spread in zip(REGIME_FEATURES, summary.means.tolist(), summary.deviations().tolist(), strict=True)
-    ]
+    scaled = list(map(_standardized, REGIME_FEATURES, summary.means.tolist(), summary.deviations().tolist()))
     described = stations.withColumn("features", array_to_vector(F.array(*scaled)))
     n_regimes = min(n_regimes, stations.select(F.array(*scaled)).distinct().count())
     if n_regimes < 2:
         return stations.withColumn("cluster_id", F.lit(0))
+    # The seed picks the first centers by position, so the layout must depend on the stations alone.
     layout = described.repartition(MIN_PARTITIONS + summary.n_rows // STATIONS_PER_PARTITION, "id_site")
     k_means = KMeans(k=n_regimes, seed=SEED, maxIter=200, tol=1e-3, predictionCol="cluster_id")
     return k_means.fit(layout.sortWithinPartitions("id_site")).transform(described).drop("features")
@@ -89,6 +86,13 @@ def classify_particles(readings: DataFrame) -> DataFrame:
     )
 
 
+def _standardized(feature: str, center: float, spread: float) -> Column:
+    """Six decimals hide the order in which the means were summed. A constant feature becomes 0."""
+    if spread <= 1e-12 * max(abs(center), 1):
+        return F.lit(0.0)
+    return F.round((F.col(feature) - center) / spread, 6)
+
+
 def _with_spectral_features(readings: DataFrame) -> DataFrame:
     """Add `spectrum`: how steeply AOD falls with wavelength on log scales, and how high it is, both binned.
 

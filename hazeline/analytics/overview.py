@@ -100,7 +100,10 @@ def group_summary(star: Star) -> DataFrame:
     """Count, mean and sample deviation of AOD per particle group and continent, the unknown continent included."""
     keys = ["particle_group", "continent"]
     per_station = star.partials(
-        keys, F.expr("count(aod_value) AS n"), F.expr("avg(aod_value) AS mean"), F.expr("var_pop(aod_value) AS variance")
+        keys,
+        F.expr("count(aod_value) AS n"),
+        F.expr("avg(aod_value) AS mean"),
+        F.expr("var_pop(aod_value) AS variance"),
     )
     within_stations = "sum(n * variance)"
     between_stations = "IF(max(mean) - min(mean) > 1e-12, sum(n * mean * mean) - pow(sum(n * mean), 2) / sum(n), 0)"

@@ -72,5 +72,6 @@ def select_fine(
         return fine
     if isinstance(sites, DataFrame):
         stations = fine.dimensions["id_site"].dropDuplicates(["id_site"])
-        return fine.with_members("id_site", stations.join(sites.select("site_name").distinct(), "site_name", "left_semi"))
+        listed = stations.join(sites.select("site_name").distinct(), "site_name", "left_semi")
+        return fine.with_members("id_site", listed)
     return fine.where("site_name", F.col("site_name").isin(list(sites)))

@@ -61,7 +61,9 @@ def enrich(spark: SparkSession, args: Namespace) -> None:
 def load(spark: SparkSession, args: Namespace) -> None:
     """Append the enriched batches that pass the quality gate to the warehouse."""
     warehouse = TableStore(spark, args.warehouse)
-    streams.load_stream(args.enriched_topic, warehouse, threshold=args.threshold, mirror=args.mirror, follow=args.follow)
+    streams.load_stream(
+        args.enriched_topic, warehouse, threshold=args.threshold, mirror=args.mirror, follow=args.follow
+    )
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:

@@ -18,7 +18,8 @@ class Bins:
         """The bin of a value, from 1."""
         if self.low == self.high:
             return F.lit(1)
-        return F.least(F.floor(self.count * (value - self.low) / (self.high - self.low)) + 1, F.lit(self.count)).cast("int")
+        whole_bins_below = F.floor(self.count * (value - self.low) / (self.high - self.low))
+        return F.least(whole_bins_below + 1, F.lit(self.count)).cast("int")
 
     def upper_edge(self, number: Column) -> Column:
         return self.low + number * (self.high - self.low) / self.count

@@ -48,7 +48,8 @@ def ingest_readings(
     keyed = key_readings(readings, borders, state.stored_registry(warehouse))
     located = with_member_key(keyed.readings, F.col("dim_date.obs_date"))
     tried = state.tried_keys(warehouse, retry_failed)
-    lookups = look_up_weather(located, ["bands[0].band_pos", "line_no"], weather, tried, state.last_weather_id(warehouse))
+    fact_order = ["bands[0].band_pos", "line_no"]
+    lookups = look_up_weather(located, fact_order, weather, tried, state.last_weather_id(warehouse))
     facts = expand_facts(keyed, attach_weather(located, lookups))
     scored = materialize(score_batches(pack_batches(facts, ENRICHED_FACT, DIMENSIONS), threshold).drop("results"))
     return state.registry_changes(keyed) | state.lookup_changes(lookups) | state.gate_changes(scored, warehouse), scored
@@ -100,7 +101,8 @@ def merge_observations(lines: DataFrame, shapes: DataFrame, warehouse: TableStor
         with scratch_scope(warehouse.spark):
             registry = recover_registry(state.star_tables(warehouse))
             keyed = key_readings(*prepare_file(lines, shapes), registry)
-            facts = expand_facts(keyed).selectExpr(*FACT.names, "bigint(NULL) AS id_weather", "0 AS is_enriched", "line_no")
+            no_weather = ("bigint(NULL) AS id_weather", "0 AS is_enriched")
+            facts = expand_facts(keyed).selectExpr(*FACT.names, *no_weather, "line_no")
             members = {
                 dimension.name: keyed.new_members[dimension.name].select(*dimension.columns)
                 for dimension in READING_DIMENSIONS

@@ -47,7 +47,9 @@ class WeatherLookups:
     last_id: int
 
 
-def with_weather_key(rows: DataFrame, day: Column, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
+def with_weather_key(
+    rows: DataFrame, day: Column, latitude: str = "latitude", longitude: str = "longitude"
+) -> DataFrame:
     """Set the three key columns from a date and the named coordinates."""
     return rows.withColumns(
         {"obs_date": day, "latitude": key_coordinate(F.col(latitude)), "longitude": key_coordinate(F.col(longitude))}

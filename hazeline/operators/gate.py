@@ -56,7 +56,7 @@ def admit(scored: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataF
     approved = scored.where("approved")
     facts = unpack_table(drop_repeated_records(approved, ["fact"]), "fact").drop("record_pos")
     steps = {
-        dimension.name: partial(_unstored, _first_records(approved, dimension), dimension, stored, [dimension.name])
+        dimension.name: partial(_unstored, _first_records(approved, dimension), dimension, stored)
         for dimension in READING_DIMENSIONS
     }
     found = run_together(scored.sparkSession, steps | {"weather": partial(_admit_weather, scored, stored)})
@@ -80,7 +80,7 @@ def audit_star(tables: Mapping[str, DataFrame]) -> DataFrame:
     suites = {FACT_TABLE if table == "fact" else table: rules for table, rules in BATCH_SUITES.items()}
     return reduce(
         DataFrame.union,
-        (check_table(as_sent[name], rules).selectExpr(f"'{name}' AS table_name", "*") for name, rules in suites.items()),
+        (check_table(as_sent[name], suites[name]).selectExpr(f"'{name}' AS table_name", "*") for name in suites),
     )
 
 
@@ -100,19 +100,20 @@ def _first_records(scored: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def _unstored(members: DataFrame, dimension: Dimension, stored: Mapping[str, DataFrame], tables: list[str]) -> DataFrame:
-    """The members whose id none of the named `stored` tables has."""
-    histories = [stored[table].select(dimension.id) for table in tables if table in stored]
+def _unstored(members: DataFrame, dimension: Dimension, stored: Mapping[str, DataFrame], *also: str) -> DataFrame:
+    """The members whose id is neither in the stored dimension nor in any table named in `also`."""
+    histories = [stored[table].select(dimension.id) for table in (dimension.name, *also) if table in stored]
     if not histories:
         return members
     members = materialize(members)
-    return members.join(matching(reduce(DataFrame.union, histories), members, [dimension.id]), dimension.id, "left_anti")
+    already_stored = matching(reduce(DataFrame.union, histories), members, [dimension.id])
+    return members.join(already_stored, dimension.id, "left_anti")
 
 
 def _admit_weather(scored: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """New weather enters with its batch, or is held until a fact of a later approved batch refers to it."""
     columns = DIM_WEATHER.columns
-    new = materialize(_unstored(_first_records(scored, DIM_WEATHER), DIM_WEATHER, stored, [DIM_WEATHER.name, HELD_WEATHER]))
+    new = materialize(_unstored(_first_records(scored, DIM_WEATHER), DIM_WEATHER, stored, HELD_WEATHER))
     last_uses = (
         scored.where("approved")
         .selectExpr("batch_id", "explode(array_distinct(fact.id_weather)) AS id_weather")
@@ -123,7 +124,7 @@ def _admit_weather(scored: DataFrame, stored: Mapping[str, DataFrame]) -> dict[s
     admitted = [new.where("approved"), held.join(last_uses, "id_weather").where("last_use > batch_id")]
     if HELD_WEATHER in stored:
         needed_now = stored[HELD_WEATHER].join(last_uses, "id_weather", "left_semi")
-        admitted.append(_unstored(needed_now, DIM_WEATHER, stored, [DIM_WEATHER.name]))
+        admitted.append(_unstored(needed_now, DIM_WEATHER, stored))
     return {
         DIM_WEATHER.name: reduce(DataFrame.union, (rows.select(*columns) for rows in admitted)),
         HELD_WEATHER: held.select(*columns),

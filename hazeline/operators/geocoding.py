@@ -20,7 +20,9 @@ _POLYGONS = f"""
     END"""
 # Positive if the position lies to the left of the edge, and zero if it lies on the edge's line.
 _SIDE = "(x2 - x1) * (latitude - y1) - (y2 - y1) * (longitude - x1)"
-_CROSSES_RAY = f"(y1 <= latitude AND latitude < y2 AND {_SIDE} > 0) OR (y2 <= latitude AND latitude < y1 AND {_SIDE} < 0)"
+_CROSSES_RAY = f"""
+    (y1 <= latitude AND latitude < y2 AND {_SIDE} > 0)
+    OR (y2 <= latitude AND latitude < y1 AND {_SIDE} < 0)"""
 _ON_EDGE = f"""
     latitude BETWEEN least(y1, y2) AND greatest(y1, y2)
     AND longitude BETWEEN least(x1, x2) AND greatest(x1, x2)
@@ -55,7 +57,8 @@ def border_index(shapes: DataFrame) -> DataFrame:
     """The edges of every ring, grouped by strip of latitude. Build it once and geocode with it many times."""
     edges = (
         polygon_parts(shapes)
-        .selectExpr("struct(country, shape_id, continent, polygon_no) AS polygon", "posexplode(rings) AS (ring_no, ring)")
+        .selectExpr("struct(country, shape_id, continent, polygon_no) AS polygon", "rings")
+        .selectExpr("polygon", "posexplode(rings) AS (ring_no, ring)")
         .selectExpr(
             "polygon",
             "ring_no",

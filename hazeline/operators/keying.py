@@ -128,8 +128,9 @@ def key_readings(readings: DataFrame, borders: DataFrame | None, registry: Regis
         .withColumn("dim_site", F.expr("IF(first_batch > batch_id, NULL, dim_site)"))
         .drop("first_batch", "site_name")
     )
+    dated = lookup(located, dates.drop("first_batch"), ["obs_date"], null_safe=True, probe=measured)
     return KeyedReadings(
-        readings=lookup(located, dates.drop("first_batch"), ["obs_date"], null_safe=True, probe=measured).drop("obs_date"),
+        readings=dated.drop("obs_date"),
         wavelengths=wavelengths.drop("first_batch"),
         fact_offsets=numbered["fact_id"].rows.select("batch_id", "facts_before"),
         new_members=new_members,

@@ -113,7 +113,10 @@ def decode(messages: DataFrame, envelope: Envelope, tables: Sequence[str] | None
         .where("true" if envelope.may_be_empty else f"array_size({envelope.main_table}) > 0")
         .selectExpr(
             "message_no AS batch_id",
-            *(f"coalesce(try_cast({name} AS {kind.simpleString()}), array()) AS {name}" for name, kind in lists.items()),
+            *(
+                f"coalesce(try_cast({name} AS {records.simpleString()}), array()) AS {name}"
+                for name, records in lists.items()
+            ),
         )
     )
 

@@ -78,7 +78,8 @@ def check_batches(batches: DataFrame, suites: Mapping[str, Sequence[Rule]]) -> D
     This is a projection, so any number of batches is checked without a shuffle.
     """
     tables = (
-        f"'{table}', array({', '.join(_check_records(table, rule) for rule in rules)})" for table, rules in suites.items()
+        f"'{table}', array({', '.join(_check_records(table, rule) for rule in rules)})"
+        for table, rules in suites.items()
     )
     return batches.selectExpr("*", f"named_struct({', '.join(tables)}) AS results")
 

@@ -36,7 +36,9 @@ def with_stored_key(facts: DataFrame, tables: Mapping[str, DataFrame], probe: Da
 def uncached_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The keys of stored facts that the weather dimension lacks, with their number of facts and the first one."""
     facts = tables[FACT_TABLE]
-    site_days = facts.groupBy("id_date", "id_site").agg(F.expr("count(*) AS n_facts"), F.expr("min(fact_id) AS fact_id"))
+    site_days = facts.groupBy("id_date", "id_site").agg(
+        F.expr("count(*) AS n_facts"), F.expr("min(fact_id) AS fact_id")
+    )
     keys = (
         with_stored_key(site_days, tables, probe=facts)
         .where(HAS_KEY)
@@ -46,7 +48,9 @@ def uncached_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return keys.join(tables[DIM_WEATHER.name].select(*KEY).distinct(), KEY, "left_anti")
 
 
-def backfill_static_key(tables: Mapping[str, DataFrame], static_weather: DataFrame, *, keep_old: bool = True) -> DataFrame:
+def backfill_static_key(
+    tables: Mapping[str, DataFrame], static_weather: DataFrame, *, keep_old: bool = True
+) -> DataFrame:
     """Every fact, with `id_estatic` set on the fine ones whose key the static dimension has.
 
     The others keep their old value if `keep_old`, and lose it otherwise. The column is added if absent.
@@ -86,4 +90,8 @@ def retry_weather(tables: Mapping[str, DataFrame], source: WeatherSource, last_i
             "outcome": F.expr(f"coalesce(outcome, IF({HAS_KEY}, 'failed', 'no_key'))"),
         }
     )
-    return WeatherRetry(materialize(retried.select(*facts.columns, "outcome")), fetched.select(*DIM_WEATHER.columns), last_id)
+    return WeatherRetry(
+        retried=materialize(retried.select(*facts.columns, "outcome")),
+        new_weather=fetched.select(*DIM_WEATHER.columns),
+        last_id=last_id,
+    )

@@ -68,7 +68,8 @@ choices AS (
     UNION BY NAME
     FROM (UNPIVOT (SELECT obs_year::DOUBLE AS obs_year, wavelength_nm FROM star)
           ON COLUMNS(*) INTO NAME facet VALUE number_value))
-SELECT facet, row_number() OVER (PARTITION BY facet ORDER BY text_value, number_value) AS sort_pos, text_value, number_value
+SELECT facet, row_number() OVER (PARTITION BY facet ORDER BY text_value, number_value) AS sort_pos,
+       text_value, number_value
 FROM choices"""
 
 FACET_BOUNDS = f"""
@@ -119,7 +120,8 @@ WHERE x_name = 'angstrom_exponent' OR (latitude IS NOT NULL AND longitude IS NOT
 
 SITE_MEANS = f"""
 WITH {STORED_STAR}
-SELECT {_STATION}, {_COUNT_AND_MEAN}, avg(angstrom_exponent) AS angstrom_mean FROM star WHERE {_IS_STATION} GROUP BY ALL"""
+SELECT {_STATION}, {_COUNT_AND_MEAN}, avg(angstrom_exponent) AS angstrom_mean
+FROM star WHERE {_IS_STATION} GROUP BY ALL"""
 
 COUNTRY_MEANS = f"WITH {STORED_STAR} SELECT country, {_COUNT_AND_MEAN} FROM star WHERE country IS NOT NULL GROUP BY ALL"
 
@@ -136,7 +138,8 @@ WITH {STORED_STAR},
 means AS (
     SELECT {_STATION}, climate_name, {_COUNT_AND_MEAN}, avg(climate_value) AS climate_mean
     FROM (UNPIVOT star ON {_CLIMATE} INTO NAME climate_name VALUE climate_value) WHERE {_IS_STATION} GROUP BY ALL)
-SELECT {_STATION}, climate_name, unnest(['AOD', climate_name]) AS metric, unnest([aod_mean, climate_mean]) AS mean_value, n_obs
+SELECT {_STATION}, climate_name, unnest(['AOD', climate_name]) AS metric,
+       unnest([aod_mean, climate_mean]) AS mean_value, n_obs
 FROM means"""
 
 _VARIABLES = ("aod_value", *CLIMATE_MEASURES)

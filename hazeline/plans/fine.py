@@ -32,7 +32,8 @@ def fine_selection_pairs(
     """The points of AOD against each variable, for some years and stations: by default, those in the lowlands."""
     lowland = read_table(spark, data_dir, "dim_site").where(f"elevation <= {LOWLAND_METERS}")
     selected = select_fine(fine_star(spark, data_dir), years, lowland if sites is None else sites)
-    return scatter_pairs(selected, dict.fromkeys(("angstrom_exponent", *fine.CONDITIONS), ()), ["obs_year", "site_name"])
+    variables = dict.fromkeys(("angstrom_exponent", *fine.CONDITIONS), ())
+    return scatter_pairs(selected, variables, ["obs_year", "site_name"])
 
 
 def fine_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

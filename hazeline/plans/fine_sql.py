@@ -66,7 +66,8 @@ points AS (
     FROM (SELECT temperature_2m_mean AS x, relative_humidity_2m_mean AS y, aod_value FROM fine)
     WHERE x IS NOT NULL AND y IS NOT NULL),
 binned AS (
-    SELECT *, {bin_number("x", "x_lo", "x_hi", 20)} AS x_bin, {bin_number("y", "y_lo", "y_hi", 20)} AS y_bin FROM points)
+    SELECT *, {bin_number("x", "x_lo", "x_hi", 20)} AS x_bin, {bin_number("y", "y_lo", "y_hi", 20)} AS y_bin
+    FROM points)
 SELECT x_bin, y_bin, round(x_lo + (x_bin - 1) * (x_hi - x_lo) / 20, 6) AS x_low,
        round(y_lo + (y_bin - 1) * (y_hi - y_lo) / 20, 6) AS y_low, count(*) AS n_obs, avg(aod_value) AS aod_mean
 FROM binned GROUP BY ALL"""

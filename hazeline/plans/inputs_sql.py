@@ -19,7 +19,8 @@ def uncoded(text: str) -> str:
 
 
 def day_month_year(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '\d\d?:\d\d?:\d{{4}}') THEN try_strptime({text}, '%d:%m:%Y')::DATE END"
+    return rf"""CASE WHEN regexp_full_match({text}, '\d\d?:\d\d?:\d{{4}}')
+                     THEN try_strptime({text}, '%d:%m:%Y')::DATE END"""
 
 
 def iso_day(text: str) -> str:
@@ -65,7 +66,8 @@ POLYGONS = """
 geometries AS (
     SELECT shape_id, country, continent,
            CASE geojson ->> 'type' WHEN 'Polygon' THEN [TRY_CAST(geojson -> 'coordinates' AS DOUBLE[][][])]
-                                   WHEN 'MultiPolygon' THEN TRY_CAST(geojson -> 'coordinates' AS DOUBLE[][][][]) END AS parts
+                                   WHEN 'MultiPolygon' THEN TRY_CAST(geojson -> 'coordinates' AS DOUBLE[][][][])
+           END AS parts
     FROM (SELECT * REPLACE (TRY_CAST(geojson AS JSON) AS geojson) FROM country_shapes)),
 polygons AS (
     SELECT * FROM (SELECT shape_id, generate_subscripts(parts, 1) - 1 AS polygon_no, country, continent,
@@ -80,7 +82,8 @@ edges AS (
     FROM (SELECT * EXCLUDE ring, unnest(ring[:-2]) AS p, unnest(ring[2:]) AS q FROM rings)),
 ring_tests AS (
     SELECT lat, lon, shape_id, polygon_no, country, continent, ring_no,
-           count(*) FILTER ((py > lat) <> (qy > lat) AND lon < px + (lat - py) * (qx - px) / (qy - py)) % 2 = 1 AS inside,
+           count(*) FILTER ((py > lat) <> (qy > lat)
+                            AND lon < px + (lat - py) * (qx - px) / (qy - py)) % 2 = 1 AS inside,
            bool_or((qx - px) * (lat - py) = (qy - py) * (lon - px)
                    AND lon BETWEEN least(px, qx) AND greatest(px, qx)) AS on_ring
     FROM (SELECT DISTINCT lat, lon FROM positioned WHERE valid)
@@ -175,7 +178,8 @@ def field(name: str) -> str:
 def json_records(topic: str, table: str) -> str:
     """A subquery of the `record`s in one table of a topic's batches, with their `pos` from 0."""
     return f"""(SELECT message_no, generate_subscripts(items, 1) - 1 AS pos, unnest(items) AS record
-                FROM (SELECT message_no, json_extract(body, '$.{table}[*]') AS items FROM {topic}_routed WHERE is_batch))"""
+                FROM (SELECT message_no, json_extract(body, '$.{table}[*]') AS items
+                      FROM {topic}_routed WHERE is_batch))"""
 
 
 _SENT_FIELDS = {

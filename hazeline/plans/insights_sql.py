@@ -21,14 +21,17 @@ months AS (
     SELECT continent, particle_group, month(obs_date)::INT AS month_no, count(*) AS n_obs, avg(aod_value) AS aod_mean
     FROM dated GROUP BY ALL)
 SELECT months.*, aod_mean / nullif(overall, 0) AS seasonal_index,
-       (row_number() OVER (PARTITION BY continent, particle_group ORDER BY round(aod_mean, 9) DESC, month_no))::INT AS peak_rank
+       (row_number() OVER (PARTITION BY continent, particle_group
+                           ORDER BY round(aod_mean, 9) DESC, month_no))::INT AS peak_rank
 FROM months
-JOIN (SELECT continent, particle_group, avg(aod_value) AS overall FROM dated GROUP BY ALL) USING (continent, particle_group)"""
+JOIN (SELECT continent, particle_group, avg(aod_value) AS overall FROM dated GROUP BY ALL)
+  USING (continent, particle_group)"""
 
 SITE_AOD_TREND = f"""
 WITH {_DATED},
 months AS (
-    SELECT site_name, particle_group, year_month, year(obs_date) + (month(obs_date) - 1) / 12 AS t, avg(aod_value) AS aod
+    SELECT site_name, particle_group, year_month, year(obs_date) + (month(obs_date) - 1) / 12 AS t,
+           avg(aod_value) AS aod
     FROM dated WHERE site_name IS NOT NULL GROUP BY ALL)
 SELECT site_name, particle_group, count(*) AS n_months, min(year_month) AS first_month, max(year_month) AS last_month,
        covar_pop(aod, t) / var_pop(t) AS slope_per_year
@@ -55,6 +58,7 @@ links AS (
     FROM hot a JOIN hot b ON b.phi BETWEEN a.phi - 0.01 AND a.phi + 0.01
     WHERE 2 * 6371 * asin(least(sqrt(sin((a.phi - b.phi) / 2) ** 2
                                      + cos(a.phi) * cos(b.phi) * sin((a.lam - b.lam) / 2) ** 2), 1)) <= 50),
-reached (id_site, here) AS (SELECT id_site, id_site FROM hot UNION SELECT id_site, there FROM reached JOIN links USING (here))
+reached (id_site, here) AS (
+    SELECT id_site, id_site FROM hot UNION SELECT id_site, there FROM reached JOIN links USING (here))
 SELECT id_site, aod_mean, min(here) AS region_id, count(*) AS region_size
 FROM hot JOIN reached USING (id_site) GROUP BY ALL"""

@@ -113,7 +113,8 @@ keyed_extract AS (
     SELECT * REPLACE ({iso_day("obs_date::VARCHAR")} AS obs_date, {six_decimals("latitude")} AS latitude,
                       {six_decimals("longitude")} AS longitude)
     FROM {extract}),
-merged AS (SELECT keyed_extract.*, {MEASURES} FROM keyed_extract LEFT JOIN archive USING (obs_date, latitude, longitude))"""
+merged AS (SELECT keyed_extract.*, {MEASURES}
+           FROM keyed_extract LEFT JOIN archive USING (obs_date, latitude, longitude))"""
 
 
 _RATIOS = ", ".join(

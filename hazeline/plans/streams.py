@@ -71,7 +71,8 @@ def gated_load_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = star_tables(warehouse)
     as_sent = Star(tables[FACT_TABLE], {dimension.id: tables[dimension.name] for dimension in DIMENSIONS})
     return as_sent.rows(
-        "batch_id", "fact_id", "aod_value", "is_enriched", "obs_date", "site_name", "wavelength_nm", "temperature_2m_mean"
+        *("batch_id", "fact_id", "aod_value", "is_enriched"),
+        *("obs_date", "site_name", "wavelength_nm", "temperature_2m_mean"),
     ).withColumnRenamed("batch_id", "message_no")
 
 

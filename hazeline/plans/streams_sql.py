@@ -82,6 +82,7 @@ FROM cells JOIN lines USING (line_no) WHERE obs_date IS NOT NULL GROUP BY ALL"""
 
 STREAM_COUNTRY_KPIS = f"""
 WITH {STORED_STAR}
-SELECT country, count(*) AS n_obs, count(*) FILTER (is_enriched = 1) AS n_enriched, count(DISTINCT site_name) AS n_sites,
+SELECT country, count(*) AS n_obs, count(*) FILTER (is_enriched = 1) AS n_enriched,
+       count(DISTINCT site_name) AS n_sites,
        avg(aod_value) AS aod_mean, avg(angstrom_exponent) AS angstrom_mean, max(obs_date) AS last_date
 FROM star GROUP BY country"""

@@ -21,7 +21,8 @@ sent_fact AS (
     FROM wide LEFT JOIN sent_dim_weather USING (obs_date, latitude, longitude)),
 sent_dim_date AS (SELECT DISTINCT message_no, dates.* FROM dates JOIN sent_fact USING (id_date)),
 sent_dim_site AS (SELECT DISTINCT message_no, sites.* FROM sites JOIN sent_fact USING (id_site)),
-sent_dim_wavelength AS (SELECT DISTINCT message_no, wavelengths.* FROM wavelengths JOIN sent_fact USING (id_wavelength)),
+sent_dim_wavelength AS (
+    SELECT DISTINCT message_no, wavelengths.* FROM wavelengths JOIN sent_fact USING (id_wavelength)),
 batches AS (SELECT DISTINCT message_no FROM sent_fact),
 {BATCH_SCORES},
 loaded AS (
@@ -59,7 +60,8 @@ WITH {FILE_LINES}, {KEYED_STAR},
 d AS ({_merged_members("dates", "dim_date", "id_date", "obs_date")}),
 s AS ({_merged_members("sites", "dim_site", "id_site", "site_name")}),
 w AS ({_merged_members("wavelengths", "dim_wavelength", "id_wavelength", "wavelength_nm")})
-SELECT (SELECT coalesce(max(fact_id), 0) FROM fact_aod) + row_number() OVER (ORDER BY batch_id, band_pos, line_no) AS fact_id,
+SELECT (SELECT coalesce(max(fact_id), 0) FROM fact_aod)
+       + row_number() OVER (ORDER BY batch_id, band_pos, line_no) AS fact_id,
        line_no, id_date, id_wavelength, id_site, aod_value, d.obs_date, wavelength_nm, s.latitude
 FROM cells JOIN lines USING (batch_id, line_no) JOIN w USING (wavelength_nm)
 JOIN d ON d.obs_date IS NOT DISTINCT FROM lines.obs_date
@@ -75,12 +77,15 @@ WAREHOUSE_COMPACTION = " UNION ALL ".join(
 
 WAREHOUSE_KEY_INTEGRITY = " UNION ALL ".join(
     f"""
-    SELECT '{dimension.name}' AS dimension_name, count(*) FILTER (fact_id IS NOT NULL AND f.{dimension.id} IS NULL) AS n_null,
-           count(f.{dimension.id}) FILTER (id IS NULL) AS n_orphans, count(fact_id) FILTER (id IS NOT NULL) AS n_resolved,
+    SELECT '{dimension.name}' AS dimension_name,
+           count(*) FILTER (fact_id IS NOT NULL AND f.{dimension.id} IS NULL) AS n_null,
+           count(f.{dimension.id}) FILTER (id IS NULL) AS n_orphans,
+           count(fact_id) FILTER (id IS NOT NULL) AS n_resolved,
            count(DISTINCT f.{dimension.id}) FILTER (id IS NULL) AS n_missing_ids,
            count(id) FILTER (fact_id IS NULL) AS n_unused_ids, count(DISTINCT id) FILTER (copies > 1) AS n_repeated_ids
     FROM fact_aod f
-    FULL JOIN (SELECT {dimension.id} AS id, count(*) AS copies FROM {dimension.name} GROUP BY ALL) ON id = f.{dimension.id}"""
+    FULL JOIN (SELECT {dimension.id} AS id, count(*) AS copies FROM {dimension.name} GROUP BY ALL)
+      ON id = f.{dimension.id}"""
     for dimension in DIMENSIONS
 )
 

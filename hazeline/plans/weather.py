@@ -60,7 +60,8 @@ def static_key_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point stored fine facts at the fine rows' static weather, and show each fact's key before and after."""
     warehouse = warehouse_copy(spark, data_dir, FACT_TABLE, "dim_date", "dim_site")
     dimension = enrichment.static_weather_dimension(_fine_weather(spark, data_dir))
-    return maintenance.update_static_keys(warehouse, dimension).select("fact_id", "old_id_estatic", "id_estatic", "updated")
+    facts = maintenance.update_static_keys(warehouse, dimension)
+    return facts.select("fact_id", "old_id_estatic", "id_estatic", "updated")
 
 
 def fine_static_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,10 @@ def fine_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
         as_csv(spark, data_dir, "fine_rows"), new_store(spark, "staging"), warehouse, archive(spark, data_dir)
     )
     return warehouse.read(FACT_TABLE).select(
-        "fact_id", "id_estatic", F.lit(verdict.rules_passed).alias("rules_passed"), F.lit(verdict.approved).alias("loaded")
+        "fact_id",
+        "id_estatic",
+        F.lit(verdict.rules_passed).alias("rules_passed"),
+        F.lit(verdict.approved).alias("loaded"),
     )
 
 

@@ -25,7 +25,8 @@ _STORED_KEYS = f"""
 stored AS (
     SELECT fact_aod.*, obs_date, obs_year, obs_month, obs_day, {_COORDINATES}
     FROM fact_aod
-    LEFT JOIN (SELECT DISTINCT * FROM dim_date) USING (id_date) LEFT JOIN (SELECT DISTINCT * FROM dim_site) USING (id_site))"""
+    LEFT JOIN (SELECT DISTINCT * FROM dim_date) USING (id_date)
+    LEFT JOIN (SELECT DISTINCT * FROM dim_site) USING (id_site))"""
 
 _STATIC_WEATHER = f"""{ARCHIVE}, {merged_extract("fine_rows")},
 static_weather AS (
@@ -33,7 +34,8 @@ static_weather AS (
 
 _STATIC_MATCHES = f"""{_STATIC_WEATHER}, {_STORED_KEYS},
 matches AS (
-    SELECT stored.* RENAME id_estatic AS old_id, CASE WHEN particle_type = 'fine' THEN static_weather.id_estatic END AS new_id
+    SELECT stored.* RENAME id_estatic AS old_id,
+           CASE WHEN particle_type = 'fine' THEN static_weather.id_estatic END AS new_id
     FROM stored LEFT JOIN static_weather USING ({_KEY}))"""
 
 WEATHER_LOOKUP = f"""
@@ -91,7 +93,8 @@ resolved AS (
      FROM dim_weather ORDER BY id_weather)
     UNION ALL
     SELECT {_KEY}, 'fetched',
-           (SELECT coalesce(max(id_weather), 0) FROM (SELECT id_weather FROM dim_weather UNION SELECT id_weather FROM fact_aod))
+           (SELECT coalesce(max(id_weather), 0)
+            FROM (SELECT id_weather FROM dim_weather UNION SELECT id_weather FROM fact_aod))
            + row_number() OVER (ORDER BY first_fact, {_KEY}), temperature_2m_mean
     FROM (SELECT {_KEY}, min(fact_id) AS first_fact FROM pending ANTI JOIN dim_weather USING ({_KEY}) GROUP BY ALL)
     JOIN archive USING ({_KEY}))

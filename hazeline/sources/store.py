@@ -88,7 +88,8 @@ class TableStore:
         entries |= {name: self._extended(name, rows.schema, part) for name, rows in changes.append.items()}
         written = {**changes.append, **changes.replace}
         run_together(
-            self.spark, {name: partial(rows.write.parquet, f"{self.folder}/{name}/{part}") for name, rows in written.items()}
+            self.spark,
+            {name: partial(rows.write.parquet, f"{self.folder}/{name}/{part}") for name, rows in written.items()},
         )
         self._record(entries, changes.notes)
 

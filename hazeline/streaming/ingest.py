@@ -88,7 +88,8 @@ def load_stream(
         scored = materialize(score_batches(decode(messages, ENRICHED_BATCH), threshold).drop("results"))
         return state.gate_changes(scored, warehouse)
 
-    consume_topic(enriched, ENRICHED_BATCH, warehouse, process, deliver=partial(_update_mirror, warehouse, mirror), follow=follow)
+    deliver = partial(_update_mirror, warehouse, mirror)
+    consume_topic(enriched, ENRICHED_BATCH, warehouse, process, deliver=deliver, follow=follow)
 
 
 def warehouse_stream(
@@ -110,7 +111,8 @@ def warehouse_stream(
 
     with scratch_scope(warehouse.spark):
         borders = border_index(shapes)
-        consume_topic(raw, RAW_BATCH, warehouse, process, deliver=partial(_update_mirror, warehouse, mirror), follow=follow)
+        deliver = partial(_update_mirror, warehouse, mirror)
+        consume_topic(raw, RAW_BATCH, warehouse, process, deliver=deliver, follow=follow)
 
 
 def _readings(messages: DataFrame) -> DataFrame:

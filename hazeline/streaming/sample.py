@@ -19,7 +19,9 @@ SAMPLE = "sample"
 _ROWS_HELD, _LAST_BATCH = "rows_held", "last_batch"
 
 
-def sample_fine_rows(rows: DataFrame, store: TableStore, target: int = TARGET_ROWS, *, follow: bool = False) -> str | None:
+def sample_fine_rows(
+    rows: DataFrame, store: TableStore, target: int = TARGET_ROWS, *, follow: bool = False
+) -> str | None:
     """Take whole batches from a stream of extract rows, in `batch_id` order, until `target` rows are held.
 
     A batch may be spread over triggers, so collecting ends when the first batch that is not wanted arrives.

@@ -103,7 +103,8 @@ def shapes(spark: SparkSession, **countries: list) -> DataFrame:
 
 def weather_row(day: date, latitude: float = 5.0, longitude: float = 5.0) -> dict:
     """Weather whose every measure is the day of the month."""
-    return {"obs_date": day, "latitude": latitude, "longitude": longitude} | dict.fromkeys(WEATHER_MEASURES, float(day.day))
+    key = {"obs_date": day, "latitude": latitude, "longitude": longitude}
+    return key | dict.fromkeys(WEATHER_MEASURES, float(day.day))
 
 
 def june_archive(spark: SparkSession, days: Iterable[int] = range(1, 10)) -> WeatherArchive:

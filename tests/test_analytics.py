@@ -94,7 +94,10 @@ def test_only_the_resampled_series_shows_an_empty_month(star):
 
 def test_a_day_without_a_high_fact_ends_an_episode(star):
     episodes = fine.high_aod_episodes(select_fine(star))
-    assert tuples(episodes, "start_date", "end_date", "n_days", "n_obs") == [(DAYS[1], DAYS[2], 2, 2), (DAYS[3], DAYS[3], 1, 1)]
+    assert tuples(episodes, "start_date", "end_date", "n_days", "n_obs") == [
+        (DAYS[1], DAYS[2], 2, 2),
+        (DAYS[3], DAYS[3], 1, 1),
+    ]
 
 
 def test_constant_weather_has_one_cell_no_correlation_and_no_fit(star):

@@ -17,7 +17,7 @@ MAPPINGS = {
         "string",
         {"0.25": 0.25, " -3 ": -3.0, "+.5": 0.5, "2.": 2.0, "1.5E-2": 0.015, None: None} | dict.fromkeys(NOT_NUMBERS),
     ),
-    "text": (parsing.text_or_null, "string", {"-999": None, "-999.0": None, "-999.00": "-999.00", " a ": " a ", "": ""}),
+    "text": (parsing.text_or_null, "string", {"-999": None, "-999.0": None, "-999.00": "-999.00", " ": " ", "": ""}),
     "day_month_year": (
         parsing.day_month_year,
         "string",
@@ -28,7 +28,11 @@ MAPPINGS = {
         "string",
         {"2016-02-29": date(2016, 2, 29), "2015-02-29": None, "2015-2-1": None, "2015-02-01T00": None},
     ),
-    "particle_type": (labels.particle_type, "double", {1.5: "fine", 1.25: "mixed", 1.0: "coarse", -0.2: "coarse", None: None}),
+    "particle_type": (
+        labels.particle_type,
+        "double",
+        {1.5: "fine", 1.25: "mixed", 1.0: "coarse", -0.2: "coarse", None: None},
+    ),
     "particle_group": (
         labels.particle_group,
         "string",
@@ -67,7 +71,8 @@ def test_positions_are_swapped_back_or_dropped(spark):
         (10, 181): (None, None),
         (10, None): (None, None),
     }
-    repaired = frame(spark, "a double, b double", expected).withColumns(coordinates.repaired_position(F.col("a"), F.col("b")))
+    given = frame(spark, "a double, b double", expected)
+    repaired = given.withColumns(coordinates.repaired_position(F.col("a"), F.col("b")))
     assert {(row.a, row.b): (row.latitude, row.longitude) for row in repaired.collect()} == expected
 
 
@@ -75,7 +80,8 @@ def test_time_of_measurement_needs_a_date_and_a_real_time(spark):
     day = date(2016, 2, 29)
     expected = {(day, "23:59:59"): datetime(2016, 2, 29, 23, 59, 59), (None, "12:00:00"): None}
     expected |= {(day, time): None for time in ("24:00:00", "1:00:00", "12:00", "midday", None)}
-    rows = frame(spark, "day date, time string", expected).withColumn("at", dates.measured_at(F.col("day"), F.col("time")))
+    given = frame(spark, "day date, time string", expected)
+    rows = given.withColumn("at", dates.measured_at(F.col("day"), F.col("time")))
     assert {(row.day, row.time): row.at for row in rows.collect()} == expected
 
 

@@ -59,9 +59,10 @@ def test_a_jagged_outline_agrees_with_winding_angles(spark):
 
 
 def test_only_readable_polygons_give_parts(spark):
+    polygons = [[square(0, 0, 1)], [], [square(5, 6, 3), square(6, 7, 1)]]
     # The broken geometries are made up for the test.
     geometries = [
-        json.dumps({"type": "MultiPolygon", "coordinates": [[square(0, 0, 1)], [], [square(5, 6, 3), square(6, 7, 1)]]}),
+        json.dumps({"type": "MultiPolygon", "coordinates": polygons}),
         json.dumps({"type": "Polygon", "coordinates": [[]]}),
         json.dumps({"type": "MultiLineString", "coordinates": [square(0, 0, 1)]}),
         '{"type": "Polygon", "coordinates": [[[0, 0], [1',

@@ -140,7 +140,8 @@ def test_retrying_weather_reuses_before_it_fetches(spark, warehouse):
     retried = maintenance.retry_missing_weather(warehouse, june_archive(spark))
     assert tuples(retried, "fact_id", "outcome") == [(2, "fetched"), (3, "reused")]
     assert maintenance.retry_missing_weather(warehouse, june_archive(spark)).isEmpty()
-    assert tuples(warehouse.read("fact_aod"), "fact_id", "id_weather", "is_enriched") == [(1, 4, 1), (2, 5, 1), (3, 4, 1)]
+    facts = warehouse.read("fact_aod")
+    assert tuples(facts, "fact_id", "id_weather", "is_enriched") == [(1, 4, 1), (2, 5, 1), (3, 4, 1)]
     assert values(warehouse.read("dim_weather"), "id_weather") == [4, 5]
 
 
@@ -153,7 +154,8 @@ def test_compacting_again_removes_nothing(warehouse):
 @pytest.mark.parametrize(("countries", "n_facts"), [(["Aland"], 3), (["Nowhere"], 0)])
 def test_the_live_dashboard_stores_every_table_of_one_selection(spark, warehouse, store, countries, n_facts):
     output = store("dashboard")
-    dashboards.refresh_live_dashboard(Star.of(star_tables(warehouse)), output, replace(OPENING_SELECTION, countries=countries))
+    selection = replace(OPENING_SELECTION, countries=countries)
+    dashboards.refresh_live_dashboard(Star.of(star_tables(warehouse)), output, selection)
     for table in ("indicators", "histogram", "box_summary", "group_summary"):
         assert sum(values(output.read(table), "n_obs")) == n_facts
     assert sum(values(output.read(dashboards.PANELS), "n_obs")) == 6 * n_facts

@@ -27,7 +27,8 @@ def test_each_message_gets_the_first_outcome_that_applies(spark):
         '{"type": "heartbeat", "rows": 5}': "ignored",
         "{}": "ignored",
     }
-    broken = (None, "", "null", "7", good[:-1], good[:-2], good + "x", good + "]", good * 2, f"[{good}]", "{'type': 'data'}")
+    broken = [None, "", "null", "7", "{'type': 'data'}"]
+    broken += [good[:-1], good[:-2], good + "x", good + "]", good * 2, f"[{good}]"]
     expected |= dict.fromkeys(broken, "unreadable") | {json.dumps(END): "end", "{ }": "after_end"}
     routed = route(messages(spark, *expected), RAW_BATCH, end=len(expected) - 1)
     assert [outcome for _, outcome in tuples(routed, "message_no", "outcome")] == list(expected.values())
@@ -79,7 +80,10 @@ def test_published_messages_hold_every_line_in_order(spark, tables_dir):
     chunks = [file[start : start + 100] for start in range(0, len(file), 100)]
     published = [(*row[:-1], json.loads(row[-1])) for row in tuples(publish_observations_job(spark, tables_dir))]
     assert published == [
-        *((n, "data", len(rows), rows[0]["line_no"], rows[-1]["line_no"], data(*rows)) for n, rows in enumerate(chunks)),
+        *(
+            (number, "data", len(rows), rows[0]["line_no"], rows[-1]["line_no"], data(*rows))
+            for number, rows in enumerate(chunks)
+        ),
         (len(chunks), "sentinel", 0, None, None, END),
     ]
 

@@ -29,7 +29,8 @@ def test_numbering_nothing_leaves_the_counter_alone(spark):
 
 def test_running_total_counts_earlier_rows_only(spark):
     weights = [key * 7 % 5 for key in range(1000)]
-    rows, last = running_total(frame(spark, "key int, weight int", enumerate(weights)), ["key"], "weight", "before", 100)
+    weighted = frame(spark, "key int, weight int", enumerate(weights))
+    rows, last = running_total(weighted, ["key"], "weight", "before", start=100)
     assert tuples(rows, "key", "before") == list(enumerate(accumulate(weights[:-1], initial=100)))
     assert last == 100 + sum(weights)
 
@@ -51,7 +52,8 @@ def test_null_matches_null_only_if_asked(spark, threshold):
     table = frame(spark, "key string, value int", [("a", 1), (None, 2)])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         assert tuples(lookup(rows, table, ["key"], "inner")) == [("a", 1)]
-        assert Counter(tuples(lookup(rows, table, ["key"], null_safe=True))) == {("a", 1): 1, ("b", None): 1, (None, 2): 5000}
+        matched = Counter(tuples(lookup(rows, table, ["key"], null_safe=True)))
+        assert matched == {("a", 1): 1, ("b", None): 1, (None, 2): 5000}
 
 
 def test_only_a_table_within_the_threshold_is_broadcast(spark, capsys):

@@ -19,7 +19,8 @@ def scored(spark, *batches):
 
 
 def weather(id_weather, temperature):
-    return weather_row(JUNE_FIRST) | {"obs_date": "2020-06-01", "id_weather": id_weather, "temperature_2m_mean": temperature}
+    sent = {"obs_date": "2020-06-01", "id_weather": id_weather, "temperature_2m_mean": temperature}
+    return weather_row(JUNE_FIRST) | sent
 
 
 @pytest.mark.parametrize(

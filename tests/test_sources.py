@@ -38,7 +38,8 @@ def test_an_extract_is_matched_by_name_and_may_write_ids_as_floats(spark, tmp_pa
     file = tmp_path / "extract.csv"
     file.write_text("latitude,id_site,elevation,fact_id\n5.5,3.0,NaN,9007199254740993\n")
     extract = read_extract(spark, str(file), FINE_EXTRACT, required=["latitude"])
-    assert tuples(extract, "fact_id", "id_site", "latitude", "elevation", "country") == [(2**53 + 1, 3, 5.5, None, None)]
+    assert tuples(extract, "fact_id", "id_site", "latitude") == [(2**53 + 1, 3, 5.5)]
+    assert tuples(extract, "elevation", "country") == [(None, None)]
 
 
 @pytest.mark.parametrize(("content", "complaint"), [(None, "does not exist"), ("", "lacks"), ("a,b\n1,2\n", "lacks")])
@@ -53,7 +54,8 @@ def test_an_unusable_extract_is_refused(spark, tmp_path, content, complaint):
 def test_a_store_appends_replaces_and_remembers(spark, store):
     for number in range(5):
         rows = spark.range(number, number + 1)
-        store("tables").commit(Changes(append={"log": rows}, replace={"latest": rows}, notes={f"n{number % 2}": number}))
+        notes = {f"n{number % 2}": number}
+        store("tables").commit(Changes(append={"log": rows}, replace={"latest": rows}, notes=notes))
     reopened = store("tables")
     assert (values(reopened.read("log"), "id"), values(reopened.read("latest"), "id")) == ([0, 1, 2, 3, 4], [4])
     assert (reopened.version, reopened.notes) == (5, {"n0": 4, "n1": 3})

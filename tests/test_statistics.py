@@ -46,7 +46,8 @@ def test_box_summaries_of_groups_that_span_partitions(spark, many_partitions):
         sample = groups.pop(name)
         q1, median, q3 = np.quantile(sample, [0.25, 0.5, 0.75])
         inside = sample[np.maximum(q1 - sample, sample - q3) <= 1.5 * (q3 - q1) + 1e-9]
-        assert summary == pytest.approx([len(sample), q1, median, q3, inside.min(), inside.max(), len(sample) - len(inside)])
+        n_outliers = len(sample) - len(inside)
+        assert summary == pytest.approx([len(sample), q1, median, q3, inside.min(), inside.max(), n_outliers])
     assert not groups
 
 
@@ -58,7 +59,8 @@ def test_moments_keep_their_precision_far_from_zero(spark):
 def test_constant_and_dependent_columns_have_no_unique_fit(spark):
     x, y = np.random.default_rng(2).normal(size=(2, 50))
     constant = np.full(50, 0.1)
-    assert np.isnan(moments_of(spark, np.column_stack([y, constant])).correlation()).tolist() == [[False, True], [True, True]]
+    undefined = np.isnan(moments_of(spark, np.column_stack([y, constant])).correlation())
+    assert undefined.tolist() == [[False, True], [True, True]]
     assert moments_of(spark, np.column_stack([y, x, constant])).least_squares() is None
     assert moments_of(spark, np.column_stack([y, x, 3 * x + 0.7])).least_squares() is None
     assert moments_of(spark, np.column_stack([constant, x])).least_squares() == (pytest.approx([0.1, 0]), None)
@@ -74,7 +76,9 @@ def test_regression_equals_a_dense_least_squares_fit(spark, tables_dir):
     assert set(fit.n_obs) == {len(facts)}
 
 
-@pytest.mark.parametrize(("target", "held", "cut"), [(5, 0, (20, 6)), (6, 0, (20, 6)), (99, 0, (30, 9)), (5, 5, (None, 5))])
+@pytest.mark.parametrize(
+    ("target", "held", "cut"), [(5, 0, (20, 6)), (6, 0, (20, 6)), (99, 0, (30, 9)), (5, 5, (None, 5))]
+)
 def test_leading_batches_are_taken_whole(spark, target, held, cut):
     assert leading_batches(frame(spark, "batch_id bigint", zip([30, 10, 20] * 3)), target, held) == cut
 
@@ -94,7 +98,8 @@ def test_the_scatter_sample_is_fair_and_repeatable(spark, medium_dir):
         assert len(sample) == len(sample.drop_duplicates().merge(population)) == 2000
         assert set(sample.n_points) == {len(population)}
         for column in columns[1:]:
-            shares = [np.sort(part[column]).searchsorted(population[column], "right") / len(part) for part in (sample, population)]
+            cuts = population[column]
+            shares = [np.sort(part[column]).searchsorted(cuts, "right") / len(part) for part in (sample, population)]
             assert np.abs(shares[0] - shares[1]).max() <= 0.06
     with settings(spark, OTHER_LAYOUT):
         assert tuples(dashboard.scatter_sample(spark, medium_dir)) == tuples(drawn)
@@ -116,7 +121,8 @@ def test_estimated_coverage_is_within_five_percent(spark, tables_dir):
     exact = from_star(
         """SELECT coalesce(year(obs_date)::VARCHAR, 'all'), count(*), count(DISTINCT site_name),
                   count(DISTINCT (site_name, obs_date))
-           FROM star WHERE obs_date IS NOT NULL AND site_name IS NOT NULL GROUP BY ROLLUP (year(obs_date)) ORDER BY 1""",
+           FROM star WHERE obs_date IS NOT NULL AND site_name IS NOT NULL
+           GROUP BY ROLLUP (year(obs_date)) ORDER BY 1""",
         tables_dir,
     )
     assert tuples(insights.approx_network_coverage(spark, tables_dir)) == [

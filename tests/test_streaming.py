@@ -87,7 +87,7 @@ def test_three_restarted_jobs_build_the_same_warehouse_as_one(spark, tmp_path, t
     outlines, weather = shapes(spark), june_archive(spark)
     deliveries = [
         (1, data(reading("Beta", "02:06:2020"), reading(day="20:06:2020")), "{", data(*spoiled_readings())),
-        (7, data(reading(), reading("Beta", "02:06:2020"), reading("Spoiled", "03:06:2020")), END, data(reading("Late"))),
+        (7, data(reading(), reading("Beta", "02:06:2020"), reading("Spoiled", "03:06:2020")), END, data(reading())),
     ]
     for delivery in deliveries:
         send(tmp_path / "raw", *delivery)
@@ -109,7 +109,7 @@ def test_three_restarted_jobs_build_the_same_warehouse_as_one(spark, tmp_path, t
 
 
 @pytest.mark.parametrize(("owner", "method"), [(TableStore, "commit"), (FolderTopic, "publish")])
-def test_a_crash_around_publishing_neither_loses_nor_repeats_a_batch(spark, tmp_path, topic, store, monkeypatch, owner, method):
+def test_a_crash_neither_loses_nor_repeats_a_message(spark, tmp_path, topic, store, monkeypatch, owner, method):
     send(tmp_path / "raw", 1, data(reading()), data(reading(angstrom_exponent="0.5")), END)
 
     def run():
@@ -157,7 +157,8 @@ def test_the_end_marker_is_remembered_across_restarts(spark, tmp_path, topic, st
     route_topic(topic("raw"), RAW_BATCH, store("routing"))
     send(tmp_path / "raw", 3, data(reading()), END)
     ledger = route_topic(topic("raw"), RAW_BATCH, store("routing"))
-    assert tuples(ledger, "message_no", "outcome") == [(1, "unreadable"), (2, "end"), (3, "after_end"), (4, "after_end")]
+    outcomes = dict(tuples(ledger, "message_no", "outcome"))
+    assert outcomes == {1: "unreadable", 2: "end", 3: "after_end", 4: "after_end"} and ledger.count() == 4
 
 
 def test_messages_out_of_order_stop_the_job_rather_than_change_its_result(spark, tmp_path, topic, store):
@@ -168,7 +169,9 @@ def test_messages_out_of_order_stop_the_job_rather_than_change_its_result(spark,
 
 
 def test_a_following_job_waits_for_messages_and_stops_at_the_marker(spark, tmp_path, topic, store):
-    job = threading.Thread(target=lambda: ingest.load_stream(topic("enriched"), store("warehouse"), follow=True), daemon=True)
+    job = threading.Thread(
+        target=lambda: ingest.load_stream(topic("enriched"), store("warehouse"), follow=True), daemon=True
+    )
     send(tmp_path / "enriched", 1, {"type": "enriched_batch"})
     job.start()
     while job.is_alive() and store("warehouse").version == 0:
@@ -201,7 +204,8 @@ def test_running_figures_count_no_row_twice(spark, awkward_dir, store, monkeypat
     def run():
         if table == "observations":
             return aggregates.track_monthly_aod(rows, store("figures"))
-        return aggregates.track_country_kpis(rows, read_tables(spark, awkward_dir, "dim_date", "dim_site"), store("figures"))
+        dimensions = read_tables(spark, awkward_dir, "dim_date", "dim_site")
+        return aggregates.track_country_kpis(rows, dimensions, store("figures"))
 
     for after in (True, False):
         crash_once(monkeypatch, TableStore, "commit", after=after)

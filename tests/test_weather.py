@@ -44,7 +44,8 @@ def known_weather(day: date) -> dict:
 
 
 def keys(spark, *days):
-    return frame(spark, WEATHER_KEY, [weather_row(date(2020, 6, day)) for day in days]).selectExpr("*", "'kept' AS extra")
+    asked = frame(spark, WEATHER_KEY, [weather_row(date(2020, 6, day)) for day in days])
+    return asked.selectExpr("*", "'kept' AS extra")
 
 
 @pytest.fixture
@@ -86,7 +87,8 @@ def test_successful_keys_are_numbered_by_first_use_and_sent_once(spark, service)
         "batch_id", "pos", "make_date(2020, 6, day) AS obs_date", "5D AS latitude", "5D AS longitude"
     )
     lookups = look_up_weather(facts, ["pos"], service, last_id=10)
-    assert tuples(attach_weather(facts, lookups), "batch_id", "pos", "id_weather", "is_enriched", "dim_weather.id_weather") == [
+    enriched = attach_weather(facts, lookups)
+    assert tuples(enriched, "batch_id", "pos", "id_weather", "is_enriched", "dim_weather.id_weather") == [
         (1, 0, None, 0, None),
         (1, 1, 11, 1, 11),
         (1, 2, 12, 1, 12),
