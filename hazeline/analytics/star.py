@@ -81,7 +81,14 @@ class Star:
         """One row per fact, with the named columns of the fact table and of any dimension."""
         needed = self._needed(columns)
         own = [name for name in self.facts.columns if name in columns or name in needed]
-        return self._attach(self.facts.selectExpr(*own), needed).selectExpr(*columns)
+        rows = self.facts.selectExpr(*own)
+        small, large = _by_size(needed)
+        if large:
+            # Facts are filtered before they are shuffled, but gain the small dimensions' columns only afterwards.
+            filters = {name: members.select(name) for name, members in small.items() if name in self.required}
+            rows = self._attach(rows, filters | large)
+            small = {name: members for name, members in small.items() if len(members.columns) > 1}
+        return self._attach(rows, small).selectExpr(*columns)
 
     def view(self) -> DataFrame:
         """One row per fact, with every attribute, the time of measurement and the particle group."""
@@ -101,9 +108,7 @@ class Star:
         Dimensions that fit a broadcast are joined to the facts directly. For the others, the facts are first
         totalled by id, so that the join shuffles those totals, and a busy station is no larger than a quiet one.
         """
-        needed = self._needed([*by, *measures])
-        large = {id_column: members for id_column, members in needed.items() if not fits_broadcast(members)}
-        small = {id_column: members for id_column, members in needed.items() if id_column not in large}
+        small, large = _by_size(self._needed([*by, *measures]))
         joined_later = {name for members in large.values() for name in members.columns}
         early_measures = [name for name in measures if name not in joined_later]
         totals = _with_totals(self._attach(self.facts, small).selectExpr("*", "1L AS n_facts"), early_measures)
@@ -177,6 +182,12 @@ def all_present(columns: Sequence[str]) -> str:
     return " AND ".join(f"{name} IS NOT NULL" for name in columns) or "true"
 
 
+def _by_size(dimensions: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The dimensions that fit a broadcast, and those that do not."""
+    small = {id_column: members for id_column, members in dimensions.items() if fits_broadcast(members)}
+    return small, {id_column: members for id_column, members in dimensions.items() if id_column not in small}
+
+
 def _total_columns(measures: Sequence[str]) -> list[str]:
     return [f"{measure}_{total}" for measure in measures for total in ("sum", "count")]
 

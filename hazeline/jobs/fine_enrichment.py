@@ -70,7 +70,8 @@ def enrich_fine_extract(
 def gate_extract(extract: DataFrame, staging: TableStore, warehouse: TableStore, weather: WeatherSource) -> DataFrame:
     """Take an extract through merge and gate, and load only its static dimension. Returns the rule results."""
     staging.commit(Changes(replace={EXTRACT: extract}))
-    merge_extract(staging.read(EXTRACT), staging, weather)
+    staging.commit(fetch_stage(staging.read(EXTRACT), weather))
+    staging.commit(merge_stage(staging.read(EXTRACT), staging))
     staging.commit(gate_stage(staging))
     if staged_verdict(staging).approved:
         replace_static_weather(staging.read(WEATHER), warehouse)

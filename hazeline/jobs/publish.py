@@ -19,7 +19,7 @@ def publish_observations(
     """
     with scratch_scope(spark):
         lines = read_observations(spark, csv_path, multiline=multiline)
-        batched, n_batches = cut_into_batches(lines.orderBy("line_no"), batch_size)
+        batched, n_batches = cut_into_batches(lines, batch_size)
         fields = ["`{}`".format(heading.replace("`", "``")) for heading in lines.columns]
         batches = batched.groupBy("batch_id").agg(ordered_records(fields, "line_no").alias("rows"))
         topic.publish(encode(batches, RAW_BATCH), "batches")

@@ -22,7 +22,8 @@ from hazeline.functions.parsing import (
     number,
     text_or_null,
 )
-from hazeline.operators.numbering import number_rows
+from hazeline.operators.numbering import number_file_rows, number_rows
+from hazeline.runtime.sizing import leaves_cores_idle
 
 BATCH_SIZE = 100
 BAND_NAME = r"aod_([0-9]+)nm"
@@ -55,14 +56,23 @@ def line_readings(lines: DataFrame) -> DataFrame:
 
 def batched_readings(lines: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """The readings of a file, cut into consecutive batches in `line_no` order."""
-    return cut_into_batches(line_readings(lines.orderBy("line_no")), batch_size)[0]
+    return cut_into_batches(lines, batch_size, line_readings)[0]
 
 
-def cut_into_batches(ordered: DataFrame, batch_size: int) -> tuple[DataFrame, int]:
-    """Give each `batch_size` consecutive rows of a sorted table a `batch_id` from 0, and count the batches."""
+def cut_into_batches(
+    lines: DataFrame, batch_size: int, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> tuple[DataFrame, int]:
+    """Give each `batch_size` consecutive lines a `batch_id` from 0, and count the batches.
+
+    The result is a stored table. `parse` is a projection to apply on the way there.
+    """
     if batch_size < 1:
         raise ValueError(f"A batch holds at least one row, not {batch_size}")
-    rows, n_rows = number_rows(ordered, "batch_id")
+    if leaves_cores_idle(lines):
+        # Sorting a small file costs little, and spreads the parsing over more tasks than the file has splits.
+        rows, n_rows = number_rows(parse(lines.orderBy("line_no")), "batch_id")
+    else:
+        rows, n_rows = number_file_rows(parse(lines), "line_no", "batch_id")
     return rows.withColumn("batch_id", F.expr(f"(batch_id - 1) DIV {batch_size}")), -(-n_rows // batch_size)
 
 
@@ -105,7 +115,14 @@ def label_wavelengths(rows: DataFrame) -> DataFrame:
 
 def with_valid_position(rows: DataFrame) -> DataFrame:
     """Swap coordinates that were written the wrong way around, and drop rows that stay off the globe."""
-    return rows.withColumns(repaired_position(F.col("latitude"), F.col("longitude"))).where("latitude IS NOT NULL")
+    latitude, longitude = repaired_position(F.col("given_latitude"), F.col("given_longitude")).values()
+    position = F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
+    # A generator, since a filter would be pushed to the scan with a copy of the parsing for each comparison.
+    return (
+        rows.withColumnsRenamed({"latitude": "given_latitude", "longitude": "given_longitude"})
+        .select("*", F.inline(F.when(latitude.isNotNull(), F.array(position))))
+        .drop("given_latitude", "given_longitude")
+    )
 
 
 def position_report(readings: DataFrame) -> DataFrame:

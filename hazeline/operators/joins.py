@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from hazeline.runtime.scratch import materialize
-from hazeline.runtime.sizing import fits_broadcast
+from hazeline.runtime.sizing import fits_broadcast, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 # A key seen less often than this in the sample is too small to be worth splitting.
 MIN_SAMPLED_ROWS = 10
 # Hot keys are cut into pieces this much smaller than an average partition, so that the pieces pack evenly.
-PIECES_PER_PARTITION = 4
+PIECES_PER_PARTITION = 32
 
 
 def lookup(
@@ -53,9 +53,8 @@ def hot_key_pieces(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
 
     There are fewer such keys than shuffle partitions, which bounds what is collected.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(F.xxhash64(*on).alias("key_hash")).sample(SAMPLE_FRACTION, seed=0).groupBy("key_hash").count()
-    average = counts.agg(F.sum("count") / partitions).scalar()
+    average = counts.agg(F.sum("count") / shuffle_partitions(rows)).scalar()
     hot = counts.withColumn("average", average).where(f"count > greatest(average, {MIN_SAMPLED_ROWS})")
     return dict(hot.selectExpr("key_hash", f"ceil({PIECES_PER_PARTITION} * count / average)").collect())
 

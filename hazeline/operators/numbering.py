@@ -1,20 +1,23 @@
 """Dense row numbers and running totals over a whole table, without a single-partition window.
 
-A sorted DataFrame is range-partitioned. Each range is numbered on its own and written down, which pins the
-range boundaries against recomputation. Then each is shifted by the total of the ranges before it. Only
-those totals, one number per partition, leave the executors.
+The table is cut into ranges of the sort order. Each range is numbered on its own and written down, which pins
+the cuts against recomputation. Then each is shifted by the total of the ranges before it. Only those totals,
+one per partition or file split, leave the executors.
 """
 
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.operators.joins import lookup
 from hazeline.runtime.scratch import materialize
+from hazeline.runtime.sizing import shuffle_partitions
 
 # monotonically_increasing_id() keeps a row's position within its partition in the low 33 bits.
-POSITION_MASK = (1 << 33) - 1
+_PLACE_IN_PARTITION = f"(monotonically_increasing_id() & {(1 << 33) - 1}) + 1"
 
 
 class Numbered(NamedTuple):
@@ -26,22 +29,43 @@ class Numbered(NamedTuple):
 
 def number_rows(ordered: DataFrame, name: str, after: int = 0) -> Numbered:
     """Number the rows of a sorted DataFrame `after` + 1, `after` + 2, ... in a new column `name`."""
-    ranges = materialize(
-        ordered.selectExpr(
-            "*",
-            "spark_partition_id() AS _range",
-            f"(monotonically_increasing_id() & {POSITION_MASK}) + 1 AS {name}",
-        )
-    )
+    ranges = materialize(ordered.selectExpr("*", "spark_partition_id() AS _range", f"{_PLACE_IN_PARTITION} AS {name}"))
     return _shift_ranges(ranges, name, "count(*)", after)
 
 
+def number_file_rows(rows: DataFrame, key: str, name: str) -> Numbered:
+    """Number rows from 1 by a unique `key`, in whose order their files probably hold them already.
+
+    If no two file splits overlap in `key`, they serve as the ranges and nothing is shuffled. Otherwise the
+    rows are sorted after all.
+    """
+    split = "xxhash64(spark_partition_id(), input_file_name(), input_file_block_start()) AS _split"
+    splits = materialize(
+        rows.selectExpr("*", split).sortWithinPartitions(key).selectExpr("*", f"{_PLACE_IN_PARTITION} AS {name}")
+    )
+    extents = splits.groupBy("_split").agg(
+        F.min(key).alias("low"), F.max(key).alias("high"), F.min(name).alias("first"), F.count("*").alias("size")
+    )
+    spans = sorted(extents.collect(), key=lambda span: span.low)
+    if any(earlier.high >= later.low for earlier, later in pairwise(spans)):
+        return number_rows(splits.drop("_split", name).orderBy(key), name)
+    *starts, after_last = accumulate((span.size for span in spans), initial=1)
+    shifts = {
+        "_split": pa.array([span["_split"] for span in spans], pa.int64()),
+        "_shift": pa.array([start - span.first for start, span in zip(starts, spans, strict=True)], pa.int64()),
+    }
+    shifted = lookup(splits, rows.sparkSession.createDataFrame(pa.table(shifts)), ["_split"])
+    return Numbered(shifted.withColumn(name, F.expr(f"{name} + _shift")).drop("_split", "_shift"), after_last - 1)
+
+
 def running_total(rows: DataFrame, order: list[str], weight: str, name: str, start: int = 0) -> Numbered:
     """Add `name`: `start` plus the integer `weight` of all earlier rows. `order` must identify a row."""
     within_range = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     ranges = materialize(
         rows.repartitionByRange(*order)
         .withColumn("_range", F.spark_partition_id())
+        # Left to hash the range ids, the window would put several ranges in one task and none in others.
+        .repartitionById(shuffle_partitions(rows), "_range")
         .withColumn(name, F.sum(weight).over(within_range) - F.col(weight))
     )
     return _shift_ranges(ranges, name, f"sum({weight})", start)

@@ -1,10 +1,8 @@
 """Size checks that choose between plans, from the optimizer's statistics and without running a job."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
-# A table below this size per core may reach Spark as fewer splits than there are cores.
-SMALL_SPLIT_BYTES = 4 << 20
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: file size for a stored table, and pessimistic after a join."""
@@ -13,13 +11,23 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return _sql_settings(rows).numShufflePartitions()
+
+
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether a stored table is so small that scanning it may not give every core a task."""
+    smallest_split = _sql_settings(rows).filesOpenCostInBytes()
+    return estimated_bytes(rows) <= rows.sparkSession.sparkContext.defaultParallelism * smallest_split
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input before costly per-row parsing. A large one has splits enough and is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * SMALL_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(rows) else rows
+
+
+def _sql_settings(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructField, StructType
 
-from hazeline.operators.numbering import number_rows
+from hazeline.operators.numbering import number_file_rows
 from hazeline.runtime.folders import exists
 from hazeline.schemas import DOUBLE
 
@@ -65,7 +65,7 @@ def read_observations(spark: SparkSession, path: str, *, multiline: bool = False
         numbered = lines.withColumn("line_no", lines["line_no"].cast("bigint"))
     else:
         place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS _place"
-        numbered = number_rows(lines.selectExpr("*", place).orderBy("_place").drop("_place"), "line_no").rows
+        numbered = number_file_rows(lines.selectExpr("*", place), "_place", "line_no").rows.drop("_place")
     return numbered.toDF(*map(_column_name, numbered.columns))
 
 

@@ -39,14 +39,17 @@ def values(rows: DataFrame, column: str) -> list:
 
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in changed}
+    before = {name: spark.conf.get(name, None) for name in changed}
     try:
         for name, value in changed.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def reading(site: str | None = "Alpha", day: str = "01:06:2020", **fields: str | None) -> dict[str, str | None]:

@@ -3,13 +3,16 @@
 import random
 from collections import Counter
 from itertools import accumulate
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.operators import numbering
 from hazeline.operators.joins import hot_key_pieces, lookup
-from hazeline.operators.numbering import number_rows, running_total
-from tests.builders import frame, settings, tuples
+from hazeline.operators.numbering import number_file_rows, number_rows, running_total
+from tests.builders import add_file, frame, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -27,6 +30,25 @@ def test_numbering_nothing_leaves_the_counter_alone(spark):
     assert (rows.count(), last) == (0, 7)
 
 
+@pytest.mark.parametrize(
+    ("files", "sorts"),
+    [
+        ([range(500, 900, 3), range(0, 50), range(2000, 1000, -7), range(60, 90)], False),
+        ([range(0, 1000, 2), range(501, 1500, 2)], True),
+        ([[]], False),
+    ],
+)
+def test_files_are_sorted_only_if_their_keys_overlap(spark, tmp_path, monkeypatch, files, sorts):
+    for keys in files:
+        add_file(tmp_path, pa.table({"key": pa.array(keys, pa.int64())}))
+    monkeypatch.setattr(numbering, "number_rows", Mock(wraps=number_rows))
+    with settings(spark, {"spark.sql.files.openCostInBytes": "0", "spark.sql.leafNodeDefaultParallelism": "2"}):
+        rows, last = number_file_rows(spark.read.parquet(str(tmp_path)), "key", "place")
+    expected = sorted(key for keys in files for key in keys)
+    assert (tuples(rows, "place", "key"), last) == (list(enumerate(expected, 1)), len(expected))
+    assert numbering.number_rows.called == sorts
+
+
 def test_running_total_counts_earlier_rows_only(spark):
     weights = [key * 7 % 5 for key in range(1000)]
     weighted = frame(spark, "key int, weight int", enumerate(weights))

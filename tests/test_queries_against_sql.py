@@ -26,6 +26,8 @@ QUERIES = {name: pair for name, pair in _queries_with_sql() if not name.startswi
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.openCostInBytes": "0",
+    "spark.sql.files.minPartitionNum": "3",
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.session.timeZone": "America/Sao_Paulo",
 }
