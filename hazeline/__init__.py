@@ -1,3 +1 @@
 """Aerosol optical depth (AOD) from ground stations: ingest, warehouse and analytics on Spark."""
-
-__version__ = "0.1.0"

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.analytics.overview import scatter_pairs
 from hazeline.analytics.star import Star, mean, n_obs, subtotals
 from hazeline.functions.bins import Bins
 from hazeline.operators.joins import lookup
@@ -67,6 +68,11 @@ def site_profile(fine: Star) -> DataFrame:
     return fine.means(["site_name", "latitude", "longitude"], **_PROFILE)
 
 
+def variable_pairs(fine: Star) -> DataFrame:
+    """Every point of AOD against the Angstrom exponent, water and each climate measure, with year and station."""
+    return scatter_pairs(fine, dict.fromkeys(("angstrom_exponent", *CONDITIONS), ()), ["obs_year", "site_name"])
+
+
 def monthly_resample(fine: Star) -> DataFrame:
     """Monthly means of AOD, water and climate, labeled by `month_end`. Months in a gap have null means."""
     months = materialize(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.dates import measured_at, time_key
 from hazeline.functions.labels import particle_group
-from hazeline.functions.parsing import iso_day
 from hazeline.operators.joins import lookup
 from hazeline.runtime.scratch import materialize
 from hazeline.runtime.sizing import fits_broadcast
@@ -22,7 +21,6 @@ from hazeline.schemas import (
     ENRICHED_FACT,
     FACT_TABLE,
     READING_DIMENSIONS,
-    TEXT,
     WEATHER_MEASURES,
     Dimension,
 )
@@ -51,7 +49,7 @@ class Star:
         Facts gain a `particle_group` and dates a `year_month`.
         """
         dimensions = {
-            dimension.id: _with_real_dates(tables[dimension.name])
+            dimension.id: tables[dimension.name]
             for dimension in (*READING_DIMENSIONS, weather)
             if dimension.name in tables
         }
@@ -199,10 +197,3 @@ def _with_totals(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
         *(f"{measure} * n_facts AS {measure}_sum" for measure in measures),
         *(f"IF({measure} IS NULL, 0L, n_facts) AS {measure}_count" for measure in measures),
     )
-
-
-def _with_real_dates(members: DataFrame) -> DataFrame:
-    """A warehouse loaded from the enriched topic holds dates as the text that was sent."""
-    if "obs_date" in members.columns and members.schema["obs_date"].dataType == TEXT:
-        return members.withColumn("obs_date", iso_day(F.col("obs_date")))
-    return members

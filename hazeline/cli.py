@@ -124,9 +124,9 @@ def retry_weather(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the warehouse without repeated rows and many small files."""
+    """Rewrite every table of a warehouse, or of a job's state, without repeated rows and small files."""
     warehouse = TableStore(spark, args.warehouse)
-    maintenance.compact(star_tables(warehouse), warehouse).show()
+    maintenance.compact(warehouse.read_existing(warehouse), warehouse).show()
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
@@ -150,7 +150,7 @@ def live_dashboard(spark: SparkSession, args: Namespace) -> None:
         present=OPENING_SELECTION.present,
     )
     star = Star.of(star_tables(TableStore(spark, args.warehouse)))
-    dashboards.refresh_live_dashboard(star, TableStore(spark, args.output), selection)
+    dashboards.refresh_live_dashboard(star, TableStore(spark, args.output), selection, args.live_tables)
 
 
 def fine_dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -158,7 +158,8 @@ def fine_dashboard(spark: SparkSession, args: Namespace) -> None:
     warehouse = TableStore(spark, args.warehouse)
     weather = DIM_STATIC_WEATHER if args.static_weather else DIM_WEATHER
     tables = star_tables(warehouse) | {weather.name: warehouse.read(weather.name, if_absent=weather.schema)}
-    dashboards.refresh_fine_dashboard(Star.of(tables, weather), TableStore(spark, args.output), args.years, args.sites)
+    output = TableStore(spark, args.output)
+    dashboards.refresh_fine_dashboard(Star.of(tables, weather), output, args.years, args.sites, args.fine_tables)
 
 
 def export_database(spark: SparkSession, args: Namespace) -> None:
@@ -201,6 +202,8 @@ _ARGUMENTS = {
     "--enriched": {"action": BooleanOptionalAction, "help": "only facts with, or only those without, weather"},
     "--years": {"nargs": 2, "type": int, "default": FINE_YEARS, "metavar": ("FIRST", "LAST")},
     "--sites": {"nargs": "*", "help": "station names; all if omitted"},
+    "--live-tables": {"nargs": "*", "default": [], "choices": dashboards.LIVE_EXTRAS, "help": "further tables"},
+    "--fine-tables": {"nargs": "*", "default": [], "choices": dashboards.FINE_EXTRAS, "help": "further tables"},
     "--static-weather": {"action": "store_true", "help": "use the weather that enrich-fine loaded"},
 }
 _WEATHER = "--weather --weather-cache --calls-per-second --retry-failed"
@@ -219,8 +222,8 @@ _COMMANDS = {
     retry_weather: f"warehouse {_WEATHER}",
     compact: "warehouse",
     audit: "warehouse output",
-    live_dashboard: f"warehouse output {_FILTERS}",
-    fine_dashboard: "warehouse output --years --sites --static-weather",
+    live_dashboard: f"warehouse output {_FILTERS} --live-tables",
+    fine_dashboard: "warehouse output --years --sites --static-weather --fine-tables",
     export_database: "warehouse jdbc_url",
 }
 

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.analytics import climate, fine, overview
+from hazeline.analytics import climate, facets, fine, overview
 from hazeline.analytics.selection import FINE_YEARS, OPENING_SELECTION, Selection, select_fine
 from hazeline.analytics.star import VIEW_COLUMNS, Star, mean, n_obs
 from hazeline.runtime.concurrency import run_together
@@ -22,6 +22,23 @@ PANELS = "panels"
 # The note that says where the CSV export of the latest refresh is.
 EXPORT = "export"
 
+# Further tables that a refresh stores on request.
+LIVE_EXTRAS = {
+    "facet_values": facets.facet_values,
+    "facet_bounds": facets.facet_bounds,
+    "time_series": overview.time_series,
+    "site_means": overview.site_means,
+    "scatter_sample": overview.scatter_sample,
+    "site_climate": climate.site_climate_long,
+    "monthly_climate": climate.monthly_climate,
+}
+FINE_EXTRAS = {
+    "monthly_series": fine.monthly_resample,
+    "scatter_pairs": fine.variable_pairs,
+    "high_low_outliers": fine.high_low_outliers,
+    "high_aod_episodes": fine.high_aod_episodes,
+}
+
 
 def export_selection(star: Star, selection: Selection, csv_path: str) -> DataFrame:
     """Write the selected facts, with every column of the wide view, as CSV, and return them as read back."""
@@ -30,7 +47,9 @@ def export_selection(star: Star, selection: Selection, csv_path: str) -> DataFra
     return read_csv(view.sparkSession, csv_path, view.schema)
 
 
-def refresh_live_dashboard(star: Star, output: TableStore, selection: Selection = OPENING_SELECTION) -> DataFrame:
+def refresh_live_dashboard(
+    star: Star, output: TableStore, selection: Selection = OPENING_SELECTION, extras: Sequence[str] = ()
+) -> DataFrame:
     """Store the live dashboard's tables and a CSV export for one selection, and return the mean panels."""
     builders = {
         PANELS: _live_panels,
@@ -39,6 +58,7 @@ def refresh_live_dashboard(star: Star, output: TableStore, selection: Selection
         "box_summary": overview.box_stats,
         "group_summary": overview.group_summary,
         "correlation_matrix": climate.correlation_matrix,
+        **{name: LIVE_EXTRAS[name] for name in extras},
     }
     csv_path = output.side_path(EXPORT)
     with scratch_scope(output.spark):
@@ -50,12 +70,17 @@ def refresh_live_dashboard(star: Star, output: TableStore, selection: Selection
 
 
 def refresh_fine_dashboard(
-    star: Star, output: TableStore, years: tuple[int, int] = FINE_YEARS, sites: Sequence[str] | DataFrame | None = None
+    star: Star,
+    output: TableStore,
+    years: tuple[int, int] = FINE_YEARS,
+    sites: Sequence[str] | DataFrame | None = None,
+    extras: Sequence[str] = (),
 ) -> DataFrame:
     """Store the fine-particle dashboard's tables for some years and stations, and return the mean panels."""
     with scratch_scope(output.spark):
         selected = select_fine(star, years, sites).stored(
-            "fact_id", "obs_date", "year_month", "site_name", "latitude", "longitude", "aod_value", *fine.CONDITIONS
+            *("fact_id", "obs_date", "obs_year", "year_month", "site_name", "latitude", "longitude"),
+            *("aod_value", "angstrom_exponent", *fine.CONDITIONS),
         )
         threshold = fine.high_threshold(selected)
         builders = {
@@ -63,6 +88,7 @@ def refresh_fine_dashboard(
             "site_profile": lambda: fine.site_profile(selected),
             "climate_heatmap": lambda: fine.climate_heatmap(selected),
             "high_low_box_summary": lambda: fine.level_box_stats(fine.conditions_by_level(selected, threshold)),
+            **{name: partial(FINE_EXTRAS[name], selected) for name in extras},
         }
         output.commit(Changes(replace=run_together(output.spark, builders)))
     return output.read(PANELS)

@@ -113,5 +113,5 @@ def merge_observations(lines: DataFrame, shapes: DataFrame, warehouse: TableStor
 
 
 def _refuse_gated(warehouse: TableStore) -> None:
-    if state.LAST_IDS in warehouse.notes:
-        raise ValueError(f"{warehouse.folder} has ids reserved by rejected batches; add to it through its stream")
+    if state.VERDICTS in warehouse:
+        raise ValueError(f"{warehouse.folder} may have ids reserved by rejected batches; add to it through its stream")

@@ -46,6 +46,9 @@ def compact(tables: Mapping[str, DataFrame], target: TableStore) -> DataFrame:
 
 def retry_missing_weather(warehouse: TableStore, weather: WeatherSource) -> DataFrame:
     """Look up weather again for the facts without any, store it, and return those facts with their `outcome`."""
+    numbered_upstream = state.VERDICTS in warehouse and state.TRIED_KEYS not in warehouse
+    if numbered_upstream and not warehouse.notes.get(state.FINISHED):
+        raise ValueError(f"{warehouse.folder} still gets weather ids from a topic, which new ones would collide with")
     tables = state.star_tables(warehouse)
     facts = tables[FACT_TABLE]
     in_use = highest_ids(facts.select(DIM_WEATHER.id), tables[DIM_WEATHER.name].select(DIM_WEATHER.id))

@@ -9,21 +9,36 @@ from pyspark.sql import DataFrame
 from hazeline.operators.enrichment import WeatherLookups
 from hazeline.operators.gate import HELD_WEATHER, VERDICT_COLUMNS, admit
 from hazeline.operators.keying import KeyedReadings, Registry
-from hazeline.schemas import DIMENSIONS, ENRICHED_FACT, FACT_TABLE, LONG, READING_DIMENSIONS, STAR_TABLES, schema_of
+from hazeline.schemas import (
+    DIM_DATE,
+    DIMENSIONS,
+    ENRICHED_FACT,
+    FACT_TABLE,
+    LONG,
+    READING_DIMENSIONS,
+    STAR_TABLES,
+    TEXT,
+    schema_of,
+)
 from hazeline.sources.store import Changes, TableStore
 
 VERDICTS = "batch_verdicts"
 TRIED_KEYS = "tried_weather_keys"
+# Notes: the counters, and whether the stream that feeds the store has come to its end.
 LAST_IDS = "last_ids"
 LAST_WEATHER_ID = "last_weather_id"
+FINISHED = "finished"
 
+_GATED_TABLES = STAR_TABLES | {
+    FACT_TABLE: schema_of(ENRICHED_FACT, batch_id=LONG),
+    DIM_DATE.name: schema_of(DIM_DATE.schema, sent_date=TEXT),
+}
 _SEEN_TABLES = {dimension.name: f"seen_{dimension.name}" for dimension in READING_DIMENSIONS}
 
 
 def star_tables(warehouse: TableStore) -> dict[str, DataFrame]:
     """The five tables of a warehouse. Those not loaded yet are empty."""
-    schemas = STAR_TABLES | {FACT_TABLE: schema_of(ENRICHED_FACT, batch_id=LONG)}
-    return {name: warehouse.read(name, if_absent=schema) for name, schema in schemas.items()}
+    return {name: warehouse.read(name, if_absent=schema) for name, schema in _GATED_TABLES.items()}
 
 
 def stored_registry(store: TableStore) -> Registry:

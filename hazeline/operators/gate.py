@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.parsing import iso_day
 from hazeline.operators.batches import drop_repeated_records, unpack_table
 from hazeline.operators.joins import matching
 from hazeline.operators.rules import check_batches, check_table, pass_ratio, rule_results
@@ -60,7 +61,7 @@ def admit(scored: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataF
         for dimension in READING_DIMENSIONS
     }
     found = run_together(scored.sparkSession, steps | {"weather": partial(_admit_weather, scored, stored)})
-    members = {dimension.name: found[dimension.name].select(*dimension.columns) for dimension in READING_DIMENSIONS}
+    members = {dimension.name: _as_stored(found[dimension.name], dimension) for dimension in READING_DIMENSIONS}
     return {FACT_TABLE: facts} | members | found["weather"]
 
 
@@ -100,6 +101,14 @@ def _first_records(scored: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
+def _as_stored(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """A date that came as text is stored as a date, null if malformed, with the text beside it in `sent_date`."""
+    rows = members.select(*dimension.columns)
+    if dict(rows.dtypes).get("obs_date") != "string":
+        return rows
+    return rows.withColumns({"obs_date": iso_day(F.col("obs_date")), "sent_date": F.col("obs_date")})
+
+
 def _unstored(members: DataFrame, dimension: Dimension, stored: Mapping[str, DataFrame], *also: str) -> DataFrame:
     """The members whose id is neither in the stored dimension nor in any table named in `also`."""
     histories = [stored[table].select(dimension.id) for table in (dimension.name, *also) if table in stored]
@@ -112,7 +121,6 @@ def _unstored(members: DataFrame, dimension: Dimension, stored: Mapping[str, Dat
 
 def _admit_weather(scored: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """New weather enters with its batch, or is held until a fact of a later approved batch refers to it."""
-    columns = DIM_WEATHER.columns
     new = materialize(_unstored(_first_records(scored, DIM_WEATHER), DIM_WEATHER, stored, HELD_WEATHER))
     last_uses = (
         scored.where("approved")
@@ -126,6 +134,6 @@ def _admit_weather(scored: DataFrame, stored: Mapping[str, DataFrame]) -> dict[s
         needed_now = stored[HELD_WEATHER].join(last_uses, "id_weather", "left_semi")
         admitted.append(_unstored(needed_now, DIM_WEATHER, stored))
     return {
-        DIM_WEATHER.name: reduce(DataFrame.union, (rows.select(*columns) for rows in admitted)),
-        HELD_WEATHER: held.select(*columns),
+        DIM_WEATHER.name: reduce(DataFrame.union, (_as_stored(rows, DIM_WEATHER) for rows in admitted)),
+        HELD_WEATHER: held.select(*DIM_WEATHER.columns),
     }

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType
 
 from hazeline.runtime.scratch import materialize
 from hazeline.runtime.sizing import fits_broadcast, shuffle_partitions
@@ -39,10 +39,10 @@ def lookup(
         return equi_join(rows, table, on, how, null_safe=null_safe)
     entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in pieces.items())
     n_pieces = f"coalesce(try_element_at(map({entries}), xxhash64({', '.join(on)})), 1)"
-    # A hash spreads different rows and the partition id identical ones. Unlike a random salt, both come out
-    # the same when a task is run again.
-    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    spread = f"bigint(hash({', '.join([*on, *numbers])})) + spark_partition_id()"
+    # A hash spreads different rows and the partition id identical ones. A task that is run again must salt its
+    # rows the same way, which rules out random numbers and also floating-point sums.
+    integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    spread = f"bigint(hash({', '.join([*on, *integers])})) + spark_partition_id()"
     salted = rows.withColumn("_salt", F.expr(f"int(pmod({spread}, {n_pieces}))"))
     copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {n_pieces} - 1))"))
     return equi_join(salted, copies, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")

@@ -158,10 +158,10 @@ def expand_facts(keyed: KeyedReadings, readings: DataFrame | None = None) -> Dat
 
 def batch_members(keyed: KeyedReadings) -> DataFrame:
     """The members that each batch refers to, how many facts do, and whether the batch introduced them."""
-    references = ", ".join(f"'{dimension.name}', {dimension.id}" for dimension in READING_DIMENSIONS)
+    named_ids = ", ".join(f"'{dimension.name}', {dimension.id}" for dimension in READING_DIMENSIONS)
     counts = (
         expand_facts(keyed)
-        .selectExpr("batch_id", f"stack({len(READING_DIMENSIONS)}, {references}) AS (dimension_name, member_id)")
+        .selectExpr("batch_id", f"stack({len(READING_DIMENSIONS)}, {named_ids}) AS (dimension_name, member_id)")
         .where("member_id IS NOT NULL")
         .groupBy("batch_id", "dimension_name", "member_id")
         .agg(F.expr("count(*) AS n_facts"))

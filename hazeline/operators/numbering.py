@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.joins import lookup
 from hazeline.runtime.scratch import materialize
-from hazeline.runtime.sizing import shuffle_partitions
+from hazeline.runtime.sizing import useful_partitions
 
 # monotonically_increasing_id() keeps a row's position within its partition in the low 33 bits.
 _PLACE_IN_PARTITION = f"(monotonically_increasing_id() & {(1 << 33) - 1}) + 1"
@@ -65,7 +65,7 @@ def running_total(rows: DataFrame, order: list[str], weight: str, name: str, sta
         rows.repartitionByRange(*order)
         .withColumn("_range", F.spark_partition_id())
         # Left to hash the range ids, the window would put several ranges in one task and none in others.
-        .repartitionById(shuffle_partitions(rows), "_range")
+        .repartitionById(useful_partitions(rows), "_range")
         .withColumn(name, F.sum(weight).over(within_range) - F.col(weight))
     )
     return _shift_ranges(ranges, name, f"sum({weight})", start)

@@ -45,12 +45,17 @@ def in_set(column: str, values: Sequence[str | int], required_percent: int = 100
 
 def matches(column: str, pattern: str, required_percent: int = 100) -> Rule:
     """The whole text matches a regular expression."""
-    return Rule(column, "matches", "NOT RLIKE " + _literal(rf"^(?:{pattern})\z"), required_percent)
+    return Rule(column, "matches", f"NOT RLIKE {_whole_text(pattern)}", required_percent)
+
+
+def not_matches(column: str, pattern: str, required_percent: int = 100, name: str = "not_matches") -> Rule:
+    """The whole text does not match a regular expression."""
+    return Rule(column, name, f"RLIKE {_whole_text(pattern)}", required_percent)
 
 
 def not_blank(column: str, required_percent: int = 100) -> Rule:
     """The text is neither empty nor all white space."""
-    return Rule(column, "not_blank", "RLIKE " + _literal(r"(?U)^\s*\z"), required_percent)
+    return not_matches(column, r"(?U)\s*", required_percent, name="not_blank")
 
 
 def check_table(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -131,6 +136,10 @@ def _with_success(results: DataFrame) -> DataFrame:
     return results.selectExpr("* EXCEPT (required_percent)", f"{_succeeds()} AS success")
 
 
+def _whole_text(pattern: str) -> str:
+    return _literal(rf"^(?:{pattern})\z")
+
+
 def _literal(value: str | int) -> str:
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

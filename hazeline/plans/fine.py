@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.analytics import fine
-from hazeline.analytics.overview import scatter_pairs
 from hazeline.analytics.selection import select_fine
 from hazeline.jobs.dashboards import refresh_fine_dashboard
 from hazeline.plans.inputs import fine_star, new_store, stored_star
@@ -31,9 +30,7 @@ def fine_selection_pairs(
 ) -> DataFrame:
     """The points of AOD against each variable, for some years and stations: by default, those in the lowlands."""
     lowland = read_table(spark, data_dir, "dim_site").where(f"elevation <= {LOWLAND_METERS}")
-    selected = select_fine(fine_star(spark, data_dir), years, lowland if sites is None else sites)
-    variables = dict.fromkeys(("angstrom_exponent", *fine.CONDITIONS), ())
-    return scatter_pairs(selected, variables, ["obs_year", "site_name"])
+    return fine.variable_pairs(select_fine(fine_star(spark, data_dir), years, lowland if sites is None else sites))
 
 
 def fine_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from hazeline.operators.messages import CLEAN_BATCH, ENRICHED_BATCH, FINE_BATCH,
 from hazeline.plans.inputs import archive, as_csv, new_store, new_topic, stored_topic
 from hazeline.plans.warehouse import loaded_facts
 from hazeline.runtime.concurrency import run_together
-from hazeline.schemas import DIM_WEATHER, DIMENSIONS, FACT, FACT_TABLE, FINE_ROW
+from hazeline.schemas import DIM_WEATHER, FACT, FACT_TABLE, FINE_ROW
 from hazeline.sources.csv_files import read_csv
 from hazeline.sources.tables import empty_table, read_table, read_tables, stream_table
 from hazeline.sources.topics import Topic
@@ -68,12 +68,11 @@ def gated_load_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the enriched topic gets past the gate, with attributes of their members as they were sent."""
     warehouse = new_store(spark, "warehouse")
     ingest.load_stream(stored_topic(data_dir, "enriched_messages"), warehouse)
-    tables = star_tables(warehouse)
-    as_sent = Star(tables[FACT_TABLE], {dimension.id: tables[dimension.name] for dimension in DIMENSIONS})
-    return as_sent.rows(
+    facts = Star.of(star_tables(warehouse)).rows(
         *("batch_id", "fact_id", "aod_value", "is_enriched"),
-        *("obs_date", "site_name", "wavelength_nm", "temperature_2m_mean"),
-    ).withColumnRenamed("batch_id", "message_no")
+        *("sent_date", "site_name", "wavelength_nm", "temperature_2m_mean"),
+    )
+    return facts.withColumnsRenamed({"batch_id": "message_no", "sent_date": "obs_date"})
 
 
 def warehouse_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,11 @@ def fresh_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)

@@ -24,6 +24,12 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession.sparkContext.defaultParallelism * smallest_split
 
 
+def useful_partitions(rows: DataFrame) -> int:
+    """A partition count for a shuffle that adaptive execution will not shrink by itself."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(cores, shuffle_partitions(rows)) if leaves_cores_idle(rows) else shuffle_partitions(rows)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input before costly per-row parsing. A large one has splits enough and is left alone."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(rows) else rows

@@ -1,14 +1,11 @@
-"""A Spark session configured for this library."""
+"""A Spark session configured for this library. No result depends on these settings, so any session works."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
+# These can only be chosen before the session starts.
+STARTUP_SETTINGS = {
     # One trigger compiles more than the default 100 classes, and the next needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Each stream runs in a session of its own, which would otherwise compile its own copy of them.
@@ -18,11 +15,20 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# These give way to whatever the cluster or `spark-submit` has set.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+}
 
 
 def build_session(
     name: str = "hazeline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. No result depends on these settings, so any other session works too."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. `settings` override everything else."""
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for setting, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark

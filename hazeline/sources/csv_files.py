@@ -82,9 +82,14 @@ def _read_as_text(spark: SparkSession, path: str, **options: str | bool) -> Data
     if not exists(spark, path):
         raise UnusableCsv(f"{path} does not exist")
     try:
-        return spark.read.options(**_READ_OPTIONS, **options).csv(path)
+        lines = spark.read.options(**_READ_OPTIONS, **options).csv(path)
     except PySparkException as error:
         raise UnusableCsv(f"{path} cannot be read as CSV") from error
+    # Spark appends its position to a repeated or empty heading, and can then not check each file's header.
+    stems = [name.removesuffix(str(position)) for position, name in enumerate(lines.columns)]
+    if len(set(stems)) == len(stems) and "_c" not in stems:
+        return lines
+    return spark.read.schema(lines.schema).options(**_READ_OPTIONS, **options).option("enforceSchema", True).csv(path)
 
 
 def _column_name(heading: str) -> str:

@@ -6,7 +6,7 @@ only what the newest such file lists. Nothing is ever overwritten or deleted.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hazeline.runtime.concurrency import run_together
-from hazeline.runtime.folders import exists, fresh_name, read_text, write_once, write_text
+from hazeline.runtime.folders import absolute, exists, fresh_name, read_text, write_once, write_text
 from hazeline.schemas import schema_of
 from hazeline.sources.tables import empty_table
 
@@ -48,6 +48,9 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
     def refresh(self) -> None:
         """Catch up with what other jobs have committed."""
         newest, step = self.version, 1
@@ -95,6 +98,9 @@ class TableStore:
 
     def adopt(self, tables: Mapping[str, str]) -> None:
         """Start tables from existing Parquet paths. Those are read in place and never changed."""
+        if taken := [name for name in tables if name in self]:
+            raise ValueError(f"{self.folder} already has {', '.join(taken)}")
+        tables = {name: absolute(self.spark, path) for name, path in tables.items()}
         schemas = run_together(
             self.spark, {name: lambda path=path: self.spark.read.parquet(path).schema for name, path in tables.items()}
         )

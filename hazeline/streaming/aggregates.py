@@ -19,6 +19,8 @@ MONTHLY_AOD = "monthly_aod"
 COUNTRY_TOTALS = "country_totals"
 COUNTRY_SITES = "country_sites"
 
+# A century of months has 3,600 totals, and each task sends them on already aggregated.
+_MONTHLY_STATE_PARTITIONS = 8
 _MEASURES = ("aod_value", "angstrom_exponent")
 _MONTHLY_SCHEMA = schema_of(year_month=TEXT, particle_group=TEXT, n_obs=LONG, aod_mean=DOUBLE)
 _SITES_SCHEMA = schema_of(country=TEXT, site_name=TEXT)
@@ -44,7 +46,11 @@ def track_monthly_aod(lines: DataFrame, store: TableStore, *, follow: bool = Fal
         .groupBy("year_month", "particle_group")
         .agg(F.expr("count(*) AS n_obs"), F.expr("avg(aod_value) AS aod_mean"))
     )
-    consume(months, store, lambda table: Changes(replace={MONTHLY_AOD: table}), output_mode="complete", follow=follow)
+
+    def process(table: DataFrame) -> Changes:
+        return Changes(replace={MONTHLY_AOD: table})
+
+    consume(months, store, process, state_partitions=_MONTHLY_STATE_PARTITIONS, follow=follow)
     return store.read(MONTHLY_AOD, if_absent=_MONTHLY_SCHEMA)
 
 

@@ -5,21 +5,29 @@ its changes, and a repeated one is skipped. Messages for other topics are part o
 only after the commit, so that what was sent never disagrees with what was remembered.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hazeline.jobs.state import FINISHED
 from hazeline.operators.messages import Envelope, encode, end_message, first_end_marker
 from hazeline.runtime.concurrency import run_together
+from hazeline.runtime.folders import exists
 from hazeline.runtime.scratch import scratch_scope
 from hazeline.sources.store import Changes, TableStore
 from hazeline.sources.topics import Topic
 
-# Notes in the store: the last trigger and message committed, the first end marker, and whether to stop.
-LAST_TRIGGER, LAST_MESSAGE, END_MESSAGE, FINISHED = "last_trigger", "last_message", "end_message", "finished"
+logger = logging.getLogger(__name__)
+
+# Notes in the store: the last trigger and message committed, and the first end marker.
+LAST_TRIGGER = "last_trigger"
+LAST_MESSAGE = "last_message"
+END_MESSAGE = "end_message"
 # The table of batches that the last trigger produced for other topics.
 OUTBOX = "outbox"
 
@@ -36,12 +44,13 @@ def consume(
     process: Callable[[DataFrame], Changes],
     *,
     deliver: Callable[[], None] = lambda: None,
-    output_mode: str = "append",
+    state_partitions: int | None = None,
     follow: bool = False,
 ) -> None:
     """Commit `process(rows)` for each trigger, then call `deliver`, which must be safe to repeat.
 
-    Once a trigger has set the `FINISHED` note, the stream stops and nothing more is processed.
+    Once a trigger has set the `FINISHED` note, the stream stops and nothing more is processed. A stream that
+    is an aggregation names its `state_partitions`; `process` then gets the complete result each time.
     """
     delivered = False
 
@@ -52,7 +61,8 @@ def consume(
         if trigger > store.notes.get(LAST_TRIGGER, -1) and not store.notes.get(FINISHED):
             with scratch_scope(store.spark):
                 store.commit(process(rows) | Changes(notes={LAST_TRIGGER: trigger}))
-        elif output_mode != "append":
+            logger.info("Committed trigger %d to %s: %s", trigger, store.folder, store.notes)
+        elif state_partitions:
             # Spark's own aggregation state only moves on if the trigger's rows are read.
             rows.write.format("noop").mode("append").save()
         deliver()
@@ -62,9 +72,13 @@ def consume(
     if store.notes.get(FINISHED):
         deliver()
         return
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_trigger)
-    writer = writer.option("checkpointLocation", f"{store.folder}/_checkpoint")
-    query = (writer if follow else writer.trigger(availableNow=True)).start()
+    checkpoint = f"{store.folder}/_checkpoint"
+    if LAST_TRIGGER in store.notes and not exists(store.spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so new triggers would be mistaken for repeated ones")
+    writer = stream.writeStream.foreachBatch(on_trigger).option("checkpointLocation", checkpoint)
+    if not follow:
+        writer = writer.trigger(availableNow=True)
+    query = _start_aggregation(stream.sparkSession, writer, state_partitions) if state_partitions else writer.start()
     try:
         while not query.awaitTermination(_POLL_SECONDS):
             if follow and store.notes.get(FINISHED) and delivered:
@@ -128,3 +142,14 @@ def _send_outbox(store: TableStore, envelope: Envelope, topic: Topic) -> None:
     topic.publish(encode(batches, envelope), f"{store.notes[LAST_TRIGGER]:010d}")
     if store.notes.get(FINISHED):
         topic.publish(end_message(store.spark, store.notes[END_MESSAGE]), "end")
+
+
+def _start_aggregation(spark: SparkSession, writer: DataStreamWriter, state_partitions: int) -> StreamingQuery:
+    """A query keeps one state store per shuffle partition, and takes its own copy of that setting as it starts."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, state_partitions)
+    try:
+        return writer.outputMode("complete").start()
+    finally:
+        spark.conf.set(setting, usual)

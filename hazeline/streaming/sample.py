@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.jobs.state import FINISHED
 from hazeline.operators.batches import unpack_table
 from hazeline.operators.messages import FINE_BATCH, decode
 from hazeline.operators.sampling import leading_batches
@@ -12,7 +13,7 @@ from hazeline.schemas import FINE_ROW
 from hazeline.sources.csv_files import write_csv
 from hazeline.sources.store import Changes, TableStore
 from hazeline.sources.topics import Topic
-from hazeline.streaming.runner import FINISHED, OutOfOrder, consume, consume_topic
+from hazeline.streaming.runner import OutOfOrder, consume, consume_topic
 
 TARGET_ROWS = 5000
 SAMPLE = "sample"

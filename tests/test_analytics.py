@@ -69,11 +69,6 @@ def test_the_fine_view_can_use_the_static_weather(spark, tables):
     assert tuples(fine.enriched_view(selected, "id_estatic"), "fact_id", "temperature_2m_mean") == [(4, 7.0)]
 
 
-def test_dates_stored_as_text_work_like_dates(tables, star):
-    as_text = tables["dim_date"].selectExpr("* EXCEPT (obs_date)", "string(obs_date) AS obs_date")
-    assert tuples(overview.time_series(Star.of(tables | {"dim_date": as_text}))) == tuples(overview.time_series(star))
-
-
 def test_a_station_at_sea_is_off_the_map_but_in_the_summary(star):
     assert values(overview.site_means(star), "site_name") == ["Alpha"]
     assert tuples(overview.group_summary(star)) == [

@@ -3,6 +3,7 @@
 import pytest
 
 from hazeline.cli import main
+from hazeline.jobs.dashboards import FINE_EXTRAS, LIVE_EXTRAS
 from hazeline.sources.csv_files import write_csv
 from hazeline.sources.database import embedded_database
 from tests.builders import june_archive, lines, reading, shapes, tuples, values
@@ -24,8 +25,9 @@ def test_from_a_file_through_the_topics_to_both_dashboards(spark, run, store, ca
     run("load @enriched @warehouse")
     run("sample @fine @sample_state --target 2")
     run(f"enrich-fine {capsys.readouterr().out.split()[-1]} @staging @warehouse --weather @weather")
-    run("live-dashboard @warehouse @live --wavelengths 440 --enriched")
-    run("fine-dashboard @warehouse @static --static-weather")
+    run(f"live-dashboard @warehouse @live --wavelengths 440 --enriched --live-tables {' '.join(LIVE_EXTRAS)}")
+    run(f"fine-dashboard @warehouse @static --static-weather --fine-tables {' '.join(FINE_EXTRAS)}")
+    assert set(LIVE_EXTRAS) < set(store("live")) and set(FINE_EXTRAS) < set(store("static"))
     assert tuples(store("live").read("indicators")) == [(2, 0.3, 1.6, 2)]
     assert tuples(store("static").read("site_profile"), "site_name", "n_obs") == [("Alpha", 2)]
     with embedded_database(spark) as database:

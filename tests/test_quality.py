@@ -82,6 +82,12 @@ def test_an_approved_batch_enters_whole_and_a_member_once(spark):
     assert admit(batches, admitted)["dim_site"].isEmpty()
 
 
+def test_dates_are_stored_as_dates_beside_the_text_that_was_sent(spark):
+    batches = scored(spark, {"dim_date": [FACT, FACT | {"id_date": 2, "obs_date": "01/06/2020"}]})
+    stored = admit(batches, {})["dim_date"]
+    assert tuples(stored, "obs_date", "sent_date") == [(JUNE_FIRST, "2020-06-01"), (None, "01/06/2020")]
+
+
 def test_weather_of_a_rejected_batch_waits_for_a_later_approved_fact(spark):
     batches = scored(
         spark,

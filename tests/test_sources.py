@@ -25,9 +25,9 @@ def test_csv_gives_every_value_back(spark, tmp_path):
 
 def test_a_download_is_renamed_and_numbered_in_file_order(spark, tmp_path, many_partitions):
     # The network's name in the first heading is made up for the test.
-    header = "SKYNETWORK_Site,Date(dd:mm:yyyy),AOD_500nm,N[AOD_500nm],Site_Latitude(Degrees),Version(1.5)"
+    header = "SKYNETWORK_Site,Date(dd:mm:yyyy),AOD_500nm,N[AOD_500nm],Site_Latitude(Degrees),Version(1.5),Empty,Empty"
     file = tmp_path / "daily.csv"
-    file.write_text("\n".join([header, *(f"S{number},01:06:2020,0.1,3,5.0,x" for number in range(1, 2001))]))
+    file.write_text("\n".join([header, *(f"S{number},01:06:2020,0.1,3,5.0,x,," for number in range(1, 2001))]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         lines = read_observations(spark, str(file))
     assert band_columns(lines) == {"aod_500nm": 500.0}
@@ -51,6 +51,19 @@ def test_an_unusable_extract_is_refused(spark, tmp_path, content, complaint):
         read_extract(spark, str(file), FINE_EXTRACT, required=["latitude"])
 
 
+def test_a_cut_off_extract_is_an_error_rather_than_nulls(spark, tmp_path):
+    (tmp_path / "extract.csv").write_text("latitude,longitude\n5,5\n5\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_extract(spark, str(tmp_path / "extract.csv"), FINE_EXTRACT, required=["latitude"]).collect()
+
+
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("line_no,aod_440nm\n1,0.1\n")
+    (tmp_path / "b.csv").write_text("line_no,aod_870nm\n2,0.1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_observations(spark, str(tmp_path)).collect()
+
+
 def test_a_store_appends_replaces_and_remembers(spark, store):
     for number in range(5):
         rows = spark.range(number, number + 1)

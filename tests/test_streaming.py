@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hazeline.jobs.maintenance import retry_missing_weather
 from hazeline.jobs.state import VERDICTS
 from hazeline.operators.messages import CLEAN_BATCH, ENRICHED_BATCH, FINE_BATCH, RAW_BATCH, decode
 from hazeline.plans import streams_sql
@@ -100,8 +101,8 @@ def test_three_restarted_jobs_build_the_same_warehouse_as_one(spark, tmp_path, t
     sent_weather = tuples(decode(topic("enriched").read(spark), ENRICHED_BATCH), "batch_id", "dim_weather.id_weather")
     assert sent_weather == [(1, [1]), (3, [2]), (7, [3])]
     for name in (*STAR_TABLES, VERDICTS):
-        as_text = [f"string({column})" for column in store("single").read(name).columns]
-        assert tuples(store("chained").read(name), *as_text) == tuples(store("single").read(name), *as_text)
+        single = store("single").read(name)
+        assert tuples(store("chained").read(name), *single.columns) == tuples(single)
     for name in ("clean", "fine", "enriched"):
         assert tuples(topic(name).read(spark))[-1] == (8, '{"type":"sentinel"}')
     extract = read_csv(spark, sample_fine_topic(topic("fine"), store("sample"), target=3), FINE_ROW)
@@ -141,6 +142,16 @@ def test_a_failed_lookup_is_remembered_across_restarts(spark, tmp_path, topic, s
     assert tuples(published, "batch_id", "fact[0].id_weather") == [(1, None), (2, second_id)]
 
 
+def test_no_other_job_gives_out_ids_in_a_warehouse_that_a_topic_still_feeds(spark, tmp_path, topic, store):
+    send(tmp_path / "enriched", 1, {"type": "enriched_batch", "fact": [{"fact_id": 1}]})
+    ingest.load_stream(topic("enriched"), store("warehouse"))
+    with pytest.raises(ValueError, match="still"):
+        retry_missing_weather(store("warehouse"), june_archive(spark))
+    send(tmp_path / "enriched", 2, END)
+    ingest.load_stream(topic("enriched"), store("warehouse"))
+    assert values(retry_missing_weather(store("warehouse"), june_archive(spark)), "outcome") == ["no_key"]
+
+
 def test_a_mirror_database_gets_each_batch_once(spark, tmp_path, topic, store, monkeypatch):
     for number in (1, 2):
         send(tmp_path / "enriched", number, {"type": "enriched_batch", "fact": [{"fact_id": number}]})
