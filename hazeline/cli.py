@@ -112,7 +112,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 def enrich_fine(spark: SparkSession, args: Namespace) -> None:
     """Enrich a fine extract and reload the static weather dimension. Fails if the gate does."""
-    staging, warehouse = TableStore(spark, args.staging), TableStore(spark, args.warehouse)
+    staging, warehouse = TableStore(spark, args.staging), _loaded_warehouse(spark, args)
     verdict = fine_enrichment.enrich_fine_extract(args.extract, staging, warehouse, _weather(spark, args))
     if not verdict.approved:
         raise SystemExit(f"Nothing was loaded: see the table {fine_enrichment.RULE_RESULTS} in {staging.folder}")
@@ -120,18 +120,18 @@ def enrich_fine(spark: SparkSession, args: Namespace) -> None:
 
 def retry_weather(spark: SparkSession, args: Namespace) -> None:
     """Look up weather again for the stored facts that have none."""
-    maintenance.retry_missing_weather(TableStore(spark, args.warehouse), _weather(spark, args))
+    maintenance.retry_missing_weather(_loaded_warehouse(spark, args), _weather(spark, args))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite every table of a warehouse, or of a job's state, without repeated rows and small files."""
-    warehouse = TableStore(spark, args.warehouse)
+    warehouse = _loaded_warehouse(spark, args)
     maintenance.compact(warehouse.read_existing(warehouse), warehouse).show()
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Check the whole warehouse against the quality rules, and its foreign keys."""
-    tables = star_tables(TableStore(spark, args.warehouse))
+    tables = star_tables(_loaded_warehouse(spark, args))
     reports = {"rule_results": audit_star(tables), "key_integrity": key_integrity(tables)}
     TableStore(spark, args.output).commit(Changes(replace=reports))
 
@@ -149,13 +149,13 @@ def live_dashboard(spark: SparkSession, args: Namespace) -> None:
         enriched=args.enriched,
         present=OPENING_SELECTION.present,
     )
-    star = Star.of(star_tables(TableStore(spark, args.warehouse)))
+    star = Star.of(star_tables(_loaded_warehouse(spark, args)))
     dashboards.refresh_live_dashboard(star, TableStore(spark, args.output), selection, args.live_tables)
 
 
 def fine_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the tables of the fine-particle dashboard."""
-    warehouse = TableStore(spark, args.warehouse)
+    warehouse = _loaded_warehouse(spark, args)
     weather = DIM_STATIC_WEATHER if args.static_weather else DIM_WEATHER
     tables = star_tables(warehouse) | {weather.name: warehouse.read(weather.name, if_absent=weather.schema)}
     output = TableStore(spark, args.output)
@@ -164,7 +164,7 @@ def fine_dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def export_database(spark: SparkSession, args: Namespace) -> None:
     """Make the tables of a relational database equal to those of the warehouse."""
-    tables = TableStore(spark, args.warehouse).read_existing([*STAR_TABLES, DIM_STATIC_WEATHER.name])
+    tables = _loaded_warehouse(spark, args).read_existing([*STAR_TABLES, DIM_STATIC_WEATHER.name])
     database.replace_tables(tables, Database(args.jdbc_url))
 
 
@@ -246,6 +246,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.job(build_session(f"hazeline {args.job.__name__}"), args)
 
 
+def _loaded_warehouse(spark: SparkSession, args: Namespace) -> TableStore:
+    """A mistyped path must not pass for an empty warehouse and blank a dashboard."""
+    warehouse = TableStore(spark, args.warehouse)
+    if warehouse.version == 0:
+        raise SystemExit(f"There is no warehouse at {args.warehouse}")
+    return warehouse
+
+
 def _shapes(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.parquet(args.shapes)
 

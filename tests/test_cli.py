@@ -49,3 +49,8 @@ def test_a_rejected_extract_fails_the_command(run, tmp_path):
     (tmp_path / "extract.csv").write_text("obs_date,latitude,longitude\n2020-06-01,5,5\n")
     with pytest.raises(SystemExit, match="Nothing was loaded"):
         run("enrich-fine @extract.csv @staging @warehouse --weather @weather")
+
+
+def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(run):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        run("live-dashboard @wearhouse @live")
