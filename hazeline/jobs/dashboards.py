@@ -5,6 +5,7 @@ together, so that a viewer never sees panels of different refreshes side by side
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from hazeline.analytics.selection import FINE_YEARS, OPENING_SELECTION, Selectio
 from hazeline.analytics.star import VIEW_COLUMNS, Star, mean, n_obs
 from hazeline.runtime.concurrency import run_together
 from hazeline.runtime.scratch import scratch_scope
+from hazeline.runtime.sizing import use_all_cores
 from hazeline.sources.csv_files import read_csv, write_csv
 from hazeline.sources.store import Changes, TableStore
 
@@ -42,7 +44,7 @@ FINE_EXTRAS = {
 
 def export_selection(star: Star, selection: Selection, csv_path: str) -> DataFrame:
     """Write the selected facts, with every column of the wide view, as CSV, and return them as read back."""
-    view = selection.apply(star).view()
+    view = _for_export(star, selection).view()
     write_csv(view, csv_path)
     return read_csv(view.sparkSession, csv_path, view.schema)
 
@@ -62,7 +64,7 @@ def refresh_live_dashboard(
     }
     csv_path = output.side_path(EXPORT)
     with scratch_scope(output.spark):
-        selected = selection.apply(star).stored(*VIEW_COLUMNS, "particle_group", "year_month")
+        selected = _for_export(star, selection).stored(*VIEW_COLUMNS, "particle_group", "year_month")
         actions = {name: partial(build, selected) for name, build in builders.items()}
         tables = run_together(output.spark, actions | {EXPORT: lambda: write_csv(selected.view(), csv_path)})
         output.commit(Changes(replace={name: tables[name] for name in builders}, notes={EXPORT: csv_path}))
@@ -94,6 +96,12 @@ def refresh_fine_dashboard(
     return output.read(PANELS)
 
 
+def _for_export(star: Star, selection: Selection) -> Star:
+    """Wide rows are slow to write, so even a small selection is worth every core."""
+    selected = selection.apply(star)
+    return replace(selected, facts=use_all_cores(selected.facts))
+
+
 def _live_panels(selected: Star) -> DataFrame:
     keys = ["year_month", "wavelength_nm", "continent", "country", "site_name", "particle_group"]
     cells = """stack(6,

@@ -10,6 +10,7 @@ from hazeline.operators.enrichment import KEY, fetch_extract_weather, merge_weat
 from hazeline.operators.gate import EXTRACT_THRESHOLD, check_extract
 from hazeline.operators.updates import backfill_static_key
 from hazeline.runtime.scratch import scratch_scope
+from hazeline.runtime.sizing import use_all_cores
 from hazeline.schemas import DIM_STATIC_WEATHER, FACT_TABLE, FINE_EXTRACT, TEXT, schema_of
 from hazeline.sources.csv_files import read_extract, write_csv
 from hazeline.sources.store import Changes, TableStore
@@ -91,7 +92,7 @@ def fetch_stage(extract: DataFrame, weather: WeatherSource) -> Changes:
 
 
 def merge_stage(extract: DataFrame, staging: TableStore) -> Changes:
-    return Changes(replace={MERGED: merge_weather(extract, staging.read(WEATHER))})
+    return Changes(replace={MERGED: merge_weather(use_all_cores(extract), staging.read(WEATHER))})
 
 
 def export_stage(staging: TableStore) -> Changes:

@@ -17,6 +17,7 @@ from hazeline.operators.geocoding import geocode
 from hazeline.operators.joins import equi_join, lookup
 from hazeline.operators.numbering import Numbered, number_rows, running_total
 from hazeline.runtime.concurrency import run_together
+from hazeline.runtime.sizing import useful_partitions
 from hazeline.schemas import DIM_DATE, DIM_SITE, DIM_WAVELENGTH, FACT_TABLE, READING_DIMENSIONS, Dimension
 
 NATURAL_KEYS = {DIM_DATE.name: "obs_date", DIM_SITE.name: "site_name", DIM_WAVELENGTH.name: "wavelength_nm"}
@@ -37,13 +38,18 @@ class Registry:
 
 @dataclass(frozen=True)
 class KeyedReadings:
-    """Readings that have facts, with their `dim_date` and `dim_site` members attached as structs."""
+    """Readings that have facts, with their `dim_date` and `dim_site` members attached as structs.
+
+    `wavelengths` and each batch's `fact_offsets` are what it takes to expand them into facts, in `n_partitions`
+    tasks. `new_members` and `last_ids` are what the registry gains.
+    """
 
     readings: DataFrame
     wavelengths: DataFrame
     fact_offsets: DataFrame
     new_members: Mapping[str, DataFrame]
     last_ids: Mapping[str, int]
+    n_partitions: int
 
 
 def recover_registry(tables: Mapping[str, DataFrame]) -> Registry:
@@ -135,6 +141,7 @@ def key_readings(readings: DataFrame, borders: DataFrame | None, registry: Regis
         fact_offsets=numbered["fact_id"].rows.select("batch_id", "facts_before"),
         new_members=new_members,
         last_ids={name: result.last for name, result in numbered.items()},
+        n_partitions=useful_partitions(readings),
     )
 
 
@@ -146,7 +153,7 @@ def expand_facts(keyed: KeyedReadings, readings: DataFrame | None = None) -> Dat
     may stand in for the keyed ones, with more columns for the facts to inherit.
     """
     readings = keyed.readings if readings is None else readings
-    by_batch = readings.repartition("batch_id").join(keyed.fact_offsets, "batch_id")
+    by_batch = readings.repartition(keyed.n_partitions, "batch_id").join(keyed.fact_offsets, "batch_id")
     in_batch = Window.partitionBy("batch_id").orderBy("band_pos", "line_no")
     facts = unpivot_bands(by_batch).withColumn("fact_id", F.col("facts_before") + F.row_number().over(in_batch))
     return (

@@ -61,11 +61,12 @@ def number_file_rows(rows: DataFrame, key: str, name: str) -> Numbered:
 def running_total(rows: DataFrame, order: list[str], weight: str, name: str, start: int = 0) -> Numbered:
     """Add `name`: `start` plus the integer `weight` of all earlier rows. `order` must identify a row."""
     within_range = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    n_ranges = useful_partitions(rows)
     ranges = materialize(
-        rows.repartitionByRange(*order)
+        rows.repartitionByRange(n_ranges, *order)
         .withColumn("_range", F.spark_partition_id())
         # Left to hash the range ids, the window would put several ranges in one task and none in others.
-        .repartitionById(useful_partitions(rows), "_range")
+        .repartitionById(n_ranges, "_range")
         .withColumn(name, F.sum(weight).over(within_range) - F.col(weight))
     )
     return _shift_ranges(ranges, name, f"sum({weight})", start)

@@ -25,14 +25,18 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
 
 
 def useful_partitions(rows: DataFrame) -> int:
-    """A partition count for a shuffle that adaptive execution will not shrink by itself."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(cores, shuffle_partitions(rows)) if leaves_cores_idle(rows) else shuffle_partitions(rows)
+    """A partition count for a shuffle that feeds heavy work, where merging partitions by bytes would idle cores.
+
+    It grows with the table from one per core up to the session's shuffle partitions.
+    """
+    splits = estimated_bytes(rows) // max(_sql_settings(rows).filesOpenCostInBytes(), 1)
+    return min(max(splits, rows.sparkSession.sparkContext.defaultParallelism), shuffle_partitions(rows))
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input before costly per-row parsing. A large one has splits enough and is left alone."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(rows) else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if leaves_cores_idle(rows) and len(rows.inputFiles()) < cores else rows
 
 
 def _sql_settings(rows: DataFrame) -> JavaObject:

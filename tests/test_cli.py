@@ -45,10 +45,12 @@ def test_upkeep_of_an_adopted_warehouse(run, store, small_dir):
     assert values(store("audit").read("key_integrity"), "n_repeated_ids") == [0] * 4
 
 
-def test_a_rejected_extract_fails_the_command(run, tmp_path):
+def test_a_rejected_extract_fails_the_command(run, tmp_path, store, small_dir):
+    run(f"adopt {small_dir} @warehouse")
     (tmp_path / "extract.csv").write_text("obs_date,latitude,longitude\n2020-06-01,5,5\n")
     with pytest.raises(SystemExit, match="Nothing was loaded"):
         run("enrich-fine @extract.csv @staging @warehouse --weather @weather")
+    assert store("warehouse").version == 1
 
 
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(run):
