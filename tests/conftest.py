@@ -11,15 +11,19 @@ from tests.awkward_tables import write_awkward_copy, write_empty_copy
 from tests.builders import settings
 
 REPOSITORY = Path(__file__).resolve().parent.parent
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    # One test makes the same stage lose its input many times in a row.
+    "spark.stage.maxConsecutiveAttempts": "100",
+}
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     # Python workers import the library, as they do on a cluster where it is installed.
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(REPOSITORY), os.environ.get("PYTHONPATH")]))
-    session = build_session(
-        "hazeline tests", "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
-    )
+    session = build_session("hazeline tests", "local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,7 +1,9 @@
 """The building blocks that keep large tables out of single tasks."""
 
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 from unittest.mock import Mock
 
@@ -84,3 +86,20 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark, capsys):
         for size, broadcast in ((10, True), (10**5, False)):
             lookup(rows, spark.range(size).selectExpr("id AS key", "id AS value"), ["key"]).explain()
             assert ("Broadcast" in capsys.readouterr().out) == broadcast
+
+
+def test_no_row_is_lost_or_repeated_when_shuffle_output_is(spark, no_broadcast):
+    def lose_the_executor_repeatedly():
+        environment = spark.sparkContext._jsc.sc().env()
+        for _ in range(20):
+            time.sleep(0.4)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    rows = spark.range(0, 90_000, numPartitions=12).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    table = spark.range(90_000).selectExpr("id AS key", "id + 1 AS value")
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}), ThreadPoolExecutor() as pool:
+        joined = lookup(rows, table, ["key"])
+        losses = pool.submit(lose_the_executor_repeatedly)
+        numbered = number_rows(joined.orderBy("id"), "place").rows
+        losses.result()
+    assert tuples(numbered, "id", "place", "value") == [(n, n + 1, n + 1 if n % 3 else 1) for n in range(90_000)]
