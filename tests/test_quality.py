@@ -35,7 +35,7 @@ def weather(id_weather, temperature):
         (rules.between("x", 0), "double", [None], (0, 0, True)),
         (rules.in_set("x", ["it's", "UV"]), "string", ["it's", "uv", "UV ", None], (3, 2, False)),
         (rules.matches("x", r"\d{2}"), "string", ["12", "12\n", "123", None], (3, 2, False)),
-        (rules.not_blank("x"), "string", ["", " \t", " ", " a", None], (4, 3, False)),
+        (rules.not_blank("x"), "string", ["", " \t", "\u00a0", " a", None], (4, 3, False)),
     ],
 )
 def test_a_rule_counts_alike_over_a_table_and_within_a_batch(spark, rule, kind, column, expected):
