@@ -38,6 +38,7 @@ class NetworkSettings:
     texts_per_step: int = 32
     learning_rate: float = 0.02
     embedding_rate: float = 0.05
+    word_dropout: float = 0.2
     seed: int = 0
 
 
@@ -87,8 +88,8 @@ def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Net
         chosen = np.concatenate([random.choice(members, settings.texts_per_step // 2) for members in classes])
         totals = [np.zeros_like(values) for values in dense]
         for index in chosen:
-            label = labels[index]
-            rows, by_row, gradients = _backpropagate(network, examples[index], label, without_itself[label])
+            words = examples[index][random.random(len(examples[index])) >= settings.word_dropout]
+            rows, by_row, gradients = _backpropagate(network, words, labels[index], without_itself[labels[index]])
             np.subtract.at(network.embeddings, rows, settings.embedding_rate / len(chosen) * by_row)
             network.embeddings[0] = 0
             for total, gradient in zip(totals, gradients, strict=True):

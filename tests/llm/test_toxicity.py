@@ -68,7 +68,7 @@ def test_wide_filters_learn_word_order_wherever_the_phrase_lies():
 
     labels = np.arange(400) % 2
     texts = [text(seed, "get lost" if label else "lost get") for seed, label in enumerate(labels)]
-    network = train(pa.array(texts), labels, replace(NETWORK, steps=300, embedding_rate=2))
+    network = train(pa.array(texts), labels, replace(NETWORK, steps=300, word_dropout=0, embedding_rate=2))
     across_chunks = f"{prose(1, WORDS_AT_ONCE - 1)} get lost {prose(2, 3)}"
     scores = predict(network, pa.array([across_chunks, text(900, "get lost"), text(900, "lost get")]))
     assert min(scores[:2]) > 0.7 > 0.3 > scores[2]
