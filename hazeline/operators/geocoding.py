@@ -7,14 +7,16 @@ only the edges of its own strip; counting those that cross the ray to its east t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.strict_json import json_object
 from hazeline.operators.joins import lookup
 from hazeline.runtime.scratch import materialize
+from hazeline.schemas import TEXT, schema_of
 
 STRIPS_PER_DEGREE = 4
 
 _RINGS = "array<array<array<double>>>"
 _POLYGONS = f"""
-    CASE from_json(geojson, 'type string').type
+    CASE geometry_type
         WHEN 'Polygon' THEN array(from_json(geojson, 'coordinates {_RINGS}').coordinates)
         WHEN 'MultiPolygon' THEN from_json(geojson, 'coordinates array<{_RINGS}>').coordinates
     END"""
@@ -31,7 +33,8 @@ _ON_EDGE = f"""
 
 def polygon_parts(shapes: DataFrame) -> DataFrame:
     """One row per polygon of each GeoJSON shape, with its `rings`: the outline first, then the holes."""
-    return shapes.selectExpr(
+    typed = shapes.withColumn("geometry_type", json_object(F.col("geojson"), schema_of(type=TEXT))["type"])
+    return typed.selectExpr(
         "shape_id", "country", "continent", f"posexplode({_POLYGONS}) AS (polygon_no, rings)"
     ).where("array_size(get(rings, 0)) > 0")
 

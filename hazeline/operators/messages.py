@@ -6,11 +6,14 @@ A message is a whole batch: a `type`, and one list of records for each table. De
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, IntegralType, MapType, StructType
 
+from hazeline.functions.strict_json import json_object
 from hazeline.runtime.sizing import use_all_cores
 from hazeline.schemas import (
     DATE,
@@ -27,8 +30,9 @@ END_MARKER = "sentinel"
 
 # NaN as the value of a field, which senders write for a missing value of any type. It cannot match inside a
 # text, since a quote straight after a letter or digit always closes one.
-_BARE_NAN = r'NaN(?<=\w"\s{0,99}:\s{0,99}NaN)'
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+_BARE_NAN = r'("(?<=\w")\s*+:\s*+)NaN'
+# How a JSON escape of a lower-case letter or an underscore begins.
+_ESCAPED_LETTERS = (r"\u005", r"\u006", r"\u007")
 
 
 @dataclass(frozen=True, eq=False)
@@ -67,8 +71,14 @@ ENRICHED_BATCH = Envelope(
 
 
 def first_end_marker(envelope: Envelope) -> Column:
-    """An aggregate over messages: the lowest `message_no` of an end marker, or null."""
-    return F.min(F.when(_header()["type"].isin(*envelope.end_markers), F.col("message_no")))
+    """An aggregate over messages: the lowest `message_no` of an end marker, or null.
+
+    Only the payloads that spell out a marker, or might do so with escapes, are parsed.
+    """
+    spellings = (*(f'"{marker}"' for marker in envelope.end_markers), *_ESCAPED_LETTERS)
+    suspect = reduce(or_, map(F.col("payload").contains, spellings))
+    is_marker = json_object(F.col("payload"), schema_of(type=TEXT))["type"].isin(*envelope.end_markers)
+    return F.min(F.when(suspect, F.when(is_marker, F.col("message_no"))))
 
 
 def before_end(messages: DataFrame, envelope: Envelope) -> DataFrame:
@@ -79,8 +89,7 @@ def before_end(messages: DataFrame, envelope: Envelope) -> DataFrame:
 
 def route(messages: DataFrame, envelope: Envelope, end: int | None) -> DataFrame:
     """Say what becomes of each message, given the `message_no` of the topic's first end marker, if any."""
-    records_unread = schema_of(**{envelope.main_table: ArrayType(StructType())})
-    n_records = F.array_size(F.from_json("payload", records_unread, _STRICT_JSON)[envelope.main_table])
+    header = json_object(F.col("payload"), schema_of(type=TEXT, **{envelope.main_table: ArrayType(StructType())}))
     end_no = "NULL" if end is None else end
     outcome = f"""
         CASE WHEN message_no > {end_no} THEN 'after_end'
@@ -91,7 +100,8 @@ def route(messages: DataFrame, envelope: Envelope, end: int | None) -> DataFrame
              ELSE 'processed' END"""
     return (
         use_all_cores(messages)
-        .withColumns({"header": _header(), "n_records": F.coalesce(n_records, F.lit(0))})
+        .withColumn("header", header)
+        .withColumn("n_records", F.expr(f"coalesce(array_size(header.{envelope.main_table}), 0)"))
         .selectExpr("message_no", "header.type AS message_type", f"{outcome} AS outcome", "n_records")
         .withColumn("n_records", F.expr("IF(outcome = 'processed', CAST(n_records AS bigint), NULL)"))
     )
@@ -105,11 +115,14 @@ def decode(messages: DataFrame, envelope: Envelope, tables: Sequence[str] | None
     """
     lists = {name: ArrayType(envelope.tables[name]) for name in tables or envelope.tables}
     lenient = schema_of(**{name: ArrayType(_lenient(records.elementType)) for name, records in lists.items()})
-    body = F.from_json(F.regexp_replace("payload", _BARE_NAN, "null"), lenient, _STRICT_JSON)
+    text = F.col("payload")
+    nan_as_null = F.when(text.contains("NaN"), F.regexp_replace(text, _BARE_NAN, "$1null")).otherwise(text)
+    body = json_object(text, schema_of(lenient, type=TEXT))
     return (
         use_all_cores(messages)
+        .withColumn("payload", nan_as_null)
         # As a generator, the parse runs once per message however later filters and projections are rewritten.
-        .select("message_no", F.inline(F.when(_header()["type"] == envelope.type, F.array(body))))
+        .select("message_no", F.inline(F.filter(F.array(body), lambda parsed: parsed["type"] == envelope.type)))
         .where("true" if envelope.may_be_empty else f"array_size({envelope.main_table}) > 0")
         .selectExpr(
             "message_no AS batch_id",
@@ -142,15 +155,6 @@ def end_message(spark: SparkSession, message_no: int) -> DataFrame:
     return spark.sql(f"SELECT {message_no}L AS message_no, to_json(struct('{END_MARKER}' AS type)) AS payload")
 
 
-def _header() -> Column:
-    """A struct of the payload's `type`; null unless the payload is exactly one complete JSON object.
-
-    Spark's parser stops after the first value. As the first item of a list, the payload is read to its end.
-    """
-    items = F.from_json(F.expr("concat('[', payload, ', null]')"), ArrayType(schema_of(type=TEXT)), _STRICT_JSON)
-    return F.get(F.flatten(F.filter(F.array(items), lambda found: F.array_size(found) == 2)), 0)
-
-
 def _lenient(record: DataType) -> DataType:
     """Whole numbers may be written 3.0. As decimals they parse either way and, unlike doubles, stay exact."""
     if not isinstance(record, StructType):

@@ -73,3 +73,11 @@ def test_only_readable_polygons_give_parts(spark):
         (0, 0, 0, 5, 0, 1, 0, 1),
         (0, 2, 1, 10, 5, 8, 6, 9),
     ]
+
+
+def test_a_shape_must_be_exactly_one_json_object(spark):
+    good = json.dumps({"type": "Polygon", "coordinates": [square(0, 0, 1)]})
+    # The corrupted shapes are made up for the test.
+    texts = [f" {good}\n", good + " junk", good.replace('"', "'"), good + ",{}]", good * 2, good[:-1]]
+    outlines = frame(spark, COUNTRY_SHAPE, [(number, "Aland", "Terra", text) for number, text in enumerate(texts)])
+    assert tuples(polygon_parts(outlines), "shape_id") == [(0,)]

@@ -22,6 +22,7 @@ def test_each_message_gets_the_first_outcome_that_applies(spark):
         '{"type": "data", "rows": [{"aod_500nm": NaN}]}': "processed",
         '{"type": "data", "rows": []}': "empty",
         '{"type": "data"}': "empty",
+        '{"rows": {"a": [1]}, "type": "data"}': "empty",
         '{"type": "DATA", "rows": [{}]}': "ignored",
         '{"type": "end"}': "ignored",
         '{"type": "heartbeat", "rows": 5}': "ignored",
@@ -29,6 +30,7 @@ def test_each_message_gets_the_first_outcome_that_applies(spark):
     }
     broken = [None, "", "null", "7", "{'type': 'data'}"]
     broken += [good[:-1], good[:-2], good + "x", good + "]", good * 2, f"[{good}]"]
+    broken += [good + ",{}] junk", good + ", null]", good + ',{"_guard": 0}]', f"{good},{good}", good + ',"']
     expected |= dict.fromkeys(broken, "unreadable") | {json.dumps(END): "end", "{ }": "after_end"}
     routed = route(messages(spark, *expected), RAW_BATCH, end=len(expected) - 1)
     assert [outcome for _, outcome in tuples(routed, "message_no", "outcome")] == list(expected.values())
@@ -63,6 +65,18 @@ def test_bare_nan_is_null_but_text_is_never_touched(spark):
     assert (row.fact[0].fact_id, row.fact[0].id_site, row.dim_weather) == (2**60 + 1, None, [])
 
 
+def test_bare_nan_is_null_after_any_amount_of_space(spark):
+    space = " \n" * 5000
+    payload = f'{{"type": "enriched_batch", "dim_site": [{{"site_name"{space}:{space}NaN, "id_site": 1}}]}}'
+    assert tuples(decode(messages(spark, payload), ENRICHED_BATCH), "dim_site.site_name") == [([None],)]
+
+
+def test_a_table_or_field_of_the_wrong_type_costs_only_itself(spark):
+    batch = {"dim_date": "none", "fact": [{"fact_id": "x", "id_site": 2}, {"fact_id": 3}], "type": "enriched_batch"}
+    decoded = decode(messages(spark, batch), ENRICHED_BATCH)
+    assert tuples(decoded, "fact.fact_id", "fact.id_site", "dim_date") == [([None, 3], [2, None], [])]
+
+
 def test_a_fact_takes_the_first_member_with_its_id(spark):
     sites = [{"site_name": "No id"}, {"id_site": 1, "site_name": "First"}, {"id_site": 1, "site_name": "Second"}]
     batch = {"type": "clean_batch", "fact": [{"id_site": 1}, {"id_site": 2}, {}], "dim_site": sites}
