@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.analytics.overview import STATION
+from hazeline.analytics.overview import STATION, scatter_pairs
 from hazeline.analytics.star import Star, all_present
 from hazeline.operators.moments import moments
 from hazeline.schemas import CLIMATE_MEASURES
@@ -52,10 +52,17 @@ def monthly_climate(star: Star, measures: Sequence[str] = CLIMATE_MEASURES) -> D
     )
 
 
+def climate_pairs(star: Star, measures: Sequence[str] = CLIMATE_MEASURES) -> DataFrame:
+    """All points of AOD against the Angstrom exponent and, for facts with a position, against each measure."""
+    labels = ["particle_group", "site_name", "country"]
+    x_needs = {"angstrom_exponent": ()} | dict.fromkeys(measures, ("latitude", "longitude"))
+    return scatter_pairs(star, x_needs, labels).select("x_name", "fact_id", "x_value", "aod_value", *labels)
+
+
 def correlation_matrix(star: Star, measures: Sequence[str] = CLIMATE_MEASURES) -> DataFrame:
     """Pearson's correlation for each ordered pair of AOD and the measures, over the facts that have them all."""
     names = ["aod_value", *measures]
-    summary = moments(star.rows(*names), names, typical=star.table_with(names[-1]))
+    summary = moments(star.rows(*names), names)
     cells = {
         "x_name": [name for name in names for _ in names],
         "y_name": names * len(names),

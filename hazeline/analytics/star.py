@@ -113,14 +113,15 @@ class Star:
         if large:
             early_keys = [name for name in by if name not in joined_later]
             totals = totals.groupBy(*large, *early_keys).agg(*subtotals(early_measures))
-            totals = _with_totals(self._attach(totals, large), [name for name in measures if name in joined_later])
+            attached = self._attach(totals, large, totalled=True)
+            totals = _with_totals(attached, [name for name in measures if name in joined_later])
         return totals.selectExpr(*by, "n_facts", *_total_columns(measures))
 
     def partials(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
         """Like `tallies`, for other aggregates of the facts' own columns: computed by id, then given `by`."""
         needed = self._needed(by)
         own = [name for name in by if name in self.facts.columns and name not in needed]
-        return self._attach(self.facts.groupBy(*needed, *own).agg(*aggregates), needed)
+        return self._attach(self.facts.groupBy(*needed, *own).agg(*aggregates), needed, totalled=True)
 
     def means(self, by: Sequence[str], **measures: str) -> DataFrame:
         """`n_obs` and the named means for each combination of `by`. Facts with a null in `by` are left out."""
@@ -131,10 +132,6 @@ class Star:
             .agg(n_obs(), *(mean(measure, name) for name, measure in measures.items()))
         )
 
-    def table_with(self, column: str) -> DataFrame:
-        """The fact table or dimension that has a column, not joined to anything."""
-        return self.facts if column in self.facts.columns else self.dimensions[self._owner(column)]
-
     def _owner(self, column: str) -> str:
         for id_column, members in self.dimensions.items():
             if column in members.columns:
@@ -153,10 +150,14 @@ class Star:
             if id_column in self.required or id_column in owners.values()
         }
 
-    def _attach(self, rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    def _attach(self, rows: DataFrame, dimensions: Mapping[str, DataFrame], *, totalled: bool = False) -> DataFrame:
+        """Rows `totalled` by a single id have no hot key left to look for. With several ids, each can still be hot."""
         for id_column, members in dimensions.items():
             how = "inner" if id_column in self.required else "left"
-            rows = lookup(rows, members, [id_column], how, probe=self.facts)
+            if totalled and len(dimensions) == 1:
+                rows = rows.join(members, id_column, how)
+            else:
+                rows = lookup(rows, members, [id_column], how, probe=self.facts)
         return rows
 
 

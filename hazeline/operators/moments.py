@@ -1,4 +1,4 @@
-"""Means and covariances of several columns from one pass, and the linear statistics that follow from them."""
+"""Means and covariances of several columns, and the linear statistics that follow from them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 # Predictors whose correlation matrix has a smaller eigenvalue are linearly dependent, up to rounding.
 RANK_TOLERANCE = 1e-10
+# Running means lose digits on a column that lies more than this many deviations from zero.
+FAR_FROM_ZERO = 1e4
 
 
 @dataclass(frozen=True)
@@ -45,28 +47,30 @@ class Moments:
         return [intercept, *slopes.tolist()], float(slopes @ with_target / total) if total else None
 
 
-def moments(rows: DataFrame, columns: Sequence[str], typical: DataFrame) -> Moments:
-    """The moments over the rows that have all the `columns`. Only two aggregated rows are collected.
+def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
+    """The moments over the rows that have all the `columns`, and no others. Only aggregated rows are collected.
 
-    Sums of products lose precision far from zero, so each column is first centered on its mean in `typical`:
-    any table that is cheap to scan and has similar values. A column that it lacks is used as it is.
+    That takes one pass, and a second one around the means if a column lies far from zero.
     """
-    means = (f"coalesce(avg({name}), 0)" if name in typical.columns else "0D" for name in columns)
-    centers = list(typical.selectExpr(f"array({', '.join(means)})", "count(*)").first()[0])
+    kept = rows.dropna(subset=list(columns))
+    first = _one_pass(kept, columns)
+    if not (np.abs(first.means) > FAR_FROM_ZERO * first.deviations())[first.deviations() > 0].any():
+        return first
+    centers = np.nan_to_num(first.means).tolist()
     centered = [f"({name} - {center!r}D)" for name, center in zip(columns, centers, strict=True)]
+    return Moments(first.n_rows, first.means, _one_pass(kept, centered).covariance)
+
+
+def _one_pass(rows: DataFrame, columns: Sequence[str]) -> Moments:
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    n_rows, varies, offsets, products = (
-        rows.dropna(subset=list(columns))
-        .selectExpr(
-            "count(*)",
-            f"array({', '.join(f'min({name}) < max({name})' for name in columns)})",
-            f"array({', '.join(f'try_divide(sum({value}), count(*))' for value in centered)})",
-            f"array({', '.join(f'sum({centered[i]} * {centered[j]})' for i, j in pairs)})",
-        )
-        .first()
-    )
+    n_rows, varies, means, covariances = rows.selectExpr(
+        "count(*)",
+        f"array({', '.join(f'min({name}) < max({name})' for name in columns)})",
+        f"array({', '.join(f'avg({name})' for name in columns)})",
+        f"array({', '.join(f'covar_pop({columns[i]}, {columns[j]})' for i, j in pairs)})",
+    ).first()
     matrix = np.zeros((len(columns), len(columns)))
-    for (i, j), product in zip(pairs, products, strict=True):
+    for (i, j), covariance in zip(pairs, covariances, strict=True):
         if varies[i] and varies[j]:
-            matrix[i, j] = matrix[j, i] = product / n_rows - offsets[i] * offsets[j]
-    return Moments(n_rows, np.array(centers) + np.array(offsets, dtype=float), matrix)
+            matrix[i, j] = matrix[j, i] = covariance
+    return Moments(n_rows, np.array(means, dtype=float), matrix)

@@ -1,20 +1,26 @@
 """Exact quantiles and box summaries of groups of any size.
 
-Spark's `percentile` gathers a group's values in one task. Here equal values are counted first, and the
-distinct ones are sorted across the cluster, so that each knows which ranks it occupies. Quantile q lies at
-rank q * (n - 1), counted from 0, and is interpolated linearly between the two ranks around it.
+Spark's `percentile` gathers a group's values in one task. Here the values are counted in cells, which tells the ranks
+that each cell holds. Only the cells with a wanted rank are looked at again, in ever finer cells, until those are single
+values. Just the counts are shuffled, but the rows are scanned a few times, so they should be a stored table.
+
+Quantile q lies at rank q * (n - 1), counted from 0, and is interpolated linearly between the two ranks around it.
 """
 
-import math
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazeline.operators.joins import lookup
-from hazeline.operators.numbering import Numbered, running_total
-from hazeline.runtime.scratch import materialize
+from hazeline.runtime.scratch import materialize, measured
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+# A cell with more rows than this is cut into equal parts before its values are told apart.
+MAX_ROWS_TO_RANK = 100_000
+PARTS_PER_CELL = 4096
+# The first cells are 1.6% wide on a logarithmic scale, so they suit any range and their number is bounded.
+_BAND = "coalesce(signum(value) * (rint(64 * ln(abs(value))) + 65536), 0)"
 # How far beyond a quartile an outlier lies. The small extra keeps a value that is exactly on the fence.
 _REACH = "(1.5D * (q3 - q1) + 1e-9)"
 
@@ -26,51 +32,67 @@ def outlier_side(value: str) -> str:
 
 def exact_quantile(rows: DataFrame, value: str, q: float) -> float | None:
     """Quantile `q` of a column's non-null values, or None if it has none."""
-    ranked, n_values = _rank_values(rows, [], value)
-    if not n_values:
-        return None
-    rank = q * (n_values - 1)
-    neighbors = ranked.where(f"first_rank <= {math.ceil(rank)} AND first_rank + copies > {math.floor(rank)}")
-    values = [row["value"] for row in neighbors.select("value").collect()]
-    return min(values) + (max(values) - min(values)) * (rank - math.floor(rank))
+    found = _quantiles(_values(rows, [], value), [], {"quantile": q}).collect()
+    return found[0]["quantile"] if found else None
 
 
 def quartiles(rows: DataFrame, by: list[str], value: str) -> DataFrame:
     """For each group with values: `n_obs`, `q1`, `median` and `q3`, as a stored table."""
-    return _quartiles(_rank_values(rows, by, value).rows, by)
+    return materialize(_quantiles(_values(rows, by, value), by, QUARTILES))
 
 
 def box_summary(rows: DataFrame, by: list[str], value: str) -> DataFrame:
     """The quartiles of each group, its outermost values that are not outliers, and its number of outliers."""
-    ranked = _rank_values(rows, by, value).rows
     return (
-        lookup(ranked, _quartiles(ranked, by), by, null_safe=True)
+        lookup(_values(rows, by, value), quartiles(rows, by, value), by, null_safe=True)
         .selectExpr("*", f"{outlier_side('value')} IS NULL AS ordinary")
         .groupBy(*by, "n_obs", *QUARTILES)
         .agg(
-            F.expr("min(value) FILTER (WHERE ordinary) AS whisker_low"),
-            F.expr("max(value) FILTER (WHERE ordinary) AS whisker_high"),
-            F.expr("sum(IF(ordinary, 0, copies)) AS n_outliers"),
+            F.expr("min(IF(ordinary, value, NULL)) AS whisker_low"),
+            F.expr("max(IF(ordinary, value, NULL)) AS whisker_high"),
+            F.expr("count_if(NOT ordinary) AS n_outliers"),
         )
     )
 
 
-def _rank_values(rows: DataFrame, by: list[str], value: str) -> Numbered:
-    """Each group's distinct values with their `copies` and `first_rank`, counted on through all the groups."""
-    counts = (
-        rows.where(f"{value} IS NOT NULL")
-        .groupBy(*by, F.col(value).alias("value"))
-        .agg(F.expr("count(*) AS copies"))
-    )
-    return running_total(counts, [*by, "value"], "copies", "first_rank")
+def _values(rows: DataFrame, by: list[str], value: str) -> DataFrame:
+    return rows.select(*by, F.col(value).alias("value")).where("value IS NOT NULL")
 
 
-def _quartiles(ranked: DataFrame, by: list[str]) -> DataFrame:
-    groups = materialize(ranked.groupBy(*by).agg(F.expr("min(first_rank) AS start"), F.expr("sum(copies) AS n_obs")))
+def _quantiles(values: DataFrame, by: list[str], wanted: Mapping[str, float]) -> DataFrame:
+    values = values.selectExpr("*", f"{_BAND} AS band")
+    bands = _count_cells(values.selectExpr("*", "0L AS start"), [*by, "band", "start"])
+    cells = _holding(wanted.values(), bands.withColumn("n_obs", F.sum("copies").over(_siblings(by))), by)
+    single_values = False
+    while not single_values:
+        cells, found = measured(cells, crowd="coalesce(max(IF(low < high, copies, 0)), 0)")
+        single_values = found["crowd"] <= MAX_ROWS_TO_RANK
+        part = "value" if single_values else f"floor(try_divide(value - low, high - low) * {PARTS_PER_CELL})"
+        inside = lookup(values, cells, [*by, "band"], "inner", null_safe=True).where("value BETWEEN low AND high")
+        parts = inside.selectExpr(*by, "band", "n_obs", "first_rank AS start", f"{part} AS part", "value")
+        cells = _holding(wanted.values(), _count_cells(parts, [*by, "band", "n_obs", "start", "part"]), by)
     interpolated = []
-    for name, q in QUARTILES.items():
-        rank = f"({q}D * (n_obs - 1))"
-        lower = f"max(IF(first_rank - start <= floor({rank}), value, NULL))"
-        upper = f"max(IF(first_rank - start <= ceil({rank}), value, NULL))"
-        interpolated.append(F.expr(f"{lower} + ({upper} - {lower}) * ({rank} - floor({rank})) AS {name}"))
-    return materialize(lookup(ranked, groups, by, null_safe=True).groupBy(*by, "n_obs").agg(*interpolated))
+    for name, q in wanted.items():
+        lower, upper = (f"max(IF(first_rank <= {side}({_rank(q)}), low, NULL))" for side in ("floor", "ceil"))
+        interpolated.append(F.expr(f"{lower} + ({upper} - {lower}) * ({_rank(q)} - floor({_rank(q)})) AS {name}"))
+    return cells.groupBy(*by, "n_obs").agg(*interpolated)
+
+
+def _count_cells(values: DataFrame, cell: list[str]) -> DataFrame:
+    return values.groupBy(cell).agg(*map(F.expr, ("count(*) AS copies", "min(value) AS low", "max(value) AS high")))
+
+
+def _siblings(by: list[str]) -> WindowSpec:
+    """The cells that one cell was cut into, whose ranks begin at `start`."""
+    return Window.partitionBy(*by, "start")
+
+
+def _holding(quantiles: Collection[float], cells: DataFrame, by: list[str]) -> DataFrame:
+    """The cells that hold a rank next to one of the quantiles, with their `first_rank`."""
+    first_rank = F.col("start") + F.sum("copies").over(_siblings(by).orderBy("low")) - F.col("copies")
+    holds = (f"first_rank <= ceil({_rank(q)}) AND first_rank + copies > floor({_rank(q)})" for q in quantiles)
+    return cells.withColumn("first_rank", first_rank).where(" OR ".join(holds))
+
+
+def _rank(q: float) -> str:
+    return f"({q}D * (n_obs - 1))"

@@ -76,12 +76,9 @@ def spectral_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.spectral_profile(stored_star(spark, data_dir, DIM_WAVELENGTH))
 
 
-def aod_scatter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All points of AOD against the Angstrom exponent and, for located facts, against temperature."""
-    labels = ["particle_group", "site_name", "country"]
-    x_needs = {"angstrom_exponent": (), "temperature_2m_mean": ("latitude", "longitude")}
-    pairs = overview.scatter_pairs(stored_star(spark, data_dir, DIM_SITE, DIM_WEATHER), x_needs, labels)
-    return pairs.select("x_name", "fact_id", "x_value", "aod_value", *labels)
+def aod_scatter_pairs(spark: SparkSession, data_dir: str, measure: str = "temperature_2m_mean") -> DataFrame:
+    """All points of AOD against the Angstrom exponent and, for located facts, against a climate measure."""
+    return climate.climate_pairs(stored_star(spark, data_dir, DIM_SITE, DIM_WEATHER), [measure])
 
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.runtime.folders import fresh_name, locate
 
@@ -47,6 +49,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize `rows`, and compute SQL `aggregates` of them in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items())))
+    return stored, observation.get
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Release the tables materialized inside the block when it ends, instead of when the application does."""

@@ -3,13 +3,17 @@
 import numpy as np
 import pytest
 
+from hazeline.analytics.climate import correlation_matrix
+from hazeline.analytics.models import weather_regression
+from hazeline.analytics.star import Star
+from hazeline.operators import quantiles
 from hazeline.operators.moments import moments
 from hazeline.operators.quantiles import box_summary, exact_quantile
 from hazeline.operators.sampling import leading_batches, sample_per_group
 from hazeline.plans import dashboard, insights
 from hazeline.plans.inputs_sql import FILE_LINES, PARTICLE_TYPE, STORED_STAR
 from hazeline.schemas import CLIMATE_MEASURES
-from tests.builders import frame, settings, tuples
+from tests.builders import frame, settings, star_of, tuples
 from tests.comparison import assert_same_rows, run_sql
 
 OTHER_LAYOUT = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -22,7 +26,7 @@ def from_star(sql, data_dir):
 def moments_of(spark, matrix):
     names = [f"c{index}" for index in range(matrix.shape[1])]
     rows = frame(spark, ", ".join(f"{name} double" for name in names), matrix.tolist())
-    return moments(rows, names, typical=rows)
+    return moments(rows, names)
 
 
 @pytest.mark.parametrize(
@@ -51,6 +55,28 @@ def test_box_summaries_of_groups_that_span_partitions(spark, many_partitions):
     assert not groups
 
 
+def test_values_that_crowd_one_cell_are_refined_until_they_are_few(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(quantiles, "MAX_ROWS_TO_RANK", 20)
+    monkeypatch.setattr(quantiles, "PARTS_PER_CELL", 16)
+    sample = np.concatenate([1e9 + np.random.default_rng(3).normal(size=2000), [1e9] * 500, [-1e308, -0.0, 5e-324]])
+    found = quantiles.quartiles(frame(spark, "name string, x double", [(None, x) for x in sample]), ["name"], "x")
+    assert list(found.first()[1:]) == pytest.approx([len(sample), *np.quantile(sample, [0.25, 0.5, 0.75])], abs=1e-6)
+
+
+@pytest.mark.parametrize("fill_value", [1e12, 9.96921e36])
+def test_weather_that_no_fact_uses_changes_neither_correlation_nor_regression(spark, fill_value):
+    kept = np.random.default_rng(4).normal(size=(60, 7))
+    kept[:, 0] += kept[:, 1]
+    measures = [*kept[:, 1:].tolist(), [fill_value] * 6]
+    weather = [dict(zip(CLIMATE_MEASURES, row, strict=True), id_weather=n) for n, row in enumerate(measures)]
+    facts = [{"id_weather": n, "aod_value": aod} for n, aod in enumerate(kept[:, 0].tolist())]
+    star = Star.of(star_of(spark, fact_aod=facts, dim_weather=weather))
+    correlations = correlation_matrix(star).toPandas().correlation
+    np.testing.assert_allclose(correlations, np.corrcoef(kept.T).ravel(), rtol=0, atol=1e-9)
+    coefficients = np.linalg.lstsq(np.column_stack([np.ones(60), kept[:, 1:]]), kept[:, 0])[0]
+    np.testing.assert_allclose(weather_regression(star).toPandas().coefficient, coefficients, rtol=0, atol=1e-9)
+
+
 def test_moments_keep_their_precision_far_from_zero(spark):
     matrix = np.random.default_rng(1).normal(size=(500, 3)) + [0, 1e9, -1e9]
     np.testing.assert_allclose(moments_of(spark, matrix).correlation(), np.corrcoef(matrix.T), atol=1e-9)
