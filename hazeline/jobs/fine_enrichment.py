@@ -9,6 +9,7 @@ from hazeline.jobs.state import star_tables
 from hazeline.operators.enrichment import KEY, fetch_extract_weather, merge_weather, static_weather_dimension
 from hazeline.operators.gate import EXTRACT_THRESHOLD, check_extract
 from hazeline.operators.updates import backfill_static_key
+from hazeline.runtime.folders import input_version
 from hazeline.runtime.scratch import scratch_scope
 from hazeline.runtime.sizing import use_all_cores
 from hazeline.schemas import DIM_STATIC_WEATHER, FACT_TABLE, FINE_EXTRACT, TEXT, schema_of
@@ -38,16 +39,19 @@ def enrich_fine_extract(
     warehouse: TableStore,
     weather: WeatherSource,
     threshold: float = EXTRACT_THRESHOLD,
+    *,
+    multiline: bool = False,
 ) -> Verdict:
     """Extract, fetch, merge, gate and load. Nothing is loaded if no lookup succeeds or the gate fails.
 
-    Each stage commits its table to `staging` under a fresh name. If a run fails, the next one on the same
-    extract starts at the stage that failed, from the staged tables. After a finished run, the next starts anew.
+    Each stage commits its table to `staging` under a fresh name. If a run fails, the next one starts at the stage
+    that failed, from the staged tables, provided that the extract's files are unchanged. Otherwise, and after a
+    finished run, it starts anew. Set `multiline` if values may hold line breaks.
     """
 
     def read_csv_extract() -> Changes:
         schema = schema_of(FINE_EXTRACT, obs_date=TEXT)
-        return Changes(replace={EXTRACT: read_extract(staging.spark, extract_path, schema, required=KEY)})
+        return Changes(replace={EXTRACT: read_extract(staging.spark, extract_path, schema, KEY, multiline=multiline)})
 
     stages = (
         read_csv_extract,
@@ -56,9 +60,10 @@ def enrich_fine_extract(
         lambda: export_stage(staging),
         lambda: gate_stage(staging, threshold),
     )
-    done = staging.notes.get(_UNFINISHED, {}).get(extract_path, 0)
+    version = input_version(staging.spark, extract_path)
+    done = staging.notes.get(_UNFINISHED, {}).get(version, 0)
     for number, stage in enumerate(stages[done:], start=done + 1):
-        staging.commit(stage() | Changes(notes={_UNFINISHED: {extract_path: number}}))
+        staging.commit(stage() | Changes(notes={_UNFINISHED: {version: number}}))
     verdict = staged_verdict(staging)
     if verdict.approved:
         reload_static_weather(staging.read(WEATHER), warehouse)

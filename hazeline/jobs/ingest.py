@@ -1,5 +1,8 @@
 """Load observation files: through weather and the quality gate into a new warehouse, or into a stored star."""
 
+import logging
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +14,15 @@ from hazeline.operators.gate import BATCH_THRESHOLD, score_batches
 from hazeline.operators.geocoding import border_index
 from hazeline.operators.keying import expand_facts, key_readings, new_sites, recover_registry
 from hazeline.runtime.concurrency import run_together
+from hazeline.runtime.folders import file_versions, input_version
 from hazeline.runtime.scratch import materialize, scratch_scope
 from hazeline.schemas import DIM_SITE, DIMENSIONS, ENRICHED_FACT, FACT, FACT_TABLE, READING_DIMENSIONS
-from hazeline.sources.csv_files import read_observations
+from hazeline.sources.csv_files import UnusableCsv, read_observations
 from hazeline.sources.store import Changes, TableStore
 from hazeline.sources.weather import WeatherSource
 
+logger = logging.getLogger(__name__)
+
 BACKFILLED_FROM = "backfilled_from"
 MERGED_LOADS = "merged_loads"
 
@@ -37,6 +43,7 @@ def ingest_readings(
     warehouse: TableStore,
     threshold: float = BATCH_THRESHOLD,
     retry_failed: bool = False,
+    load_name: str = state.STREAM,
 ) -> tuple[Changes, DataFrame]:
     """Key, enrich and gate stored readings. Returns what to commit, and every scored batch, approved or not.
 
@@ -52,7 +59,8 @@ def ingest_readings(
     lookups = look_up_weather(located, fact_order, weather, tried, state.last_weather_id(warehouse))
     facts = expand_facts(keyed, attach_weather(located, lookups))
     scored = materialize(score_batches(pack_batches(facts, ENRICHED_FACT, DIMENSIONS), threshold).drop("results"))
-    return state.registry_changes(keyed) | state.lookup_changes(lookups) | state.gate_changes(scored, warehouse), scored
+    admitted = state.gate_changes(scored, warehouse, load_name, just_keyed=True)
+    return state.registry_changes(keyed) | state.lookup_changes(lookups) | admitted, scored
 
 
 def backfill_warehouse(
@@ -67,15 +75,20 @@ def backfill_warehouse(
 ) -> DataFrame:
     """Load a whole historical file into a new warehouse, in one commit, and return each batch's verdict.
 
-    A run that was stopped has left nothing visible, and one that finished is not repeated.
+    A run that was stopped has left nothing visible, and one that finished is not repeated. Files are known by name,
+    size and time of modification, so an input that has changed since is refused rather than taken for loaded.
     """
-    if warehouse.notes.get(BACKFILLED_FROM) != csv_path:
-        if FACT_TABLE in warehouse:
-            raise ValueError(f"A backfill needs a new warehouse, but {warehouse.folder} already holds facts")
+    version = input_version(warehouse.spark, csv_path)
+    if warehouse.notes.get(BACKFILLED_FROM) == version:
+        logger.info("Skipping %s, which %s was backfilled from", csv_path, warehouse.folder)
+    elif FACT_TABLE in warehouse:
+        raise ValueError(f"A backfill needs a new warehouse, but {warehouse.folder} already holds facts")
+    else:
         with scratch_scope(warehouse.spark):
             lines = read_observations(warehouse.spark, csv_path, multiline=multiline)
-            changes, _ = ingest_readings(*prepare_file(lines, shapes, batch_size), weather, warehouse, threshold)
-            warehouse.commit(changes | Changes(notes={BACKFILLED_FROM: csv_path}))
+            readings, borders = prepare_file(lines, shapes, batch_size)
+            changes, _ = ingest_readings(readings, borders, weather, warehouse, threshold, load_name=state.BACKFILL)
+            warehouse.commit(changes | Changes(notes={BACKFILLED_FROM: version}))
     return warehouse.read(state.VERDICTS)
 
 
@@ -95,21 +108,43 @@ def merge_observations(lines: DataFrame, shapes: DataFrame, warehouse: TableStor
     Members and counters are recovered from the stored tables, whose rows stay as they are. Each new fact
     keeps the `line_no` it came from. Returns the ids of the load's facts; a `load_name` is merged only once.
     """
+    if load_name in warehouse.notes.get(MERGED_LOADS, {}):
+        logger.info("Skipping the load %s, which %s already has", load_name, warehouse.folder)
+    else:
+        _merge(lines, shapes, warehouse, [load_name])
+    return range(*warehouse.notes[MERGED_LOADS][load_name])
+
+
+def merge_files(path: str, shapes: DataFrame, warehouse: TableStore, *, multiline: bool = False) -> list[str]:
+    """`merge_observations` for those files at `path` that are new or were rewritten. Returns their names.
+
+    Files are known by name, size and time of modification. A rewritten one is merged whole.
+    """
+    files = file_versions(warehouse.spark, path)
+    if not files:
+        raise UnusableCsv(f"{path} does not exist or has no files")
+    merged = warehouse.notes.get(MERGED_LOADS, {})
+    fresh = {name: version for name, version in files.items() if version not in merged}
+    for name in sorted(files.keys() - fresh.keys()):
+        logger.info("Skipping %s, which has not changed since it was merged", name)
+    if fresh:
+        _merge(read_observations(warehouse.spark, *fresh, multiline=multiline), shapes, warehouse, fresh.values())
+    return sorted(fresh)
+
+
+def _merge(lines: DataFrame, shapes: DataFrame, warehouse: TableStore, load_names: Iterable[str]) -> None:
     _refuse_gated(warehouse)
-    loads = warehouse.notes.get(MERGED_LOADS, {})
-    if load_name not in loads:
-        with scratch_scope(warehouse.spark):
-            registry = recover_registry(state.star_tables(warehouse))
-            keyed = key_readings(*prepare_file(lines, shapes), registry)
-            no_weather = ("bigint(NULL) AS id_weather", "0 AS is_enriched")
-            facts = expand_facts(keyed).selectExpr(*FACT.names, *no_weather, "line_no")
-            members = {
-                dimension.name: keyed.new_members[dimension.name].select(*dimension.columns)
-                for dimension in READING_DIMENSIONS
-            }
-            loads = {**loads, load_name: [registry.last_ids["fact_id"] + 1, keyed.last_ids["fact_id"] + 1]}
-            warehouse.commit(Changes(append={FACT_TABLE: facts} | members, notes={MERGED_LOADS: loads}))
-    return range(*loads[load_name])
+    with scratch_scope(warehouse.spark):
+        registry = recover_registry(state.star_tables(warehouse))
+        keyed = key_readings(*prepare_file(lines, shapes), registry)
+        facts = expand_facts(keyed).selectExpr(*FACT.names, "bigint(NULL) AS id_weather", "0 AS is_enriched", "line_no")
+        members = {
+            dimension.name: keyed.new_members[dimension.name].select(*dimension.columns)
+            for dimension in READING_DIMENSIONS
+        }
+        fact_ids = [registry.last_ids["fact_id"] + 1, keyed.last_ids["fact_id"] + 1]
+        loads = warehouse.notes.get(MERGED_LOADS, {}) | dict.fromkeys(load_names, fact_ids)
+        warehouse.commit(Changes(append={FACT_TABLE: facts} | members, notes={MERGED_LOADS: loads}))
 
 
 def _refuse_gated(warehouse: TableStore) -> None:

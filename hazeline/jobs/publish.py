@@ -1,27 +1,51 @@
 """Publish an observation file to the raw topic."""
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from hazeline.operators.batches import ordered_records
 from hazeline.operators.cleaning import BATCH_SIZE, cut_into_batches
 from hazeline.operators.messages import RAW_BATCH, encode, end_message
+from hazeline.runtime.folders import input_version
 from hazeline.runtime.scratch import scratch_scope
 from hazeline.sources.csv_files import read_observations
+from hazeline.sources.store import Changes, TableStore
 from hazeline.sources.topics import Topic
 
+logger = logging.getLogger(__name__)
+
+# The note that gives the number of batches for the version of the input that was published.
+PUBLISHED = "published"
+
 
 def publish_observations(
-    spark: SparkSession, csv_path: str, topic: Topic, batch_size: int = BATCH_SIZE, *, multiline: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    topic: Topic,
+    batch_size: int = BATCH_SIZE,
+    *,
+    multiline: bool = False,
+    state: TableStore | None = None,
 ) -> int:
     """Send the file's lines, unchanged and in order, as messages of `batch_size` rows, then the end marker.
 
-    Returns the number of batches.
+    Returns the number of batches. Consumers get each once even if the job is run again. With a `state` to remember
+    that it has finished, it then sends nothing at all, and refuses another file for the topic that it has ended.
     """
+    version = input_version(spark, csv_path)
+    if state is not None and PUBLISHED in state.notes:
+        if version not in state.notes[PUBLISHED]:
+            raise ValueError(f"The topic has already ended after another input than {csv_path}")
+        logger.info("Skipping %s, which has been published", csv_path)
+        return state.notes[PUBLISHED][version]
     with scratch_scope(spark):
         lines = read_observations(spark, csv_path, multiline=multiline)
         batched, n_batches = cut_into_batches(lines, batch_size)
         fields = ["`{}`".format(heading.replace("`", "``")) for heading in lines.columns]
         batches = batched.groupBy("batch_id").agg(ordered_records(fields, "line_no").alias("rows"))
-        topic.publish(encode(batches, RAW_BATCH), "batches")
-    topic.publish(end_message(spark, n_batches), "end")
+        cursor = topic.publish(encode(batches, RAW_BATCH), "batches")
+    topic.publish(end_message(spark, n_batches), "end", cursor)
+    if state is not None:
+        state.commit(Changes(notes={PUBLISHED: {version: n_batches}}))
     return n_batches

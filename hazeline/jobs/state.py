@@ -5,8 +5,9 @@ Ids are given out before the quality gate, so the members and weather keys *seen
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hazeline.operators.enrichment import WeatherLookups
+from hazeline.operators.enrichment import KEY, WeatherLookups
 from hazeline.operators.gate import HELD_WEATHER, VERDICT_COLUMNS, admit
 from hazeline.operators.keying import KeyedReadings, Registry
 from hazeline.schemas import (
@@ -28,17 +29,23 @@ TRIED_KEYS = "tried_weather_keys"
 LAST_IDS = "last_ids"
 LAST_WEATHER_ID = "last_weather_id"
 FINISHED = "finished"
+# A backfill and the stream after it both number their batches from the start, so rows also carry a `load_name`.
+BACKFILL, STREAM = "backfill", "stream"
 
 _GATED_TABLES = STAR_TABLES | {
-    FACT_TABLE: schema_of(ENRICHED_FACT, batch_id=LONG),
+    FACT_TABLE: schema_of(ENRICHED_FACT, batch_id=LONG, load_name=TEXT),
     DIM_DATE.name: schema_of(DIM_DATE.schema, sent_date=TEXT),
 }
 _SEEN_TABLES = {dimension.name: f"seen_{dimension.name}" for dimension in READING_DIMENSIONS}
 
 
-def star_tables(warehouse: TableStore) -> dict[str, DataFrame]:
-    """The five tables of a warehouse. Those not loaded yet are empty."""
-    return {name: warehouse.read(name, if_absent=schema) for name, schema in _GATED_TABLES.items()}
+def star_tables(warehouse: TableStore, years: tuple[int, int] | None = None) -> dict[str, DataFrame]:
+    """The five tables of a warehouse. Those not loaded yet are empty.
+
+    A caller that is going to filter on an inclusive range of `years` is spared the compacted facts of all others.
+    """
+    splits = None if years is None else range(years[0], years[1] + 1)
+    return {name: warehouse.read(name, schema, splits) for name, schema in _GATED_TABLES.items()}
 
 
 def stored_registry(store: TableStore) -> Registry:
@@ -65,10 +72,15 @@ def last_weather_id(store: TableStore) -> int:
 
 
 def lookup_changes(lookups: WeatherLookups) -> Changes:
-    return Changes(append={TRIED_KEYS: lookups.new_keys}, notes={LAST_WEATHER_ID: lookups.last_id})
+    """Keys are stored by date, so that a later search for a few days can skip most of each file."""
+    by_date = lookups.new_keys.sortWithinPartitions(*KEY)
+    return Changes(append={TRIED_KEYS: by_date}, notes={LAST_WEATHER_ID: lookups.last_id})
 
 
-def gate_changes(scored: DataFrame, warehouse: TableStore) -> Changes:
+def gate_changes(scored: DataFrame, warehouse: TableStore, load_name: str, *, just_keyed: bool = False) -> Changes:
     """Load the approved ones among stored, scored batches, and record the verdict on each."""
-    stored = warehouse.read_existing([HELD_WEATHER, *(dimension.name for dimension in DIMENSIONS)])
-    return Changes(append=admit(scored, stored) | {VERDICTS: scored.select(*VERDICT_COLUMNS)})
+    histories = (HELD_WEATHER, *(dimension.name for dimension in DIMENSIONS))
+    stored = warehouse.read_existing(name for name in histories if name in warehouse and warehouse.paths(name))
+    tables = admit(scored, stored, just_keyed=just_keyed) | {VERDICTS: scored.select(*VERDICT_COLUMNS)}
+    named = {name: tables[name].withColumn("load_name", F.lit(load_name)) for name in (FACT_TABLE, VERDICTS)}
+    return Changes(append=tables | named)

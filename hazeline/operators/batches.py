@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazeline.functions.arrays import without_repeats
-from hazeline.schemas import FACT, READING_DIMENSIONS, Dimension
+from hazeline.schemas import DIM_WAVELENGTH, FACT, READING_DIMENSIONS, Dimension
 
 IS_FINE = "particle_type = 'fine'"
+# An optional column of wide facts that marks the first of each reading. The rest share its members but the wavelength.
+FIRST_FACT = "first_of_reading"
 
 _EXTRACT_FIELDS = [
     *FACT.names,
@@ -41,9 +43,12 @@ def pack_batches(
     **more_lists: Column,
 ) -> DataFrame:
     """Gather wide facts into batches: the facts in `order`, and each member they refer to once, in id order."""
+    members = {dimension.name: dimension.name for dimension in dimensions}
+    if FIRST_FACT in facts.columns:
+        members |= {name: f"IF({FIRST_FACT}, {name}, NULL)" for name in members if name != DIM_WAVELENGTH.name}
     return facts.groupBy("batch_id").agg(
         ordered_records(fact_schema.names, order).alias("fact"),
-        *(F.expr(f"sort_array(collect_set({dimension.name})) AS {dimension.name}") for dimension in dimensions),
+        *(F.expr(f"sort_array(collect_set({member})) AS {name}") for name, member in members.items()),
         *(records.alias(name) for name, records in more_lists.items()),
     )
 

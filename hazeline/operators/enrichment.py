@@ -13,7 +13,7 @@ from hazeline.functions.coordinates import key_coordinate
 from hazeline.functions.parsing import iso_day
 from hazeline.operators.batches import pack_batches, unpack_facts
 from hazeline.operators.cleaning import with_valid_position
-from hazeline.operators.joins import lookup, matching
+from hazeline.operators.joins import lookup, probe_history
 from hazeline.operators.numbering import number_rows
 from hazeline.runtime.scratch import materialize
 from hazeline.schemas import (
@@ -38,12 +38,13 @@ class WeatherLookups:
 
     `new_keys` has each key that was asked for, with its `first_batch` and an `id_weather` that is null if the
     lookup failed. `new_weather` has the dimension rows of the successful ones, with their `first_batch`.
-    `known_keys` has the keys that had been tried before, if any had.
+    `known_keys` has the keys that had been tried before, if any had. `uses` has every key with its `n_rows`.
     """
 
     new_keys: DataFrame
     new_weather: DataFrame
     known_keys: DataFrame | None
+    uses: DataFrame
     last_id: int
 
 
@@ -81,12 +82,11 @@ def look_up_weather(
 ) -> WeatherLookups:
     """Ask once for each untried key. Successful ones are numbered by first use: by batch, then by `order`."""
     first_use = f"min(struct(batch_id AS first_batch, {', '.join(order)})) AS first_use"
-    keys = rows.where(HAS_KEY).groupBy(*KEY).agg(F.expr(first_use))
-    known = None
+    keys = rows.where(HAS_KEY).groupBy(*KEY).agg(F.expr(first_use), F.expr("count(*) AS n_rows"))
+    uses = known = None
     if tried is not None:
-        keys = materialize(keys)
-        known = matching(tried.select(*KEY, "id_weather"), keys, KEY)
-        keys = keys.join(known, KEY, "left_anti")
+        uses, known = probe_history(tried.select(*KEY, "id_weather"), keys, KEY)
+        keys = uses.join(known, KEY, "left_anti")
     replies = materialize(source.fetch(keys)).selectExpr("*", "first_use.first_batch")
     found = replies.where("found").orderBy("first_use").select(*WEATHER.names, "first_batch")
     weather, last_id = number_rows(found, "id_weather", after=last_id)
@@ -95,6 +95,7 @@ def look_up_weather(
         new_keys=weather.select(*failed.columns).union(failed),
         new_weather=weather.select(*DIM_WEATHER.columns, "first_batch"),
         known_keys=known,
+        uses=replies if uses is None else uses,
         last_id=last_id,
     )
 
@@ -110,7 +111,7 @@ def attach_weather(rows: DataFrame, lookups: WeatherLookups) -> DataFrame:
     if lookups.known_keys is not None:
         index = index.unionByName(lookups.known_keys.where("id_weather IS NOT NULL"), allowMissingColumns=True)
     return (
-        lookup(rows, index, KEY)
+        lookup(rows, index, KEY, probe=lookups.uses, weight="n_rows")
         .withColumns(
             {
                 "is_enriched": F.expr("int(id_weather IS NOT NULL)"),

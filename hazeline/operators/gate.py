@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.parsing import iso_day
 from hazeline.operators.batches import drop_repeated_records, unpack_table
-from hazeline.operators.joins import matching
+from hazeline.operators.joins import probe_history
 from hazeline.operators.rules import check_batches, check_table, pass_ratio, rule_results
 from hazeline.operators.suites import BATCH_SUITES, EXTRACT_RULES
 from hazeline.runtime.concurrency import run_together
@@ -48,14 +48,15 @@ def failure_summary(scored: DataFrame) -> DataFrame:
     )
 
 
-def admit(scored: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def admit(scored: DataFrame, stored: Mapping[str, DataFrame], *, just_keyed: bool = False) -> dict[str, DataFrame]:
     """The rows to append to each warehouse table, and to the held weather, given those `stored` so far.
 
     An approved batch enters whole, without its repeated records. A member enters once, as first sent.
-    `scored` is read once per table, so it should be a stored table.
+    `scored` is read once per table, so it should be a stored table. Facts that were `just_keyed` cannot repeat.
     """
     approved = scored.where("approved")
-    facts = unpack_table(drop_repeated_records(approved, ["fact"]), "fact").drop("record_pos")
+    distinct = approved if just_keyed else drop_repeated_records(approved, ["fact"])
+    facts = unpack_table(distinct, "fact").drop("record_pos")
     steps = {
         dimension.name: partial(_unstored, _first_records(approved, dimension), dimension, stored)
         for dimension in READING_DIMENSIONS
@@ -114,8 +115,7 @@ def _unstored(members: DataFrame, dimension: Dimension, stored: Mapping[str, Dat
     histories = [stored[table].select(dimension.id) for table in (dimension.name, *also) if table in stored]
     if not histories:
         return members
-    members = materialize(members)
-    already_stored = matching(reduce(DataFrame.union, histories), members, [dimension.id])
+    members, already_stored = probe_history(reduce(DataFrame.union, histories), members, [dimension.id])
     return members.join(already_stored, dimension.id, "left_anti")
 
 
@@ -131,7 +131,7 @@ def _admit_weather(scored: DataFrame, stored: Mapping[str, DataFrame]) -> dict[s
     held = new.where("NOT approved")
     admitted = [new.where("approved"), held.join(last_uses, "id_weather").where("last_use > batch_id")]
     if HELD_WEATHER in stored:
-        needed_now = stored[HELD_WEATHER].join(last_uses, "id_weather", "left_semi")
+        _, needed_now = probe_history(stored[HELD_WEATHER], last_uses, ["id_weather"])
         admitted.append(_unstored(needed_now, DIM_WEATHER, stored))
     return {
         DIM_WEATHER.name: reduce(DataFrame.union, (_as_stored(rows, DIM_WEATHER) for rows in admitted)),

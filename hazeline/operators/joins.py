@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from hazeline.runtime.scratch import materialize
+from hazeline.runtime.scratch import materialize, measured
 from hazeline.runtime.sizing import fits_broadcast, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
@@ -24,48 +25,61 @@ def lookup(
     *,
     null_safe: bool = False,
     probe: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has few rows per key, keeping (`left`) or dropping (`inner`) misses.
 
     A table within the session's broadcast threshold is broadcast. A larger one is shuffled, and every key
     that would overfill a partition, null included, is salted. Hot keys are found in a sample of `probe`,
     which defaults to `rows` and may be any cheaper table with the same distribution of keys. The sample
-    only places the work: the result is the same whatever it finds.
+    only places the work: the result is the same whatever it finds. A probe that has already counted the rows of
+    each key names that column as `weight`, and is not sampled.
     """
     if fits_broadcast(table):
         return equi_join(rows, F.broadcast(table), on, how, null_safe=null_safe)
-    pieces = hot_key_pieces(rows if probe is None else probe, on)
+    pieces = hot_key_pieces(rows if probe is None else probe, on, weight)
     if not pieces:
         return equi_join(rows, table, on, how, null_safe=null_safe)
-    entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in pieces.items())
-    n_pieces = f"coalesce(try_element_at(map({entries}), xxhash64({', '.join(on)})), 1)"
+    hot = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"_hash": [*pieces], "_pieces": [*pieces.values()]})))
     # A hash spreads different rows and the partition id identical ones. A task that is run again must salt its
     # rows the same way, which rules out random numbers and also floating-point sums.
     integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
     spread = f"bigint(hash({', '.join([*on, *integers])})) + spark_partition_id()"
-    salted = rows.withColumn("_salt", F.expr(f"int(pmod({spread}, {n_pieces}))"))
-    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {n_pieces} - 1))"))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(hot, F.xxhash64(*on) == F.col("_hash"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hash", "_pieces")
+
+    salted = with_salt(rows, f"int(pmod({spread}, coalesce(_pieces, 1)))")
+    copies = with_salt(table, "explode(sequence(0, int(coalesce(_pieces, 1)) - 1))")
     return equi_join(salted, copies, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
 
 
-def hot_key_pieces(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def hot_key_pieces(rows: DataFrame, on: Sequence[str], weight: str | None = None) -> dict[int, int]:
     """For each key larger than an average shuffle partition: its hash, and how many pieces to cut it into.
 
-    There are fewer such keys than shuffle partitions, which bounds what is collected.
+    There are fewer such keys than shuffle partitions, which bounds what is collected and broadcast.
     """
-    counts = rows.select(F.xxhash64(*on).alias("key_hash")).sample(SAMPLE_FRACTION, seed=0).groupBy("key_hash").count()
+    sampled = F.col(weight) * SAMPLE_FRACTION if weight else F.lit(1)
+    keys = rows.select(F.xxhash64(*on).alias("key_hash"), sampled.alias("sampled"))
+    sample = keys if weight else keys.sample(SAMPLE_FRACTION, seed=0)
+    counts = sample.groupBy("key_hash").agg(F.sum("sampled").alias("count"))
     average = counts.agg(F.sum("count") / shuffle_partitions(rows)).scalar()
     hot = counts.withColumn("average", average).where(f"count > greatest(average, {MIN_SAMPLED_ROWS})")
     return dict(hot.selectExpr("key_hash", f"ceil({PIECES_PER_PARTITION} * count / average)").collect())
 
 
-def matching(history: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of a long `history` that have one of the distinct, stored `keys`, as a stored table.
+def probe_history(history: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Store the rows `keys`, which are distinct in `on`, and the rows of a long `history` that have one of them.
 
-    A trigger has few keys. They are then broadcast, so that the history is scanned but never shuffled, and
-    what is left of it is small enough to be broadcast in turn.
+    The history is filtered by the range of each key column, so Parquet skips what lies outside. A trigger has few
+    keys, which are then broadcast, so that the rest is scanned but never shuffled.
     """
-    return materialize(history.join(keys.select(*on), list(on), "left_semi"))
+    ends = {f"{end}_{name}": f"{end}({name})" for name in on for end in ("min", "max")}
+    keys, found = measured(keys, **ends)
+    for name in on:
+        history = history.where(F.col(name).between(F.lit(found[f"min_{name}"]), F.lit(found[f"max_{name}"])))
+    return keys, materialize(history.join(keys.select(*on), list(on), "left_semi"))
 
 
 def equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *, null_safe: bool) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.dates import calendar_parts
+from hazeline.operators.batches import FIRST_FACT
 from hazeline.operators.cleaning import label_wavelengths, unpivot_bands, with_valid_position
 from hazeline.operators.geocoding import geocode
 from hazeline.operators.joins import equi_join, lookup
@@ -155,11 +156,13 @@ def expand_facts(keyed: KeyedReadings, readings: DataFrame | None = None) -> Dat
     readings = keyed.readings if readings is None else readings
     by_batch = readings.repartition(keyed.n_partitions, "batch_id").join(keyed.fact_offsets, "batch_id")
     in_batch = Window.partitionBy("batch_id").orderBy("band_pos", "line_no")
-    facts = unpivot_bands(by_batch).withColumn("fact_id", F.col("facts_before") + F.row_number().over(in_batch))
+    facts = unpivot_bands(by_batch.selectExpr("*", "bands[0].band_pos AS first_band")).withColumns(
+        {"fact_id": F.col("facts_before") + F.row_number().over(in_batch), FIRST_FACT: F.expr("band_pos = first_band")}
+    )
     return (
         lookup(facts, keyed.wavelengths, ["wavelength_nm"])
         .selectExpr("*", *(f"{dimension.name}.{dimension.id}" for dimension in READING_DIMENSIONS))
-        .drop("wavelength_nm", "band_pos", "facts_before")
+        .drop("wavelength_nm", "band_pos", "first_band", "facts_before")
     )
 
 

@@ -18,6 +18,8 @@ from hazeline.runtime.sizing import useful_partitions
 
 # monotonically_increasing_id() keeps a row's position within its partition in the low 33 bits.
 _PLACE_IN_PARTITION = f"(monotonically_increasing_id() & {(1 << 33) - 1}) + 1"
+# Up to this many offsets are written into the plan, which saves small tables a join. More become a table.
+MAX_INLINE_OFFSETS = 32
 
 
 class Numbered(NamedTuple):
@@ -75,5 +77,9 @@ def running_total(rows: DataFrame, order: list[str], weight: str, name: str, sta
 def _shift_ranges(ranges: DataFrame, name: str, size: str, start: int) -> Numbered:
     sizes = dict(ranges.groupBy("_range").agg(F.expr(size)).collect())
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=-1) + 1)), initial=start))
-    shift = f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]"
-    return Numbered(ranges.withColumn(name, F.expr(f"{name} + {shift}")).drop("_range"), offsets[-1])
+    if len(offsets) <= MAX_INLINE_OFFSETS:
+        shift = f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]"
+    else:
+        shifts = pa.table({"_range": pa.array(range(len(offsets)), pa.int32()), "_shift": offsets})
+        ranges, shift = lookup(ranges, ranges.sparkSession.createDataFrame(shifts), ["_range"]), "_shift"
+    return Numbered(ranges.withColumn(name, F.expr(f"{name} + {shift}")).drop("_range", "_shift"), offsets[-1])

@@ -29,7 +29,7 @@ def warehouse_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pass ratios and verdict that a backfill records for each batch of the observation file."""
-    return _backfilled(spark, data_dir).read(VERDICTS)
+    return _backfilled(spark, data_dir).read(VERDICTS).drop("load_name")
 
 
 def loaded_facts(warehouse: TableStore) -> DataFrame:

@@ -84,9 +84,8 @@ def weather_retry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def fine_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch enrichment on the fine rows as a CSV extract, and show each fact's static key afterwards."""
     warehouse = warehouse_copy(spark, data_dir, FACT_TABLE, "dim_date", "dim_site")
-    verdict = fine_enrichment.enrich_fine_extract(
-        as_csv(spark, data_dir, "fine_rows"), new_store(spark, "staging"), warehouse, archive(spark, data_dir)
-    )
+    extract, staging = as_csv(spark, data_dir, "fine_rows"), new_store(spark, "staging")
+    verdict = fine_enrichment.enrich_fine_extract(extract, staging, warehouse, archive(spark, data_dir), multiline=True)
     return warehouse.read(FACT_TABLE).select(
         "fact_id",
         "id_estatic",

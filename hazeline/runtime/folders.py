@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
+import hashlib
 import posixpath
 import uuid
 from collections.abc import Callable
@@ -29,6 +30,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """The files that Spark would read at `path`, each with a digest of its name, size and time of modification."""
+    file_system, location = locate(spark, path)
+    versions = {}
+    for status in file_system.listStatus(location) if file_system.exists(location) else ():
+        name = status.getPath().toString()
+        if posixpath.basename(name).startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            versions |= file_versions(spark, name)
+        else:
+            versions[name] = _digest(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return versions
+
+
+def input_version(spark: SparkSession, path: str) -> str:
+    """A digest that changes when a file at `path` is added, removed or rewritten."""
+    return _digest(" ".join(sorted(file_versions(spark, path).values())))
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    file_system, location = locate(spark, path)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location) if status.isDirectory())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
@@ -68,3 +94,7 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
     if file_system.exists(target) or not file_system.rename(locate(spark, draft)[1], target):
         raise FileExistsError(f"Another writer created {path} first")
     return True
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:32]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from hazeline.operators.numbering import number_file_rows
@@ -54,13 +55,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**_READ_OPTIONS, multiLine=True, mode="FAILFAST").csv(path)
 
 
-def read_observations(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
-    """The lines of a wide observation file, with every value as text and a numeric `line_no`.
+def read_observations(spark: SparkSession, *paths: str, multiline: bool = False) -> DataFrame:
+    """The lines of wide observation files, with every value as text and a numeric `line_no`.
 
     A file without that column is numbered in file order. Set `multiline` if values may hold line breaks;
     Spark can then no longer split a file between tasks.
     """
-    lines = _read_as_text(spark, path, multiLine=multiline)
+    lines = _read_as_text(spark, list(paths), multiLine=multiline)
     if "line_no" in lines.columns:
         numbered = lines.withColumn("line_no", lines["line_no"].cast("bigint"))
     else:
@@ -69,27 +70,46 @@ def read_observations(spark: SparkSession, path: str, *, multiline: bool = False
     return numbered.toDF(*map(_column_name, numbered.columns))
 
 
-def read_extract(spark: SparkSession, path: str, schema: StructType, required: Sequence[str]) -> DataFrame:
-    """A CSV from any producer, matched to `schema` by column name. Optional columns that it lacks are null."""
-    lines = _read_as_text(spark, path, multiLine=True, mode="FAILFAST")
+def stream_observations(spark: SparkSession, folder: str, *, multiline: bool = False) -> DataFrame:
+    """The lines of a folder's observation files, and of those added to it, as a stream in no particular order."""
+    header = _read_as_text(spark, [folder], multiLine=multiline).schema
+    options = _READ_OPTIONS | {"multiLine": multiline, "enforceSchema": not _has_plain_headings(header)}
+    lines = spark.readStream.schema(header).options(**options).csv(folder)
+    return lines.toDF(*map(_column_name, lines.columns)).withColumn("line_no", F.lit(None).cast("bigint"))
+
+
+def read_extract(
+    spark: SparkSession, path: str, schema: StructType, required: Sequence[str], *, multiline: bool = False
+) -> DataFrame:
+    """A CSV from any producer, matched to `schema` by column name. Optional columns that it lacks are null.
+
+    A file is split between tasks unless `multiline` allows line breaks in its values. Without it they are an error.
+    """
+    # A line with too few values is only noticed if all of its columns are parsed.
+    lines = _read_as_text(spark, [path], multiLine=multiline, mode="FAILFAST", columnPruning=False)
     header = set(lines.columns)
     if missing := [name for name in required if name not in header]:
         raise UnusableCsv(f"{path} lacks the columns {', '.join(missing)}")
     return lines.selectExpr(*(_typed(field.name if field.name in header else "NULL", field) for field in schema))
 
 
-def _read_as_text(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
-    if not exists(spark, path):
-        raise UnusableCsv(f"{path} does not exist")
+def _read_as_text(spark: SparkSession, paths: list[str], **options: str | bool) -> DataFrame:
+    for path in paths:
+        if not exists(spark, path):
+            raise UnusableCsv(f"{path} does not exist")
     try:
-        lines = spark.read.options(**_READ_OPTIONS, **options).csv(path)
+        lines = spark.read.options(**_READ_OPTIONS, **options).csv(paths)
     except PySparkException as error:
-        raise UnusableCsv(f"{path} cannot be read as CSV") from error
-    # Spark appends its position to a repeated or empty heading, and can then not check each file's header.
-    stems = [name.removesuffix(str(position)) for position, name in enumerate(lines.columns)]
-    if len(set(stems)) == len(stems) and "_c" not in stems:
+        raise UnusableCsv(f"{', '.join(paths)} cannot be read as CSV") from error
+    if _has_plain_headings(lines.schema):
         return lines
-    return spark.read.schema(lines.schema).options(**_READ_OPTIONS, **options).option("enforceSchema", True).csv(path)
+    return spark.read.schema(lines.schema).options(**_READ_OPTIONS, **options).option("enforceSchema", True).csv(paths)
+
+
+def _has_plain_headings(header: StructType) -> bool:
+    """Spark appends its position to a repeated or empty heading, and can then not check each file's header."""
+    stems = [name.removesuffix(str(position)) for position, name in enumerate(header.names)]
+    return len(set(stems)) == len(stems) and "_c" not in stems
 
 
 def _column_name(heading: str) -> str:

@@ -2,35 +2,47 @@
 
 A batch touches up to a dozen tables, and Spark may repeat it after a crash. So each write goes to a folder
 of its own, and a small numbered file, written last, lists the folders that make up every table. Readers see
-only what the newest such file lists. Nothing is ever overwritten or deleted.
+only what the newest such file lists. Nothing that a commit has listed is ever overwritten or deleted.
 """
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Container, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazeline.runtime.concurrency import run_together
-from hazeline.runtime.folders import absolute, exists, fresh_name, read_text, write_once, write_text
+from hazeline.runtime.folders import absolute, exists, fresh_name, locate, read_text, subfolders, write_once, write_text
 from hazeline.schemas import schema_of
 from hazeline.sources.tables import empty_table
 
+# A stream appends many small parts. Once a table has this many, the next append merges them.
+MAX_SMALL_PARTS = 8
+SMALL_PART_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class Changes:
-    """Rows to append to tables, tables to replace, and small JSON values to remember along with them."""
+    """Rows to append to tables, tables to replace, and small JSON values to remember along with them.
+
+    A replaced table may be `split_by` an integer column, which then names its folders and is not stored.
+    """
 
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    split_by: Mapping[str, str] = field(default_factory=dict)
 
     def __or__(self, other: "Changes") -> "Changes":
         return Changes(
-            {**self.append, **other.append}, {**self.replace, **other.replace}, {**self.notes, **other.notes}
+            {**self.append, **other.append},
+            {**self.replace, **other.replace},
+            {**self.notes, **other.notes},
+            {**self.split_by, **other.split_by},
         )
 
 
@@ -60,25 +72,38 @@ class TableStore:
             else:
                 step //= 2
         if newest > self.version:
-            state = json.loads(read_text(self.spark, self._commit_path(newest)))
+            state = self._state_at(newest)
             self.version, self._tables, self.notes = newest, state["tables"], state["notes"]
 
-    def read(self, name: str, if_absent: StructType | None = None) -> DataFrame:
-        """A table's committed rows. One that was never written is an error, or empty if given a schema."""
+    def read(self, name: str, if_absent: StructType | None = None, splits: Container[int] | None = None) -> DataFrame:
+        """A table's committed rows. One that was never written is an error, or empty if given a schema.
+
+        Naming `splits` skips the folders that a split table has for other values. Rows appended since are all read.
+        """
         if name in self:
-            return self.spark.read.schema(self._schema(name)).parquet(*self.paths(name))
+            return self._scan(name, self.paths(name, splits))
         if if_absent is None:
             raise KeyError(f"{self.folder} has no table {name}")
         return empty_table(self.spark, if_absent)
 
+    def appended_since(self, name: str, version: int) -> DataFrame | None:
+        """The rows that a table has gained after a commit, or None unless it has only been appended to since."""
+        if name not in self or not self._tables[name].get("since", self.version) <= version <= self.version:
+            return None
+        commits = map(self._state_at, range(version + 1, self.version + 1))
+        parts = [part for commit in commits for part in commit["appended"].get(name, [])]
+        return self._scan(name, self._part_paths(name, parts))
+
     def read_existing(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Those of the named tables that have been written."""
         return {name: self.read(name) for name in names if name in self}
 
-    def paths(self, name: str) -> list[str]:
+    def paths(self, name: str, splits: Container[int] | None = None) -> list[str]:
         """The Parquet folders that make up a table, for readers other than this library."""
         entry = self._tables[name]
-        return [*entry["adopted"], *(f"{self.folder}/{name}/{part}" for part in entry["parts"])]
+        values = ((part, part.partition("=")[2]) for part in entry["parts"])
+        parts = [part for part, value in values if splits is None or not value.isdigit() or int(value) in splits]
+        return [*entry["adopted"], *self._part_paths(name, parts)]
 
     def side_path(self, label: str) -> str:
         """A new path for files in another format, which a note of the next commit can point to."""
@@ -86,15 +111,17 @@ class TableStore:
 
     def commit(self, changes: Changes) -> None:
         """Write all the changes, then make them visible at once. Tables are created on first use."""
-        part = fresh_name(f"v{self.version + 1}")
-        entries = {name: _entry(rows.schema, [part]) for name, rows in changes.replace.items()}
-        entries |= {name: self._extended(name, rows.schema, part) for name, rows in changes.append.items()}
-        written = {**changes.append, **changes.replace}
-        run_together(
-            self.spark,
-            {name: partial(rows.write.parquet, f"{self.folder}/{name}/{part}") for name, rows in written.items()},
-        )
-        self._record(entries, changes.notes)
+        entries = {name: self._extended(name, rows.schema) for name, rows in changes.append.items()}
+        for name, rows in changes.replace.items():
+            entries[name] = self._entry(StructType([f for f in rows.schema if f.name != changes.split_by.get(name)]))
+        writes = {
+            name: partial(self._write_part, name, rows, changes.split_by.get(name))
+            for name, rows in {**changes.append, **changes.replace}.items()
+        }
+        written = run_together(self.spark, writes)
+        listings = {name: partial(self._with_parts, name, entry, *written[name]) for name, entry in entries.items()}
+        appended = {name: written[name][0] for name in changes.append}
+        self._record(run_together(self.spark, listings), changes.notes, appended)
 
     def adopt(self, tables: Mapping[str, str]) -> None:
         """Start tables from existing Parquet paths. Those are read in place and never changed."""
@@ -104,10 +131,32 @@ class TableStore:
         schemas = run_together(
             self.spark, {name: lambda path=path: self.spark.read.parquet(path).schema for name, path in tables.items()}
         )
-        self._record({name: _entry(schemas[name], adopted=[path]) for name, path in tables.items()}, {})
-
-    def _record(self, entries: Mapping[str, dict[str, Any]], notes: Mapping[str, Any]) -> None:
-        state = {"tables": {**self._tables, **entries}, "notes": {**self.notes, **notes}}
+        self._record({name: self._entry(schemas[name], adopted=[path]) for name, path in tables.items()}, {}, {})
+
+    def _write_part(self, name: str, rows: DataFrame, split_by: str | None = None) -> tuple[list[str], bool]:
+        """Write a new folder. Returns the parts that it adds, none if there were no rows, and whether it is small."""
+        part, counted = fresh_name(f"v{self.version + 1}"), Observation()
+        path = f"{self.folder}/{name}/{part}"
+        if split_by:
+            rows.write.partitionBy(split_by).parquet(path)
+            return [f"{part}/{folder}" for folder in subfolders(self.spark, path)], False
+        rows.observe(counted, F.count("*").alias("n_rows")).write.parquet(path)
+        if n_rows := counted.get["n_rows"]:
+            return [part], n_rows < SMALL_PART_ROWS
+        file_system, just_written = locate(self.spark, path)
+        file_system.delete(just_written, True)
+        return [], False
+
+    def _with_parts(self, name: str, entry: dict[str, Any], added: list[str], is_small: bool) -> dict[str, Any]:
+        """A table's entry with more parts, and with its earlier small parts merged if there are many."""
+        if len(small := entry["small"]) >= MAX_SMALL_PARTS:
+            merged = self._write_part(name, self._scan(name, self._part_paths(name, small)).coalesce(1))
+            large = [part for part in entry["parts"] if part not in small]
+            entry = self._with_parts(name, entry | {"parts": large, "small": []}, *merged)
+        return entry | {"parts": entry["parts"] + added, "small": entry["small"] + (added if is_small else [])}
+
+    def _record(self, entries: Mapping[str, dict], notes: Mapping[str, Any], appended: Mapping[str, list[str]]) -> None:
+        state = {"tables": {**self._tables, **entries}, "notes": {**self.notes, **notes}, "appended": appended}
         path = self._commit_path(self.version + 1)
         if not write_once(self.spark, path, lambda draft: write_text(self.spark, draft, json.dumps(state))):
             raise FileExistsError(f"Another writer created {path} first")
@@ -116,19 +165,30 @@ class TableStore:
     def _commit_path(self, version: int) -> str:
         return f"{self.folder}/_commits/{version:010d}.json"
 
+    def _state_at(self, version: int) -> dict[str, Any]:
+        return json.loads(read_text(self.spark, self._commit_path(version)))
+
+    def _part_paths(self, name: str, parts: Iterable[str]) -> list[str]:
+        return [f"{self.folder}/{name}/{part}" for part in parts]
+
+    def _scan(self, name: str, paths: list[str]) -> DataFrame:
+        schema = self._schema(name)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name]["schema"])
 
-    def _extended(self, name: str, appended: StructType, part: str) -> dict[str, Any]:
+    def _entry(self, schema: StructType, adopted: Iterable[str] = ()) -> dict[str, Any]:
+        """A table that starts with the next commit."""
+        since = self.version + 1
+        return {"schema": schema.jsonValue(), "since": since, "adopted": list(adopted), "parts": [], "small": []}
+
+    def _extended(self, name: str, appended: StructType) -> dict[str, Any]:
         """Appended rows may bring new columns, but may not change the type of a stored one."""
         if name not in self:
-            return _entry(appended, [part])
+            return self._entry(appended)
         widened = schema_of(self._schema(name), appended)
         for column in self._schema(name):
             if widened[column.name].dataType.simpleString() != column.dataType.simpleString():
                 raise TypeError(f"{name}.{column.name} is stored as {column.dataType.simpleString()}")
-        return _entry(widened, [*self._tables[name]["parts"], part], self._tables[name]["adopted"])
-
-
-def _entry(schema: StructType, parts: Iterable[str] = (), adopted: Iterable[str] = ()) -> dict[str, Any]:
-    return {"schema": schema.jsonValue(), "parts": list(parts), "adopted": list(adopted)}
+        return self._entry(widened) | self._tables[name] | {"schema": widened.jsonValue()}

@@ -1,6 +1,6 @@
 """Ordered streams of JSON messages: a Kafka topic, or a folder that stands in for one.
 
-Either way a message is a row of `message_no`, its place in the order, and `payload`.
+Either way a message is a row of `message_no`, its place in the order, and `payload`. A topic has one producer.
 """
 
 from collections.abc import Mapping
@@ -9,26 +9,39 @@ from typing import Protocol
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hazeline.operators.numbering import Numbered, number_rows
 from hazeline.runtime.folders import make_folder, write_once
+from hazeline.runtime.scratch import scratch_scope
 from hazeline.schemas import MESSAGE
 from hazeline.sources.tables import stream_files
 
+# Message numbers have gaps. A topic that may reorder or repeat messages also counts them from 1 in this column.
+SEQUENCE = "sequence"
+_RECORD_KEY = r"^message_no=(-?[0-9]+);sequence=([0-9]+)\z"
+
 
 class Topic(Protocol):
+    # A consumer commits after about this many messages and takes the rest afterwards. None sets no bound.
+    max_messages: int | None
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """Every message published so far."""
+        """Every message published so far, once."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the first one on."""
 
-    def publish(self, messages: DataFrame, segment: str) -> None:
-        """Add messages. `segment` names this delivery, so that a topic can recognize a repeated one."""
+    def publish(self, messages: DataFrame, segment: str, cursor: int = 0) -> int:
+        """Add messages, and return the `cursor` for the next delivery.
+
+        A delivery that is repeated with the same `segment` name and `cursor` reaches consumers only once.
+        """
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files under one folder, written by one producer.
+    """Parquet files under one folder.
 
     A segment appears whole and only once. By default a trigger takes all the segments that have appeared.
     Set `files_per_trigger` only if each file holds later messages than the files older than it.
@@ -36,6 +49,7 @@ class FolderTopic:
 
     path: str
     files_per_trigger: int | None = None
+    max_messages: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         make_folder(spark, self.path)
@@ -45,48 +59,69 @@ class FolderTopic:
         make_folder(spark, self.path)
         return stream_files(spark, self.path, MESSAGE, self.files_per_trigger)
 
-    def publish(self, messages: DataFrame, segment: str) -> None:
+    def publish(self, messages: DataFrame, segment: str, cursor: int = 0) -> int:
         write_once(messages.sparkSession, f"{self.path}/{segment}", messages.select(*MESSAGE.names).write.parquet)
+        return cursor
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Partition 0 of a Kafka topic, whose offsets give the order. Needs Spark's Kafka connector.
+    """All partitions of a Kafka topic. Needs Spark's Kafka connector.
 
-    Segments arrive in order, but the messages of one segment are sent by parallel tasks and the broker
-    orders them as they come. Delivery is at least once. Pass `minPartitions` in `options` to have many
-    tasks share the reading.
+    Parallel tasks race to the brokers and may send a record twice, so each record's key holds its message number and
+    its sequence. Consumers restore the order from those and drop repeats. A topic of another producer, without such
+    keys, is ordered by its offsets and must therefore have one partition.
     """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    max_messages: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").options(**self._source_options()).load())
+        records = spark.read.format("kafka").options(**self.source_options(spark)).load()
+        return from_kafka_records(records).dropDuplicates(["message_no", SEQUENCE]).drop(SEQUENCE)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self._source_options()).load())
+        bound = {"maxOffsetsPerTrigger": str(self.max_messages)} if self.max_messages else {}
+        return from_kafka_records(spark.readStream.format("kafka").options(**self.source_options(spark) | bound).load())
 
-    def publish(self, messages: DataFrame, segment: str) -> None:
+    def publish(self, messages: DataFrame, segment: str, cursor: int = 0) -> int:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        to_kafka_records(messages).write.format("kafka").options(**options).save()
+        with scratch_scope(messages.sparkSession):
+            records, cursor = to_kafka_records(messages, cursor)
+            records.write.format("kafka").options(**options).save()
+        return cursor
 
-    def _source_options(self) -> dict[str, str]:
+    def source_options(self, spark: SparkSession) -> dict[str, str]:
+        """Subscribe to the whole topic, and give every core a share of it however few partitions it has."""
         return {
             "kafka.bootstrap.servers": self.servers,
-            "assign": f'{{"{self.name}": [0]}}',
+            "subscribe": self.name,
             "startingOffsets": "earliest",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
             **self.options,
         }
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    return records.selectExpr("offset AS message_no", "CAST(value AS string) AS payload")
-
-
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    return messages.sortWithinPartitions("message_no").selectExpr("CAST(payload AS binary) AS value", "0 AS partition")
+    """Messages with their sequence, which is null for a record of another producer."""
+    key = F.col("key").cast("string")
+    number, sequence = (F.regexp_extract(key, _RECORD_KEY, group).try_cast("bigint") for group in (1, 2))
+    unordered = F.raise_error("The topic has several partitions, but its record keys do not give their order")
+    by_offset = F.when(F.col("partition") == 0, F.col("offset")).otherwise(unordered)
+    return records.select(
+        F.coalesce(number, by_offset).alias("message_no"),
+        F.col("value").cast("string").alias("payload"),
+        sequence.alias(SEQUENCE),
+    )
+
+
+def to_kafka_records(messages: DataFrame, n_sent: int = 0) -> Numbered:
+    """Keyed records that continue a topic of `n_sent` messages, and how many it has with them."""
+    numbered, n_sent = number_rows(messages.orderBy("message_no"), SEQUENCE, after=n_sent)
+    key = f"binary(concat('message_no=', message_no, ';sequence=', {SEQUENCE})) AS key"
+    return Numbered(numbered.selectExpr(key, "binary(payload) AS value"), n_sent)
 
 
 def open_topic(address: str) -> Topic:

@@ -14,8 +14,8 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hazeline.operators.joins import probe_history
 from hazeline.operators.numbering import number_rows
-from hazeline.runtime.scratch import materialize
 from hazeline.schemas import BOOLEAN, DOUBLE, WEATHER_KEY, WEATHER_MEASURES, WEATHER_REPLY, schema_of
 from hazeline.sources.store import Changes, TableStore
 
@@ -49,8 +49,9 @@ class WeatherArchive:
 class WeatherService:
     """A function of date, latitude and longitude, called from `connections` tasks at a shared pace.
 
-    `ask` returns the measures, or None if the service has none for that key. If it raises, it is called up
-    to `retries` more times with doubling waits; after that the key counts as not found.
+    `ask` returns the measures, or None if the service has none for that key. If it raises or gives a measure
+    that is no number, it is called up to `retries` more times with doubling waits; after that the key counts as not
+    found. A reply that only lacks measures, even all of them, is found.
     """
 
     ask: Callable[[date, float, float], Measures | None]
@@ -67,9 +68,9 @@ class WeatherService:
         for batch in batches:
             keys = zip(*(batch[name].to_pylist() for name in _KEY), strict=True)
             replies = [self._ask_patiently(*key) for key in keys]
-            answered = batch.append_column("found", pa.array([bool(reply) for reply in replies], pa.bool_()))
+            answered = batch.append_column("found", pa.array([reply is not None for reply in replies], pa.bool_()))
             for name in WEATHER_MEASURES:
-                values = [reply.get(name) if reply else None for reply in replies]
+                values = [None if reply is None else reply[name] for reply in replies]
                 answered = answered.append_column(name, pa.array(values, pa.float64(), from_pandas=True))
             yield answered
 
@@ -78,7 +79,7 @@ class WeatherService:
         for attempt in range(self.retries + 1):
             time.sleep(pause + (self.backoff_seconds * 2 ** (attempt - 1) if attempt else 0))
             try:
-                return self.ask(day, latitude, longitude)
+                return _as_numbers(self.ask(day, latitude, longitude))
             except Exception as error:
                 logger.warning("Weather of %s at %s, %s, attempt %d: %r", day, latitude, longitude, attempt + 1, error)
         return None
@@ -98,11 +99,13 @@ class CachedWeather:
     keys_per_commit: int | None = None
 
     def fetch(self, keys: DataFrame) -> DataFrame:
-        keys = materialize(keys)
-        settled = self._replies(keys).where("found" if self.retry_failed else "true")
+        version = self.cache.version
+        keys, known = probe_history(self.cache.read("replies", if_absent=WEATHER_REPLY), keys, _KEY)
+        settled = known.where("found" if self.retry_failed else "true")
         for portion in self._portions(keys.select(*_KEY).join(settled, _KEY, "left_anti")):
             self.cache.commit(Changes(append={"replies": self.source.fetch(portion).select(*WEATHER_REPLY.names)}))
-        return WeatherArchive(self._replies(keys).where("found")).fetch(keys)
+        added = self.cache.appended_since("replies", version) or self.cache.read("replies", if_absent=WEATHER_REPLY)
+        return WeatherArchive(known.unionByName(added).where("found")).fetch(keys)
 
     def _portions(self, keys: DataFrame) -> list[DataFrame]:
         if self.keys_per_commit is None:
@@ -111,9 +114,6 @@ class CachedWeather:
         starts = range(1, n_keys + 1, self.keys_per_commit)
         return [numbered.where(f"place BETWEEN {start} AND {start + self.keys_per_commit - 1}") for start in starts]
 
-    def _replies(self, keys: DataFrame) -> DataFrame:
-        return self.cache.read("replies", if_absent=WEATHER_REPLY).join(keys, _KEY, "left_semi")
-
 
 @dataclass(frozen=True)
 class HttpArchive:
@@ -140,3 +140,9 @@ class HttpArchive:
                 return None
             raise
         return {name: daily[name][0] for name in WEATHER_MEASURES if daily.get(name)} or None
+
+
+def _as_numbers(reply: Measures | None) -> Measures | None:
+    if reply is None:
+        return None
+    return {name: None if reply.get(name) is None else float(reply[name]) for name in WEATHER_MEASURES}

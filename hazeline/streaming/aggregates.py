@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from hazeline.analytics.star import Star, mean, n_obs, subtotals
 from hazeline.functions.dates import time_key
 from hazeline.functions.labels import particle_group
+from hazeline.jobs.state import star_tables
 from hazeline.operators.cleaning import line_readings, unpivot_bands
-from hazeline.operators.joins import equi_join
-from hazeline.runtime.scratch import materialize
-from hazeline.schemas import DATE, DOUBLE, FACT_TABLE, LONG, TEXT, schema_of
+from hazeline.runtime.scratch import materialize, scratch_scope
+from hazeline.schemas import DATE, DIM_SITE, DOUBLE, FACT_TABLE, LONG, TEXT, schema_of
 from hazeline.sources.store import Changes, TableStore
-from hazeline.streaming.runner import consume
+from hazeline.streaming.runner import consume, follow_commits
 
 MONTHLY_AOD = "monthly_aod"
 COUNTRY_TOTALS = "country_totals"
-COUNTRY_SITES = "country_sites"
+SITE_TOTALS = "site_totals"
+# The note of the last warehouse commit that the totals include.
+COUNTED_VERSION = "counted_version"
 
 # A century of months has 3,600 totals, and each task sends them on already aggregated.
 _MONTHLY_STATE_PARTITIONS = 8
 _MEASURES = ("aod_value", "angstrom_exponent")
 _MONTHLY_SCHEMA = schema_of(year_month=TEXT, particle_group=TEXT, n_obs=LONG, aod_mean=DOUBLE)
-_SITES_SCHEMA = schema_of(country=TEXT, site_name=TEXT)
 _KPI_SCHEMA = schema_of(
     country=TEXT, n_obs=LONG, n_enriched=LONG, n_sites=LONG, aod_mean=DOUBLE, angstrom_mean=DOUBLE, last_date=DATE
 )
@@ -59,39 +60,51 @@ def track_country_kpis(
 ) -> DataFrame:
     """Keep each country's headline figures over a stream of facts, and return the current table.
 
-    Each trigger is reduced to one row per station and upserted into the totals of the countries that it
-    touches. The names already counted are kept as rows, not as a set per country, so `n_sites` is exact.
+    Each trigger is reduced to one row per station id and added to the stored totals of those stations. Countries are
+    rolled up from these, so `n_sites` is exact without a set of names per country.
     """
+    consume(facts, store, lambda arrived: _add_facts({**dimensions, FACT_TABLE: arrived}, store), follow=follow)
+    return store.read(COUNTRY_TOTALS, if_absent=_KPI_SCHEMA)
 
-    def process(arrived: DataFrame) -> Changes:
-        per_site = materialize(_site_totals(Star.of({**dimensions, FACT_TABLE: arrived})))
-        counted = store.read(COUNTRY_SITES, if_absent=_SITES_SCHEMA)
-        named = per_site.where("site_name IS NOT NULL").select(*_SITES_SCHEMA.names)
-        new_sites = equi_join(named, counted, _SITES_SCHEMA.names, "left_anti", null_safe=True)
-        parts = per_site.unionByName(new_sites.selectExpr("country", "1L AS n_sites"), allowMissingColumns=True)
-        if COUNTRY_TOTALS in store:
-            parts = parts.unionByName(store.read(COUNTRY_TOTALS), allowMissingColumns=True)
-        return Changes(append={COUNTRY_SITES: new_sites}, replace={COUNTRY_TOTALS: _country_totals(parts)})
-
-    consume(facts, store, process, follow=follow)
-    return store.read(COUNTRY_TOTALS, if_absent=_KPI_SCHEMA).select(*_KPI_SCHEMA.names)
-
-
-def _site_totals(star: Star) -> DataFrame:
-    return (
-        star.tallies(["country", "site_name", "is_enriched", "obs_date"], _MEASURES)
-        .groupBy("country", "site_name")
-        .agg(n_obs("n_enriched", "is_enriched = 1"), F.expr("max(obs_date) AS last_date"), *subtotals(_MEASURES))
-    )
 
+def track_warehouse_kpis(warehouse: TableStore, store: TableStore, *, follow: bool = False) -> DataFrame:
+    """`track_country_kpis` for the facts that other jobs commit to a warehouse.
+
+    Only the facts appended since the last refresh are read, unless the fact table was rewritten. Stations are looked up
+    anew each time, so that even one that arrives after its facts takes them to its country.
+    """
 
-def _country_totals(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("country").agg(
-        n_obs(),
-        F.expr("sum(n_enriched) AS n_enriched"),
-        F.expr("coalesce(sum(n_sites), 0) AS n_sites"),
-        mean("aod_value", "aod_mean"),
-        mean("angstrom_exponent", "angstrom_mean"),
-        F.expr("max(last_date) AS last_date"),
-        *subtotals(_MEASURES),
+    def refresh() -> None:
+        counted = store.notes.get(COUNTED_VERSION, 0)
+        if counted != warehouse.version:
+            added = warehouse.appended_since(FACT_TABLE, counted)
+            tables = star_tables(warehouse) | ({} if added is None else {FACT_TABLE: added})
+            with scratch_scope(store.spark):
+                changes = _add_facts(tables, store, start_over=added is None)
+                store.commit(changes | Changes(notes={COUNTED_VERSION: warehouse.version}))
+
+    follow_commits(warehouse, refresh, follow=follow)
+    return store.read(COUNTRY_TOTALS, if_absent=_KPI_SCHEMA)
+
+
+def _add_facts(tables: Mapping[str, DataFrame], store: TableStore, *, start_over: bool = False) -> Changes:
+    parts = Star.of(tables).tallies([DIM_SITE.id, "is_enriched", "obs_date"], _MEASURES)
+    parts = parts.selectExpr("*", "IF(is_enriched = 1, n_facts, 0) AS n_enriched", "obs_date AS last_date")
+    if SITE_TOTALS in store and not start_over:
+        parts = parts.unionByName(store.read(SITE_TOTALS), allowMissingColumns=True)
+    n_enriched, last_date = F.expr("sum(n_enriched) AS n_enriched"), F.expr("max(last_date) AS last_date")
+    per_site = materialize(parts.groupBy(DIM_SITE.id).agg(n_enriched, last_date, *subtotals(_MEASURES)))
+    sites = tables[DIM_SITE.name].select(DIM_SITE.id, "site_name", "country").dropDuplicates([DIM_SITE.id])
+    per_country = (
+        per_site.join(sites, DIM_SITE.id, "left")
+        .groupBy("country")
+        .agg(
+            n_obs(),
+            n_enriched,
+            F.expr("count(DISTINCT site_name) AS n_sites"),
+            mean("aod_value", "aod_mean"),
+            mean("angstrom_exponent", "angstrom_mean"),
+            last_date,
+        )
     )
+    return Changes(replace={SITE_TOTALS: per_site, COUNTRY_TOTALS: per_country})

@@ -86,7 +86,7 @@ def load_stream(
 
     def process(messages: DataFrame) -> Changes:
         scored = materialize(score_batches(decode(messages, ENRICHED_BATCH), threshold).drop("results"))
-        return state.gate_changes(scored, warehouse)
+        return state.gate_changes(scored, warehouse, state.STREAM)
 
     deliver = partial(_update_mirror, warehouse, mirror)
     consume_topic(enriched, ENRICHED_BATCH, warehouse, process, deliver=deliver, follow=follow)

@@ -6,7 +6,7 @@ from hazeline.operators.messages import Envelope, route
 from hazeline.schemas import LONG, TEXT, schema_of
 from hazeline.sources.store import Changes, TableStore
 from hazeline.sources.topics import Topic
-from hazeline.streaming.runner import advance, consume
+from hazeline.streaming.runner import consume_in_order
 
 LEDGER = "routed_messages"
 _LEDGER_SCHEMA = schema_of(message_no=LONG, message_type=TEXT, outcome=TEXT, n_records=LONG)
@@ -15,9 +15,8 @@ _LEDGER_SCHEMA = schema_of(message_no=LONG, message_type=TEXT, outcome=TEXT, n_r
 def route_topic(topic: Topic, envelope: Envelope, store: TableStore, *, follow: bool = False) -> DataFrame:
     """Record each message's type and outcome, also past the end marker, and return the whole ledger."""
 
-    def process(messages: DataFrame) -> Changes:
-        position = advance(messages, envelope, store)
-        return Changes(append={LEDGER: route(messages, envelope, position.end)}) | position.changes
+    def process(messages: DataFrame, end: int | None) -> Changes:
+        return Changes(append={LEDGER: route(messages, envelope, end)})
 
-    consume(topic.stream(store.spark), store, process, follow=follow)
+    consume_in_order(topic, envelope, store, process, follow=follow)
     return store.read(LEDGER, if_absent=_LEDGER_SCHEMA)

@@ -2,13 +2,14 @@
 
 Spark repeats a trigger that it did not see finish. The trigger's number is therefore committed along with
 its changes, and a repeated one is skipped. Messages for other topics are part of those changes and are sent
-only after the commit, so that what was sent never disagrees with what was remembered.
+only after the commit, so that what was sent never disagrees with what was remembered. A finished delivery
+is recorded in turn, and one that was cut short is repeated in a way that the topic's consumers recognize.
 """
 
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazeline.jobs.state import FINISHED
 from hazeline.operators.messages import Envelope, encode, end_message, first_end_marker
+from hazeline.operators.numbering import number_rows
 from hazeline.runtime.concurrency import run_together
 from hazeline.runtime.folders import exists
 from hazeline.runtime.scratch import scratch_scope
 from hazeline.sources.store import Changes, TableStore
 from hazeline.sources.topics import Topic
+from hazeline.streaming.ordering import release_in_order
 
 logger = logging.getLogger(__name__)
 
@@ -28,8 +31,13 @@ logger = logging.getLogger(__name__)
 LAST_TRIGGER = "last_trigger"
 LAST_MESSAGE = "last_message"
 END_MESSAGE = "end_message"
-# The table of batches that the last trigger produced for other topics.
+# The last trigger of which a portion was committed, and the store's version after that portion.
+OPEN_TRIGGER = "open_trigger"
+LAST_PORTION = "last_portion"
+# The table of batches that the last portion produced for other topics, the last portion sent, and each topic's cursor.
 OUTBOX = "outbox"
+DELIVERED = "delivered"
+CURSORS = "cursors"
 
 _POLL_SECONDS = 1
 
@@ -44,23 +52,37 @@ def consume(
     process: Callable[[DataFrame], Changes],
     *,
     deliver: Callable[[], None] = lambda: None,
+    max_messages: int | None = None,
     state_partitions: int | None = None,
     follow: bool = False,
 ) -> None:
     """Commit `process(rows)` for each trigger, then call `deliver`, which must be safe to repeat.
 
     Once a trigger has set the `FINISHED` note, the stream stops and nothing more is processed. A stream that
-    is an aggregation names its `state_partitions`; `process` then gets the complete result each time.
+    is an aggregation names its `state_partitions`; `process` then gets the complete result each time. A stream
+    of messages may set `max_messages`; a larger trigger is then committed in portions of that many, in their order.
     """
     delivered = False
 
+    def commit_portions(rows: DataFrame, trigger: int) -> None:
+        if store.notes.get(OPEN_TRIGGER) == trigger and store.notes[LAST_MESSAGE] is not None:
+            rows = rows.where(F.col("message_no") > store.notes[LAST_MESSAGE])
+        for portion, is_last in _portions(rows, max_messages):
+            if store.notes.get(OPEN_TRIGGER) == trigger:
+                deliver()
+            progress = {LAST_TRIGGER if is_last else OPEN_TRIGGER: trigger, LAST_PORTION: store.version + 1}
+            with scratch_scope(store.spark):
+                store.commit(process(portion) | Changes(notes=progress))
+            if store.notes.get(FINISHED):
+                return
+
     def on_trigger(rows: DataFrame, trigger: int) -> None:
         nonlocal delivered
         delivered = False
         store.refresh()
         if trigger > store.notes.get(LAST_TRIGGER, -1) and not store.notes.get(FINISHED):
             with scratch_scope(store.spark):
-                store.commit(process(rows) | Changes(notes={LAST_TRIGGER: trigger}))
+                commit_portions(rows, trigger)
             logger.info("Committed trigger %d to %s: %s", trigger, store.folder, store.notes)
         elif state_partitions:
             # Spark's own aggregation state only moves on if the trigger's rows are read.
@@ -73,7 +95,7 @@ def consume(
         deliver()
         return
     checkpoint = f"{store.folder}/_checkpoint"
-    if LAST_TRIGGER in store.notes and not exists(store.spark, checkpoint):
+    if store.notes.keys() & {LAST_TRIGGER, OPEN_TRIGGER} and not exists(store.spark, checkpoint):
         raise FileNotFoundError(f"{checkpoint} is gone, so new triggers would be mistaken for repeated ones")
     writer = stream.writeStream.foreachBatch(on_trigger).option("checkpointLocation", checkpoint)
     if not follow:
@@ -98,50 +120,85 @@ def consume_topic(
 ) -> None:
     """`consume` a topic's messages up to its first end marker."""
 
-    def process_before_end(messages: DataFrame) -> Changes:
-        position = advance(messages, envelope, store)
-        if position.end is None:
-            return process(messages) | position.changes
-        ended = Changes(notes={FINISHED: True})
-        return process(messages.where(F.col("message_no") < position.end)) | position.changes | ended
+    def process_before_end(messages: DataFrame, end: int | None) -> Changes:
+        if end is None:
+            return process(messages)
+        return process(messages.where(F.col("message_no") < end)) | Changes(notes={FINISHED: True})
 
-    consume(topic.stream(store.spark), store, process_before_end, deliver=deliver, follow=follow)
+    consume_in_order(topic, envelope, store, process_before_end, deliver=deliver, follow=follow)
 
 
-@dataclass(frozen=True)
-class Position:
-    """How far a topic has been read, and the `message_no` of its first end marker, if that has come."""
+def consume_in_order(
+    topic: Topic,
+    envelope: Envelope,
+    store: TableStore,
+    process: Callable[[DataFrame, int | None], Changes],
+    *,
+    deliver: Callable[[], None] = lambda: None,
+    follow: bool = False,
+) -> None:
+    """`consume` each of a topic's messages once and in order. `process` also gets the first end marker's number."""
 
-    last: int | None
-    end: int | None
+    def process_released(arrived: DataFrame) -> Changes:
+        messages, held_back = release_in_order(arrived, store)
+        position = _advance(messages, envelope, store)
+        return process(messages, position[END_MESSAGE]) | held_back | Changes(notes=position)
 
-    @property
-    def changes(self) -> Changes:
-        return Changes(notes={LAST_MESSAGE: self.last, END_MESSAGE: self.end})
+    stream = topic.stream(store.spark)
+    consume(stream, store, process_released, deliver=deliver, max_messages=topic.max_messages, follow=follow)
 
 
-def advance(messages: DataFrame, envelope: Envelope, store: TableStore) -> Position:
-    """The position after one more trigger's messages."""
-    before = Position(store.notes.get(LAST_MESSAGE), store.notes.get(END_MESSAGE))
-    first, last, end = messages.agg(F.min("message_no"), F.max("message_no"), first_end_marker(envelope)).first()
-    if first is None:
-        return before
-    if before.last is not None and first <= before.last:
-        raise OutOfOrder(f"Message {first} arrived after message {before.last}")
-    return Position(last, end if before.end is None else before.end)
+def follow_commits(warehouse: TableStore, refresh: Callable[[], object], *, follow: bool = False) -> None:
+    """Call `refresh` now and, with `follow`, whenever the warehouse has new commits, until its stream has finished."""
+    seen = None
+    while True:
+        warehouse.refresh()
+        if warehouse.version != seen:
+            seen = warehouse.version
+            refresh()
+        if not follow or warehouse.notes.get(FINISHED):
+            return
+        sleep(_POLL_SECONDS)
 
 
 def publish_outbox(store: TableStore, outputs: Mapping[Envelope, Topic]) -> None:
-    """Send each topic the committed batches that have records for it and, in the end, the marker."""
-    sends = {envelope.type: partial(_send_outbox, store, envelope, topic) for envelope, topic in outputs.items()}
-    run_together(store.spark, sends)
+    """Send each topic the committed, unsent batches that have records for it and, in the end, the marker."""
+    if store.notes.get(DELIVERED) != store.notes.get(LAST_PORTION):
+        sends = {envelope.type: partial(_send_outbox, store, envelope, topic) for envelope, topic in outputs.items()}
+        store.commit(Changes(notes={CURSORS: run_together(store.spark, sends), DELIVERED: store.notes[LAST_PORTION]}))
 
 
-def _send_outbox(store: TableStore, envelope: Envelope, topic: Topic) -> None:
+def _send_outbox(store: TableStore, envelope: Envelope, topic: Topic) -> int:
     batches = store.read(OUTBOX).where(f"array_size({envelope.main_table}) > 0")
-    topic.publish(encode(batches, envelope), f"{store.notes[LAST_TRIGGER]:010d}")
+    cursor = store.notes.get(CURSORS, {}).get(envelope.type, 0)
+    cursor = topic.publish(encode(batches, envelope), f"{store.notes[LAST_PORTION]:010d}", cursor)
     if store.notes.get(FINISHED):
-        topic.publish(end_message(store.spark, store.notes[END_MESSAGE]), "end")
+        cursor = topic.publish(end_message(store.spark, store.notes[END_MESSAGE]), "end", cursor)
+    return cursor
+
+
+def _portions(rows: DataFrame, max_messages: int | None) -> Iterator[tuple[DataFrame, bool]]:
+    """At least one portion of a trigger's rows, each with whether it is the last."""
+    if max_messages is None:
+        yield rows, True
+        return
+    if max_messages < 1:
+        raise ValueError(f"A portion holds at least one message, not {max_messages}")
+    numbered, n_messages = number_rows(rows.orderBy("message_no"), "place")
+    for start in range(0, max(n_messages, 1), max_messages):
+        # The stored messages are sorted, so a filter on their own numbers reads the payloads of this portion only.
+        places = numbered.where(f"place > {start} AND place <= {start + max_messages}")
+        first, last = map(F.lit, places.agg(F.min("message_no"), F.max("message_no")).first())
+        yield numbered.where(F.col("message_no").between(first, last)).drop("place"), start + max_messages >= n_messages
+
+
+def _advance(messages: DataFrame, envelope: Envelope, store: TableStore) -> dict[str, int | None]:
+    """The notes on how far a topic has been read, and on its first end marker, after some more messages."""
+    read, ended = store.notes.get(LAST_MESSAGE), store.notes.get(END_MESSAGE)
+    first, last, end = messages.agg(F.min("message_no"), F.max("message_no"), first_end_marker(envelope)).first()
+    if first is not None and read is not None and first <= read:
+        raise OutOfOrder(f"Message {first} arrived after message {read}")
+    return {LAST_MESSAGE: read if last is None else last, END_MESSAGE: end if ended is None else ended}
 
 
 def _start_aggregation(spark: SparkSession, writer: DataStreamWriter, state_partitions: int) -> StreamingQuery:

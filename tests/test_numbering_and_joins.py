@@ -27,6 +27,18 @@ def test_rows_are_numbered_densely_across_partitions(spark):
     assert last == 3010
 
 
+def test_the_offsets_of_many_partitions_are_joined_rather_than_spelled_out(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        rows, last = number_rows(spark.range(5000).selectExpr("-id AS key").orderBy("key"), "place", after=-5000)
+    assert "Join" in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert (tuples(rows), last) == ([(key, key) for key in range(-4999, 1)], 0)
+
+
+def test_counted_keys_need_no_sample(spark):
+    counts = frame(spark, "key int, n_rows bigint", [(1, 80_000), *((key, 1000) for key in range(2, 82))])
+    assert list(hot_key_pieces(counts, ["key"], weight="n_rows").values()) == [4 * 32]
+
+
 def test_numbering_nothing_leaves_the_counter_alone(spark):
     rows, last = number_rows(frame(spark, "key bigint", []).orderBy("key"), "place", after=7)
     assert (rows.count(), last) == (0, 7)

@@ -5,7 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from hazeline.operators import joins
 from hazeline.plans import dashboard, fine, observations, quality, warehouse
+from hazeline.sources.topics import FolderTopic
+from hazeline.streaming.ingest import warehouse_stream
+from tests.builders import data, june_archive, reading, send, shapes
 
 
 @pytest.fixture
@@ -18,6 +22,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every Parquet write."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(writer._df._sc._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 def steps(plan):
     """The operator names, from the scans upwards."""
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
@@ -30,7 +47,8 @@ def test_filters_and_projections_reach_the_scans(spark, small_dir, plan_of):
     assert not re.search(r"ReadSchema: .*(obs_time|angstrom_exponent)", plan)
 
 
-def test_facts_are_totalled_before_they_meet_a_large_dimension(spark, small_dir, plan_of, no_broadcast):
+def test_facts_are_totalled_before_they_meet_a_large_dimension(spark, small_dir, plan_of, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "hot_key_pieces", lambda *_: pytest.fail("totals were searched for hot keys"))
     found = steps(plan_of(dashboard.country_means(spark, small_dir)))
     assert found.index("HashAggregate") < found.index("Exchange")
     assert "BroadcastExchange" not in found
@@ -42,7 +60,7 @@ def test_each_band_is_parsed_once(spark, small_dir, plan_of):
 
 def test_batches_are_decoded_once_and_scored_without_regrouping(spark, small_dir, plan_of):
     plan = plan_of(quality.batch_quality_scores(spark, small_dir))
-    assert plan.count("regexp_replace") == 1
+    assert plan.count("regexp_replace") == plan.count("from_json") == 1
     assert "hashpartitioning" not in plan
 
 
@@ -52,14 +70,16 @@ def test_fact_ids_reuse_the_shuffle_of_readings(spark, small_dir, plan_of):
     assert found.index("Exchange") < found.index("Generate") < found.index("Window")
 
 
-def test_no_step_of_a_backfill_runs_in_python_or_in_one_task(spark, small_dir, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
+def test_no_step_of_a_backfill_runs_in_python_or_in_one_task(spark, small_dir, written_plans):
+    warehouse.warehouse_backfill_job(spark, small_dir)
+    assert len(written_plans) > 10
+    assert not re.search(r"SinglePartition|Python|Arrow|Cartesian|NestedLoop", "".join(written_plans))
 
-    def recording(writer, path):
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
-        write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    warehouse.warehouse_backfill_job(spark, small_dir)
-    assert len(plans) > 10
-    assert not re.search(r"SinglePartition|Python|Arrow|Cartesian|NestedLoop", "".join(plans))
+def test_a_trigger_scans_only_its_own_range_of_the_weather_histories(spark, tmp_path, store, written_plans):
+    for number in (1, 2):
+        send(tmp_path / "raw", number, data(reading(day=f"{number}:6:2020")))
+    warehouse_stream(FolderTopic(str(tmp_path / "raw"), 1), shapes(spark), june_archive(spark), store("warehouse"))
+    for table, bound in {"tried_weather_keys": "(obs_date,2020-06-02)", "dim_weather": "(id_weather,2)"}.items():
+        scans = re.findall(rf"Location: .*/{table}/.*\n(.*)", "".join(written_plans))
+        assert scans and all(f"{side}ThanOrEqual{bound}" in scan for side in ("Greater", "Less") for scan in scans)

@@ -10,8 +10,8 @@ from hazeline.operators.cleaning import band_columns
 from hazeline.runtime.scratch import materialize, scratch_scope, shared_root
 from hazeline.schemas import FINE_EXTRACT
 from hazeline.sources.csv_files import UnusableCsv, read_csv, read_extract, read_observations, write_csv
-from hazeline.sources.store import Changes
-from hazeline.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
+from hazeline.sources.store import MAX_SMALL_PARTS, Changes
+from hazeline.sources.topics import FolderTopic
 from tests.awkward_tables import AWKWARD_NAMES
 from tests.builders import frame, messages, settings, tuples, values
 
@@ -57,6 +57,22 @@ def test_a_cut_off_extract_is_an_error_rather_than_nulls(spark, tmp_path):
         read_extract(spark, str(tmp_path / "extract.csv"), FINE_EXTRACT, required=["latitude"]).collect()
 
 
+def test_a_large_extract_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "extract.csv").write_text("\n".join(["fact_id,latitude", *(f"{number},5" for number in range(3000))]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        extract = read_extract(spark, str(tmp_path / "extract.csv"), FINE_EXTRACT, required=["latitude"])
+        ids, tasks = zip(*tuples(extract, "fact_id", "spark_partition_id()"), strict=True)
+    assert ids == tuple(range(3000)) and len(set(tasks)) > 2
+
+
+def test_line_breaks_in_an_extract_are_read_on_request_and_otherwise_an_error(spark, tmp_path):
+    file = tmp_path / "extract.csv"
+    file.write_text('latitude,site_name,unused\n5,"two\nlines",x\n')
+    assert values(read_extract(spark, str(file), FINE_EXTRACT, [], multiline=True), "site_name") == ["two\nlines"]
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_extract(spark, str(file), FINE_EXTRACT, []).collect()
+
+
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("line_no,aod_440nm\n1,0.1\n")
     (tmp_path / "b.csv").write_text("line_no,aod_870nm\n2,0.1\n")
@@ -76,6 +92,25 @@ def test_a_store_appends_replaces_and_remembers(spark, store):
         reopened.read("other")
 
 
+def test_an_empty_append_adds_no_folder(spark, store, tmp_path):
+    tables = store("tables")
+    for n_rows in (0, 2, 0):
+        tables.commit(Changes(append={"log": spark.range(5).where(f"id < {n_rows}"), "unused": spark.range(0)}))
+    assert values(tables.read("log"), "id") == [0, 1] and tables.read("unused").dtypes == [("id", "bigint")]
+    assert [str(folder) for folder in tmp_path.glob("tables/*/v*")] == tables.paths("log")
+
+
+def test_small_parts_are_merged_and_each_append_can_still_be_read(spark, store):
+    tables = store("tables")
+    for number in range(20):
+        tables.commit(Changes(append={"log": spark.range(number, number + 1, numPartitions=1)}))
+        assert len(tables.paths("log")) <= MAX_SMALL_PARTS
+    assert values(store("tables").read("log"), "id") == list(range(20))
+    assert values(store("tables").appended_since("log", 5), "id") == list(range(5, 20))
+    tables.commit(Changes(replace={"log": spark.range(1)}))
+    assert tables.appended_since("log", 20) is None and tables.appended_since("log", 21).isEmpty()
+
+
 def test_a_failed_commit_changes_no_table(spark, store):
     store("tables").commit(Changes(append={"good": spark.range(1)}))
     failing = spark.range(1).selectExpr("string(raise_error('disk full')) AS id")
@@ -115,13 +150,6 @@ def test_a_segment_is_published_once(spark, tmp_path):
     assert values(topic.read(spark), "payload") == ["first"]
 
 
-def test_kafka_records_carry_utf8_payloads_in_offset_order(spark):
-    records = to_kafka_records(messages(spark, "Ébrenoth 観測")).selectExpr("value", "41L AS offset")
-    assert tuples(from_kafka_records(records)) == [(41, "Ébrenoth 観測")]
-    assert open_topic("kafka://a.invalid:9092,b.invalid:9092/raw") == KafkaTopic("a.invalid:9092,b.invalid:9092", "raw")
-    assert open_topic("/topics/raw") == FolderTopic("/topics/raw")
-
-
 def test_a_scope_releases_only_its_own_tables(spark):
     def file_of(rows):
         return Path(urlsplit(rows.inputFiles()[0]).path)

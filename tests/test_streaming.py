@@ -9,16 +9,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hazeline.jobs.database import mirror_warehouse
+from hazeline.jobs.ingest import backfill_warehouse
 from hazeline.jobs.maintenance import retry_missing_weather
-from hazeline.jobs.state import VERDICTS
+from hazeline.jobs.state import FINISHED, VERDICTS
 from hazeline.operators.messages import CLEAN_BATCH, ENRICHED_BATCH, FINE_BATCH, RAW_BATCH, decode
 from hazeline.plans import streams_sql
 from hazeline.plans.inputs import archive
 from hazeline.plans.warehouse import loaded_facts
 from hazeline.schemas import DIMENSIONS, FINE_ROW, STAR_TABLES
-from hazeline.sources.csv_files import read_csv
+from hazeline.sources.csv_files import read_csv, write_csv
 from hazeline.sources.database import embedded_database
-from hazeline.sources.store import TableStore
+from hazeline.sources.store import Changes, TableStore
 from hazeline.sources.tables import read_table, read_tables, stream_files
 from hazeline.sources.topics import FolderTopic
 from hazeline.streaming import aggregates, ingest
@@ -29,11 +31,14 @@ from tests.builders import (
     add_file,
     add_slices,
     data,
+    extract_row,
     june_archive,
+    lines,
     reading,
     send,
     shapes,
     spoiled_readings,
+    star_of,
     tuples,
     values,
 )
@@ -163,6 +168,51 @@ def test_a_mirror_database_gets_each_batch_once(spark, tmp_path, topic, store, m
         assert values(mirror.read(spark, "fact_aod", "fact_id"), "fact_id") == [1, 2]
 
 
+def test_a_mirror_gets_a_stream_that_reuses_the_batch_numbers_of_a_backfill(spark, tmp_path, topic, store):
+    outlines, weather, warehouse = shapes(spark), june_archive(spark), store("warehouse")
+    write_csv(lines(spark, [reading()] * 3), str(tmp_path / "file"))
+    backfill_warehouse(str(tmp_path / "file"), outlines, weather, warehouse, batch_size=1)
+    send(tmp_path / "raw", 1, data(reading("Beta")), data(reading(day="02:06:2020")))
+    with embedded_database(spark) as mirror:
+        mirror_warehouse(warehouse, mirror)
+        ingest.warehouse_stream(topic("raw"), outlines, weather, warehouse, mirror=mirror)
+        for name, schema in STAR_TABLES.items():
+            assert tuples(mirror.read(spark, name, schema.names[0])) == tuples(warehouse.read(name))
+    batches = [("backfill", 0), ("backfill", 1), ("backfill", 2), ("stream", 1), ("stream", 2)]
+    assert tuples(warehouse.read(VERDICTS), "load_name", "batch_id") == batches
+    assert tuples(warehouse.read("fact_aod"), "load_name", "batch_id") == sorted(batches * 2)
+
+
+def test_a_bounded_consumer_commits_a_backlog_in_portions_and_resumes_within_it(spark, tmp_path, store, monkeypatch):
+    batch = {"type": "clean_batch", "fact": [{"fact_id": 1}]}
+    send(tmp_path / "clean", 4, batch, END, batch, batch)
+    send(tmp_path / "clean", 1, batch, "{", batch)
+    clean, enriched = FolderTopic(str(tmp_path / "clean"), max_messages=2), FolderTopic(str(tmp_path / "enriched"))
+    crash_once(monkeypatch, TableStore, "commit", after=True)
+    with pytest.raises(StreamingQueryException, match="machine lost"):
+        ingest.enrich_stream(clean, enriched, june_archive(spark), store("enrich"))
+    assert store("enrich").notes["last_message"] == 2
+    ingest.enrich_stream(clean, enriched, june_archive(spark), store("enrich"))
+    assert values(enriched.read(spark), "message_no") == [1, 3, 4, 5]
+
+
+def test_country_figures_follow_the_commits_of_a_warehouse(spark, store, monkeypatch):
+    def figures(**options):
+        kpis = aggregates.track_warehouse_kpis(store("warehouse"), store("figures"), **options)
+        return tuples(kpis, "country", "n_obs", "n_sites")
+
+    beta, warehouse = extract_row(id_site=2, site_name="Beta", country="Bland"), store("warehouse")
+    warehouse.commit(Changes(append=star_of(spark, fact_aod=[extract_row(), beta], dim_site=[extract_row()])))
+    assert figures() == figures() == [("Aland", 1, 1), (None, 1, 0)]
+
+    last = Changes(append=star_of(spark, fact_aod=[beta], dim_site=[beta]), notes={FINISHED: True})
+    monkeypatch.setattr("hazeline.streaming.runner.sleep", lambda seconds: warehouse.commit(last))
+    assert figures(follow=True) == [("Aland", 1, 1), ("Bland", 2, 1)]
+
+    warehouse.commit(Changes(replace={"fact_aod": warehouse.read("fact_aod").distinct()}))
+    assert figures() == [("Aland", 1, 1), ("Bland", 1, 1)]
+
+
 def test_the_end_marker_is_remembered_across_restarts(spark, tmp_path, topic, store):
     send(tmp_path / "raw", 1, None, END)
     route_topic(topic("raw"), RAW_BATCH, store("routing"))

@@ -60,6 +60,13 @@ def test_a_service_and_an_archive_give_the_same_replies(spark, service):
     assert service.ask.calls() == {1: 1, FLAKY_DAY: 3, UNKNOWN_DAY: 1, BROKEN_DAY: 6}
 
 
+def test_a_malformed_reply_fails_only_its_key_and_an_empty_one_is_found(spark):
+    replies = {1: {"sunshine_duration": 7}, 2: {"sunshine_duration": "n/a"}, 3: {}, 4: ["no", "mapping"]}
+    service = WeatherService(lambda day, *position: replies[day.day], calls_per_second=1000, retries=0)
+    found = tuples(service.fetch(keys(spark, *replies)), "day(obs_date)", "found", "sunshine_duration")
+    assert found == [(1, True, 7.0), (2, False, None), (3, True, None), (4, False, None)]
+
+
 def test_the_pace_is_shared_by_all_connections(spark, service):
     WeatherService(service.ask, calls_per_second=20, connections=4).fetch(keys(spark, *range(5, 29))).collect()
     times = [float(line.split()[1]) for line in service.ask.log.read_text().splitlines()]
