@@ -1,5 +1,6 @@
 """What the dashboard's filters offer: lists of choices and the ends of ranges."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,13 @@ from hazeline.operators.numbering import number_rows
 
 TEXT_FACETS = ("particle_group", "country", "continent", "site_name")
 # Facets of the same table are gathered in the same pass over one column of the facts.
-_FACETS_BY_TABLE = (("particle_group",), ("country", "continent", "site_name"), ("obs_year",), ("wavelength_nm",))
+LIVE_FACETS = (("particle_group",), ("country", "continent", "site_name"), ("obs_year",), ("wavelength_nm",))
+FINE_FACETS = (("site_name",), ("obs_year",))
 
 
-def facet_values(star: Star) -> DataFrame:
+def facet_values(star: Star, by_table: Sequence[tuple[str, ...]] = LIVE_FACETS) -> DataFrame:
     """The distinct values that facts have for each filter, numbered in ascending order within it."""
-    choices = reduce(DataFrame.union, (_choices(star, facets) for facets in _FACETS_BY_TABLE)).distinct()
+    choices = reduce(DataFrame.union, (_choices(star, facets) for facets in by_table)).distinct()
     ordered = number_rows(choices.orderBy("facet", "number_value", "text_value"), "place").rows
     one_per_facet = ordered.groupBy("facet").agg(F.expr("min(place) AS first_place"))
     return ordered.join(F.broadcast(one_per_facet), "facet").selectExpr(

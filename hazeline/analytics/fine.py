@@ -15,6 +15,7 @@ from hazeline.schemas import CLIMATE_MEASURES, WEATHER_MEASURES
 
 HIGH_QUANTILE = 0.9
 HEATMAP_BINS = 20
+HEATMAP_AXES = ("temperature_2m_mean", "relative_humidity_2m_mean")
 CONDITIONS = ("precipitable_water", *CLIMATE_MEASURES)
 
 _PROFILE = {"aod_mean": "aod_value"} | {name: name for name in CONDITIONS}
@@ -85,7 +86,7 @@ def monthly_resample(fine: Star) -> DataFrame:
 
 
 def climate_heatmap(
-    fine: Star, x: str = "temperature_2m_mean", y: str = "relative_humidity_2m_mean", n_bins: int = HEATMAP_BINS
+    fine: Star, x: str = HEATMAP_AXES[0], y: str = HEATMAP_AXES[1], n_bins: int = HEATMAP_BINS
 ) -> DataFrame:
     """Mean AOD on an equal-width grid of two variables, over the facts that have both."""
     if x == y:

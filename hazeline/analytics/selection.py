@@ -31,6 +31,11 @@ class Selection:
     enriched: bool | None = None
     present: Sequence[str] = ()
 
+    @property
+    def years(self) -> tuple[int, int] | None:
+        """The first and last year of the date range, if there is one."""
+        return (self.first_date.year, self.last_date.year) if self.first_date and self.last_date else None
+
     def apply(self, star: Star) -> Star:
         for column in self.present:
             star = star.where(column, F.isnotnull(column))

@@ -8,10 +8,12 @@ import logging
 import math
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.analytics.fine import CONDITIONS, HEATMAP_AXES
 from hazeline.analytics.selection import FINE_YEARS, OPENING_SELECTION, Selection
 from hazeline.analytics.star import Star
 from hazeline.jobs import dashboards, database, fine_enrichment, ingest, maintenance
@@ -20,15 +22,17 @@ from hazeline.jobs.state import star_tables
 from hazeline.operators.cleaning import BATCH_SIZE
 from hazeline.operators.gate import BATCH_THRESHOLD, audit_star
 from hazeline.operators.integrity import key_integrity
-from hazeline.schemas import DIM_STATIC_WEATHER, DIM_WEATHER, STAR_TABLES
+from hazeline.schemas import CLIMATE_MEASURES, DIM_STATIC_WEATHER, DIM_WEATHER, STAR_TABLES
 from hazeline.session import build_session
-from hazeline.sources.csv_files import read_observations
+from hazeline.sources.csv_files import read_observations, stream_observations
 from hazeline.sources.database import Database
 from hazeline.sources.store import Changes, TableStore
 from hazeline.sources.tables import table_path
-from hazeline.sources.topics import open_topic
+from hazeline.sources.topics import Topic, open_topic
 from hazeline.sources.weather import CachedWeather, HttpArchive, WeatherArchive, WeatherService, WeatherSource
+from hazeline.streaming import aggregates
 from hazeline.streaming import ingest as streams
+from hazeline.streaming.runner import follow_commits
 from hazeline.streaming.sample import TARGET_ROWS, sample_fine_topic
 
 # At most this much of a weather API's answers is lost in a crash.
@@ -37,19 +41,20 @@ CACHE_COMMIT_SECONDS = 900
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Send an observation file to the raw topic in batches, then the end marker."""
-    publish_observations(spark, args.file, args.raw_topic, args.batch_size, multiline=args.multiline)
+    state = TableStore(spark, args.state) if args.state else None
+    publish_observations(spark, args.file, args.raw_topic, args.batch_size, multiline=args.multiline, state=state)
 
 
 def transform(spark: SparkSession, args: Namespace) -> None:
     """Clean, geocode and key the raw topic into the clean and fine topics."""
-    topics = args.raw_topic, args.clean_topic, args.fine_topic
+    topics = _bounded(args.raw_topic, args), args.clean_topic, args.fine_topic
     streams.transform_stream(*topics, _shapes(spark, args), TableStore(spark, args.state), follow=args.follow)
 
 
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Add daily weather to the clean topic."""
     streams.enrich_stream(
-        args.clean_topic,
+        _bounded(args.clean_topic, args),
         args.enriched_topic,
         _weather(spark, args),
         TableStore(spark, args.state),
@@ -62,14 +67,14 @@ def load(spark: SparkSession, args: Namespace) -> None:
     """Append the enriched batches that pass the quality gate to the warehouse."""
     warehouse = TableStore(spark, args.warehouse)
     streams.load_stream(
-        args.enriched_topic, warehouse, threshold=args.threshold, mirror=args.mirror, follow=args.follow
+        _bounded(args.enriched_topic, args), warehouse, threshold=args.threshold, mirror=args.mirror, follow=args.follow
     )
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Transform, enrich and load the raw topic in one job."""
     streams.warehouse_stream(
-        args.raw_topic,
+        _bounded(args.raw_topic, args),
         _shapes(spark, args),
         _weather(spark, args),
         TableStore(spark, args.warehouse),
@@ -82,7 +87,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def sample(spark: SparkSession, args: Namespace) -> None:
     """Collect the first batches of the fine topic as a CSV extract, and print where it is."""
-    if path := sample_fine_topic(args.fine_topic, TableStore(spark, args.state), args.target, follow=args.follow):
+    fine_topic = _bounded(args.fine_topic, args)
+    if path := sample_fine_topic(fine_topic, TableStore(spark, args.state), args.target, follow=args.follow):
         print(path)
 
 
@@ -105,15 +111,20 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
-    """Add an observation file to an adopted warehouse, continuing its ids."""
-    lines = read_observations(spark, args.file, multiline=args.multiline)
-    ingest.merge_observations(lines, _shapes(spark, args), TableStore(spark, args.warehouse), load_name=args.file)
+    """Add new or rewritten observation files to an adopted warehouse, continuing its ids."""
+    shapes, warehouse = _shapes(spark, args), TableStore(spark, args.warehouse)
+    if args.load_id:
+        lines = read_observations(spark, args.file, multiline=args.multiline)
+        ingest.merge_observations(lines, shapes, warehouse, args.load_id)
+    else:
+        ingest.merge_files(args.file, shapes, warehouse, multiline=args.multiline)
 
 
 def enrich_fine(spark: SparkSession, args: Namespace) -> None:
     """Enrich a fine extract and reload the static weather dimension. Fails if the gate does."""
     staging, warehouse = TableStore(spark, args.staging), _loaded_warehouse(spark, args)
-    verdict = fine_enrichment.enrich_fine_extract(args.extract, staging, warehouse, _weather(spark, args))
+    weather = _weather(spark, args)
+    verdict = fine_enrichment.enrich_fine_extract(args.extract, staging, warehouse, weather, multiline=args.multiline)
     if not verdict.approved:
         raise SystemExit(f"Nothing was loaded: see the table {fine_enrichment.RULE_RESULTS} in {staging.folder}")
 
@@ -147,29 +158,46 @@ def live_dashboard(spark: SparkSession, args: Namespace) -> None:
         continents=args.continents,
         aod_range=args.aod_range,
         enriched=args.enriched,
-        present=OPENING_SELECTION.present,
+        present=() if args.include_unknown else OPENING_SELECTION.present,
     )
-    star = Star.of(star_tables(_loaded_warehouse(spark, args)))
-    dashboards.refresh_live_dashboard(star, TableStore(spark, args.output), selection, args.live_tables)
+    warehouse, output = _loaded_warehouse(spark, args), TableStore(spark, args.output)
+
+    def refresh() -> None:
+        star, pruned = (Star.of(star_tables(warehouse, years)) for years in (None, selection.years))
+        dashboards.refresh_live_dashboard(star, output, selection, args.live_tables, args.measures, pruned=pruned)
+
+    follow_commits(warehouse, refresh, follow=args.follow)
 
 
 def fine_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the tables of the fine-particle dashboard."""
-    warehouse = _loaded_warehouse(spark, args)
+    warehouse, output = _loaded_warehouse(spark, args), TableStore(spark, args.output)
     weather = DIM_STATIC_WEATHER if args.static_weather else DIM_WEATHER
-    tables = star_tables(warehouse) | {weather.name: warehouse.read(weather.name, if_absent=weather.schema)}
-    output = TableStore(spark, args.output)
-    dashboards.refresh_fine_dashboard(Star.of(tables, weather), output, args.years, args.sites, args.fine_tables)
+    members = {weather.name: warehouse.read(weather.name, if_absent=weather.schema)}
+    star, pruned = (Star.of(star_tables(warehouse, years) | members, weather) for years in (None, args.years))
+    choices = args.years, args.sites, args.fine_tables, args.heatmap
+    dashboards.refresh_fine_dashboard(star, output, *choices, pruned=pruned)
+
+
+def track_countries(spark: SparkSession, args: Namespace) -> None:
+    """Keep each country's headline figures current with the commits of a warehouse."""
+    aggregates.track_warehouse_kpis(_loaded_warehouse(spark, args), TableStore(spark, args.output), follow=args.follow)
+
+
+def track_months(spark: SparkSession, args: Namespace) -> None:
+    """Keep monthly mean AOD current with the observation files that arrive in a folder."""
+    lines = stream_observations(spark, args.folder, multiline=args.multiline)
+    aggregates.track_monthly_aod(lines, TableStore(spark, args.output), follow=args.follow)
 
 
 def export_database(spark: SparkSession, args: Namespace) -> None:
     """Make the tables of a relational database equal to those of the warehouse."""
-    tables = _loaded_warehouse(spark, args).read_existing([*STAR_TABLES, DIM_STATIC_WEATHER.name])
-    database.replace_tables(tables, Database(args.jdbc_url))
+    database.mirror_warehouse(_loaded_warehouse(spark, args), Database(args.jdbc_url), overwrite=True)
 
 
 _ARGUMENTS = {
     "file": {"help": "observation CSV file, or folder of them"},
+    "folder": {"help": "folder of observation CSV files with one header"},
     "extract": {"help": "fine-particle CSV file, or folder of them"},
     "tables": {"help": "folder of Parquet tables"},
     "raw_topic": {"type": open_topic},
@@ -191,7 +219,10 @@ _ARGUMENTS = {
     "--threshold": {"type": float, "default": BATCH_THRESHOLD, "help": "lowest score with which a batch is loaded"},
     "--mirror": {"type": Database, "metavar": "JDBC_URL", "help": "database that also gets each approved batch"},
     "--target": {"type": int, "default": TARGET_ROWS, "help": "rows to collect"},
-    "--follow": {"action": "store_true", "help": "keep waiting for messages until the end marker"},
+    "--follow": {"action": "store_true", "help": "keep waiting for input until the stream's end marker"},
+    "--max-messages": {"type": int, "help": "commit after this many messages, and take the rest afterwards"},
+    "--state": {"help": "folder in which to remember that the file was sent, so that a rerun sends nothing"},
+    "--load-id": {"help": "name under which the input is merged once, in place of its files' sizes and times"},
     "--first-date": {"type": date.fromisoformat},
     "--last-date": {"type": date.fromisoformat},
     "--groups": {"nargs": "*", "default": [], "choices": ["Fine", "Coarse", "Other"]},
@@ -200,6 +231,9 @@ _ARGUMENTS = {
     "--continents": {"nargs": "*", "default": []},
     "--aod-range": {"nargs": 2, "type": float, "metavar": ("LOW", "HIGH")},
     "--enriched": {"action": BooleanOptionalAction, "help": "only facts with, or only those without, weather"},
+    "--include-unknown": {"action": "store_true", "help": "also facts without a date, wavelength or country"},
+    "--measures": {"nargs": "+", "default": CLIMATE_MEASURES, "choices": CLIMATE_MEASURES, "help": "climate to plot"},
+    "--heatmap": {"nargs": 2, "default": HEATMAP_AXES, "choices": CONDITIONS, "metavar": ("X", "Y")},
     "--years": {"nargs": 2, "type": int, "default": FINE_YEARS, "metavar": ("FIRST", "LAST")},
     "--sites": {"nargs": "*", "help": "station names; all if omitted"},
     "--live-tables": {"nargs": "*", "default": [], "choices": dashboards.LIVE_EXTRAS, "help": "further tables"},
@@ -208,22 +242,25 @@ _ARGUMENTS = {
 }
 _WEATHER = "--weather --weather-cache --calls-per-second --retry-failed"
 _FILTERS = "--first-date --last-date --groups --wavelengths --countries --continents --aod-range --enriched"
+_CONSUMER = "--follow --max-messages"
 _COMMANDS = {
-    publish: "file raw_topic --batch-size --multiline",
-    transform: "raw_topic clean_topic fine_topic state --shapes --follow",
-    enrich: f"clean_topic enriched_topic state {_WEATHER} --follow",
-    load: "enriched_topic warehouse --threshold --mirror --follow",
-    stream: f"raw_topic warehouse --shapes {_WEATHER} --threshold --mirror --follow",
-    sample: "fine_topic state --target --follow",
+    publish: "file raw_topic --batch-size --multiline --state",
+    transform: f"raw_topic clean_topic fine_topic state --shapes {_CONSUMER}",
+    enrich: f"clean_topic enriched_topic state {_WEATHER} {_CONSUMER}",
+    load: f"enriched_topic warehouse --threshold --mirror {_CONSUMER}",
+    stream: f"raw_topic warehouse --shapes {_WEATHER} --threshold --mirror {_CONSUMER}",
+    sample: f"fine_topic state --target {_CONSUMER}",
     backfill: f"file warehouse --shapes {_WEATHER} --batch-size --threshold --multiline",
     adopt: "tables warehouse",
-    merge: "file warehouse --shapes --multiline",
-    enrich_fine: f"extract staging warehouse {_WEATHER}",
+    merge: "file warehouse --shapes --multiline --load-id",
+    enrich_fine: f"extract staging warehouse {_WEATHER} --multiline",
     retry_weather: f"warehouse {_WEATHER}",
     compact: "warehouse",
     audit: "warehouse output",
-    live_dashboard: f"warehouse output {_FILTERS} --live-tables",
-    fine_dashboard: "warehouse output --years --sites --static-weather --fine-tables",
+    live_dashboard: f"warehouse output {_FILTERS} --include-unknown --live-tables --measures --follow",
+    fine_dashboard: "warehouse output --years --sites --static-weather --fine-tables --heatmap",
+    track_countries: "warehouse output --follow",
+    track_months: "folder output --multiline --follow",
     export_database: "warehouse jdbc_url",
 }
 
@@ -254,6 +291,10 @@ def _loaded_warehouse(spark: SparkSession, args: Namespace) -> TableStore:
     return warehouse
 
 
+def _bounded(topic: Topic, args: Namespace) -> Topic:
+    return replace(topic, max_messages=args.max_messages)
+
+
 def _shapes(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.parquet(args.shapes)
 

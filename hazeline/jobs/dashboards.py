@@ -4,7 +4,7 @@ A refresh joins and filters the warehouse once, computes every panel from that s
 together, so that a viewer never sees panels of different refreshes side by side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from hazeline.analytics import climate, facets, fine, overview
 from hazeline.analytics.selection import FINE_YEARS, OPENING_SELECTION, Selection, select_fine
-from hazeline.analytics.star import VIEW_COLUMNS, Star, mean, n_obs
+from hazeline.analytics.star import VIEW_COLUMNS, Star, mean, n_obs, subtotals
 from hazeline.runtime.concurrency import run_together
 from hazeline.runtime.scratch import scratch_scope
 from hazeline.runtime.sizing import use_all_cores
+from hazeline.schemas import CLIMATE_MEASURES
 from hazeline.sources.csv_files import read_csv, write_csv
 from hazeline.sources.store import Changes, TableStore
 
@@ -24,22 +25,27 @@ PANELS = "panels"
 # The note that says where the CSV export of the latest refresh is.
 EXPORT = "export"
 
-# Further tables that a refresh stores on request.
-LIVE_EXTRAS = {
-    "facet_values": facets.facet_values,
-    "facet_bounds": facets.facet_bounds,
+# Further tables that a refresh stores on request. Choices ignore the selection, so that a viewer can widen it again.
+_LIVE_CHOICES = {"facet_values": facets.facet_values, "facet_bounds": facets.facet_bounds}
+_LIVE_TABLES = {
     "time_series": overview.time_series,
     "site_means": overview.site_means,
     "scatter_sample": overview.scatter_sample,
+}
+_LIVE_CLIMATE_TABLES = {
     "site_climate": climate.site_climate_long,
     "monthly_climate": climate.monthly_climate,
+    "climate_pairs": climate.climate_pairs,
 }
-FINE_EXTRAS = {
+_FINE_CHOICES = {"facet_values": lambda star: facets.facet_values(select_fine(star), facets.FINE_FACETS)}
+_FINE_TABLES = {
     "monthly_series": fine.monthly_resample,
     "scatter_pairs": fine.variable_pairs,
     "high_low_outliers": fine.high_low_outliers,
     "high_aod_episodes": fine.high_aod_episodes,
 }
+LIVE_EXTRAS = (*_LIVE_CHOICES, *_LIVE_TABLES, *_LIVE_CLIMATE_TABLES)
+FINE_EXTRAS = (*_FINE_CHOICES, *_FINE_TABLES)
 
 
 def export_selection(star: Star, selection: Selection, csv_path: str) -> DataFrame:
@@ -50,23 +56,34 @@ def export_selection(star: Star, selection: Selection, csv_path: str) -> DataFra
 
 
 def refresh_live_dashboard(
-    star: Star, output: TableStore, selection: Selection = OPENING_SELECTION, extras: Sequence[str] = ()
+    star: Star,
+    output: TableStore,
+    selection: Selection = OPENING_SELECTION,
+    extras: Sequence[str] = (),
+    measures: Sequence[str] = CLIMATE_MEASURES,
+    *,
+    pruned: Star | None = None,
 ) -> DataFrame:
-    """Store the live dashboard's tables and a CSV export for one selection, and return the mean panels."""
-    builders = {
-        PANELS: _live_panels,
-        "indicators": overview.kpis,
-        "histogram": overview.histogram,
-        "box_summary": overview.box_stats,
-        "group_summary": overview.group_summary,
-        "correlation_matrix": climate.correlation_matrix,
-        **{name: LIVE_EXTRAS[name] for name in extras},
-    }
+    """Store the live dashboard's tables and a CSV export for one selection, and return the mean panels.
+
+    The extra tables on climate cover the chosen `measures`. `pruned` is the same star without files that the selection
+    cannot need, if the caller has one.
+    """
     csv_path = output.side_path(EXPORT)
     with scratch_scope(output.spark):
-        selected = _for_export(star, selection).stored(*VIEW_COLUMNS, "particle_group", "year_month")
-        actions = {name: partial(build, selected) for name, build in builders.items()}
-        tables = run_together(output.spark, actions | {EXPORT: lambda: write_csv(selected.view(), csv_path)})
+        selected = _for_export(pruned or star, selection).stored(*VIEW_COLUMNS, "particle_group", "year_month")
+        offered = _bound(_LIVE_CHOICES, star) | _bound(_LIVE_TABLES, selected)
+        offered |= _bound(_LIVE_CLIMATE_TABLES, selected, measures)
+        standard = {
+            PANELS: _live_panels,
+            "indicators": overview.kpis,
+            "histogram": overview.histogram,
+            "box_summary": overview.box_stats,
+            "group_summary": overview.group_summary,
+            "correlation_matrix": climate.correlation_matrix,
+        }
+        builders = _bound(standard, selected) | {name: offered[name] for name in extras}
+        tables = run_together(output.spark, builders | {EXPORT: lambda: write_csv(selected.view(), csv_path)})
         output.commit(Changes(replace={name: tables[name] for name in builders}, notes={EXPORT: csv_path}))
     return output.read(PANELS)
 
@@ -77,25 +94,33 @@ def refresh_fine_dashboard(
     years: tuple[int, int] = FINE_YEARS,
     sites: Sequence[str] | DataFrame | None = None,
     extras: Sequence[str] = (),
+    heatmap_axes: tuple[str, str] = fine.HEATMAP_AXES,
+    *,
+    pruned: Star | None = None,
 ) -> DataFrame:
     """Store the fine-particle dashboard's tables for some years and stations, and return the mean panels."""
     with scratch_scope(output.spark):
-        selected = select_fine(star, years, sites).stored(
+        selected = select_fine(pruned or star, years, sites).stored(
             *("fact_id", "obs_date", "obs_year", "year_month", "site_name", "latitude", "longitude"),
             *("aod_value", "angstrom_exponent", *fine.CONDITIONS),
         )
         threshold = fine.high_threshold(selected)
+        offered = _bound(_FINE_CHOICES, star) | _bound(_FINE_TABLES, selected)
         builders = {
             PANELS: lambda: _fine_panels(selected, threshold),
             "site_profile": lambda: fine.site_profile(selected),
-            "climate_heatmap": lambda: fine.climate_heatmap(selected),
+            "climate_heatmap": lambda: fine.climate_heatmap(selected, *heatmap_axes),
             "high_low_box_summary": lambda: fine.level_box_stats(fine.conditions_by_level(selected, threshold)),
-            **{name: partial(FINE_EXTRAS[name], selected) for name in extras},
+            **{name: offered[name] for name in extras},
         }
         output.commit(Changes(replace=run_together(output.spark, builders)))
     return output.read(PANELS)
 
 
+def _bound(builders: Mapping[str, Callable[..., DataFrame]], *arguments: object) -> dict[str, Callable[[], DataFrame]]:
+    return {name: partial(build, *arguments) for name, build in builders.items()}
+
+
 def _for_export(star: Star, selection: Selection) -> Star:
     """Wide rows are slow to write, so even a small selection is worth every core."""
     selected = selection.apply(star)
@@ -103,17 +128,24 @@ def _for_export(star: Star, selection: Selection) -> Star:
 
 
 def _live_panels(selected: Star) -> DataFrame:
-    keys = ["year_month", "wavelength_nm", "continent", "country", "site_name", "particle_group"]
-    cells = """stack(6,
+    """Facts are totalled by time and by place, and only those few totals are repeated for each panel."""
+    measures = ["aod_value", "angstrom_exponent", "temperature_2m_mean"]
+    by_time = """stack(3,
         'month', year_month, particle_group,
         'wavelength', string(floor(wavelength_nm)), particle_group,
+        'total', 'all', 'All')"""
+    by_place = """stack(3,
         'continent', continent, particle_group,
         'country', country, 'All',
-        'site', site_name, 'All',
-        'total', 'all', 'All') AS (panel, label, series)"""
+        'site', site_name, 'All')"""
+
+    def cells(panels: str, *keys: str) -> DataFrame:
+        totals = selected.tallies(keys, measures).groupBy(*keys).agg(*subtotals(measures))
+        return totals.selectExpr("*", f"{panels} AS (panel, label, series)").drop(*keys)
+
     return (
-        selected.tallies(keys, ["aod_value", "angstrom_exponent", "temperature_2m_mean"])
-        .selectExpr("*", cells)
+        cells(by_time, "year_month", "wavelength_nm", "particle_group")
+        .union(cells(by_place, "continent", "country", "site_name", "particle_group"))
         .where("label IS NOT NULL")
         .groupBy("panel", "label", F.expr("series AS particle_group"))
         .agg(
@@ -132,10 +164,12 @@ def _fine_panels(selected: Star, threshold: float | None) -> DataFrame:
         'month', year_month,
         'site', site_name,
         'level', aod_level) AS (panel, label)"""
-    keys = ["obs_date", "year_month", "site_name", "aod_value"]
+    site_day = ["obs_date", "year_month", "site_name"]
+    measures = ["aod_value", "temperature_2m_mean", "precipitable_water"]
     return (
-        selected.tallies(keys, ["aod_value", "temperature_2m_mean", "precipitable_water"])
-        .withColumn("aod_level", fine.aod_level(threshold))
+        selected.tallies([*site_day, "aod_value"], measures)
+        .groupBy(*site_day, fine.aod_level(threshold).alias("aod_level"))
+        .agg(*subtotals(measures))
         .selectExpr("*", cells)
         .where("label IS NOT NULL")
         .groupBy("panel", "label")

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hazeline.jobs import state
+from hazeline.operators.joins import lookup
 from hazeline.operators.keying import highest_ids
 from hazeline.operators.updates import backfill_static_key, retry_weather
-from hazeline.schemas import DIM_WEATHER, FACT_TABLE
+from hazeline.schemas import DIM_DATE, DIM_WEATHER, FACT_TABLE
 from hazeline.sources.store import Changes, TableStore
 from hazeline.sources.weather import WeatherSource
 
@@ -17,20 +18,21 @@ from hazeline.sources.weather import WeatherSource
 def compact(tables: Mapping[str, DataFrame], target: TableStore) -> DataFrame:
     """Write each table to `target` with equal rows kept once, and report what was removed.
 
-    `target` may be the store that the tables were read from. Their old files stay intact either way.
+    `target` may be the store that the tables were read from. Their old files stay intact either way. Facts get a
+    folder for each year, so that a selection of dates need not read the others.
     """
     removed = {name: Observation() for name in tables}
-    target.commit(
-        Changes(
-            replace={
-                name: table.groupBy(*table.columns)
-                .agg(F.expr("count(*) AS _copies"))
-                .observe(removed[name], F.expr("sum(_copies) AS rows_before"), F.expr("max(_copies) AS max_copies"))
-                .drop("_copies")
-                for name, table in tables.items()
-            }
-        )
-    )
+    distinct = {
+        name: table.groupBy(*table.columns).agg(F.expr("count(*) AS _copies")) for name, table in tables.items()
+    }
+    split_by = {}
+    if FACT_TABLE in tables and DIM_DATE.name in tables:
+        dated = lookup(distinct[FACT_TABLE], _years(tables[DIM_DATE.name]), [DIM_DATE.id], probe=tables[FACT_TABLE])
+        distinct[FACT_TABLE] = dated.select(*distinct[FACT_TABLE].columns, "year").hint("rebalance", "year")
+        split_by[FACT_TABLE] = "year"
+    copies = F.expr("sum(_copies) AS rows_before"), F.expr("max(_copies) AS max_copies")
+    counted = {name: rows.observe(removed[name], *copies).drop("_copies") for name, rows in distinct.items()}
+    target.commit(Changes(replace=counted, split_by=split_by))
     reports = (
         target.read(name).selectExpr(
             f"'{name}' AS table_name",
@@ -68,3 +70,12 @@ def update_static_keys(warehouse: TableStore, static_weather: DataFrame) -> Data
     facts = backfill_static_key(state.star_tables(warehouse), static_weather)
     warehouse.commit(Changes(replace={FACT_TABLE: facts.drop("old_id_estatic", "updated")}))
     return facts
+
+
+def _years(dates: DataFrame) -> DataFrame:
+    """The `year` of each date id. A member that contradicts itself has none, so that every filter sees its facts."""
+    agreed = dates.groupBy(DIM_DATE.id).agg(
+        F.expr("min(obs_year) AS year"),
+        F.expr("every(obs_year <=> year(obs_date)) AND min(obs_year) = max(obs_year) AS agreed"),
+    )
+    return agreed.where("agreed").drop("agreed")

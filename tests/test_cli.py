@@ -6,7 +6,8 @@ from hazeline.cli import main
 from hazeline.jobs.dashboards import FINE_EXTRAS, LIVE_EXTRAS
 from hazeline.sources.csv_files import write_csv
 from hazeline.sources.database import embedded_database
-from tests.builders import june_archive, lines, reading, shapes, tuples, values
+from hazeline.sources.store import Changes
+from tests.builders import extract_row, june_archive, lines, reading, shapes, star_of, tuples, values
 
 
 @pytest.fixture
@@ -22,7 +23,11 @@ def test_from_a_file_through_the_topics_to_both_dashboards(spark, run, store, ca
     run("publish @file @raw --batch-size 1")
     run("transform @raw @clean @fine @transform_state --shapes @shapes")
     run("enrich @clean @enriched @enrich_state --weather @weather --weather-cache @cache")
-    run("load @enriched @warehouse")
+    run("load @enriched @warehouse --max-messages 2")
+    run("track-countries @warehouse @countries --follow")
+    run("track-months @file @months")
+    assert tuples(store("countries").read("country_totals"), "country", "n_obs", "n_sites") == [("Aland", 4, 2)]
+    assert tuples(store("months").read("monthly_aod"), "year_month", "n_obs") == [("2020-06", 4)]
     run("sample @fine @sample_state --target 2")
     run(f"enrich-fine {capsys.readouterr().out.split()[-1]} @staging @warehouse --weather @weather")
     run(f"live-dashboard @warehouse @live --wavelengths 440 --enriched --live-tables {' '.join(LIVE_EXTRAS)}")
@@ -53,6 +58,13 @@ def test_a_rejected_extract_fails_the_command(run, tmp_path, store, small_dir):
     assert store("warehouse").version == 1
 
 
+def test_facts_without_a_country_are_shown_on_request(spark, run, store):
+    store("warehouse").commit(Changes(star_of(spark, fact_aod=[extract_row()])))
+    for flag, n_facts in (("", 0), ("--include-unknown", 1)):
+        run(f"live-dashboard @warehouse @live {flag}")
+        assert values(store("live").read("indicators"), "n_obs") == [n_facts]
+
+
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(run):
     with pytest.raises(SystemExit, match="no warehouse"):
         run("live-dashboard @wearhouse @live")

@@ -2,9 +2,10 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from hazeline.analytics.selection import OPENING_SELECTION
+from hazeline.analytics.selection import OPENING_SELECTION, Selection
 from hazeline.analytics.star import Star
 from hazeline.jobs import dashboards, database, fine_enrichment, ingest, maintenance
 from hazeline.jobs.state import star_tables
@@ -35,6 +36,10 @@ class BrokenSource:
         raise ConnectionError("the service is down")
 
 
+def write_lines(file, *rows):
+    file.write_text("\n".join(",".join(map(str, cells)) for cells in (rows[0], *(row.values() for row in rows))))
+
+
 @pytest.fixture
 def warehouse(spark, store):
     """Fine facts on two days and a coarse one, all with a stale static key. Only the first day has weather."""
@@ -80,6 +85,29 @@ def test_a_backfill_gates_each_batch_and_can_be_rerun(spark, store, as_csv):
         ingest.merge_observations(lines(spark, [reading()]), shapes(spark), store("new"), "june")
 
 
+def test_a_backfill_does_not_take_a_changed_file_for_loaded(spark, tmp_path, store):
+    file = tmp_path / "daily.csv"
+    write_lines(file, reading())
+    ingest.backfill_warehouse(str(file), shapes(spark), june_archive(spark), store("new"))
+    write_lines(file, reading(), reading("Beta"))
+    with pytest.raises(ValueError, match="new warehouse"):
+        ingest.backfill_warehouse(str(file), shapes(spark), june_archive(spark), store("new"))
+
+
+def test_new_and_rewritten_files_are_merged_and_unchanged_ones_skipped(spark, tmp_path, warehouse, caplog):
+    def merge():
+        with caplog.at_level("INFO", "hazeline"):
+            return [name.rpartition("/")[2] for name in ingest.merge_files(str(inbox), shapes(spark), warehouse)]
+
+    (inbox := tmp_path / "inbox").mkdir()
+    write_lines(inbox / "daily.csv", reading())
+    write_lines(inbox / "old.csv", reading())
+    assert [merge(), merge()] == [["daily.csv", "old.csv"], []]
+    write_lines(inbox / "daily.csv", reading("Beta"), reading("Gamma"))
+    assert merge() == ["daily.csv"]
+    assert warehouse.read("fact_aod").count() == 3 + 4 + 4 and caplog.text.count("Skipping") == 3
+
+
 def test_a_backfill_refuses_a_warehouse_in_use(spark, warehouse):
     with pytest.raises(ValueError, match="new warehouse"):
         ingest.backfill_warehouse("unread.csv", shapes(spark), june_archive(spark), warehouse)
@@ -121,6 +149,16 @@ def test_a_failed_stage_is_rerun_from_the_staged_extract(spark, warehouse, store
     assert fine_enrichment.enrich_fine_extract(path, store("staging"), warehouse, june_archive(spark)).approved
 
 
+def test_an_extract_that_changed_after_a_failure_is_staged_anew(spark, tmp_path, warehouse, store):
+    file = tmp_path / "extract.csv"
+    write_lines(file, extract_row(8))
+    with pytest.raises(ConnectionError):
+        fine_enrichment.enrich_fine_extract(str(file), store("staging"), warehouse, BrokenSource())
+    write_lines(file, extract_row(20), extract_row(21))
+    fine_enrichment.enrich_fine_extract(str(file), store("staging"), warehouse, june_archive(spark))
+    assert values(store("staging").read(fine_enrichment.MERGED), "fact_id") == [20, 21]
+
+
 @pytest.mark.parametrize(("days", "loaded"), [([1], True), ([], False)])
 def test_a_gated_extract_loads_its_dimension_only_if_approved(spark, store, days, loaded):
     extract = frame(spark, FINE_EXTRACT, [extract_row()])
@@ -151,6 +189,39 @@ def test_compacting_again_removes_nothing(warehouse):
         assert tuples(report.where("table_name = 'dim_site'").drop("table_name")) == [expected]
 
 
+def test_a_date_filter_skips_the_files_of_other_years_after_compaction(spark, warehouse):
+    earlier = extract_row(4, id_date=3, obs_date=date(2019, 6, 1), obs_year=2019)
+    mislabelled, early = extract_row(5, id_date=4, obs_year=2018), extract_row(6, id_date=5)
+    warehouse.commit(Changes(star_of(spark, fact_aod=[earlier, mislabelled, early], dim_date=[earlier, mislabelled])))
+    before = tuples(warehouse.read("fact_aod"))
+    maintenance.compact(star_tables(warehouse), warehouse)
+    assert tuples(warehouse.read("fact_aod")) == before
+
+    warehouse.commit(Changes(star_of(spark, fact_aod=[extract_row(7)], dim_date=[early])))
+    june = Selection(first_date=JUNE_FIRST, last_date=date(2020, 6, 30))
+    pruned = star_tables(warehouse, june.years)
+    assert len(pruned["fact_aod"].inputFiles()) == len(warehouse.read("fact_aod").inputFiles()) - 1
+    assert values(june.apply(Star.of(pruned)).rows("fact_id"), "fact_id") == [1, 2, 3, 5, 6, 7]
+
+
+def test_choices_ignore_the_selection_and_measures_and_axes_can_be_picked(spark, warehouse, store):
+    beta = extract_row(4, id_date=3, obs_year=2019, id_site=2, site_name="Beta", country="Bland", id_weather=4)
+    warehouse.commit(Changes(star_of(spark, fact_aod=[beta], dim_site=[beta], dim_date=[beta])))
+    star, live, fine = Star.of(star_tables(warehouse)), store("live"), store("fine")
+
+    extras = ["facet_values", "climate_pairs"]
+    dashboards.refresh_live_dashboard(star, live, Selection(countries=["Bland"]), extras, ["sunshine_duration"])
+    assert values(live.read("facet_values").where("facet = 'country'"), "text_value") == ["Aland", "Bland"]
+    points = tuples(live.read("climate_pairs"), "x_name", "fact_id")
+    assert points == [("angstrom_exponent", 4), ("sunshine_duration", 4)]
+
+    axes = ("precipitable_water", "sunshine_duration")
+    dashboards.refresh_fine_dashboard(star, fine, (2020, 2020), ["Alpha"], ["facet_values"], axes)
+    choices = tuples(fine.read("facet_values"), "text_value", "number_value")
+    assert choices == [("Alpha", None), ("Beta", None), (None, 2019), (None, 2020)]
+    assert tuples(fine.read("climate_heatmap"), "x_low", "y_low", "n_obs") == [(1.5, 1.0, 1)]
+
+
 @pytest.mark.parametrize(("countries", "n_facts"), [(["Aland"], 3), (["Nowhere"], 0)])
 def test_the_live_dashboard_stores_every_table_of_one_selection(spark, warehouse, store, countries, n_facts):
     output = store("dashboard")
@@ -190,6 +261,27 @@ def test_replacing_database_tables_drops_their_old_rows(spark, warehouse):
         assert tuples(database.query_fine_view(spark, target), "fact_id", "site_name") == [(1, "Alpha")]
 
 
+def test_a_replaced_table_keeps_its_primary_key_and_survives_a_failed_replace(spark):
+    with embedded_database(spark) as target:
+        target.execute(spark, 'CREATE TABLE numbers ("id" BIGINT PRIMARY KEY)', "INSERT INTO numbers VALUES (9)")
+        target.replace(spark.range(2).selectExpr("id", "'new' AS note"), "numbers")
+        with pytest.raises(Py4JJavaError, match="duplicate key"):
+            target.replace(spark.range(2).selectExpr("5L AS id"), "numbers")
+        assert tuples(target.read(spark, "numbers", "id")) == [(0, "new"), (1, "new")]
+
+
+def test_a_mirror_spares_foreign_rows_and_follows_a_rewritten_table(spark, warehouse):
+    with embedded_database(spark) as target:
+        target.append(warehouse.read("dim_weather"), "dim_weather")
+        with pytest.raises(ValueError, match="not filled from this warehouse"):
+            database.mirror_warehouse(warehouse, target)
+        database.mirror_warehouse(warehouse, target, overwrite=True)
+        maintenance.retry_missing_weather(warehouse, june_archive(spark))
+        database.mirror_warehouse(warehouse, target)
+        for name, id_column in (("fact_aod", "fact_id"), ("dim_weather", "id_weather")):
+            assert tuples(target.read(spark, name, id_column)) == tuples(warehouse.read(name))
+
+
 def test_rows_that_a_repeated_task_inserted_twice_never_reach_the_table(spark, monkeypatch):
     writer = Database._writer
 
