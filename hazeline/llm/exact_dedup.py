@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazeline.llm.extendible import KEY_BITS, Directory, build_directory
-from hazeline.llm.rows import column, measured, text_or_empty
+from hazeline.llm.rows import column, text_or_empty
 from hazeline.operators.joins import lookup
-from hazeline.runtime.scratch import materialize
+from hazeline.runtime.scratch import materialize, measured
 from hazeline.runtime.sizing import shuffle_partitions
 from hazeline.sources.store import Changes, TableStore
 
@@ -124,9 +124,8 @@ def _find_entries(rows: DataFrame, keys: DataFrame, entries: DataFrame) -> DataF
 
 def _mark_kept(found: DataFrame) -> DataFrame:
     """The row with the group's id stays. Where that row is repeated, its first copy does."""
-    rows = materialize(
-        found.selectExpr("*", "monotonically_increasing_id() AS row_no", "doc_id <=> keep_id AND NOT kept_before AS wins")
-    )
+    wins = "doc_id <=> keep_id AND NOT kept_before AS wins"
+    rows = materialize(found.selectExpr("*", "monotonically_increasing_id() AS row_no", wins))
     winners = rows.where("wins AND group_size > 1").groupBy("doc_id", "text_sha256")
     ties = materialize(winners.agg(F.min("row_no").alias("first_row"), F.count("*").alias("tied")).where("tied > 1"))
     return lookup(rows, ties, ["doc_id", "text_sha256"], null_safe=True).selectExpr(

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.batches import each_as_bytes
 from hazeline.llm.gray_index import BLOCK_SIZE, near_links
-from hazeline.llm.rows import column, content_hash, measured, packed, text_or_empty, unpacked
+from hazeline.llm.rows import column, content_hash, packed, text_or_empty, unpacked
 from hazeline.operators.components import connected_components
 from hazeline.operators.joins import lookup
-from hazeline.runtime.scratch import materialize
+from hazeline.runtime.scratch import materialize, measured
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2

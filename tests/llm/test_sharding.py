@@ -48,7 +48,7 @@ def test_keys_that_differ_in_the_last_bit_are_parted_without_deepening_the_rest(
 
 
 def test_growth_only_splits_shards(spark):
-    before, after = (dict(tuples(shard(documents(spark, rows), 3000), "doc_id", "shard")) for rows in (ROWS[:200], ROWS))
+    before, after = (dict(tuples(shard(documents(spark, ROWS[:n]), 3000), "doc_id", "shard")) for n in (200, 300))
     assert all(after[doc_id].startswith(name) for doc_id, name in before.items())
 
 

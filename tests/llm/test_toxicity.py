@@ -25,7 +25,8 @@ def model(spark):
 
 
 def test_held_out_sample_documents_are_classified_well(spark, medium_dir):
-    scored = toxicity_scores(spark, medium_dir).where("held_out").join(read_table(spark, medium_dir, "labels"), "doc_id")
+    labels = read_table(spark, medium_dir, "labels")
+    scored = toxicity_scores(spark, medium_dir).where("held_out").join(labels, "doc_id")
     share_flagged = dict(tuples(scored.groupBy("toxic").avg("predicted")))
     assert share_flagged[1] > 0.85 and share_flagged[0] < 0.03
 
