@@ -2,16 +2,16 @@
 
 import re
 from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # HTML elements by the part that they play in a page.
 CONTAINERS = frozenset("article center div main ol section table td ul".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-UNSEEN = frozenset("button iframe noscript object script select style svg template textarea title".split())
+UNSEEN = frozenset("button object select svg template".split())
+RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 OPTIONAL_END = frozenset("dd dt li td th tr".split())
 BLOCKS = CONTAINERS | HEADINGS | FURNITURE | OPTIONAL_END
@@ -28,6 +28,18 @@ FURNITURE_NAMES = frozenset(
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category|author)[-_]\S*")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# As in a browser, markup that is never closed runs to the end of the page. No match fails late, so time is linear.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*"?|'[^']*'?|\S*))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE) for tag in RAW_TEXT}
+# Eight digits are beyond Unicode already, and thousands are more than Python converts.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 # A parent inherits this much of a child's score, so it wins only if it joins several children with text.
 INHERITED_SHARE = 0.7
 # A container inside the article is a menu if links make up more than this much of its text.
@@ -54,19 +66,17 @@ class _Element(NamedTuple):
     excluded_by: str = ""
 
 
-class PageOutline(HTMLParser):
+class PageOutline:
     """Tolerates unclosed and stray tags, and needs no recursion however deeply the page nests."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.containers = [Container("body")]
         self.blocks: list[tuple[Container, str, str]] = []
         self._open = [_Element("", self.containers[0])]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self.feed(html)
-        self.close()
-        self._end_block()
+        self._holder = self._open[0]
+        self._read(html)
 
     def best_path(self) -> str | None:
         """The path whose containers hold the most prose most directly, or None if the page has none."""
@@ -102,7 +112,26 @@ class PageOutline(HTMLParser):
             chosen.insert(0, chosen[0] - 1)
         return "\n".join(self.blocks[place][2] for place in chosen)
 
-    def handle_starttag(self, tag: str, attrs: Sequence[tuple[str, str | None]]) -> None:
+    def _read(self, html: str) -> None:
+        place = 0
+        while markup := _MARKUP.search(html, place):
+            self._add_text(html[place : markup.start()])
+            place, tag = markup.end(), (markup["tag"] or "").lower()
+            closes_itself = markup[0].endswith("/>")
+            if markup["end"]:
+                self._end_tag(tag)
+            elif tag in RAW_TEXT and not closes_itself:
+                raw_end = _RAW_TEXT_ENDS[tag].search(html, place)
+                place = raw_end.start() if raw_end else len(html)
+            elif tag:
+                pairs = _ATTRIBUTE.findall(markup["attributes"])
+                self._start_tag(tag, {name.lower(): value.strip("\"'") for name, value in pairs})
+                if closes_itself:
+                    self._end_tag(tag)
+        self._add_text(html[place:])
+        self._end_block()
+
+    def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCKS:
             self._end_block()
             if tag != "br" and (self._open[-1].block == "p" or self._open[-1].block == tag in OPTIONAL_END):
@@ -110,11 +139,12 @@ class PageOutline(HTMLParser):
         if tag in VOID or tag in ("html", "head", "body"):
             return
         _, container, block, link, excluded_by = self._open[-1]
-        attributes = {name: value or "" for name, value in attrs}
-        if tag in UNSEEN or not excluded_by and (tag in FURNITURE or attributes and _is_furniture(attributes)):
+        if tag in UNSEEN or (not excluded_by and _is_furniture(tag, attributes)):
             excluded_by = tag
         headline = tag in HEADINGS and excluded_by == "header" and self._open_tags["article"]
-        if headline or tag == "main" and excluded_by not in UNSEEN:
+        # Some sites wrap the whole page in a form or in a class that names its furniture.
+        wrapped = (tag == "main" and excluded_by not in UNSEEN) or (tag == "article" and excluded_by == "form")
+        if headline or wrapped:
             excluded_by = ""
         if tag in CONTAINERS and not excluded_by:
             step = _path_step(tag, attributes)
@@ -126,22 +156,19 @@ class PageOutline(HTMLParser):
         self._open.append(_Element(tag, container, tag if tag in BLOCKS else block, link, excluded_by))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_block()
         if self._open_tags[tag]:
             self._close(tag)
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, source: str) -> None:
         element = self._open[-1]
-        if not element.excluded_by:
-            self._pieces.append(data)
+        if source and not element.excluded_by:
+            text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", source))
+            self._pieces.append(text)
             self._holder = element
-            element.container.link_chars += len(data.strip()) if element.link else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read `<![...]>` as a comment, where the base class may raise an error."""
-        return self.parse_bogus_comment(i, report)
+            element.container.link_chars += len(text.strip()) if element.link else 0
 
     def _close(self, tag: str) -> None:
         closed = None
@@ -156,7 +183,9 @@ class PageOutline(HTMLParser):
         self._pieces.clear()
 
 
-def _is_furniture(attributes: dict[str, str]) -> bool:
+def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    if tag in FURNITURE or not attributes:
+        return tag in FURNITURE
     if "hidden" in attributes or _HIDDEN.search(attributes.get("style", "")):
         return True
     names = _DESCRIPTIVE.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))

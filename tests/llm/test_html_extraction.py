@@ -34,7 +34,10 @@ def templated(number, story, talk):
         (f'<div><div class="a">{STORY}</div><div class="b">{MORE}</div></div><div id="c">x</div>', f"{STORY}\n{MORE}"),
         (f'<div>{STORY}<ul><li>one<li>two</ul><ol><li><a href="/">elsewhere</a></ol></div>', f"{STORY}\none\ntwo"),
         ("</div></b><![odd]><p>kept</span> too", "kept too"),
+        ('<P title="a>b" CLASS=x>1 < 2 <svg/>and<br/>3<DIV CLASS=Ad>no</DIV>', "1 < 2 and\n3"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
+        pytest.param(f"&#{'9' * 5000}; &#{'0' * 5000}65;", "\ufffd A", id="long references"),
+        *(pytest.param("kept" + start * 100_000, "kept", id=start) for start in ("<a ", "<!--", "<?", "<script>")),
     ],
 )
 def test_a_single_page(html, expected):
