@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazeline.llm.extendible import KEY_BITS, Directory, build_directory
+from hazeline.llm.extendible import KEY_BITS, build_directory
 from hazeline.llm.rows import column, text_or_empty
 from hazeline.operators.joins import lookup
 from hazeline.runtime.scratch import materialize, measured
-from hazeline.runtime.sizing import shuffle_partitions
 from hazeline.sources.store import Changes, TableStore
 
 BUCKET_BYTES = 2 << 20
-# Copies of a text that overfills a bucket by itself are merged in this many tasks before its owner sees them.
+# Copies that would fill more than a bucket are merged in this many tasks before their owner sees them.
 HOT_KEY_PIECES = 64
+# What a row costs beside its text, so that a flood of empty texts counts too.
+ROW_OVERHEAD_BYTES = 64
 ENTRY = (
-    "key bigint, link int, chain_length bigint, bytes binary, n_bytes int, text_sha256 string, keep_id bigint, "
-    "group_size bigint, kept_before boolean, batch int"
+    "depth int, prefix bigint, key bigint, link int, chain_length bigint, bytes binary, n_bytes int, "
+    "text_sha256 string, keep_id bigint, group_size bigint, kept_before boolean, batch int"
 )
 
 
@@ -58,52 +59,52 @@ class ExactDedupIndex:
 
     def _insert(self, rows: DataFrame, keys: DataFrame) -> None:
         stored = self.store.read("entries", StructType.fromDDL(ENTRY))
-        directory = build_directory(keys.drop("doc_id").union(stored.select("key", "n_bytes")), self.bucket_bytes)
+        one_copy = F.max("n_bytes").alias("n_bytes")
+        hot = F.expr(f"count(*) > 1 AND sum(n_bytes + {ROW_OVERHEAD_BYTES}L) > {self.bucket_bytes} AS hot")
+        arriving = materialize(keys.groupBy("key").agg(one_copy, hot))
+        sizes = arriving.drop("hot").union(stored.select("key", "n_bytes")).groupBy("key").agg(one_copy)
+        directory = build_directory(sizes if "entries" in self.store else arriving, self.bucket_bytes)
         # An entry's id and size only grow, so the largest are the latest.
         chains = (
-            stored.join(keys.select("key").distinct(), "key", "left_semi")
+            stored.join(arriving, "key", "left_semi")
             .groupBy("key", "link")
             .agg(*(F.max(name).alias(name) for name in ("bytes", "keep_id", "group_size")))
             .withColumn("earlier_id", F.col("keep_id"))
         )
-        arrivals = rows.selectExpr("key", "bytes", "doc_id AS keep_id", "1L AS group_size")
-        owned = self._send_to_owners(arrivals.unionByName(chains, allowMissingColumns=True), directory, keys)
+        arrivals = _merge_hot_copies(rows.selectExpr("key", "bytes", "doc_id AS keep_id", "1L AS group_size"), arriving)
+        owned = directory.deal(arrivals.unionByName(chains, allowMissingColumns=True))
         entries = _chain(owned).withColumn("batch", F.lit(self.store.version + 1))
         self.store.commit(Changes({"entries": entries}, {"directory": directory.slots()}, {"key_bits": self.key_bits}))
 
-    def _send_to_owners(self, rows: DataFrame, directory: Directory, keys: DataFrame) -> DataFrame:
-        """Owner i of n gets the buckets that begin in the i-th n-th of the key space."""
-        owners = shuffle_partitions(rows)
-        owner = F.expr(f"int(pmod(floor(bucket.prefix / pow(2, bucket.depth) * {owners}), {owners}))")
-        placed = directory.place(rows, keys).withColumn("owner", owner)
-        if directory.largest_bucket > self.bucket_bytes:
-            overfull = F.col("bucket.n_bytes") > self.bucket_bytes
-            hot = placed.where(overfull).withColumn("piece", F.spark_partition_id() % HOT_KEY_PIECES)
-            placed = placed.where(~overfull).drop("bucket").unionByName(_merge_equal(_merge_equal(hot, "piece")))
-        return placed.repartitionById(owners, "owner")
-
-
-def _merge_equal(rows: DataFrame, *apart: str) -> DataFrame:
-    """One row for each run of identical bytes under a key."""
-    return rows.groupBy("owner", "key", "bytes", *apart).agg(
-        F.sum("group_size").alias("group_size"),
-        *(F.max(name).alias(name) for name in ("keep_id", "link", "earlier_id")),
-    )
+
+def _merge_hot_copies(arrivals: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Merge the equal texts of `hot` keys where they are read, then in a few tasks, and only then in one."""
+    hot_keys, found = measured(arriving.where("hot").select("key", "hot"), keys="count(*)")
+    if not found["keys"]:
+        return arrivals
+    marked = lookup(arrivals.withColumn("piece", F.spark_partition_id() % HOT_KEY_PIECES), hot_keys, ["key"])
+    totals = F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
+    merged = marked.where("hot").groupBy("key", "bytes", "piece").agg(*totals).groupBy("key", "bytes").agg(*totals)
+    return marked.where("hot IS NULL").select(merged.columns).union(merged)
 
 
 def _chain(owned: DataFrame) -> DataFrame:
-    """Number the different texts of each key, without a further shuffle. Stored ones keep their `link`."""
+    """Merge identical bytes and number the rest of each key, without a shuffle. Stored texts keep their `link`."""
+    texts = owned.groupBy("owner", "key", "bucket", "bytes").agg(
+        F.sum("group_size").alias("group_size"),
+        *(F.max(name).alias(name) for name in ("keep_id", "link", "earlier_id")),
+    )
     same_key = Window.partitionBy("owner", "key").orderBy(F.col("link").asc_nulls_last(), "bytes")
     whole_chain = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    chained = _merge_equal(owned).withColumns(
-        {"place": F.row_number().over(same_key), "chain_length": F.count("*").over(whole_chain)}
-    )
-    return chained.selectExpr(
+    places = {"place": F.row_number().over(same_key), "chain_length": F.count("*").over(whole_chain)}
+    return texts.withColumns(places).selectExpr(
+        "bucket.depth",
+        "bucket.prefix",
         "key",
         "place AS link",
         "chain_length",
         "IF(link IS NULL OR chain_length > 1, bytes, NULL) AS bytes",
-        "IF(link IS NULL, octet_length(bytes), 0) AS n_bytes",
+        "octet_length(bytes) AS n_bytes",
         "sha2(bytes, 256) AS text_sha256",
         "keep_id",
         "group_size",

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.joins import lookup
 from hazeline.runtime.scratch import materialize, measured
+from hazeline.runtime.sizing import shuffle_partitions
 
 KEY_BITS = 64
 DOUBLINGS_PER_LEVEL = 8
+# An owner's range of keys is at most this many bits wider than the widest bucket.
+OWNER_SPAN_BITS = 3
 
 
 @dataclass(frozen=True)
@@ -31,14 +34,27 @@ class Directory:
     """
 
     levels: dict[int, DataFrame]
+    shallowest_depth: int
     largest_bucket: int
 
-    def place(self, rows: DataFrame, probe: DataFrame) -> DataFrame:
-        """Add the `bucket` of each row's `key`. `probe` is a narrow table with the same keys."""
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Send each row to the task that owns the range of its `key`, and add that `owner` and the key's `bucket`.
+
+        Ranges hold whole buckets. Each owner also gets its own part of the directory, so the rows are shuffled once
+        and nothing is broadcast, however large the directory is.
+        """
+        wanted = max(self.shallowest_depth - OWNER_SPAN_BITS, (shuffle_partitions(rows) - 1).bit_length())
+        owner_bits = min(wanted, self.shallowest_depth)
+
+        def to_owners(keyed: DataFrame) -> DataFrame:
+            owned = keyed.withColumn("owner", _key_prefix(owner_bits).cast("int"))
+            return owned.repartitionById(1 << owner_bits, "owner")
+
+        rows = to_owners(rows)
         for bits, slots in self.levels.items():
-            slot = key_prefix(bits)
-            level = slots.withColumnRenamed("bucket", f"bucket_{bits}")
-            rows = lookup(rows.withColumn("slot", slot), level, ["slot"], probe=probe.withColumn("slot", slot))
+            level = to_owners(slots.withColumn("key", F.shiftleft("slot", KEY_BITS - bits)))
+            level = level.selectExpr("owner", "slot", f"bucket AS bucket_{bits}").hint("shuffle_hash")
+            rows = rows.withColumn("slot", _key_prefix(bits)).join(level, ["owner", "slot"], "left")
         found = [f"bucket_{bits}" for bits in self.levels]
         return rows.withColumn("bucket", F.coalesce(*found)).drop("slot", *found)
 
@@ -54,12 +70,13 @@ def build_directory(sizes: DataFrame, capacity: int) -> Directory:
     """Split until each bucket of `sizes` (`key`, `n_bytes`) is within `capacity` or is down to one key."""
     if capacity < 1:
         raise ValueError("A bucket must hold at least one byte")
-    levels, largest = {}, 0
+    levels, depths, largest = {}, [], 0
     for bits in range(DOUBLINGS_PER_LEVEL, KEY_BITS + 1, DOUBLINGS_PER_LEVEL):
-        sizes = sizes.withColumn("slot", key_prefix(bits))
+        sizes = sizes.withColumn("slot", _key_prefix(bits))
         slots, found = measured(
             _shallowest_buckets(sizes, bits, capacity),
             depth="max(bucket.depth)",
+            shallowest="coalesce(min(bucket.depth), 0)",
             largest="max(bucket.n_bytes)",
             overfull="count(*) - count(bucket)",
         )
@@ -67,14 +84,15 @@ def build_directory(sizes: DataFrame, capacity: int) -> Directory:
             depth = found["depth"] or 0
             settled = slots.where("bucket IS NOT NULL").withColumn("slot", F.shiftrightunsigned("slot", bits - depth))
             levels[depth] = materialize(settled.distinct())
+            depths.append(found["shallowest"])
             largest = max(largest, found["largest"] or 0)
         if not found["overfull"]:
             break
         sizes = lookup(sizes, slots.where("bucket IS NULL").select("slot"), ["slot"], "inner")
-    return Directory(levels, largest)
+    return Directory(levels, min(depths), largest)
 
 
-def key_prefix(bits: int) -> Column:
+def _key_prefix(bits: int) -> Column:
     """The leading `bits` bits of `key`."""
     return F.shiftrightunsigned("key", KEY_BITS - bits) if bits else F.col("key").bitwiseAND(0)
 

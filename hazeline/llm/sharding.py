@@ -37,17 +37,15 @@ def shard(docs: DataFrame, max_bytes: int = SHARD_BYTES, *, key: str = "doc_id",
     if directory.largest_bucket > max_bytes:
         totals = sizes.groupBy("key").agg(F.expr(f"count(*) > 1 AND sum(n_bytes) > {max_bytes} AS heavy"))
         rows = split_heavy_keys(rows, totals.where("heavy"))
-        sizes = materialize(rows.select("key", "n_bytes"))
-        directory = build_directory(sizes, max_bytes)
-    placed = directory.place(rows, sizes).selectExpr(
+        directory = build_directory(materialize(rows.select("key", "n_bytes")), max_bytes)
+    placed = directory.deal(rows).selectExpr(
         "row",
         "arrival",
         "concat('s', lpad(bin(bucket.prefix), bucket.depth, '0')) AS shard",
         "bucket.depth AS shard_depth",
         "bucket.n_bytes AS shard_bytes",
     )
-    gathered = placed.repartition("shard").sortWithinPartitions("shard", "arrival")
-    return unpacked(gathered, "shard", "shard_depth", "shard_bytes")
+    return unpacked(placed.sortWithinPartitions("shard", "arrival"), "shard", "shard_depth", "shard_bytes")
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.extendible import build_directory
 from hazeline.llm.sharding import shard, write_shards
+from hazeline.sources.tables import read_table
 from tests.builders import frame, tuples
 from tests.llm.corpora import ODD_ROWS, documents, in_order, physical_plan, prose, with_clashing_columns
 
@@ -43,7 +44,7 @@ def test_shards_are_those_of_splitting_one_bit_at_a_time(spark, limit):
 def test_keys_that_differ_in_the_last_bit_are_parted_without_deepening_the_rest(spark, no_broadcast):
     sizes = frame(spark, "key bigint, n_bytes int", [(-1, 8), (-2, 8), (5, 8)])
     directory = build_directory(sizes, 10)
-    assert tuples(directory.place(sizes, sizes), "key", "bucket.depth") == [(-2, 64), (-1, 64), (5, 1)]
+    assert tuples(directory.deal(sizes), "key", "bucket.depth") == [(-2, 64), (-1, 64), (5, 1)]
     assert directory.slots().count() == 3
 
 
@@ -72,10 +73,16 @@ def test_files_round_trip_with_one_for_each_shard_in_the_order_of_the_input(spar
     assert ids == sorted(ids, reverse=True)
 
 
+def test_a_join_of_stored_tables_can_be_sharded(spark, small_dir):
+    labelled = read_table(spark, small_dir, "documents").join(read_table(spark, small_dir, "labels"), "doc_id")
+    assert shard(labelled).count() == labelled.count()
+
+
 def test_an_empty_table_has_no_shards(spark, tmp_path):
     assert write_shards(shard(documents(spark, [])), str(tmp_path / "out")).count() == 0
 
 
-def test_no_python_runs_in_the_tasks(spark):
-    plan = physical_plan(shard(documents(spark, ROWS), 4000))
+def test_texts_are_shuffled_once_and_no_python_runs_in_the_tasks(spark, no_broadcast):
+    plan = physical_plan(shard(documents(spark, ROWS), 250))
+    assert plan.count("ShuffledHashJoin") > 1 and "ENSURE_REQUIREMENTS" not in plan
     assert not any(word in plan for word in ("Python", "Pandas", "MapInArrow", "Cartesian", "NestedLoop"))
