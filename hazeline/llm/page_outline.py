@@ -40,8 +40,11 @@ _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE) for tag in R
 # Eight digits are beyond Unicode already, and thousands are more than Python converts.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-# A parent inherits this much of a child's score, so it wins only if it joins several children with text.
-INHERITED_SHARE = 0.7
+# A parent inherits this much of a child's score, so it wins only if it joins children of similar weight.
+INHERITED_SHARE = 0.55
+# A container that calls itself the article counts this many times.
+DECLARED_WEIGHT = 2
+_DECLARED = re.compile(r"(?<![a-z])(?:article|entry|post|story)(?![a-z])")
 # A container inside the article is a menu if links make up more than this much of its text.
 MENU_LINK_SHARE = 0.7
 
@@ -83,10 +86,12 @@ class PageOutline:
         score = {container: max(container.chars - 2.0 * container.link_chars, 0) for container in self.containers}
         prose = dict(score)
         for container in reversed(self.containers[1:]):
-            if container.step.partition(".")[0] == "article":
-                score[container] = prose[container]
             score[container.parent] += INHERITED_SHARE * score[container]
             prose[container.parent] += prose[container]
+            if container.step.partition(".")[0] == "article":
+                score[container] = prose[container]
+            if _DECLARED.search(container.step):
+                score[container] *= DECLARED_WEIGHT
         best = max(self.containers, key=score.get)
         steps, container = [], best
         while container:

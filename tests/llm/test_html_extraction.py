@@ -33,6 +33,8 @@ def templated(number, story, talk):
         (f'<form><div class="menu">a</div><main>{STORY}</main></form>', STORY),
         (f'<div><div class="a">{STORY}</div><div class="b">{MORE}</div></div><div id="c">x</div>', f"{STORY}\n{MORE}"),
         (f'<div>{STORY}<ul><li>one<li>two</ul><ol><li><a href="/">elsewhere</a></ol></div>', f"{STORY}\none\ntwo"),
+        (f'<div><div class="a">{STORY}</div><div class="b">{MORE[:100]}</div></div>', STORY),
+        (f'<div><article>{STORY}</article><div class="b">{MORE} {MORE[:50]}</div></div>', STORY),
         ("</div></b><![odd]><p>kept</span> too", "kept too"),
         ('<P title="a>b" CLASS=x>1 < 2 <svg/>and<br/>3<DIV CLASS=Ad>no</DIV>', "1 < 2 and\n3"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
