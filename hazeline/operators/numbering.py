@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.operators.joins import lookup
-from hazeline.runtime.scratch import materialize
+from hazeline.runtime.scratch import materialize, measured
 from hazeline.runtime.sizing import useful_partitions
 
 # monotonically_increasing_id() keeps a row's position within its partition in the low 33 bits.
@@ -31,7 +31,7 @@ class Numbered(NamedTuple):
 
 def number_rows(ordered: DataFrame, name: str, after: int = 0) -> Numbered:
     """Number the rows of a sorted DataFrame `after` + 1, `after` + 2, ... in a new column `name`."""
-    ranges = materialize(ordered.selectExpr("*", "spark_partition_id() AS _range", f"{_PLACE_IN_PARTITION} AS {name}"))
+    ranges = ordered.selectExpr("*", "spark_partition_id() AS _range", f"{_PLACE_IN_PARTITION} AS {name}")
     return _shift_ranges(ranges, name, "count(*)", after)
 
 
@@ -64,7 +64,7 @@ def running_total(rows: DataFrame, order: list[str], weight: str, name: str, sta
     """Add `name`: `start` plus the integer `weight` of all earlier rows. `order` must identify a row."""
     within_range = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     n_ranges = useful_partitions(rows)
-    ranges = materialize(
+    ranges = (
         rows.repartitionByRange(n_ranges, *order)
         .withColumn("_range", F.spark_partition_id())
         # Left to hash the range ids, the window would put several ranges in one task and none in others.
@@ -75,7 +75,8 @@ def running_total(rows: DataFrame, order: list[str], weight: str, name: str, sta
 
 
 def _shift_ranges(ranges: DataFrame, name: str, size: str, start: int) -> Numbered:
-    sizes = dict(ranges.groupBy("_range").agg(F.expr(size)).collect())
+    ranges, found = measured(ranges, total=f"coalesce({size}, 0)", several="max(_range) > 0")
+    sizes = dict(ranges.groupBy("_range").agg(F.expr(size)).collect()) if found["several"] else {0: found["total"]}
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=-1) + 1)), initial=start))
     if len(offsets) <= MAX_INLINE_OFFSETS:
         shift = f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]"
