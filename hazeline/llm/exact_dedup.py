@@ -9,7 +9,6 @@ Pages are never rewritten. A later batch fetches the chains of its own keys and
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hazeline.llm.extendible import KEY_BITS, build_directory
 from hazeline.llm.rows import column, text_or_empty
@@ -22,10 +21,6 @@ BUCKET_BYTES = 2 << 20
 HOT_KEY_PIECES = 64
 # What a row costs beside its text, so that a flood of empty texts counts too.
 ROW_OVERHEAD_BYTES = 64
-ENTRY = (
-    "depth int, prefix bigint, key bigint, link int, chain_length bigint, bytes binary, n_bytes int, "
-    "text_sha256 string, keep_id bigint, group_size bigint, kept_before boolean, batch int"
-)
 
 
 class ExactDedupIndex:
@@ -58,25 +53,29 @@ class ExactDedupIndex:
         return _mark_kept(_find_entries(rows, keys, entries))
 
     def _insert(self, rows: DataFrame, keys: DataFrame) -> None:
-        stored = self.store.read("entries", StructType.fromDDL(ENTRY))
         one_copy = F.max("n_bytes").alias("n_bytes")
         hot = F.expr(f"count(*) > 1 AND sum(n_bytes + {ROW_OVERHEAD_BYTES}L) > {self.bucket_bytes} AS hot")
-        arriving = materialize(keys.groupBy("key").agg(one_copy, hot))
-        sizes = arriving.drop("hot").union(stored.select("key", "n_bytes")).groupBy("key").agg(one_copy)
-        directory = build_directory(sizes if "entries" in self.store else arriving, self.bucket_bytes)
-        # An entry's id and size only grow, so the largest are the latest.
-        chains = (
-            stored.join(arriving, "key", "left_semi")
-            .groupBy("key", "link")
-            .agg(*(F.max(name).alias(name) for name in ("bytes", "keep_id", "group_size")))
-            .withColumn("earlier_id", F.col("keep_id"))
-        )
-        arrivals = _merge_hot_copies(rows.selectExpr("key", "bytes", "doc_id AS keep_id", "1L AS group_size"), arriving)
-        owned = directory.deal(arrivals.unionByName(chains, allowMissingColumns=True))
-        entries = _chain(owned).withColumn("batch", F.lit(self.store.version + 1))
+        sizes = arriving = materialize(keys.groupBy("key").agg(one_copy, hot))
+        texts = _merge_hot_copies(rows.selectExpr("key", "bytes", "doc_id AS keep_id", "1L AS group_size"), arriving)
+        texts = texts.selectExpr("*", "int(NULL) AS link", "bigint(NULL) AS earlier_id")
+        if "entries" in self.store:
+            stored = self.store.read("entries")
+            sizes = arriving.drop("hot").union(stored.select("key", "n_bytes")).groupBy("key").agg(one_copy)
+            texts = texts.unionByName(_stored_chains(stored, arriving))
+        directory = build_directory(sizes, self.bucket_bytes)
+        entries = _chain(directory.deal(texts)).withColumn("batch", F.lit(self.store.version + 1))
         self.store.commit(Changes({"entries": entries}, {"directory": directory.slots()}, {"key_bits": self.key_bits}))
 
 
+def _stored_chains(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The latest state of the chains that a batch touches. Keys are matched first, so that few texts need to move."""
+    touched = materialize(arriving.select("key").join(stored.select("key"), "key", "left_semi"))
+    # An entry's id and size only grow, so the largest are the latest.
+    latest = (F.max(name).alias(name) for name in ("bytes", "keep_id", "group_size"))
+    chains = stored.join(touched, "key", "left_semi").groupBy("key", "link").agg(*latest)
+    return chains.withColumn("earlier_id", F.col("keep_id"))
+
+
 def _merge_hot_copies(arrivals: DataFrame, arriving: DataFrame) -> DataFrame:
     """Merge the equal texts of `hot` keys where they are read, then in a few tasks, and only then in one."""
     hot_keys, found = measured(arriving.where("hot").select("key", "hot"), keys="count(*)")
