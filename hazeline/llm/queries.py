@@ -12,9 +12,8 @@ from hazeline.llm.curriculum import plan_curriculum, training_order, word_count
 from hazeline.llm.decontamination import find_overlap
 from hazeline.llm.exact_dedup import ExactDedupIndex
 from hazeline.llm.html_extraction import extract_main_text
-from hazeline.llm.rows import text_or_empty
 from hazeline.llm.secret_scan import BASE_RULES, BlobLedger
-from hazeline.llm.sharding import shard, write_shards
+from hazeline.llm.sharding import shard, text_bytes, write_shards
 from hazeline.llm.simhash import near_duplicate_groups
 from hazeline.llm.suffix_tree import train_suffix_tree
 from hazeline.llm.toxicity import ToxicityFilter, fit_toxicity_filter
@@ -61,8 +60,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards, and report from those files where each document lies."""
     stored = write_shards(shard(read_table(spark, data_dir, "documents")), output_folder(spark, "shards"))
-    n_bytes = F.octet_length(text_or_empty("text")).cast("bigint")
-    return stored.select("doc_id", n_bytes.alias("n_bytes"), "shard", "shard_depth", "shard_bytes")
+    return stored.select("doc_id", text_bytes().alias("n_bytes"), "shard", "shard_depth", "shard_bytes")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,20 +15,25 @@ from hazeline.runtime.scratch import materialize
 SHARD_BYTES = 16 << 20
 
 
+def text_bytes(text: str = "text") -> Column:
+    """A text's UTF-8 bytes. A null or empty one counts as one, so that no shard has unboundedly many rows."""
+    return F.greatest(F.octet_length(text_or_empty(text)), F.lit(1)).cast("bigint")
+
+
 def shard(docs: DataFrame, max_bytes: int = SHARD_BYTES, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row of `docs` with its `shard`, gathered shard by shard and otherwise in the order of the input.
 
-    Also added are `shard_depth`, the number of hash bits in the shard's name, and `shard_bytes`, the UTF-8 bytes of
-    text in it. The three replace input columns of those names; all others pass through.
+    Also added are `shard_depth`, the number of hash bits in the shard's name, and `shard_bytes`, the total of its
+    `text_bytes`. The three replace input columns of those names; all others pass through.
 
-    No shard exceeds `max_bytes`, except that a longer text stays whole and alone in its shard. A null or empty text
-    weighs nothing. Repeated rows all stay. Rows with the same `key`, null included, share a shard unless together they
-    exceed the limit, and are then spread like different keys. An empty table gives no shards.
+    No shard exceeds `max_bytes`, except that a longer text stays whole and alone in its shard. Null and empty
+    texts and repeated rows all stay. Rows with the same `key`, null included, share a shard unless together they exceed
+    the limit, and are then spread like different keys. An empty table gives no shards.
     """
     rows = packed(
         docs,
         key=F.xxhash64(column(key)),
-        n_bytes=F.octet_length(text_or_empty(text)),
+        n_bytes=text_bytes(text),
         content=content_hash(docs),
         arrival=_input_order(docs),
     )

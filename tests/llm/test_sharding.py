@@ -13,7 +13,7 @@ ROWS = [(number, prose(number, 5 + number % 40), "en", "web") for number in rang
 
 
 def n_bytes(text):
-    return len((text or "").encode())
+    return max(len((text or "").encode()), 1)
 
 
 def split_one_bit_at_a_time(sizes, capacity, prefix=""):
@@ -61,6 +61,11 @@ def test_odd_rows_and_a_much_repeated_row_all_stay_within_the_limit(spark, no_br
     assert set(tuples(sharded, "key", "`a.b`")) == {("mine", "mine")} and sharded.columns.count("shard") == 1
 
 
+def test_a_flood_of_empty_rows_without_an_id_is_spread_too(spark):
+    sizes = tuples(shard(documents(spark, [(None,)] * 500), 100).groupBy("shard").count(), "count")
+    assert sum(size for (size,) in sizes) == 500 and max(sizes) <= (100,)
+
+
 def test_files_round_trip_with_one_for_each_shard_in_the_order_of_the_input(spark, tmp_path):
     documents(spark, ROWS).repartitionByRange(5, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id")).write.parquet(
         str(tmp_path / "in")
