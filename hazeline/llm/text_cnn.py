@@ -6,6 +6,7 @@ text, each keeps its strongest response, and a logistic unit weighs those. Its w
 padding cannot dilute a passage, and the empty text has the lowest score of all.
 """
 
+import io
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -55,6 +56,15 @@ class Network(NamedTuple):
     def width(self) -> int:
         return self.filters.shape[1] // (HASHES_PER_WORD * self.embeddings.shape[1])
 
+    def to_bytes(self) -> bytes:
+        """A compressed `.npz` archive."""
+        np.savez_compressed(archive := io.BytesIO(), **self._asdict())
+        return archive.getvalue()
+
+
+def network_from_bytes(archive: bytes) -> Network:
+    return Network(**np.load(io.BytesIO(archive)))
+
 
 def predict(network: Network, texts: pa.Array) -> np.ndarray:
     """The probability of the positive class for each whole text."""

@@ -1,10 +1,12 @@
 """Score documents for toxicity with a convolutional network, and reject them by their language's threshold.
 
-The network is fitted on a bounded sample of the labelled documents and sees nothing but text. The thresholds are then
-calibrated in Spark on all labelled documents. Scoring and filtering are a projection, so no text is shuffled.
+One task fits the network on a bounded sample of the labelled documents; it sees nothing but text. The thresholds are
+then calibrated on all labelled documents. Scoring and filtering are a projection, so no text is shuffled.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.llm.rows import column, packed, text_or_empty, unpacked
-from hazeline.llm.text_cnn import Network, NetworkSettings, predict, train
+from hazeline.llm.text_cnn import NetworkSettings, network_from_bytes, predict, train
 from hazeline.operators.joins import lookup
 from hazeline.runtime.scratch import materialize
 from hazeline.runtime.sizing import fits_broadcast
@@ -38,7 +40,7 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityFilter:
-    """The broadcast parameters of a network, and the `threshold` of each calibrated `lang`."""
+    """A network as a broadcast archive of its parameters, and the `threshold` of each calibrated `lang`."""
 
     parameters: Broadcast
     thresholds: DataFrame
@@ -86,9 +88,10 @@ def fit_toxicity_filter(
     rows = docs.select(
         column(key).alias("doc_id"), column(lang).cast("string").alias("lang"), text_or_empty(text).alias("text")
     )
-    sample = _training_sample(rows, marks, settings)
-    network = train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings.network)
-    parameters = docs.sparkSession.sparkContext.broadcast(tuple(network))
+    sample = _training_sample(rows, marks, settings).repartition(1)
+    fitted = sample.mapInArrow(partial(_fit_network, settings=settings.network), "archive binary").collect()
+    archive = fitted[0].archive if fitted else train(pa.array([]), np.array([]), settings.network).to_bytes()
+    parameters = docs.sparkSession.sparkContext.broadcast(archive)
     scored = _labelled(rows, marks, lang=F.col("lang"), score=_score(parameters, F.col("text")))
     thresholds = calibrate_thresholds(scored, settings.default_threshold, settings.min_calibration_texts)
     return ToxicityFilter(parameters, materialize(thresholds), settings.default_threshold)
@@ -121,7 +124,7 @@ def _labelled(rows: DataFrame, marks: DataFrame, **derived: Column) -> DataFrame
     return lookup(rows.select("doc_id", *columns), marks, ["doc_id"], "inner", probe=rows)
 
 
-def _training_sample(rows: DataFrame, marks: DataFrame, settings: ToxicitySettings) -> pa.Table:
+def _training_sample(rows: DataFrame, marks: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """The distinct texts of each class with the lowest hashes. They are chosen by size before any is fetched."""
     digest = F.xxhash64("text")
     described = _labelled(rows, marks, digest=digest, n_bytes=F.octet_length("text"))
@@ -130,18 +133,25 @@ def _training_sample(rows: DataFrame, marks: DataFrame, settings: ToxicitySettin
         .groupBy("digest", "n_bytes")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     )
-    chosen = []
-    for toxic in (0, 1):
-        lowest = texts.where(F.col("toxic") == toxic).orderBy("digest").limit(settings.sample_texts).toArrow()
-        chosen.append(lowest.filter(np.cumsum(lowest["n_bytes"].to_numpy()) <= settings.sample_bytes))
-    wanted = F.broadcast(rows.sparkSession.createDataFrame(pa.concat_tables(chosen), texts.schema))
-    fetched = rows.withColumn("digest", digest).join(wanted, ["doc_id", "digest"]).dropDuplicates(["digest"])
-    return fetched.select("digest", F.make_valid_utf8("text").alias("text"), "toxic").toArrow().sort_by("digest")
+    clean, toxic = (texts.where(F.col("toxic") == n).orderBy("digest").limit(settings.sample_texts) for n in (0, 1))
+    so_far = F.sum("n_bytes").over(Window.partitionBy("toxic").orderBy("digest"))
+    chosen = clean.union(toxic).withColumn("so_far", so_far).where(F.col("so_far") <= settings.sample_bytes)
+    fetched = rows.withColumn("digest", digest).join(F.broadcast(chosen), ["doc_id", "digest"])
+    return fetched.dropDuplicates(["digest"]).select("digest", F.make_valid_utf8("text").alias("text"), "toxic")
+
+
+def _fit_network(batches: Iterator[pa.RecordBatch], settings: NetworkSettings) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        sample = pa.Table.from_batches(batches).sort_by("digest")
+        network = train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
+        yield pa.record_batch({"archive": [network.to_bytes()]})
 
 
 def _score(parameters: Broadcast, text: Column) -> Column:
     @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(predict(Network(*parameters.value), texts))
+    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        network = network_from_bytes(parameters.value)
+        for texts in batches:
+            yield pa.array(predict(network, texts))
 
     return toxicity(F.make_valid_utf8(text))
