@@ -58,7 +58,8 @@ class ToxicityFilter:
 
     def drop_rejected(self, docs: DataFrame, *, text: str = "text", lang: str = "lang") -> DataFrame:
         """The rows that `judge` does not reject, with all their columns unchanged."""
-        return unpacked(self._judged(docs, text, lang).where("NOT rejected"))
+        # From a plain negation, the optimizer would infer a test for null that scores each text a second time.
+        return unpacked(self._judged(docs, text, lang).where("NOT coalesce(rejected, false)"))
 
     def _judged(self, docs: DataFrame, text: str, lang: str) -> DataFrame:
         rows = packed(docs, lang=column(lang).cast("string"), score=_score(self.parameters, text_or_empty(text)))

@@ -9,7 +9,16 @@ from hazeline.llm.text_cnn import WORDS_AT_ONCE, NetworkSettings, hashed_words,
 from hazeline.llm.toxicity import ToxicitySettings, calibrate_thresholds, fit_toxicity_filter
 from hazeline.sources.tables import read_table
 from tests.builders import frame, settings, tuples
-from tests.llm.corpora import INSULTS, ODD_ROWS, documents, in_order, insulting, prose, with_clashing_columns
+from tests.llm.corpora import (
+    INSULTS,
+    ODD_ROWS,
+    documents,
+    in_order,
+    insulting,
+    physical_plan,
+    prose,
+    with_clashing_columns,
+)
 
 LABEL = "doc_id bigint, toxic int"
 NETWORK = NetworkSettings(hash_buckets=1 << 14, steps=80)
@@ -35,6 +44,7 @@ def test_odd_rows_stay_and_an_insult_at_the_end_of_a_long_text_is_found(spark, m
     toxic = [(1, f"{prose(7, 150_000)} “{INSULTS[0].upper()}” {INSULTS[1]}!", None, None), (None, insulting(900))]
     docs = with_clashing_columns(documents(spark, ODD_ROWS + toxic))
     kept = model.drop_rejected(docs)
+    assert physical_plan(kept).count("ArrowEvalPython") == 1
     assert kept.columns == docs.columns and tuples(kept, "doc_id", "text", "lang", "source") == in_order(ODD_ROWS)
     scores = dict(tuples(model.judge(docs), "text", "score"))
     assert 0 < scores[None] == scores[""] == min(scores.values()) and max(scores.values()) <= 1
