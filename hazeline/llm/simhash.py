@@ -76,8 +76,9 @@ def drop_near_duplicates(
     The smallest id stays, and a null id only if the group has no other. Among rows of that id a hash of their values
     decides, and of identical rows one stays.
     """
-    identity = ["doc_id", "content"]
     rows = packed(docs, doc_id=column(key), content=content_hash(docs), text=text_or_empty(text))
+    ids_are_unique = rows.groupBy("doc_id").count().where("count > 1").isEmpty()
+    identity = ["doc_id"] if ids_are_unique else ["doc_id", "content"]
     prints = materialize(rows.select(*identity, fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     rank = F.struct(F.col("doc_id").isNull().alias("nameless"), *identity)
     grouped = lookup(prints, _group_leaders(prints, rank, max_distance, BLOCK_SIZE), ["fingerprint"], "inner")

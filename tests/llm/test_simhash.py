@@ -71,5 +71,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert tuples(kept, "doc_id", "text", "lang", "source") == in_order(rows[n] for n in (0, 4, 6, 8, 9, 10, 11, 12))
 
 
+def test_with_unique_ids_the_smallest_of_each_group_stays(spark, no_broadcast):
+    rows = [(3, prose(1)), (2, prose(1)), (None, prose(1)), (4, prose(2))]
+    assert tuples(drop_near_duplicates(documents(spark, rows)), "doc_id") == [(2,), (4,)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
