@@ -36,7 +36,8 @@ class NetworkSettings:
     filter_widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     steps: int = 200
-    texts_per_step: int = 32
+    negatives_per_step: int = 24
+    positives_per_step: int = 8
     learning_rate: float = 0.02
     embedding_rate: float = 0.05
     word_dropout: float = 0.2
@@ -81,7 +82,7 @@ def predict(network: Network, texts: pa.Array) -> np.ndarray:
 
 
 def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Network:
-    """Fit by backpropagation on batches with as many texts of each class. With one class, that is every answer."""
+    """Fit by backpropagation on batches with a fixed share of each class. With one class, that is every answer."""
     random = np.random.default_rng(settings.seed)
     network, reach = _initial_network(settings, random)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
@@ -92,10 +93,10 @@ def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Net
         words, counts = hashed_words(texts[some], settings.hash_buckets)
         examples += np.split(words, np.cumsum(counts)[:-1])
     network.embeddings[:, 0], without_itself = _log_count_ratios(examples, labels, settings.hash_buckets)
-    dense = network[1:]
+    dense, per_step = network[1:], (settings.negatives_per_step, settings.positives_per_step)
     means, squares = [np.zeros_like(values) for values in dense], [np.zeros_like(values) for values in dense]
     for step in range(1, settings.steps + 1):
-        chosen = np.concatenate([random.choice(members, settings.texts_per_step // 2) for members in classes])
+        chosen = np.concatenate(list(map(random.choice, classes, per_step)))
         totals = [np.zeros_like(values) for values in dense]
         for index in chosen:
             words = examples[index][random.random(len(examples[index])) >= settings.word_dropout]
