@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 # Predictors whose correlation matrix has a smaller eigenvalue are linearly dependent, up to rounding.
 RANK_TOLERANCE = 1e-10
-# Running means lose digits on a column that lies more than this many deviations from zero.
-FAR_FROM_ZERO = 1e4
+# Sums of products lose over four digits on a column that lies more than this many deviations from zero.
+FAR_FROM_ZERO = 100
 
 
 @dataclass(frozen=True)
@@ -50,27 +50,28 @@ class Moments:
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments over the rows that have all the `columns`, and no others. Only aggregated rows are collected.
 
-    That takes one pass, and a second one around the means if a column lies far from zero.
+    That takes one pass, and a second one around the means if a column lies far from zero. Plain sums stay inside code
+    generation, which the buffers of some dozen `covar_pop` would not.
     """
     kept = rows.dropna(subset=list(columns))
-    first = _one_pass(kept, columns)
-    if not (np.abs(first.means) > FAR_FROM_ZERO * first.deviations())[first.deviations() > 0].any():
+    first, varies = _one_pass(kept, columns, np.zeros(len(columns)))
+    if (np.abs(first.means) <= FAR_FROM_ZERO * first.deviations())[varies].all():
         return first
-    centers = np.nan_to_num(first.means).tolist()
-    centered = [f"({name} - {center!r}D)" for name, center in zip(columns, centers, strict=True)]
-    return Moments(first.n_rows, first.means, _one_pass(kept, centered).covariance)
+    return _one_pass(kept, columns, np.nan_to_num(first.means))[0]
 
 
-def _one_pass(rows: DataFrame, columns: Sequence[str]) -> Moments:
+def _one_pass(rows: DataFrame, columns: Sequence[str], centers: np.ndarray) -> tuple[Moments, np.ndarray]:
+    """The moments, from sums around `centers`, and which columns are not constant."""
+    centered = [f"({name} - {center!r}D)" for name, center in zip(columns, centers.tolist(), strict=True)]
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    n_rows, varies, means, covariances = rows.selectExpr(
+    n_rows, varies, offsets, products = rows.selectExpr(
         "count(*)",
         f"array({', '.join(f'min({name}) < max({name})' for name in columns)})",
-        f"array({', '.join(f'avg({name})' for name in columns)})",
-        f"array({', '.join(f'covar_pop({columns[i]}, {columns[j]})' for i, j in pairs)})",
+        f"array({', '.join(f'try_divide(sum({value}), count(*))' for value in centered)})",
+        f"array({', '.join(f'sum({centered[i]} * {centered[j]})' for i, j in pairs)})",
     ).first()
     matrix = np.zeros((len(columns), len(columns)))
-    for (i, j), covariance in zip(pairs, covariances, strict=True):
+    for (i, j), product in zip(pairs, products, strict=True):
         if varies[i] and varies[j]:
-            matrix[i, j] = matrix[j, i] = covariance
-    return Moments(n_rows, np.array(means, dtype=float), matrix)
+            matrix[i, j] = matrix[j, i] = product / n_rows - offsets[i] * offsets[j]
+    return Moments(n_rows, centers + np.array(offsets, dtype=float), matrix), np.array(varies, dtype=bool)
