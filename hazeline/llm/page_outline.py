@@ -14,6 +14,7 @@ UNSEEN = frozenset("button object select svg template".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 OPTIONAL_END = frozenset("dd dt li td th tr".split())
+LISTINGS = frozenset("code pre".split())
 BLOCKS = CONTAINERS | HEADINGS | FURNITURE | OPTIONAL_END
 BLOCKS |= frozenset("address blockquote br caption details dl fieldset figcaption figure hr p pre summary".split())
 
@@ -36,6 +37,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*"?|'[^']*'?|\S*))?""")
+_UNQUOTED_LAST_VALUE = re.compile(r"""=\s*+[^\s"'=]*+\Z""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE) for tag in RAW_TEXT}
 # Eight digits are beyond Unicode already, and thousands are more than Python converts.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -47,6 +49,8 @@ DECLARED_WEIGHT = 2
 _DECLARED = re.compile(r"(?<![a-z])(?:article|entry|post|story)(?![a-z])")
 # A container inside the article is a menu if links make up more than this much of its text.
 MENU_LINK_SHARE = 0.7
+# With fewer characters than this outside its furniture, a page may have its article in an element named like furniture.
+BARE_PAGE_CHARS = 100
 
 
 @dataclass(eq=False)
@@ -67,19 +71,19 @@ class _Element(NamedTuple):
     link: bool = False
     # The tag of the outermost element that keeps this one's text out.
     excluded_by: str = ""
+    # Where its start tag ends in the page.
+    offset: int = 0
 
 
 class PageOutline:
     """Tolerates unclosed and stray tags, and needs no recursion however deeply the page nests."""
 
     def __init__(self, html: str):
-        self.containers = [Container("body")]
-        self.blocks: list[tuple[Container, str, str]] = []
-        self._open = [_Element("", self.containers[0])]
-        self._open_tags: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._holder = self._open[0]
-        self._read(html)
+        self._read(html, frozenset())
+        headless = all(block != "h1" for _, block, _ in self.blocks)
+        if headless and self._around_headline and sum(box.chars for box in self.containers) < BARE_PAGE_CHARS:
+            # A name such as "sidebar-left" or "comments-open" has hidden the whole article.
+            self._read(html, self._around_headline)
 
     def best_path(self) -> str | None:
         """The path whose containers hold the most prose most directly, or None if the page has none."""
@@ -117,12 +121,20 @@ class PageOutline:
             chosen.insert(0, chosen[0] - 1)
         return "\n".join(self.blocks[place][2] for place in chosen)
 
-    def _read(self, html: str) -> None:
+    def _read(self, html: str, wrappers: frozenset[int]) -> None:
+        """Outline the page. The elements at the offsets `wrappers` are not judged by their names."""
+        self.containers = [Container("body")]
+        self.blocks: list[tuple[Container, str, str]] = []
+        self._open = [_Element("", self.containers[0])]
+        self._open_tags: Counter[str] = Counter()
+        self._pieces: list[str] = []
+        self._holder = self._open[0]
+        self._wrappers, self._around_headline = wrappers, frozenset()
         place = 0
         while markup := _MARKUP.search(html, place):
             self._add_text(html[place : markup.start()])
             place, tag = markup.end(), (markup["tag"] or "").lower()
-            closes_itself = markup[0].endswith("/>")
+            closes_itself = markup[0].endswith("/>") and not _UNQUOTED_LAST_VALUE.search(markup["attributes"] or "")
             if markup["end"]:
                 self._end_tag(tag)
             elif tag in RAW_TEXT and not closes_itself:
@@ -130,22 +142,24 @@ class PageOutline:
                 place = raw_end.start() if raw_end else len(html)
             elif tag:
                 pairs = _ATTRIBUTE.findall(markup["attributes"])
-                self._start_tag(tag, {name.lower(): value.strip("\"'") for name, value in pairs})
+                self._start_tag(tag, {name.lower(): value.strip("\"'") for name, value in pairs}, place)
                 if closes_itself:
                     self._end_tag(tag)
         self._add_text(html[place:])
         self._end_block()
 
-    def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
+    def _start_tag(self, tag: str, attributes: dict[str, str], offset: int) -> None:
         if tag in BLOCKS:
             self._end_block()
             if tag != "br" and (self._open[-1].block == "p" or self._open[-1].block == tag in OPTIONAL_END):
                 self._close(self._open[-1].block)
         if tag in VOID or tag in ("html", "head", "body"):
             return
-        _, container, block, link, excluded_by = self._open[-1]
-        if tag in UNSEEN or (not excluded_by and _is_furniture(tag, attributes)):
+        _, container, block, link, excluded_by, _ = self._open[-1]
+        if tag in UNSEEN or (not excluded_by and self._is_furniture(tag, attributes, offset)):
             excluded_by = tag
+        if tag == "h1" and self._open_tags["article"] and not self._around_headline:
+            self._around_headline = frozenset(element.offset for element in self._open)
         headline = tag in HEADINGS and excluded_by == "header" and self._open_tags["article"]
         # Some sites wrap the whole page in a form or in a class that names its furniture.
         wrapped = (tag == "main" and excluded_by not in UNSEEN) or (tag == "article" and excluded_by == "form")
@@ -158,9 +172,21 @@ class PageOutline:
                 self.containers.append(container.children[step])
             container = container.children[step]
         link = link or tag == "a" and "href" in attributes
-        self._open.append(_Element(tag, container, tag if tag in BLOCKS else block, link, excluded_by))
+        self._open.append(_Element(tag, container, tag if tag in BLOCKS else block, link, excluded_by, offset))
         self._open_tags[tag] += 1
 
+    def _is_furniture(self, tag: str, attributes: dict[str, str], offset: int) -> bool:
+        if tag in FURNITURE or not attributes:
+            return tag in FURNITURE
+        if "hidden" in attributes or _HIDDEN.search(attributes.get("style", "")):
+            return True
+        # In a listing, classes name the syntax. In a heading, an id repeats the heading's own words.
+        if offset in self._wrappers or any(self._open_tags[listing] for listing in LISTINGS):
+            return False
+        telling = ("class", "role") if tag in HEADINGS or self._open[-1].block in HEADINGS else ("class", "id", "role")
+        names = _DESCRIPTIVE.sub("", " ".join(attributes.get(name, "") for name in telling))
+        return not FURNITURE_NAMES.isdisjoint(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names))
+
     def _end_tag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_block()
@@ -188,15 +214,6 @@ class PageOutline:
         self._pieces.clear()
 
 
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in FURNITURE or not attributes:
-        return tag in FURNITURE
-    if "hidden" in attributes or _HIDDEN.search(attributes.get("style", "")):
-        return True
-    names = _DESCRIPTIVE.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-    return not FURNITURE_NAMES.isdisjoint(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names))
-
-
 def _path_step(tag: str, attributes: dict[str, str]) -> str:
     """The tag and its sorted classes, or its id, with numbers generalised so that `post-17` equals `post-204`."""
     names = _DESCRIPTIVE.sub("", attributes.get("class") or attributes.get("id", ""))

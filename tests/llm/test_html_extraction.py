@@ -37,6 +37,18 @@ def templated(number, story, talk):
         (f'<div><article>{STORY}</article><div class="b">{MORE} {MORE[:50]}</div></div>', STORY),
         ("</div></b><![odd]><p>kept</span> too", "kept too"),
         ('<P title="a>b" CLASS=x>1 < 2 <svg/>and<br/>3<DIV CLASS=Ad>no</DIV>', "1 < 2 and\n3"),
+        ('<pre><code>x = 1 <span class="token comment"># one</span></code></pre>', "x = 1 # one"),
+        (f'<div><h2 id="related-work">Related</h2>{STORY}<h2 class="ad">buy</h2></div>', f"Related\n{STORY}"),
+        (f'<div><h2><span id="Social_life">Social life</span></h2>{STORY}</div>', f"Social life\n{STORY}"),
+        (f"<div>{STORY}<ul><li><a href=/home/>{MORE}</a></ul></div>", STORY),
+        (f'<article class="comments-open"><h1>Title</h1>{STORY}<p class="comment">{MORE}', f"Title\n{STORY}"),
+        (
+            f'<p>skip<div class="sidebar-left"><div class="sidebar">{MORE}</div><div id="nav-open"><article>'
+            f"<header><h1>Title</h1></header>{STORY}</article></div></div>",
+            f"Title\n{STORY}",
+        ),
+        (f'<div><h1>Title</h1>{STORY}</div><ol id="comments"><article><h1>Re</h1>{MORE * 3}', f"Title\n{STORY}"),
+        (f'<div>{STORY}</div><ol id="comments"><article><h1>Re</h1>{MORE * 3}', STORY),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
         pytest.param(f"&#{'9' * 5000}; &#{'0' * 5000}65;", "\ufffd A", id="long references"),
         *(pytest.param("kept" + start * 100_000, "kept", id=start) for start in ("<a ", "<!--", "<?", "<script>")),
