@@ -25,8 +25,15 @@ def particle_type(exponent: Column) -> Column:
 
 def particle_group(type_name: Column) -> Column:
     """'Fine', 'Coarse' or 'Other': the group under which dashboards show any spelling of a type."""
-    lowered = F.lower(type_name)
-    return F.when(lowered.contains("fine"), "Fine").when(lowered.contains("coarse"), "Coarse").otherwise("Other")
+    # The usual spellings need no pattern. Lower-casing would first cost each JVM seconds to build its case tables.
+    return (
+        F.when(type_name == "fine", "Fine")
+        .when(type_name == "coarse", "Coarse")
+        .when(type_name == "mixed", "Other")
+        .when(type_name.rlike("(?i)fine"), "Fine")
+        .when(type_name.rlike("(?i)coarse"), "Coarse")
+        .otherwise("Other")
+    )
 
 
 def spectral_band(wavelength: Column) -> Column:

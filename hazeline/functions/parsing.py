@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 MISSING_CODE = -999.0
 MISSING_TEXTS = ("-999", "-999.0")
 
-DECIMAL_LITERAL = r"^ *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+# Runs are never given back, so a long run of digits that is no number fails in linear time.
+DECIMAL_LITERAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 DAY_MONTH_YEAR = r"^[0-9]{1,2}:[0-9]{1,2}:(?!0000)[0-9]{4}\z"
 ISO_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -26,8 +27,8 @@ def is_measured(value: Column) -> Column:
 
 def number(text: Column) -> Column:
     """The measurement that a text holds, or null."""
-    value = decimal_literal(text)
-    return F.when(is_measured(value), value)
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_LITERAL) & is_measured(value), value)
 
 
 def text_or_null(text: Column) -> Column:

@@ -17,6 +17,7 @@ MAPPINGS = {
         "string",
         {"0.25": 0.25, " -3 ": -3.0, "+.5": 0.5, "2.": 2.0, "1.5E-2": 0.015, None: None} | dict.fromkeys(NOT_NUMBERS),
     ),
+    "number_of_a_million_digits": (parsing.number, "string", {"0" * 10**6 + "x": None, "0" * 10**6 + "7": 7.0}),
     "text": (parsing.text_or_null, "string", {"-999": None, "-999.0": None, "-999.00": "-999.00", " ": " ", "": ""}),
     "day_month_year": (
         parsing.day_month_year,
@@ -38,6 +39,11 @@ MAPPINGS = {
         "string",
         {"fine-mode": "Fine", "COARSE": "Coarse", "coarse or fine": "Fine", "mixed": "Other", None: "Other"},
     ),
+    "particle_group_spellings": (
+        labels.particle_group,
+        "string",
+        {"fine": "Fine", "coarse": "Coarse", "very\nFiNe": "Fine", "FİNE": "Other", "coarſe": "Other", "": "Other"},
+    ),
     "spectral_band": (labels.spectral_band, "double", {399: "UV", 400: "VIS", 700: "VIS", 701: "NIR", None: None}),
     "sensitive_aerosol": (
         labels.sensitive_aerosol,
