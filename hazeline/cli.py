@@ -37,6 +37,8 @@ from hazeline.streaming.sample import TARGET_ROWS, sample_fine_topic
 
 # At most this much of a weather API's answers is lost in a crash.
 CACHE_COMMIT_SECONDS = 900
+# Readers, mirrors and trackers may lag this many commits before what they need is listed as unused.
+KEEP_COMMITS = 100
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -140,6 +142,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact(warehouse.read_existing(warehouse), warehouse).show()
 
 
+def list_unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a warehouse, state or dashboard that its recent commits no longer need."""
+    for folder in _loaded_warehouse(spark, args).unused_folders(args.keep_commits):
+        print(folder)
+
+
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Check the whole warehouse against the quality rules, and its foreign keys."""
     tables = star_tables(_loaded_warehouse(spark, args))
@@ -220,6 +228,7 @@ _ARGUMENTS = {
     "--mirror": {"type": Database, "metavar": "JDBC_URL", "help": "database that also gets each approved batch"},
     "--target": {"type": int, "default": TARGET_ROWS, "help": "rows to collect"},
     "--follow": {"action": "store_true", "help": "keep waiting for input until the stream's end marker"},
+    "--keep-commits": {"type": int, "default": KEEP_COMMITS, "help": "how many commits readers may still be using"},
     "--max-messages": {"type": int, "help": "commit after this many messages, and take the rest afterwards"},
     "--state": {"help": "folder in which to remember that the file was sent, so that a rerun sends nothing"},
     "--load-id": {"help": "name under which the input is merged once, in place of its files' sizes and times"},
@@ -256,6 +265,7 @@ _COMMANDS = {
     enrich_fine: f"extract staging warehouse {_WEATHER} --multiline",
     retry_weather: f"warehouse {_WEATHER}",
     compact: "warehouse",
+    list_unused: "warehouse --keep-commits",
     audit: "warehouse output",
     live_dashboard: f"warehouse output {_FILTERS} --include-unknown --live-tables --measures --follow",
     fine_dashboard: "warehouse output --years --sites --static-weather --fine-tables --heatmap",

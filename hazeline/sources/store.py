@@ -6,6 +6,7 @@ only what the newest such file lists. Nothing that a commit has listed is ever o
 """
 
 import json
+import re
 from collections.abc import Container, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -23,6 +24,8 @@ from hazeline.sources.tables import empty_table
 # A stream appends many small parts. Once a table has this many, the next append merges them.
 MAX_SMALL_PARTS = 8
 SMALL_PART_ROWS = 250_000
+# Parts and side paths are named after the commit that they are written for.
+_FOLDER_NAME = re.compile(r"v([0-9]+)-[0-9a-f]{32}")
 
 
 @dataclass(frozen=True)
@@ -109,6 +112,24 @@ class TableStore:
         """A new path for files in another format, which a note of the next commit can point to."""
         return f"{self.folder}/{label}/{fresh_name(f'v{self.version + 1}')}"
 
+    def unused_folders(self, keep_commits: int = 1) -> list[str]:
+        """Superseded and abandoned folders that no reader of the newest `keep_commits` commits needs. None is deleted.
+
+        Whatever was written after the oldest of those commits is left out, and with it any write that is under way.
+        """
+        if keep_commits < 1:
+            raise ValueError("The newest commit must be kept")
+        oldest = self.version - keep_commits + 1
+        if oldest < 1:
+            return []
+        listed = {match[0] for match in _FOLDER_NAME.finditer(read_text(self.spark, self._commit_path(oldest)))}
+        return [
+            f"{self.folder}/{table}/{name}"
+            for table in subfolders(self.spark, self.folder)
+            for name in subfolders(self.spark, f"{self.folder}/{table}")
+            if (match := _FOLDER_NAME.fullmatch(name)) and int(match[1]) <= oldest and name not in listed
+        ]
+
     def commit(self, changes: Changes) -> None:
         """Write all the changes, then make them visible at once. Tables are created on first use."""
         entries = {name: self._extended(name, rows.schema) for name, rows in changes.append.items()}

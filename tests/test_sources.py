@@ -6,6 +6,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.errors import PySparkException
 
+from hazeline.cli import main
 from hazeline.operators.cleaning import band_columns
 from hazeline.runtime.scratch import materialize, scratch_scope, shared_root
 from hazeline.schemas import FINE_EXTRACT
@@ -166,3 +167,20 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/ck/"})) == "hdfs:/ck"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_superseded_and_abandoned_folders_are_listed_as_unused(spark, store, capsys):
+    tables = store("tables")
+    assert tables.unused_folders() == []
+    abandoned, export = tables.side_path("export"), tables.side_path("export")
+    tables.commit(Changes(append={"log": spark.range(1)}, replace={"state": spark.range(1)}, notes={"export": export}))
+    [superseded] = tables.paths("state")
+    tables.commit(Changes(replace={"state": spark.range(2)}))
+    under_way, foreign = tables.side_path("export"), f"{tables.folder}/export/v1-by-hand"
+    for folder in (abandoned, export, under_way, foreign):
+        Path(folder).mkdir(parents=True)
+    assert [tables.unused_folders(keep) for keep in (1, 2, 3)] == [[abandoned, superseded], [abandoned], []]
+    main(["list-unused", tables.folder, "--keep-commits", "1"])
+    assert capsys.readouterr().out.split() == [abandoned, superseded] and Path(superseded).exists()
+    with pytest.raises(ValueError):
+        tables.unused_folders(0)
