@@ -5,34 +5,21 @@ parent for that context without its oldest word. A node lists discounted probabi
 it, and hands the rest of its mass to its parent's distribution. It is retained if the two distributions diverge by more
 than chance explains, or if a longer context needs it. A token is predicted by the longest retained suffix of its past.
 
-Spark counts every training token, one context length per pass. As in the paper, only sequences with a minimum share of
-all tokens can enter the tree, so a level has at most 1 / `min_share` entries at any corpus size and may be broadcast.
-The vocabulary has no such bound. It stays a table, and its rarer words reach their texts through a join.
+Spark counts every training token, one context length per pass. Every sequence seen `min_count` times takes part, at any
+corpus size, so the tree grows with the corpus. It is held in tables, smoothed and pruned by joins, and joined to texts.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from hazeline.llm.batches import slices_by_size
 from hazeline.llm.rows import column, measured, text_or_empty
+from hazeline.llm.sequences import TOKENS_PER_SHARD, Sequences
 from hazeline.operators.joins import lookup
-from hazeline.runtime.scratch import materialize
-
-SLICE_BYTES = 4 << 20
-# A sequence's key holds two places in the level below: of all but its last token, and of all but its first.
-_PLACE_BITS = 32
-_PARTIAL_SCORES = "n_tokens bigint, common_score double, context_gain double, rare array<string>"
+from hazeline.runtime.scratch import materialize, rolling_table
 
 
 @dataclass(frozen=True)
@@ -40,29 +27,31 @@ class TreeSettings:
     """`min_divergence` is the log-likelihood, in nats, that a context must gain for each probability that it lists."""
 
     max_context: int = 3
-    min_share: float = 1e-6
     min_count: int = 4
     discount: float = 0.75
     min_divergence: float = 1.0
 
 
 class Level(NamedTuple):
-    """The contexts of one length. Probabilities are log10 ratios to the parent's, and zero for a pruned context."""
+    """The `retained` contexts of one length, and the `sequences` that are one token longer, with their `gain`."""
 
-    sequences: np.ndarray
-    listed_gain: np.ndarray
-    unlisted_gain: np.ndarray
-    retained: np.ndarray
+    sequences: DataFrame
+    retained: DataFrame
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model. `vocabulary` has each `token` and its count `n`; the end of a text is the empty token."""
+    """A trained model. `vocabulary` has each `token` and its count `n`; the end of a text is the empty token.
+
+    A token's probability is the root's, times one ratio for each retained suffix of its past. So a word or sequence
+    adds the same log10 `gain` wherever it occurs: as a retained context, its ratio for an unlisted next token, and as
+    a context with a listed token, what that token's ratio has over an unlisted one's.
+    """
 
     vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
-    common: pa.Table
+    n_shards: int
     levels: list[Level]
 
     def score(self, docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -74,139 +63,78 @@ class SuffixTree:
         Other columns are ignored, and an empty table gives no rows.
         """
         rows = docs.select(column(key).alias("doc_id"), text_or_empty(text).alias("text"))
-        model = docs.sparkSession.sparkContext.broadcast((self.common, [tuple(level) for level in self.levels]))
-        schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_PARTIAL_SCORES)])
-        partly = rows.mapInArrow(partial(_score_common_tokens, model=model), schema)
-        partly = materialize(partly.selectExpr("*", "size(rare) AS n_rare", "monotonically_increasing_id() AS row_no"))
-        rare = lookup(partly.selectExpr("row_no", "explode(rare) AS token"), self.vocabulary, ["token"], "inner")
-        # Whole numbers add up to the same total in any order.
-        known = rare.groupBy("row_no").agg(
-            F.expr("count(*) AS n_found"), F.expr("sum(bigint(rint(log10(n + 1) * 1e10))) / 1e10 AS rare_score")
-        )
-        denominator = math.log10(self.n_tokens + self.n_distinct + 1)
-        base = F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * denominator
-        return partly.join(known, "row_no", "left").select(
+        words = self.vocabulary.selectExpr("*", "1D AS n_known", "log10(n + 1) AS log_counts")
+        with rolling_table(docs.sparkSession) as store:
+            sequences = Sequences(rows, store, ["n_known", "log_counts", "gain"])
+            for table in [words, *(level.sequences for level in self.levels)]:
+                sequences.advance(table, self.n_shards)
+            totals = materialize(sequences.totals())
+        base = F.col("log_counts") - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
+        return totals.select(
             "doc_id",
             "n_tokens",
-            F.expr("n_tokens - n_rare + coalesce(n_found, 0) AS n_known"),
+            F.expr("bigint(n_known) AS n_known"),
             base.alias("base_score"),
-            (base + F.col("context_gain")).alias("score"),
+            (base + F.col("gain")).alias("score"),
         )
 
 
 def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings(), *, text: str = "text") -> SuffixTree:
     """Learn from every whole text of `docs`, repeats included; null is empty. With no rows, every score is zero."""
-    texts = docs.select(text_or_empty(text).alias("text"))
-    counts = texts.mapInArrow(_count_tokens, "token string, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
-    vocabulary, totals = measured(counts, tokens="coalesce(sum(n), 0)", distinct="count(*)")
-    frequent = F.col("n") >= max(settings.min_count, math.ceil(settings.min_share * totals["tokens"]))
-    common = vocabulary.where(frequent).toArrow().sort_by("token").combine_chunks()
-    tables: list[pa.Table] = []
-    for _ in range(settings.max_context):
-        known = docs.sparkSession.sparkContext.broadcast((common, [table["key"].to_numpy() for table in tables]))
-        longer = texts.mapInArrow(partial(_count_sequences, known=known), "key bigint, n bigint")
-        table = longer.groupBy("key").agg(F.sum("n").alias("n")).where(frequent).toArrow().sort_by("key")
-        known.destroy()
-        if not table.num_rows:
-            break
-        tables.append(table)
-    root = (common["n"].to_numpy() + 1) / (totals["tokens"] + totals["distinct"] + 1)
-    levels = _smooth_and_prune(common["n"].to_numpy(), root, tables, settings)
-    return SuffixTree(vocabulary, totals["tokens"], totals["distinct"], common, levels)
-
-
-def _smooth_and_prune(
-    context_counts: np.ndarray, parent_probability: np.ndarray, tables: list[pa.Table], settings: TreeSettings
-) -> list[Level]:
+    spark, frequent = docs.sparkSession, F.col("n") >= settings.min_count
+    tables: list[DataFrame] = []
+    with rolling_table(spark) as store:
+        sequences = Sequences(docs.select(F.lit(0).alias("doc_id"), text_or_empty(text).alias("text")), store)
+        n_shards = max(math.ceil(sequences.n_tokens / TOKENS_PER_SHARD), spark.sparkContext.defaultParallelism)
+        words, totals = measured(sequences.count(n_shards, 1), distinct="count(*)")
+        table = words.where(frequent)
+        for _ in range(settings.max_context):
+            sequences.advance(table, n_shards)
+            table, found = measured(sequences.count(n_shards, settings.min_count), rows="count(*)")
+            if not found["rows"]:
+                break
+            tables.append(table)
+    root = (F.col("n") + 1) / (sequences.n_tokens + totals["distinct"] + 1)
+    shortest = words.where(frequent).withColumns({"probability": root, "suffix": F.lit(None).cast("bigint")})
+    levels = _smooth_and_prune(shortest, tables, settings)
+    # No listed sequence holds a rarer word, so such a word needs no id.
+    words = _with_context_gain(words.withColumn("gain", F.lit(0.0)), levels)
+    vocabulary = materialize(words.withColumn("id", F.when(frequent, F.col("id")).otherwise(-1)))
+    return SuffixTree(vocabulary, sequences.n_tokens, totals["distinct"], n_shards, levels)
+
+
+def _smooth_and_prune(shorter: DataFrame, tables: list[DataFrame], settings: TreeSettings) -> list[Level]:
     """The levels for `tables` of ever longer sequences, given the counts and probabilities of the next shorter ones."""
     if not tables:
         return []
-    keys, counts = tables[0]["key"].to_numpy(), tables[0]["n"].to_numpy()
-    context, in_parent = np.divmod(keys, 1 << _PLACE_BITS)
-    by_context = partial(np.bincount, context, minlength=len(context_counts))
-    probability = (counts - settings.discount) / context_counts[context]
-    listed_ratio = probability / parent_probability[in_parent]
-    unlisted_mass = 1 - by_context(probability)
-    unlisted_ratio = unlisted_mass / (1 - by_context(parent_probability[in_parent]))
-    divergence = by_context(probability * np.log(listed_ratio)) + unlisted_mass * np.log(unlisted_ratio)
-    retained = context_counts * divergence > settings.min_divergence * by_context()
-    deeper = _smooth_and_prune(counts, probability, tables[1:], settings)
+    contexts = shorter.selectExpr("id AS context", "n AS context_n", "suffix AS parent")
+    in_parent = shorter.selectExpr("id AS suffix", "probability AS parent_probability")
+    listed = lookup(lookup(tables[0], in_parent, ["suffix"]), contexts, ["context"], probe=tables[0])
+    listed = materialize(listed.withColumn("probability", (F.col("n") - settings.discount) / F.col("context_n")))
+    deeper = _smooth_and_prune(listed, tables[1:], settings)
+
+    nodes = listed.groupBy("context", "context_n", "parent").agg(
+        F.expr("count(*) AS n_listed"),
+        F.expr("sum(probability * ln(probability / parent_probability)) AS listed_divergence"),
+        F.expr("1 - sum(probability) AS unlisted_mass"),
+        F.expr("(1 - sum(probability)) / (1 - sum(parent_probability)) AS unlisted_ratio"),
+    )
+    divergence = F.expr("listed_divergence + unlisted_mass * ln(unlisted_ratio)")
+    is_retained = F.col("context_n") * divergence > settings.min_divergence * F.col("n_listed")
     if deeper:
-        retained[in_parent[deeper[0].retained]] = True
-    gains = np.log10(listed_ratio) * retained[context], np.log10(unlisted_ratio) * retained
-    return [Level(keys, *gains, retained), *deeper]
-
-
-def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray]]:
-    """Slices of rows, with their tokens in one array and the place of each text's first token."""
-    for batch in batches:
-        for some in slices_by_size(batch["text"], SLICE_BYTES):
-            # Splitting at a trailing space leaves the empty token, which no word can equal.
-            ended = pc.binary_join_element_wise(batch["text"][some].cast(pa.string()), "", " ")
-            tokens = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(ended)))
-            yield batch[some], tokens.flatten(), tokens.offsets.to_numpy()[:-1]
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, tokens, _ in _tokenized(batches):
-        yield pa.record_batch(tokens.value_counts().flatten(), ["token", "n"])
-
-
-def _count_sequences(batches: Iterator[pa.RecordBatch], known: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Count sequences one token longer than the known ones. A frequent one starts and ends with a known one."""
-    common, levels = known.value
-    for _, tokens, firsts in _tokenized(batches):
-        places = _token_places(tokens, common)
-        for sequences in levels:
-            places = _extend(sequences, _contexts(places, firsts), places)
-        keys, counts = np.unique(_sequence_keys(_contexts(places, firsts), places)[1], return_counts=True)
-        yield pa.record_batch({"key": keys, "n": counts})
-
-
-def _score_common_tokens(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Walk each token's past down the tree, multiplying the ratios as far as its longest retained suffix."""
-    common, levels = model.value
-    log_counts = np.append(np.log10(common["n"].to_numpy() + 1), 0.0)
-    for rows, tokens, firsts in _tokenized(batches):
-        places = _token_places(tokens, common)
-        rare, common_score, gain = places < 0, np.add.reduceat(log_counts[places], firsts), np.zeros(len(places))
-        for sequences, listed_gain, unlisted_gain, _ in levels:
-            contexts = _contexts(places, firsts)
-            places = _extend(sequences, contexts, places)
-            at = np.flatnonzero(contexts >= 0)
-            gain[at] += np.where(places[at] >= 0, listed_gain[places[at]], unlisted_gain[contexts[at]])
-        rare_offsets = np.append(0, np.cumsum(np.add.reduceat(rare, firsts, dtype=np.int64))).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"],
-                "n_tokens": np.diff(firsts, append=len(tokens)).astype(np.int64),
-                "common_score": common_score,
-                "context_gain": np.add.reduceat(gain, firsts),
-                "rare": pa.ListArray.from_arrays(rare_offsets, tokens.filter(rare)),
-            }
-        )
-
-
-def _token_places(tokens: pa.Array, common: pa.Table) -> np.ndarray:
-    """Each token's place among the common ones. Here and below, -1 stands for none."""
-    return pc.index_in(tokens, common["token"]).fill_null(-1).to_numpy().astype(np.int64)
-
-
-def _contexts(places: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The sequence that ends just before each token, within the same text."""
-    contexts = np.roll(places, 1)
-    contexts[firsts] = -1
-    return contexts
-
-
-def _sequence_keys(contexts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.flatnonzero((contexts >= 0) & (places >= 0))
-    return at, contexts[at] << _PLACE_BITS | places[at]
-
-
-def _extend(sequences: np.ndarray, contexts: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The place among the longer `sequences` of the one that ends at each token."""
-    at, keys = _sequence_keys(contexts, places)
-    longer = np.full(len(places), -1)
-    longer[at] = pc.index_in(keys, pa.array(sequences)).fill_null(-1).to_numpy()
-    return longer
+        needed = deeper[0].retained.selectExpr("parent AS context", "true AS needed").distinct()
+        nodes, is_retained = nodes.join(needed, "context", "left"), is_retained | F.col("needed")
+    nodes = nodes.where(is_retained)
+    retained = materialize(nodes.selectExpr("context", "parent", "log10(unlisted_ratio) AS unlisted"))
+    gains = lookup(listed, retained.drop("parent"), ["context"]).selectExpr(
+        *tables[0].columns, "coalesce(log10(probability / parent_probability) - unlisted, 0) AS gain"
+    )
+    return [Level(materialize(_with_context_gain(gains, deeper)), retained), *deeper]
+
+
+def _with_context_gain(sequences: DataFrame, deeper: list[Level]) -> DataFrame:
+    """Add to the `gain` of the sequences that the next level retains as contexts."""
+    if not deeper:
+        return sequences
+    joined = sequences.join(deeper[0].retained.selectExpr("context AS id", "unlisted"), "id", "left")
+    return joined.withColumn("gain", F.expr("gain + coalesce(unlisted, 0)")).drop("unlisted")

@@ -5,7 +5,7 @@ Parquet table can be read column by column and tells the optimizer its true size
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hazeline.runtime.folders import fresh_name, locate
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _application_folders: dict[str, str] = {}
 
@@ -70,6 +71,35 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def rolling_table(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for a job of many passes: each table is released when the next is written or the block ends.
+
+    Meanwhile the session frees a query's shuffle files when the query ends, instead of at some garbage collection.
+    """
+    folder = f"{_application_folder(spark)}/{fresh_name('rolling')}"
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    written: list[str] = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{fresh_name('table')}"
+        # Rows may be large, and by default Parquet buffers a hundred before it looks at their size.
+        rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+        if written:
+            file_system.delete(locate(spark, written.pop())[1], True)
+        written.append(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield store
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        file_system.delete(location, True)
+
+
 def _application_folder(spark: SparkSession) -> str:
     """A folder that this process creates for itself and gives back when it exits."""
     root = shared_root(spark)

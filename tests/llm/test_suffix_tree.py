@@ -2,8 +2,10 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from hazeline.llm import sequences
 from hazeline.llm.queries import language_model_scores
 from hazeline.llm.suffix_tree import TreeSettings, train_suffix_tree
 from tests.builders import tuples
@@ -70,12 +72,37 @@ def test_scores_of_seen_unseen_and_odd_rows_match_a_plain_tree(spark, no_broadca
     assert sum(plain.probability((b"red", b"old"), token) for token in vocabulary) == pytest.approx(1)
 
     tree = train_suffix_tree(with_clashing_columns(documents(spark, training)))
-    assert sum(level.retained.sum() for level in tree.levels) == len(plain.retained) - 1
+    assert sum(level.retained.count() for level in tree.levels) == len(plain.retained) - 1
     found = tuples(tree.score(with_clashing_columns(documents(spark, scored))))
     expected = in_order(plain.score(*row[:2]) for row in scored)
     assert [(row[:3], row[3:]) for row in found] == [(row[:3], pytest.approx(row[3:], rel=1e-9)) for row in expected]
 
 
+def test_a_phrase_seen_min_count_times_is_learnt_among_millions_of_tokens(spark, no_broadcast):
+    phrase = "quiet amber owl sings"
+    texts = ["a b c " * 14_000] * 100 + [phrase] * SETTINGS.min_count + ["too rare"] * (SETTINGS.min_count - 1)
+    plain, scored = PlainTree(texts), [(1, phrase), (2, "amber owl a b"), (3, "too rare")]
+
+    tree = train_suffix_tree(documents(spark, enumerate(texts)))
+    found = tuples(tree.score(documents(spark, scored)))
+    assert found == [pytest.approx(plain.score(*row), rel=1e-9) for row in scored]
+    assert found[0][4] > found[0][3] + 10 and found[2][4] == found[2][3]
+
+
+def test_a_corpus_larger_than_the_trained_one_is_scored_by_copies_of_the_shards(spark, monkeypatch):
+    rows = [(number, patterned(number)) for number in range(200)]
+    plain, tree = PlainTree(row[1] for row in rows[:10]), train_suffix_tree(documents(spark, rows[:10]))
+    monkeypatch.setattr(sequences, "TOKENS_PER_SHARD", 100)
+    found = tuples(tree.score(documents(spark, rows).repartition(5)))
+    assert found == [pytest.approx(plain.score(*row), rel=1e-9) for row in rows]
+
+
+def test_ids_beyond_32_bits_keep_sequences_apart():
+    known = np.array([[1 << 40, 0, 1 << 41], [5, 5, (1 << 40) - 1]])
+    asked = np.array([[0, 1 << 41, 1 << 40], [5, 5, 5]])
+    assert sequences._find(asked, known).tolist() == [1, -1, 0]
+
+
 def test_held_out_documents_are_likelier_under_the_tree_than_under_its_root(spark, medium_dir):
     held_out = language_model_scores(spark, medium_dir).where("held_out").collect()
     assert 100 < len(held_out) < 200 and any(row.n_known < row.n_tokens for row in held_out)
