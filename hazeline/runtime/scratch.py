@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.runtime.folders import fresh_name, locate
+from hazeline.runtime.parquet import write_parquet
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -46,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and return them as a table that later steps can read many times."""
     spark = rows.sparkSession
     path = f"{_scope_folder.get() or _application_folder(spark)}/{fresh_name('table')}"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from hazeline.runtime.concurrency import run_together
 from hazeline.runtime.folders import absolute, exists, fresh_name, locate, read_text, subfolders, write_once, write_text
+from hazeline.runtime.parquet import write_parquet
 from hazeline.schemas import schema_of
 from hazeline.sources.tables import empty_table
 
@@ -161,7 +162,7 @@ class TableStore:
         if split_by:
             rows.write.partitionBy(split_by).parquet(path)
             return [f"{part}/{folder}" for folder in subfolders(self.spark, path)], False
-        rows.observe(counted, F.count("*").alias("n_rows")).write.parquet(path)
+        write_parquet(rows.observe(counted, F.count("*").alias("n_rows")), path)
         if n_rows := counted.get["n_rows"]:
             return [part], n_rows < SMALL_PART_ROWS
         file_system, just_written = locate(self.spark, path)

@@ -5,6 +5,7 @@ Either way a message is a row of `message_no`, its place in the order, and `payl
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Protocol
 from urllib.parse import urlsplit
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.numbering import Numbered, number_rows
 from hazeline.runtime.folders import make_folder, write_once
+from hazeline.runtime.parquet import write_parquet
 from hazeline.runtime.scratch import scratch_scope
 from hazeline.schemas import MESSAGE
 from hazeline.sources.tables import stream_files
@@ -60,7 +62,8 @@ class FolderTopic:
         return stream_files(spark, self.path, MESSAGE, self.files_per_trigger)
 
     def publish(self, messages: DataFrame, segment: str, cursor: int = 0) -> int:
-        write_once(messages.sparkSession, f"{self.path}/{segment}", messages.select(*MESSAGE.names).write.parquet)
+        write = partial(write_parquet, messages.select(*MESSAGE.names))
+        write_once(messages.sparkSession, f"{self.path}/{segment}", write)
         return cursor
 
 
