@@ -10,6 +10,7 @@ corpus size, so the tree grows with the corpus. It is held in tables, smoothed a
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from hazeline.llm.rows import column, measured, text_or_empty
 from hazeline.llm.sequences import TOKENS_PER_SHARD, Sequences
 from hazeline.operators.joins import lookup
-from hazeline.runtime.scratch import materialize, rolling_table
+from hazeline.runtime.scratch import materialize, rolling_table, scratch_scope, shuffle_cleanup
 
 
 @dataclass(frozen=True)
@@ -81,10 +82,17 @@ class SuffixTree:
 
 def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings(), *, text: str = "text") -> SuffixTree:
     """Learn from every whole text of `docs`, repeats included; null is empty. With no rows, every score is zero."""
-    spark, frequent = docs.sparkSession, F.col("n") >= settings.min_count
+    texts = docs.select(F.lit(0).alias("doc_id"), text_or_empty(text).alias("text"))
+    with shuffle_cleanup(docs.sparkSession), scratch_scope(docs.sparkSession) as keep:
+        return _grow_tree(texts, settings, keep)
+
+
+def _grow_tree(texts: DataFrame, settings: TreeSettings, keep: Callable[[DataFrame], DataFrame]) -> SuffixTree:
+    """Only the tables stored by `keep` belong to the tree. The counts behind them are not needed for scoring."""
+    spark, frequent = texts.sparkSession, F.col("n") >= settings.min_count
     tables: list[DataFrame] = []
     with rolling_table(spark) as store:
-        sequences = Sequences(docs.select(F.lit(0).alias("doc_id"), text_or_empty(text).alias("text")), store)
+        sequences = Sequences(texts, store)
         n_shards = max(math.ceil(sequences.n_tokens / TOKENS_PER_SHARD), spark.sparkContext.defaultParallelism)
         words, totals = measured(sequences.count(n_shards, 1), distinct="count(*)")
         table = words.where(frequent)
@@ -96,14 +104,16 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings(),
             tables.append(table)
     root = (F.col("n") + 1) / (sequences.n_tokens + totals["distinct"] + 1)
     shortest = words.where(frequent).withColumns({"probability": root, "suffix": F.lit(None).cast("bigint")})
-    levels = _smooth_and_prune(shortest, tables, settings)
+    levels = _smooth_and_prune(shortest, tables, settings, keep)
     # No listed sequence holds a rarer word, so such a word needs no id.
     words = _with_context_gain(words.withColumn("gain", F.lit(0.0)), levels)
-    vocabulary = materialize(words.withColumn("id", F.when(frequent, F.col("id")).otherwise(-1)))
+    vocabulary = keep(words.withColumn("id", F.when(frequent, F.col("id")).otherwise(-1)))
     return SuffixTree(vocabulary, sequences.n_tokens, totals["distinct"], n_shards, levels)
 
 
-def _smooth_and_prune(shorter: DataFrame, tables: list[DataFrame], settings: TreeSettings) -> list[Level]:
+def _smooth_and_prune(
+    shorter: DataFrame, tables: list[DataFrame], settings: TreeSettings, keep: Callable[[DataFrame], DataFrame]
+) -> list[Level]:
     """The levels for `tables` of ever longer sequences, given the counts and probabilities of the next shorter ones."""
     if not tables:
         return []
@@ -111,7 +121,7 @@ def _smooth_and_prune(shorter: DataFrame, tables: list[DataFrame], settings: Tre
     in_parent = shorter.selectExpr("id AS suffix", "probability AS parent_probability")
     listed = lookup(lookup(tables[0], in_parent, ["suffix"]), contexts, ["context"], probe=tables[0])
     listed = materialize(listed.withColumn("probability", (F.col("n") - settings.discount) / F.col("context_n")))
-    deeper = _smooth_and_prune(listed, tables[1:], settings)
+    deeper = _smooth_and_prune(listed, tables[1:], settings, keep)
 
     nodes = listed.groupBy("context", "context_n", "parent").agg(
         F.expr("count(*) AS n_listed"),
@@ -125,11 +135,11 @@ def _smooth_and_prune(shorter: DataFrame, tables: list[DataFrame], settings: Tre
         needed = deeper[0].retained.selectExpr("parent AS context", "true AS needed").distinct()
         nodes, is_retained = nodes.join(needed, "context", "left"), is_retained | F.col("needed")
     nodes = nodes.where(is_retained)
-    retained = materialize(nodes.selectExpr("context", "parent", "log10(unlisted_ratio) AS unlisted"))
+    retained = keep(nodes.selectExpr("context", "parent", "log10(unlisted_ratio) AS unlisted"))
     gains = lookup(listed, retained.drop("parent"), ["context"]).selectExpr(
         *tables[0].columns, "coalesce(log10(probability / parent_probability) - unlisted, 0) AS gain"
     )
-    return [Level(materialize(_with_context_gain(gains, deeper)), retained), *deeper]
+    return [Level(keep(_with_context_gain(gains, deeper)), retained), *deeper]
 
 
 def _with_context_gain(sequences: DataFrame, deeper: list[Level]) -> DataFrame:

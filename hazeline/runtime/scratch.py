@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,10 +46,7 @@ def output_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and return them as a table that later steps can read many times."""
-    spark = rows.sparkSession
-    path = f"{_scope_folder.get() or _application_folder(spark)}/{fresh_name('table')}"
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _materialize_in(_current_folder(rows.sparkSession), rows)
 
 
 def measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -59,19 +57,34 @@ def measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Release the tables materialized inside the block when it ends, instead of when the application does."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables materialized inside the block when it ends, instead of when the application does.
+
+    Gives a `materialize` for the results that must outlive the block.
+    """
+    keep = partial(_materialize_in, _current_folder(spark))
     folder = f"{_application_folder(spark)}/{fresh_name('scope')}"
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     token = _scope_folder.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _scope_folder.reset(token)
         file_system.delete(location, True)
 
 
+@contextmanager
+def shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have the session free a query's shuffle files when the query ends, instead of at some garbage collection."""
+    usual = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, usual)
+
+
 @contextmanager
 def rolling_table(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `materialize` for a job of many passes: each table is released when the next is written or the block ends.
@@ -92,15 +105,23 @@ def rolling_table(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         written.append(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        yield store
+        with shuffle_cleanup(spark):
+            yield store
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
         file_system.delete(location, True)
 
 
+def _materialize_in(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{fresh_name('table')}"
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> str:
     """A folder that this process creates for itself and gives back when it exits."""
     root = shared_root(spark)

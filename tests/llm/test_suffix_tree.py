@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from hazeline.llm import sequences
 from hazeline.llm.queries import language_model_scores
 from hazeline.llm.suffix_tree import TreeSettings, train_suffix_tree
+from hazeline.runtime import scratch
 from tests.builders import tuples
 from tests.llm.corpora import ODD_ROWS, documents, in_order, with_clashing_columns
 
@@ -97,6 +99,15 @@ def test_a_corpus_larger_than_the_trained_one_is_scored_by_copies_of_the_shards(
     assert found == [pytest.approx(plain.score(*row), rel=1e-9) for row in rows]
 
 
+def test_training_leaves_only_the_tables_of_the_tree_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_root", lambda spark: str(tmp_path))
+    tree = train_suffix_tree(documents(spark, [(number, patterned(number)) for number in range(50)]))
+    tables = [tree.vocabulary, *(table for level in tree.levels for table in level)]
+    assert len(tree.levels) == SETTINGS.max_context
+    needed = {Path(path).name for table in tables for path in table.inputFiles()}
+    assert {path.name for path in tmp_path.rglob("*.parquet")} == needed
+
+
 def test_ids_beyond_32_bits_keep_sequences_apart():
     known = np.array([[1 << 40, 0, 1 << 41], [5, 5, (1 << 40) - 1]])
     asked = np.array([[0, 1 << 41, 1 << 40], [5, 5, 5]])
