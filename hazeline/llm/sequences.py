@@ -1,20 +1,23 @@
 """Count the word sequences of a corpus, and join them to tables of any size, one length at a time.
 
-Texts are stored in blocks, as the id of the sequence that ends at each token, or -1 for none. A word's key is its
-`token`. A longer sequence's key is two ids of the length below: `context` for all but its last token, and `suffix` for
-all but its first. A hash only chooses a key's shard; keys are compared whole, so counts and joins are exact.
+Texts are stored in blocks: the ascending `ids` of a block's sequences, and for each token the place among them of the
+one that ends there, or -1 for none. A word's key is its `token`. A longer sequence's key is two ids of the length
+below: `context` for all but its last token, and `suffix` for all but its first. A hash only chooses a key's shard; keys
+are compared whole, so counts and joins are exact.
 
 A block sends each of its distinct keys once, so a common sequence overfills no shard. All that it has for one shard
-travel as one compressed row, because a row for each token would take many times the corpus's size to shuffle.
+travel as one packed row, a piece, because a row for each token would take many times the corpus's size to shuffle.
+Pieces get smaller as shards get more, so a task packs or unpacks all of them at once.
 """
 
 import math
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
@@ -22,14 +25,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from hazeline.llm.batches import slices_by_size
+from hazeline.runtime.scratch import measured
 
 SLICE_BYTES = 4 << 20
 # A task holds one shard at a time, so their number grows with the corpus.
 TOKENS_PER_SHARD = 2_000_000
-_PIECE = "shard bigint, block_no bigint, keys binary, counts binary"
-_REPLY = "shard bigint, block_no bigint, found binary"
+_PIECE = "shard bigint, block_no bigint, n_keys bigint, keys binary, suffixes binary, counts binary"
+_REPLY = "shard bigint, block_no bigint, n_keys bigint, found binary"
+# Replies name an id by its rank in the shard, counted from here. 0 is a miss, and 1 a word too rare to have an id.
+_FIRST_RANK = 2
 
-type Keys = pa.Array | np.ndarray  # Words, or a row of contexts above a row of suffixes.
+Keys = pa.Array | np.ndarray  # Words, or a row of contexts above a row of suffixes.
+
+
+class Counts(NamedTuple):
+    """A `table` of `n_rows` counted sequences, and the `replies` that tell each block the ids of its own."""
+
+    table: DataFrame
+    n_rows: int
+    replies: DataFrame
 
 
 class Sequences:
@@ -39,7 +53,8 @@ class Sequences:
     """
 
     def __init__(self, texts: DataFrame, store: Callable[[DataFrame], DataFrame], totals: Sequence[str] = ()):
-        own = ["n_tokens array<bigint>", "words binary", "ids binary", *(f"{name} array<double>" for name in totals)]
+        own = ["n_tokens array<bigint>, words binary, ids binary, places binary"]
+        own += [f"{name} array<double>" for name in totals]
         doc_ids = StructField("doc_id", ArrayType(texts.schema["doc_id"].dataType))
         schema, seen = StructType([doc_ids, *StructType.fromDDL(", ".join(own))]), Observation()
         blocks = texts.mapInArrow(partial(_blocks, totals=totals), schema)
@@ -48,36 +63,50 @@ class Sequences:
         self._store, self._totals, self._key = store, totals, {"token": "string"}
         self.n_tokens = seen.get["n"]
 
-    def count(self, n_shards: int, min_count: int) -> DataFrame:
-        """The key, `shard`, unique `id` and count `n` of every sequence that occurs at least `min_count` times."""
+    def count(self, n_shards: int, min_count: int) -> Counts:
+        """Store the key, `shard`, unique `id` and count `n` of every sequence that occurs at least `min_count` times.
+
+        Rarer words are listed too, with the id -1, since no frequent sequence can hold one.
+        """
         key, of_words = ", ".join(map(" ".join, self._key.items())), "token" in self._key
 
         def count_shard(pieces):
             return _count(pieces, n_shards, min_count, of_words)
 
         pieces = self._pieces(n_shards, counted=True).groupBy("shard")
-        return pieces.applyInArrow(count_shard, f"{key}, shard bigint, id bigint, n bigint")
-
-    def advance(self, table: DataFrame, n_shards: int) -> None:
-        """Join to a `table` that came from `count`, and go on to the longer sequences that start and end with its ids.
+        rows, seen = measured(pieces.applyInArrow(count_shard, f"{key}, id bigint, n bigint, {_REPLY}"), n="count(n)")
+        table = rows.where("n IS NOT NULL").select(*self._key, "shard", "id", "n")
+        return Counts(table, seen["n"], rows.where("block_no IS NOT NULL").drop(*self._key, "id", "n"))
 
-        Any column of the table that is named like a total is added to a text's for each occurrence in it.
-        """
+    def look_up(self, table: DataFrame, n_shards: int) -> DataFrame:
+        """The replies from a `table` of counts, which carry any of its columns that is named like a total."""
         added, of_words = [name for name in self._totals if name in table.columns], "token" in self._key
 
         def reply(pieces, entries):
-            return _reply(pieces, entries, added, of_words)
+            return _reply(pieces, entries, added, n_shards, of_words)
 
-        def update(block, replies):
-            return _update(block, replies, added, n_shards)
-
-        # A table from a smaller corpus has too few shards for this one, so its copies share the blocks.
-        n_copies = max(math.ceil(self.n_tokens / (n_shards * TOKENS_PER_SHARD)), 1)
+        # A table from a much smaller corpus has too few shards for this one, so its copies share the blocks. Each copy
+        # is a shuffle of the whole table, so a shard takes up to half as much again before another is made.
+        n_copies = max(round(self.n_tokens / (n_shards * TOKENS_PER_SHARD)), 1)
         pieces = self._pieces(n_shards, counted=False).selectExpr("*", f"pmod(hash(block_no), {n_copies}) AS copy")
         entries = table.selectExpr(*self._key, "shard", "id", *added, f"explode(sequence(0, {n_copies - 1})) AS copy")
-        replies = pieces.groupBy("shard", "copy").cogroup(entries.groupBy("shard", "copy")).applyInArrow(reply, _REPLY)
-        answered = self._blocks.groupBy("block_no").cogroup(replies.groupBy("block_no"))
-        self._blocks = self._store(answered.applyInArrow(update, self._blocks.schema))
+        schema = ", ".join([_REPLY, *(f"{name} binary" for name in added)])
+        return pieces.groupBy("shard", "copy").cogroup(entries.groupBy("shard", "copy")).applyInArrow(reply, schema)
+
+    def advance(self, replies: DataFrame, n_shards: int) -> None:
+        """Go on to the longer sequences that start and end with the ids in the `replies` of `count` or `look_up`.
+
+        Any value that they carry is added to a text's total for each occurrence in it.
+        """
+        added, of_words = [name for name in self._totals if name in replies.columns], "token" in self._key
+
+        def update(block, own_replies):
+            return _update(block, own_replies, added, n_shards, of_words)
+
+        # Replies to words come in the block's own order, so neither the words nor their hashes need to travel.
+        blocks = self._blocks.drop("words").withColumn("ids", F.lit(None).cast("binary")) if of_words else self._blocks
+        answered = blocks.groupBy("block_no").cogroup(replies.groupBy("block_no"))
+        self._blocks = self._store(answered.applyInArrow(update, blocks.schema))
         self._key = {"context": "bigint", "suffix": "bigint"}
 
     def totals(self) -> DataFrame:
@@ -85,118 +114,186 @@ class Sequences:
         return self._blocks.select(F.inline(F.arrays_zip("doc_id", "n_tokens", *self._totals)))
 
     def _pieces(self, n_shards: int, *, counted: bool) -> DataFrame:
-        blocks = self._blocks.select("block_no", "n_tokens", "words", "ids")
-        return blocks.mapInArrow(partial(_pieces, n_shards=n_shards, counted=counted), _PIECE)
+        deal = partial(_pieces, n_shards=n_shards, counted=counted, of_words="token" in self._key)
+        return self._blocks.drop("doc_id", *self._totals).mapInArrow(deal, _PIECE)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], totals: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """One row for each slice of texts. Until words have ids, it holds its distinct `words` and places among those."""
+    """One row for each slice of texts. Until words have ids, it holds its distinct `words` and their hashes instead."""
     for batch in batches:
         for some in slices_by_size(batch["text"], SLICE_BYTES):
             # Splitting at a trailing space leaves the empty token, which no word can equal.
             ended = pc.binary_join_element_wise(batch["text"][some].cast(pa.string()), "", " ")
             tokens = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(ended)))
-            encoded = tokens.flatten().dictionary_encode()
+            words, places = _unique(tokens.flatten().view(pa.binary()))
+            hashes = np.fromiter(map(zlib.crc32, words.to_numpy(zero_copy_only=False)), np.int64)
+            hashes, order = _sort(hashes)
             yield pa.record_batch(
                 {
                     "doc_id": _one_list(batch["doc_id"][some]),
                     "n_tokens": _one_list(tokens.value_lengths().cast(pa.int64())),
-                    "words": [_pack_keys(encoded.dictionary)],
-                    "ids": [_pack(encoded.indices.to_numpy())],
+                    "words": [_compress(pc.binary_join(_one_list(words.take(order)), b" ")[0].as_buffer())],
+                    "ids": [_pack(np.diff(hashes, prepend=0))],
+                    "places": [_pack(_inverse(order).take(places))],
                     **{name: _one_list(pa.array(np.zeros(len(tokens)))) for name in totals},
                 }
             )
 
 
-def _distinct_keys(block: pa.RecordBatch | pa.Table) -> tuple[Keys, np.ndarray]:
-    """A block's distinct keys, and for each token the place among them of the one that ends there, or -1."""
-    ids = _unpack(block["ids"][0].as_py())
-    if block["words"][0].is_valid:
-        return _unpack_keys(block["words"][0].as_py(), of_words=True), ids
-    contexts = np.roll(ids, 1)
-    contexts[_firsts(block)] = -1
-    at, places = np.flatnonzero((contexts >= 0) & (ids >= 0)), np.full(len(ids), -1)
-    keys, places[at] = _unique(np.stack([contexts[at], ids[at]]))
-    return keys, places
-
-
-def _pieces(batches: Iterator[pa.RecordBatch], n_shards: int, counted: bool) -> Iterator[pa.RecordBatch]:
+def _pieces(
+    batches: Iterator[pa.RecordBatch], n_shards: int, counted: bool, of_words: bool
+) -> Iterator[pa.RecordBatch]:
     """Deal each block's keys out to the shards, with their counts if `counted`."""
     for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-        keys, places = _distinct_keys(block)
-        if dealt := _by_shard(keys, n_shards):
-            counts = np.bincount(places + 1)[1:] if counted else None
+        ids = np.cumsum(_unpack(block["ids"][0].as_py()))
+        if of_words:
+            # A shard owns a range of hashes, so the words are in the order of their shards, however many those are.
+            keys, shards = _split(pa.array([_decompress(block["words"][0].as_py())])), ids * n_shards >> 32
+            counts = np.bincount(_unpack(block["places"][0].as_py())) if counted else None
+        else:
+            codes, counts = np.unique(_neighbours(block, ids)[1], return_counts=True)
+            keys = _pairs(codes, ids)
+            shards, order = _by_shard(keys, n_shards)
+            keys, counts = _take(keys, order), counts[order] if counted else None
+        if len(shards):
+            starts = np.flatnonzero(_is_new(shards))
+            n_keys = np.diff(starts, append=len(shards))
             yield pa.record_batch(
                 {
-                    "shard": list(dealt),
-                    "block_no": pa.repeat(block["block_no"][0], len(dealt)),
-                    "keys": [_pack_keys(_take(keys, at)) for at in dealt.values()],
-                    "counts": [_pack(counts[at]) if counted else b"" for at in dealt.values()],
+                    "shard": shards[starts].astype(np.int64),
+                    "block_no": pa.repeat(block["block_no"][0], len(starts)),
+                    "n_keys": n_keys,
+                    **_encode_keys(keys, n_keys),
+                    "counts": _encode(counts, n_keys) if counted else pa.nulls(len(starts), pa.binary()),
                 }
             )
 
 
 def _count(pieces: pa.Table, n_shards: int, min_count: int, of_words: bool) -> pa.Table:
-    keys, places = _unique(_concat([_unpack_keys(piece, of_words) for piece in pieces["keys"].to_pylist()]))
-    counts = np.bincount(places, np.concatenate([*map(_unpack, pieces["counts"].to_pylist())])).astype(np.int64)
+    """A shard's sequences, and below them a reply to each piece, so that no key has to be sent again for its id."""
+    keys, places = _unique(_decode_keys(pieces, of_words))
+    counts = np.bincount(places, _decode(pieces, "counts")).astype(np.int64)
     kept, shard = np.flatnonzero(counts >= min_count), pieces["shard"][0].as_py()
     # Frequent sequences get the small ids, which compress best.
     kept = kept[np.argsort(-counts[kept], kind="stable")]
-    keys, ids = _take(keys, kept), np.arange(len(kept)) * n_shards + shard
+    ids = np.full(len(counts), -1)
+    ids[kept] = np.arange(len(kept)) * n_shards + shard
+    if of_words:
+        kept = np.append(kept, np.flatnonzero(ids < 0))
+    keys = _take(keys, kept)
     named = {"token": keys} if of_words else {"context": keys[0], "suffix": keys[1]}
-    return pa.table(named | {"shard": np.full(len(kept), shard), "id": ids, "n": counts[kept]})
+    table = pa.table(named | {"id": ids[kept], "n": counts[kept], "shard": np.full(len(kept), shard)})
+    return pa.concat_tables([table, _replies(pieces, ids, places, n_shards)], promote_options="default")
 
 
-def _reply(pieces: pa.Table, entries: pa.Table, added: Sequence[str], of_words: bool) -> pa.Table:
-    """For each piece: the ids of its keys in order, then the bits of each added value. A miss is -1 and zeros."""
-    found = []
-    if asked := [_unpack_keys(piece, of_words) for piece in pieces["keys"].to_pylist()]:
-        if of_words:
-            rows = pc.index_in(_concat(asked), entries["token"].cast(pa.string())).fill_null(-1).to_numpy()
-        else:
-            rows = _find(_concat(asked), np.stack([entries["context"].to_numpy(), entries["suffix"].to_numpy()]))
-        bits = (np.append(entries[name].to_numpy(), 0.0).view(np.int64) for name in added)
-        values = np.stack([np.append(entries["id"].to_numpy(), -1), *bits])
-        ends = np.cumsum([len(keys if of_words else keys[0]) for keys in asked])
-        found = [_compress(values.take(some, axis=1).T.tobytes()) for some in np.split(rows, ends[:-1])]
-    return pieces.select(["shard", "block_no"]).append_column("found", pa.array(found, pa.binary()))
-
-
-def _update(block: pa.Table, replies: pa.Table, added: Sequence[str], n_shards: int) -> pa.Table:
-    keys, places = _distinct_keys(block)
-    found = dict(zip(replies["shard"].to_pylist(), replies["found"].to_pylist()))
-    # The last column serves the tokens at which no key ends.
-    values = np.zeros((1 + len(added), places.max() + 2), np.int64)
-    values[0, -1] = -1
-    for shard, at in _by_shard(keys, n_shards).items():
-        values[:, at] = np.frombuffer(_decompress(found[shard]), np.int64).reshape(len(at), -1).T
-    changed = {"words": pa.nulls(1, pa.binary()), "ids": [_pack(values[0][places])]}
-    for name, value in zip(added, values[1:].view(np.float64)):
-        total = block[name][0].values.to_numpy() + np.add.reduceat(value[places], _firsts(block))
+def _reply(pieces: pa.Table, entries: pa.Table, added: Sequence[str], n_shards: int, of_words: bool) -> pa.Table:
+    """For each piece: the ids of its keys in order, and each added value for the keys that are not missed."""
+    asked = _decode_keys(pieces, of_words)
+    if of_words:
+        rows = pc.index_in(asked, entries["token"].cast(pa.string())).fill_null(-1).to_numpy()
+    else:
+        rows = _find(asked, np.stack([entries["context"].to_numpy(), entries["suffix"].to_numpy()]))
+    replies = _replies(pieces, entries["id"].to_numpy(), rows, n_shards)
+    hits = np.flatnonzero(rows >= 0)
+    rows, bounds = rows[hits], np.searchsorted(hits, _bounds(pieces["n_keys"].to_numpy()))
+    for name in added:
+        replies = replies.append_column(name, _cut(entries[name].to_numpy().take(rows), bounds))
+    return replies
+
+
+def _replies(pieces: pa.Table, ids: np.ndarray, places: np.ndarray, n_shards: int) -> pa.Table:
+    """Name the `ids` at the `places` of the pieces' keys. The place of a miss is -1."""
+    found = _encode(np.append(ids // n_shards + _FIRST_RANK, 0).take(places), pieces["n_keys"].to_numpy())
+    return pieces.select(["shard", "block_no", "n_keys"]).append_column("found", found)
+
+
+def _update(block: pa.Table, replies: pa.Table, added: Sequence[str], n_shards: int, of_words: bool) -> pa.Table:
+    replies = replies.sort_by("shard")
+    found = _decode(replies, "found")
+    places = _unpack(block["places"][0].as_py()) if of_words else _places_as_dealt(block, n_shards)
+    hits, with_id = np.flatnonzero(found > 0), np.flatnonzero(found >= _FIRST_RANK)
+    shards = np.repeat(replies["shard"].to_numpy(), replies["n_keys"].to_numpy())
+    ids, order = _sort((found[with_id] - _FIRST_RANK) * n_shards + shards[with_id])
+    # The last element serves the tokens at which no key ends.
+    among_ids = np.full(len(found) + 1, -1, np.int32)
+    among_ids[with_id] = _inverse(order)
+    changed = {"ids": [_pack(np.diff(ids, prepend=0))], "places": [_pack(among_ids[places])]}
+    for name in added:
+        values = np.zeros(len(among_ids))
+        values[hits] = _join(replies[name], np.float64)
+        total = block[name][0].values.to_numpy() + np.add.reduceat(values[places], _firsts(block))
         changed[name] = _one_list(pa.array(total))
     return pa.table(dict(zip(block.column_names, block.columns)) | changed)
 
 
+def _places_as_dealt(block: pa.Table, n_shards: int) -> np.ndarray:
+    """For each token, the place of the pair that ends there among all the keys of the block's pieces, or -1."""
+    ids = np.cumsum(_unpack(block["ids"][0].as_py()))
+    at, codes = _neighbours(block, ids)
+    codes, order = _sort(codes)
+    is_new = _is_new(codes)
+    dealt = _inverse(_by_shard(_pairs(codes.compress(is_new), ids), n_shards)[1])
+    places = np.full(block["n_tokens"][0].values.to_numpy().sum(), -1)
+    places[at[order]] = dealt[np.cumsum(is_new) - 1]
+    return places
+
+
+def _neighbours(block: pa.RecordBatch | pa.Table, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens at which a pair ends, and for each a code: the bits of the pair's two places among the `ids`."""
+    places = _unpack(block["places"][0].as_py())
+    ends_pair = (places >= 0) & np.roll(places >= 0, 1)
+    ends_pair[_firsts(block)] = False
+    at = np.flatnonzero(ends_pair)
+    return at, places[at - 1] << len(ids).bit_length() | places[at]
+
+
+def _pairs(codes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The keys for codes of `_neighbours`."""
+    bits = len(ids).bit_length()
+    return np.stack([ids[codes >> bits], ids[codes & (1 << bits) - 1]])
+
+
 def _firsts(block: pa.RecordBatch | pa.Table) -> np.ndarray:
     """The place of each text's first token."""
-    n_tokens = block["n_tokens"][0].values.to_numpy()
-    return np.cumsum(n_tokens) - n_tokens
+    return _bounds(block["n_tokens"][0].values.to_numpy())[:-1]
+
+
+def _bounds(sizes: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(sizes))
 
 
 def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _by_shard(keys: Keys, n_shards: int) -> dict[int, np.ndarray]:
-    """The places of the keys that each shard owns, for the shards that own any."""
-    if isinstance(keys, pa.Array):
-        hashes = np.fromiter(map(zlib.crc32, keys.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.int64)
-    else:
-        hashes = (keys[0] * 0x2545F4914F6CDD1D + keys[1]) * 0x5851F42D4C957F2D >> 32
-    shards = (hashes % n_shards).astype(np.min_scalar_type(n_shards))
+def _by_shard(pairs: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs' shards, sorted, and the order that sorts them so."""
+    hashes = (pairs[0] * 0x2545F4914F6CDD1D + pairs[1]) * 0x5851F42D4C957F2D
+    shards = ((hashes.view(np.uint64) >> 32) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
-    starts = np.flatnonzero(np.diff(shards[order], prepend=-1)).tolist()
-    return {int(shards[order[start]]): order[start:stop] for start, stop in pairwise([*starts, len(order)])}
+    return shards[order], order
+
+
+def _sort(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers from zero up, sorted, and their former places. Carrying those in spare bits is faster than `argsort`."""
+    bits = len(numbers).bit_length()
+    if int(numbers.max(initial=0)).bit_length() + bits > 64:
+        order = np.argsort(numbers)
+        return numbers[order], order
+    both = numbers.view(np.uint64) << bits | np.arange(len(numbers), dtype=np.uint64)
+    both.sort()
+    return (both >> bits).view(np.int64), (both & (1 << bits) - 1).view(np.int64)
+
+
+def _inverse(order: np.ndarray) -> np.ndarray:
+    places = np.empty(len(order), np.int32)
+    places[order] = np.arange(len(order), dtype=np.int32)
+    return places
+
+
+def _is_new(numbers: np.ndarray) -> np.ndarray:
+    """Whether each number starts a run of equal ones."""
+    return np.append(True, numbers[1:] != numbers[:-1])[: len(numbers)]
 
 
 def _codes(pairs: np.ndarray) -> np.ndarray:
@@ -211,54 +308,98 @@ def _unique(keys: Keys) -> tuple[Keys, np.ndarray]:
     if isinstance(keys, pa.Array):
         encoded = keys.dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
-    examples, places = np.unique(_codes(keys), return_inverse=True)
-    examples[places] = np.arange(len(places))
-    return _take(keys, examples), places
+    codes, order = _sort(_codes(keys))
+    is_new, places = _is_new(codes), np.empty_like(order)
+    places[order] = np.cumsum(is_new) - 1
+    return _take(keys, order.compress(is_new)), places
 
 
 def _find(pairs: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Each pair's place among the `known` ones, or -1."""
-    known_codes, codes = np.split(_codes(_concat([known, pairs])), [known.shape[1]])
-    order = np.argsort(known_codes)
-    at = np.searchsorted(known_codes[order], codes)
-    return np.where(np.append(known_codes[order], -1)[at] == codes, np.append(order, -1)[at], -1)
+    known_codes, codes = np.split(_codes(np.concatenate([known, pairs], axis=1)), [known.shape[1]])
+    return pd.Index(known_codes).get_indexer(codes)
 
 
 def _take(keys: Keys, at: np.ndarray) -> Keys:
     return keys.take(at) if isinstance(keys, pa.Array) else keys.take(at, axis=1)
 
 
-def _concat(keys: list[Keys]) -> Keys:
-    return pa.concat_arrays(keys) if isinstance(keys[0], pa.Array) else np.concatenate(keys, axis=1)
-
-
-def _pack_keys(keys: Keys) -> bytes:
-    """Words are joined by spaces. Pairs come sorted, so their contexts are stored as steps."""
+def _encode_keys(keys: Keys, n_keys: np.ndarray) -> dict[str, pa.Array]:
+    """Words are joined by spaces. A piece's pairs come sorted, so their contexts are stored as steps."""
+    bounds = _bounds(n_keys)
     if isinstance(keys, pa.Array):
-        return _compress(pc.binary_join(_one_list(keys), " ")[0].as_buffer())
-    return _pack(np.concatenate([np.diff(keys[0], prepend=0), keys[1]]))
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, keys), " ").view(pa.binary())
+        return {"keys": joined, "suffixes": pa.nulls(len(n_keys), pa.binary())}
+    steps = np.diff(keys[0], prepend=0)
+    steps[bounds[:-1]] = keys[0, bounds[:-1]]
+    return {"keys": _encode(steps, n_keys), "suffixes": _encode(keys[1], n_keys)}
 
 
-def _unpack_keys(packed: bytes, of_words: bool) -> Keys:
+def _decode_keys(pieces: pa.Table, of_words: bool) -> Keys:
     if of_words:
-        return pc.split_pattern(pa.array([_decompress(packed)]), " ").flatten().view(pa.string())
-    steps, suffixes = _unpack(packed).reshape(2, -1)
-    return np.stack([np.cumsum(steps), suffixes])
+        return _split(pieces["keys"].cast(pa.binary()).combine_chunks())
+    steps, starts = _decode(pieces, "keys"), _bounds(pieces["n_keys"].to_numpy())[:-1]
+    # Each piece's first step also undoes all those of the piece before.
+    steps[starts[1:]] -= np.add.reduceat(steps, starts)[:-1]
+    return np.stack([np.cumsum(steps), _decode(pieces, "suffixes")])
+
+
+def _split(joined: pa.Array) -> pa.Array:
+    return pc.split_pattern(joined, " ").flatten().view(pa.string())
+
+
+def _encode(numbers: np.ndarray, n_keys: np.ndarray) -> pa.Array:
+    """For each piece, the `_planes` of its `n_keys` numbers. The shuffle's compression removes their runs of zeros."""
+    bounds = _bounds(n_keys)
+    return pc.binary_join_element_wise(*(_cut(plane, bounds) for plane in _planes(numbers)), b"")
+
+
+def _decode(pieces: pa.Table, name: str) -> np.ndarray:
+    """All the numbers in a column of pieces or replies, which may differ in their number of planes."""
+    n_keys = pieces["n_keys"].to_numpy()
+    widths = pc.binary_length(pieces[name]).to_numpy() // n_keys
+    planes, lowest = _cut(_join(pieces[name], np.uint8), _bounds(np.repeat(n_keys, widths))), _bounds(widths)[:-1]
+    whole = np.zeros((widths.max(initial=1), n_keys.sum()), np.uint8)
+    for place, plane in enumerate(whole):
+        present = widths > place
+        at = slice(None) if present.all() else np.repeat(present, n_keys)
+        plane[at] = _join(planes.take(lowest[present] + place), np.uint8)
+    return _from_planes(whole)
+
+
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two `bounds`."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets.buffers()[1], pa.py_buffer(values)])
+
+
+def _join(runs: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(runs.to_numpy(zero_copy_only=False)), dtype)
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Numbers from -1 up, as all their lowest bytes, then all their second ones, for as many as the largest needs."""
-    raised = numbers.astype("<i8") + 1
-    width = int(raised.max()).bit_length() // 8 + 1
-    return bytes([width]) + _compress(raised.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
+    """Numbers from -1 up, as compressed `_planes`."""
+    planes = _planes(numbers + 1)
+    return bytes([len(planes)]) + _compress(b"".join(planes))
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(_decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    raised = np.zeros((planes.shape[1], 8), np.uint8)
-    for place, plane in enumerate(planes):
-        raised[:, place] = plane
-    return raised.view("<i8").ravel() - 1
+    return _from_planes(np.frombuffer(_decompress(packed[1:]), np.uint8).reshape(packed[0], -1)) - 1
+
+
+def _planes(numbers: np.ndarray) -> list[np.ndarray]:
+    """Numbers from zero up, as all their lowest bytes, then all their second ones, for as many as the largest needs."""
+    largest = int(numbers.max(initial=1))
+    narrow = numbers.astype(np.min_scalar_type(largest))
+    return [(narrow >> bits).astype(np.uint8) for bits in range(0, largest.bit_length(), 8)]
+
+
+def _from_planes(planes: np.ndarray) -> np.ndarray:
+    numbers = planes[-1].astype(np.min_scalar_type(256 ** len(planes) - 1))
+    for plane in planes[-2::-1]:
+        numbers <<= 8
+        numbers |= plane
+    return numbers.astype(np.int64)
 
 
 def _compress(data: bytes | pa.Buffer) -> bytes:

@@ -12,16 +12,19 @@ corpus size, so the tree grows with the corpus. It is held in tables, smoothed a
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.rows import column, measured, text_or_empty
+from hazeline.llm.rows import column, text_or_empty
 from hazeline.llm.sequences import TOKENS_PER_SHARD, Sequences
 from hazeline.operators.joins import lookup
 from hazeline.runtime.scratch import materialize, rolling_table, scratch_scope, shuffle_cleanup
 
+_RETAINED = "unlisted IS NOT NULL"
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -68,7 +71,7 @@ class SuffixTree:
         with rolling_table(docs.sparkSession) as store:
             sequences = Sequences(rows, store, ["n_known", "log_counts", "gain"])
             for table in [words, *(level.sequences for level in self.levels)]:
-                sequences.advance(table, self.n_shards)
+                sequences.advance(sequences.look_up(table, self.n_shards), self.n_shards)
             totals = materialize(sequences.totals())
         base = F.col("log_counts") - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
         return totals.select(
@@ -94,57 +97,66 @@ def _grow_tree(texts: DataFrame, settings: TreeSettings, keep: Callable[[DataFra
     with rolling_table(spark) as store:
         sequences = Sequences(texts, store)
         n_shards = max(math.ceil(sequences.n_tokens / TOKENS_PER_SHARD), spark.sparkContext.defaultParallelism)
-        words, totals = measured(sequences.count(n_shards, 1), distinct="count(*)")
-        table = words.where(frequent)
+        words = counts = sequences.count(n_shards, settings.min_count)
         for _ in range(settings.max_context):
-            sequences.advance(table, n_shards)
-            table, found = measured(sequences.count(n_shards, settings.min_count), rows="count(*)")
-            if not found["rows"]:
+            sequences.advance(counts.replies, n_shards)
+            counts = sequences.count(n_shards, settings.min_count)
+            if not counts.n_rows:
                 break
-            tables.append(table)
-    root = (F.col("n") + 1) / (sequences.n_tokens + totals["distinct"] + 1)
-    shortest = words.where(frequent).withColumns({"probability": root, "suffix": F.lit(None).cast("bigint")})
-    levels = _smooth_and_prune(shortest, tables, settings, keep)
-    # No listed sequence holds a rarer word, so such a word needs no id.
-    words = _with_context_gain(words.withColumn("gain", F.lit(0.0)), levels)
-    vocabulary = keep(words.withColumn("id", F.when(frequent, F.col("id")).otherwise(-1)))
-    return SuffixTree(vocabulary, sequences.n_tokens, totals["distinct"], n_shards, levels)
-
-
-def _smooth_and_prune(
-    shorter: DataFrame, tables: list[DataFrame], settings: TreeSettings, keep: Callable[[DataFrame], DataFrame]
-) -> list[Level]:
-    """The levels for `tables` of ever longer sequences, given the counts and probabilities of the next shorter ones."""
-    if not tables:
-        return []
-    contexts = shorter.selectExpr("id AS context", "n AS context_n", "suffix AS parent")
-    in_parent = shorter.selectExpr("id AS suffix", "probability AS parent_probability")
-    listed = lookup(lookup(tables[0], in_parent, ["suffix"]), contexts, ["context"], probe=tables[0])
-    listed = materialize(listed.withColumn("probability", (F.col("n") - settings.discount) / F.col("context_n")))
-    deeper = _smooth_and_prune(listed, tables[1:], settings, keep)
-
-    nodes = listed.groupBy("context", "context_n", "parent").agg(
+            tables.append(counts.table)
+    root = {"suffix": F.lit(None).cast("bigint"), "suffix_n": F.lit(sequences.n_tokens + words.n_rows + 1)}
+    shortest, *others = _smooth_and_prune([words.table.where(frequent).withColumns(root), *tables], settings)
+    # Most words are rare. They are no contexts and all have the id -1, so they stay out of the joins.
+    rare = words.table.where(~frequent).withColumn("gain", F.lit(0.0))
+    kept = [keep(table) for table in [shortest.unionByName(rare, allowMissingColumns=True), *others]]
+    as_contexts = ["id AS context", "suffix AS parent", "unlisted"]
+    levels = [
+        Level(longer.drop("unlisted"), shorter.where(_RETAINED).selectExpr(*as_contexts))
+        for shorter, longer in pairwise(kept)
+    ]
+    return SuffixTree(kept[0].drop("suffix", "unlisted"), sequences.n_tokens, words.n_rows, n_shards, levels)
+
+
+def _smooth_and_prune(tables: list[DataFrame], settings: TreeSettings) -> list[DataFrame]:
+    """Give a `gain` to `tables` of ever longer sequences, and `unlisted` to those that are retained as contexts.
+
+    A sequence's last token has its `weight` over the context's count as probability. In the parent, it has its
+    `parent_weight` over the context's `suffix_n`. The longest go first, as they decide which contexts are needed.
+    """
+    judged: list[DataFrame] = []
+    for length in range(len(tables), 0, -1):
+        rows = tables[length - 1]
+        if length > 1:
+            rows = lookup(rows, tables[length - 2].selectExpr("id AS suffix", "n AS suffix_n"), ["suffix"])
+        if judged:
+            rows = _judge_contexts(rows, judged[0], settings)
+        else:
+            rows = rows.selectExpr("*", "double(NULL) AS unlisted")
+        # The parent of a single word is the root, which adds one to each count instead of discounting it.
+        parent_weight = F.col("suffix_n") + (1 if length == 2 else -settings.discount)
+        weights = {"weight": F.col("n") - settings.discount, "parent_weight": parent_weight}
+        judged.insert(0, materialize(rows).withColumns(weights))
+
+    gains = [judged[0].selectExpr("*", "coalesce(unlisted, 0) AS gain")]
+    for contexts, rows in pairwise(judged):
+        retained = contexts.where(_RETAINED).selectExpr("id AS context", "log10(suffix_n / n) - unlisted AS shift")
+        gain = "coalesce(log10(weight / parent_weight) + shift, 0) + coalesce(unlisted, 0) AS gain"
+        gains.append(lookup(rows, retained, ["context"]).selectExpr("*", gain))
+    return [rows.drop("suffix_n", "weight", "parent_weight", "shift") for rows in gains]
+
+
+def _judge_contexts(contexts: DataFrame, longer: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Add `unlisted`, the log10 ratio for an unlisted next token, to the `contexts` that are retained."""
+    followers = longer.groupBy(F.col("context").alias("id")).agg(
         F.expr("count(*) AS n_listed"),
-        F.expr("sum(probability * ln(probability / parent_probability)) AS listed_divergence"),
-        F.expr("1 - sum(probability) AS unlisted_mass"),
-        F.expr("(1 - sum(probability)) / (1 - sum(parent_probability)) AS unlisted_ratio"),
-    )
-    divergence = F.expr("listed_divergence + unlisted_mass * ln(unlisted_ratio)")
-    is_retained = F.col("context_n") * divergence > settings.min_divergence * F.col("n_listed")
-    if deeper:
-        needed = deeper[0].retained.selectExpr("parent AS context", "true AS needed").distinct()
-        nodes, is_retained = nodes.join(needed, "context", "left"), is_retained | F.col("needed")
-    nodes = nodes.where(is_retained)
-    retained = keep(nodes.selectExpr("context", "parent", "log10(unlisted_ratio) AS unlisted"))
-    gains = lookup(listed, retained.drop("parent"), ["context"]).selectExpr(
-        *tables[0].columns, "coalesce(log10(probability / parent_probability) - unlisted, 0) AS gain"
+        F.expr("sum(weight) AS weights"),
+        F.expr("sum(parent_weight) AS parent_weights"),
+        F.expr("sum(weight * ln(weight / parent_weight)) AS log_ratios"),
     )
-    return [Level(keep(_with_context_gain(gains, deeper)), retained), *deeper]
-
-
-def _with_context_gain(sequences: DataFrame, deeper: list[Level]) -> DataFrame:
-    """Add to the `gain` of the sequences that the next level retains as contexts."""
-    if not deeper:
-        return sequences
-    joined = sequences.join(deeper[0].retained.selectExpr("context AS id", "unlisted"), "id", "left")
-    return joined.withColumn("gain", F.expr("gain + coalesce(unlisted, 0)")).drop("unlisted")
+    needed = longer.where(_RETAINED).selectExpr("suffix AS id").distinct().selectExpr("id", "true AS needed")
+    nodes = contexts.join(followers, "id", "left").join(needed, "id", "left")
+    unlisted_ratio = F.expr("(1 - weights / n) / (1 - parent_weights / suffix_n)")
+    # The divergence from the parent, times the context's count.
+    gained = F.expr("log_ratios + weights * ln(suffix_n / n)") + F.expr("n - weights") * F.ln(unlisted_ratio)
+    is_retained = (gained > settings.min_divergence * F.col("n_listed")) | F.col("needed")
+    return nodes.select(*contexts.columns, F.when(is_retained, F.log10(unlisted_ratio)).alias("unlisted"))

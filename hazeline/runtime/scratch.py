@@ -18,6 +18,13 @@ from hazeline.runtime.folders import fresh_name, locate
 from hazeline.runtime.parquet import write_parquet
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PACKED_ROWS = {
+    # Rows may be large, and by default Parquet buffers a hundred before it looks at their size.
+    "parquet.page.size.row.check.min": 1,
+    # Their values are compressed already, and do not repeat.
+    "parquet.enable.dictionary": False,
+    "compression": "none",
+}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _application_folders: dict[str, str] = {}
 
@@ -87,7 +94,7 @@ def shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def rolling_table(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `materialize` for a job of many passes: each table is released when the next is written or the block ends.
+    """A `materialize` for passes over packed rows: each table is released when the next is written or the block ends.
 
     Meanwhile the session frees a query's shuffle files when the query ends, instead of at some garbage collection.
     """
@@ -98,8 +105,7 @@ def rolling_table(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 
     def store(rows: DataFrame) -> DataFrame:
         path = f"{folder}/{fresh_name('table')}"
-        # Rows may be large, and by default Parquet buffers a hundred before it looks at their size.
-        rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+        rows.write.options(**_PACKED_ROWS).parquet(path)
         if written:
             file_system.delete(locate(spark, written.pop())[1], True)
         written.append(path)

@@ -4,9 +4,10 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from hazeline.llm import sequences
+from hazeline.llm import sequences, suffix_tree
 from hazeline.llm.queries import language_model_scores
 from hazeline.llm.suffix_tree import TreeSettings, train_suffix_tree
 from hazeline.runtime import scratch
@@ -108,6 +109,34 @@ def test_training_leaves_only_the_tables_of_the_tree_on_disk(spark, tmp_path, mo
     assert {path.name for path in tmp_path.rglob("*.parquet")} == needed
 
 
+def test_training_sends_the_keys_of_each_length_to_their_shards_once(spark, monkeypatch):
+    deal, passes = sequences.Sequences._pieces, []
+
+    def recorded(self, n_shards, *, counted):
+        passes.append(n_shards)
+        return deal(self, n_shards, counted=counted)
+
+    monkeypatch.setattr(sequences.Sequences, "_pieces", recorded)
+    # More shards than one byte can number, so that most pieces hold a single key.
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_SHARD", 4)
+    rows = [(number, patterned(number)) for number in range(60)]
+    plain, tree = PlainTree(row[1] for row in rows), train_suffix_tree(documents(spark, rows).repartition(3))
+    assert tree.n_shards > 256 and passes == [tree.n_shards] * (SETTINGS.max_context + 1)
+    assert tuples(tree.score(documents(spark, rows))) == [pytest.approx(plain.score(*row), rel=1e-9) for row in rows]
+
+
+def test_pieces_with_narrow_and_wide_ids_are_unpacked_and_matched_together():
+    blocks = [([[0, 3, 1], [0, 0, 7]], [2, 1]), ([[3, 1 << 31, 0, 256], [0, 1 << 31, 0, 65_536]], [2, 1, 1])]
+    pieces = pa.concat_tables(
+        pa.table({"n_keys": n_keys, **sequences._encode_keys(np.array(pairs), np.array(n_keys))})
+        for pairs, n_keys in blocks
+    )
+    pairs = sequences._decode_keys(pieces, of_words=False)
+    assert pairs.tolist() == np.hstack([block[0] for block in blocks]).tolist()
+    distinct, places = sequences._unique(pairs)
+    assert distinct.shape == (2, 5) and distinct[:, places].tolist() == pairs.tolist()
+
+
 def test_ids_beyond_32_bits_keep_sequences_apart():
     known = np.array([[1 << 40, 0, 1 << 41], [5, 5, (1 << 40) - 1]])
     asked = np.array([[0, 1 << 41, 1 << 40], [5, 5, 5]])
